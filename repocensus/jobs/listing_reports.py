@@ -2,8 +2,8 @@
 
 Every job takes a glob of plain or compressed listing files, each named after its repository, and an
 output path that must be new. A glob that matches nothing is an error. Except for the format report,
-a job goes on past unreadable files and lists them in ``<output>-unreadable``. Each reads the files
-once and returns its result as a DataFrame too.
+a job goes on past unreadable files and lists them beside its report, in a folder whose name ends in
+``-unreadable``. Each reads the files once and returns its result as a DataFrame too.
 """
 
 from collections.abc import Mapping
@@ -40,7 +40,7 @@ def report_build_tools(
     spark: SparkSession, glob: str, output: str, markers: Mapping[str, str] = JVM_MARKERS
 ) -> DataFrame:
     """Write the repositories of each tag to ``<output>-<tag>.txt``."""
-    lines = _marker_lines(spark, glob, output, *markers.values())
+    lines = _marker_lines(spark, glob, "-".join([output, *markers]), *markers.values())
     return text.write_text_by_tag(indexers.tagged_repos(lines, markers), output, markers)
 
 

@@ -70,8 +70,9 @@ def index_listing_files(spark: SparkSession, data_dir: str, output: str | None =
     files = read_table(spark, data_dir, "listing_files")
     root = unpack_files(files, scratch_path(spark, "landing"))
     gone = scan_landed(files.where(F.col("content").isNull()))
-    scanned = scan_files(spark, f"{globs.escape(root)}/**", salvage=False).union(gone)
-    return report_all(scanned, output or scratch_path(spark))
+    scanned = scan_files(spark, f"{globs.escape(root)}/**", salvage=False)
+    relative = scanned.withColumn("source_path", F.substr("source_path", F.lit(len(root) + 2)))
+    return report_all(relative.union(gone), output or scratch_path(spark))
 
 
 def load_log_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import gzip
 import io
 import lzma
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -28,6 +29,8 @@ READ_ERRORS = (
     zipfile.BadZipFile,
 )
 
+# A zip member's signature and header, after the few bytes that may trail the member before it.
+_ZIP_MEMBER = re.compile(rb".{0,24}?PK\x03\x04(.{26})", re.DOTALL)
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _LINE_SEARCH_BYTES = 1 << 14
 
@@ -47,25 +50,44 @@ def _bzip2(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def _deflate(stream: BinaryIO) -> Iterator[bytes]:
-    member = zlib.decompressobj()
-    for data in _plain(stream):
-        while data:
-            if member.eof:
-                member = zlib.decompressobj()
-            yield member.decompress(data, BLOCK_BYTES)
-            data = member.unused_data if member.eof else member.unconsumed_tail
-    yield member.flush()
-    if not member.eof:
-        raise EOFError("Compressed data ended before the end of the stream")
+    while stream.read(1):
+        stream.seek(-1, io.SEEK_CUR)
+        yield from _inflate_member(stream, zlib.MAX_WBITS)
+
+
+def _inflate_member(stream: BinaryIO, window_bits: int) -> Iterator[bytes]:
+    """Inflate one member, leaving ``stream`` just behind it."""
+    member = zlib.decompressobj(window_bits)
+    while not member.eof:
+        data = member.unconsumed_tail or stream.read(BLOCK_BYTES)
+        block = member.decompress(data, BLOCK_BYTES)
+        if not (data or block or member.eof):
+            raise EOFError("Compressed data ended before the end of the stream")
+        yield block
+    stream.seek(-len(member.unused_data), io.SEEK_CUR)
 
 
 def _zip(stream: BinaryIO) -> Iterator[bytes]:
+    if not zipfile.is_zipfile(stream):
+        yield from _leading_zip_members(stream)
+        raise EOFError("The archive ends before its directory")
     with zipfile.ZipFile(stream) as archive:
         for member in sorted(archive.infolist(), key=lambda member: member.header_offset):
             with archive.open(member) as content:
                 yield from _plain(content)
 
 
+def _leading_zip_members(stream: BinaryIO) -> Iterator[bytes]:
+    """Follow the headers of an archive's members for as long as they are deflated, not encrypted."""
+    stream.seek(0)
+    while header := _ZIP_MEMBER.match(window := stream.read(64)):
+        flags, method, name_bytes, extra_bytes = struct.unpack("<2xHH16xHH", header[1])
+        if flags & 1 or method != zipfile.ZIP_DEFLATED:
+            return
+        stream.seek(header.end() - len(window) + name_bytes + extra_bytes, io.SEEK_CUR)
+        yield from _inflate_member(stream, -zlib.MAX_WBITS)
+
+
 _DECOMPRESSORS = {".gz": _gzip, ".bz2": _bzip2, ".deflate": _deflate, ".zip": _zip}
 COMPRESSION_SUFFIXES = tuple(_DECOMPRESSORS)
 

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from repocensus.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward
+from tests.support import connect, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +33,18 @@ def spark(tmp_path_factory):
 def test_data() -> Path:
     """The folder that holds the sample tables at their scale factors."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request, test_data, tmp_path_factory) -> str:
+    """Each of the data folders that every named query has to get right."""
+    if request.param == "sample":
+        return str(test_data / "sf0.01")
+    tables = awkward.tables(seed=1) if request.param == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), tables)
+
+
+@pytest.fixture(scope="session")
+def duck(data_dir):
+    with connect(data_dir) as connection:
+        yield connection

@@ -41,7 +41,8 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of ``rows``; ``schema`` may be the name of an input table."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def base_name(path: str) -> str:

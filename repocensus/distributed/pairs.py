@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.distributed.skew import spread_join
-from repocensus.scratch import checkpointed, staged
+from repocensus.scratch import staged
 
 # Items per side of one matrix product, which bounds a task's memory however many items there are.
 TILE_ITEMS = 512
@@ -19,12 +19,12 @@ TILE_ITEMS = 512
 def frequent_members(
     members: DataFrame, item: str, min_groups: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Reduce rows of a group and an ``item`` to the items that are in at least ``min_groups``.
+    """Reduce distinct rows of a group and an ``item`` to the items in at least ``min_groups``.
 
-    Returns those rows without repeats, and each such item with its ``support``, the number of its
-    groups. No set of items is more frequent than its members, so the long tail can go first.
+    Returns those rows, and each such item with its ``support``, the number of its groups. No set of
+    items is more frequent than its members, so the long tail can go first. ``members`` is read
+    several times and should be a table or a checkpoint.
     """
-    members = checkpointed(members.distinct())
     supports = members.groupBy(item).agg(F.count(item).alias("support"))
     supports = staged(supports.where(F.col("support") >= max(min_groups, 1)))
     return spread_join(members, supports, [item], "semi"), supports

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repocensus.distributed.skew import ROWS_PER_TASK
-from repocensus.scratch import checkpointed
 
 MAX_CUTS = 4096
 
@@ -30,12 +29,13 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_weight``, summed up to each row of its group, and the whole ``group_weight``.
 
-    ``order`` must be unique within a group. A plain window would sort a whole group in one task.
-    Instead about one row in ``rows_per_task`` is drawn as a cut. Groups that got a cut, which all
-    large ones do, are split into ranges at the cut values, and each range only needs the weight of
-    those before it. The cuts decide how work is shared, never the result.
+    ``order`` must be unique within a group, and ``rows`` should be a table or a checkpoint.
+
+    A plain window would sort a whole group in one task. Instead about one row in ``rows_per_task``
+    is drawn as a cut. Groups that got a cut, which all large ones do, are split into ranges at the
+    cut values, and each range only needs the weight of those before it. The cuts decide how work is
+    shared, never the result.
     """
-    rows = checkpointed(rows)
     cut_count = min(rows.count() // rows_per_task, MAX_CUTS)
     if cut_count == 0:
         return _sum_within(rows, group, order, weight)

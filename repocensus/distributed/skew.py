@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 500
 MAX_SALTS = 4096
+_DRAWS_PER_TASK = 500
 
 
 def spread_join(
@@ -21,17 +22,15 @@ def spread_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with a ``lookup`` that has few rows per key.
 
-    A first pass counts the keys of ``rows``, which should therefore be a table or a checkpoint. The
-    rows of each hot key are salted over as many tasks as they need, and its lookup rows are
-    repeated for each. A key beyond the ``MAX_HOT_KEYS`` largest is a small share of the whole and is
-    left to Spark's adaptive skew handling. So is the choice of broadcasting a small ``lookup``.
+    A first pass estimates the sizes of the keys of ``rows``, which should therefore be a table or a
+    checkpoint. The rows of each hot key are salted over as many tasks as they need, and its lookup
+    rows are repeated for each. The estimate only decides how work is shared, never the result.
+
+    A key beyond the ``MAX_HOT_KEYS`` largest is a small share of the whole and is left to Spark's
+    adaptive skew handling. So is the choice of broadcasting a ``lookup`` that turns out small.
     """
     key = F.xxhash64(*on)
-    sizes = rows.groupBy(key.alias("key")).count().where(F.col("count") > rows_per_task)
-    hot = {
-        hot_key: min(math.ceil(size / rows_per_task), MAX_SALTS)
-        for hot_key, size in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    }
+    hot = _salts_of_hot_keys(rows.select(key.alias("key")), rows_per_task)
     if not hot:
         return rows.join(lookup, list(on), how)
 
@@ -41,3 +40,10 @@ def spread_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(keys: DataFrame, rows_per_task: int) -> dict[int, int]:
+    draws_per_task = min(rows_per_task, _DRAWS_PER_TASK)
+    draws = keys.sample(draws_per_task / rows_per_task, seed=0).groupBy("key").count()
+    hot = draws.where(F.col("count") > draws_per_task).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return {key: min(math.ceil(count / draws_per_task), MAX_SALTS) for key, count in hot}

@@ -16,7 +16,7 @@ _WILDCARDS = {"**": "(?s:.*)", "*": "[^/]*", "?": "[^/]"}
 
 def matches_glob(path: Column, glob: str) -> Column:
     """Whether the whole of ``path`` matches ``glob``."""
-    return path.rlike(rf"\A{_regex(glob)}\z")
+    return path.rlike(rf"\A{to_regex(glob)}\z")
 
 
 def is_plain(glob: str) -> bool:
@@ -29,10 +29,19 @@ def escape(path: str) -> str:
     return _SPECIAL.sub(r"\\\g<0>", path)
 
 
-def _regex(glob: str) -> str:
+def to_regex(glob: str) -> str:
+    """An unanchored regular expression for ``glob`` that means the same in Java and Python."""
     return "".join(_token_regex(token) for token in _TOKEN.findall(glob))
 
 
+def folder_regex(glob: str) -> str:
+    """Like :func:`to_regex`, for the folders that may hold a match, each ending in a slash."""
+    segment, slash, rest = glob.partition("/")
+    if "**" in segment:
+        return _WILDCARDS["**"]
+    return f"(?:{to_regex(segment)}/{folder_regex(rest)})?" if slash else ""
+
+
 def _token_regex(token: str) -> str:
     if token in _WILDCARDS:
         return _WILDCARDS[token]
@@ -40,7 +49,7 @@ def _token_regex(token: str) -> str:
         return re.escape(token[-1])
     inner = token[1:-1]
     if token.startswith("{"):
-        return f"(?:{'|'.join(map(_regex, inner.split(',')))})"
+        return f"(?:{'|'.join(map(to_regex, inner.split(',')))})"
     negated = inner.startswith("!") and len(inner) > 1
     members = re.escape(inner[1:] if negated else inner).replace(r"\-", "-")
     return f"(?!/)[{'^' if negated else ''}{members}]"

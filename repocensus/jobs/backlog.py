@@ -23,14 +23,15 @@ def load_backlog(
     the number of commits made, which is 0 once nothing is left.
     """
     folder = CommitFolder(log_lines.sparkSession, root)
-    pending = _assign_steps(log_lines, loaded_logs(folder.spark, root), commits)
-    path = F.col("source_path")
-    steps = sorted(pending.groupBy("step").agg(F.min(path), F.max(path)).collect())[:stop_after]
-    for step, first_path, last_path in steps:
+    sizes = log_lines.groupBy("source_path").agg(F.count("*").alias("lines"))
+    pending = checkpointed(sizes.join(loaded_logs(folder.spark, root), "source_path", "anti"))
+    steps = _path_ranges(pending, commits)[:stop_after]
+    for first_path, last_path in steps:
+        in_step = F.col("source_path").between(first_path, last_path)
         with folder.commit() as commit:
-            logs = commit.write("logs", pending.where(F.col("step") == step).select(path))
-            in_range = log_lines.where(path.between(first_path, last_path))
-            commit.write("runs", located_runs(spread_join(in_range, logs, ["source_path"], "semi")))
+            logs = commit.write("logs", pending.where(in_step).select("source_path"))
+            missing_lines = spread_join(log_lines.where(in_step), logs, ["source_path"], "semi")
+            commit.write("runs", located_runs(missing_lines))
     return len(steps)
 
 
@@ -44,11 +45,13 @@ def loaded_runs(spark: SparkSession, root: str) -> DataFrame:
     return CommitFolder(spark, root).read_all("runs", LOCATED_RUN_SCHEMA)
 
 
-def _assign_steps(log_lines: DataFrame, loaded: DataFrame, commits: int) -> DataFrame:
-    """Cut the missing logs into ranges of paths, so each step can skip most of the table's files."""
-    sizes = log_lines.groupBy("source_path").count().join(loaded, "source_path", "anti")
-    queue = sizes.withColumn("pending", F.lit(True))
-    lines_before = F.col("running_weight") - F.col("count")
-    step = F.floor(lines_before * commits / F.col("group_weight")).alias("step")
-    ordered = running_totals(queue, ["pending"], "source_path", F.col("count"))
-    return checkpointed(ordered.select("source_path", step))
+def _path_ranges(pending: DataFrame, count: int) -> list[tuple[str, str]]:
+    """Cut the missing logs into ranges of paths, so a step can skip most of the table's files."""
+    queue = pending.withColumn("queued", F.lit(True))
+    lines_before = F.col("running_weight") - F.col("lines")
+    ranges = (
+        running_totals(queue, ["queued"], "source_path", F.col("lines"))
+        .groupBy(F.floor(lines_before * count / F.col("group_weight")).alias("step"))
+        .agg(F.min("source_path"), F.max("source_path"))
+    )
+    return sorted(ranges.drop("step").collect())

@@ -1,12 +1,14 @@
 """Describing a repository by the extensions in its listings, as a vector of fixed length."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.functions.entries import extension
 
 VOCABULARY_SIZE = 128
+# Two more features. No extension holds a dot, so their names cannot clash with one.
+_ALL, _OTHER = ".all", ".other"
 
 
 def extension_mix(lines: DataFrame, counts: Column) -> DataFrame:
@@ -15,29 +17,30 @@ def extension_mix(lines: DataFrame, counts: Column) -> DataFrame:
     return kinds.agg(F.count_if(counts).alias("entries"))
 
 
-def choose_vocabulary(mix: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The extensions that get a feature of their own: those that most repositories have."""
+def choose_vectorizer(mix: DataFrame, size: int = VOCABULARY_SIZE) -> CountVectorizerModel:
+    """Give the extensions that most repositories have a feature each. The others share one."""
     present = mix.where(F.col("extension").isNotNull() & (F.col("entries") > 0))
     widest = present.groupBy("extension").count().orderBy(F.desc("count"), "extension").take(size)
-    return [row.extension for row in widest]
+    vocabulary = [_ALL, _OTHER, *(row.extension for row in widest)]
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
 
 
-def vectorize(mix: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``repo_id, features``: log counts of all entries, the unlisted kinds and each extension.
+def vectorize(mix: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
+    """``repo_id, features``, where a feature is the number of binary digits of a count.
 
-    Logarithms keep a folder of a thousand vendored files from drowning out the rest.
+    On that scale a folder of a thousand vendored files does not drown out the rest.
     """
-    slot = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("extension"))
-    slots = mix.groupBy("repo_id", F.coalesce(slot, F.lit(0)).alias("slot"))
+
+    def repeated(term: Column, count: Column) -> Column:
+        return F.array_repeat(term, F.when(count > 0, F.length(F.bin(count))).otherwise(0))
+
+    name, entries = F.col("extension"), F.col("entries")
+    term = F.when(name.isin(vectorizer.vocabulary), name).otherwise(_OTHER)
+    own_terms = F.flatten(F.collect_list(repeated(F.col("term"), entries)))
     repos = (
-        slots.agg(F.sum("entries").alias("entries"))
+        mix.groupBy("repo_id", term.alias("term"))
+        .agg(F.sum(entries).alias("entries"))
         .groupBy("repo_id")
-        .agg(
-            F.sum("entries").alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "entries"))).alias("by_slot"),
-        )
+        .agg(F.concat(own_terms, repeated(F.lit(_ALL), F.sum(entries))).alias("terms"))
     )
-    each_slot = F.sequence(F.lit(0), F.lit(len(vocabulary)))
-    counts = F.transform(each_slot, lambda at: F.coalesce(F.col("by_slot")[at], F.lit(0)))
-    values = F.transform(F.array_prepend(counts, F.col("total")), lambda count: F.log1p(count))
-    return repos.select("repo_id", array_to_vector(values).alias("features"))
+    return vectorizer.transform(repos).select("repo_id", "features")

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.operators.languages import files_per_language
@@ -22,25 +22,23 @@ def cluster_stacks(
     """
     languages = suffixes.select(F.sort_array(F.collect_set("language_name"))).first()[0]
     names = F.lit(languages).cast("array<string>")
-    shares = F.transform(
-        names, lambda name: F.coalesce(F.col("files")[name], F.lit(0)) / F.col("source_files")
-    )
+    files = F.col("file_count")
+    shares = [
+        F.sum(F.when(F.col("language_name") == name, files).otherwise(0)) / F.sum(files)
+        for name in languages
+    ]
     repos = checkpointed(
         files_per_language(lines, suffixes)
         .groupBy("repo_id")
-        .agg(
-            F.sum("file_count").alias("source_files"),
-            F.map_from_entries(F.collect_list(F.struct("language_name", "file_count"))).alias("files"),
-        )
-        .select("repo_id", "source_files", shares.alias("shares"))
+        .agg(F.sum(files).alias("source_files"), _doubles(shares).alias("shares"))
     )
     assigned = _assign(repos, max_clusters)
 
     # The model's centres trail its last assignment by one step, so the means are taken afresh.
-    means = F.array([F.avg(F.col("shares")[at]) for at in range(len(languages))])
+    means = _doubles([F.avg(F.col("shares")[at]) for at in range(len(languages))])
     clusters = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("repo_count"),
-        F.map_from_arrays(names, means.cast("array<double>")).alias("mean_shares"),
+        F.map_from_arrays(names, means).alias("mean_shares"),
     )
     squares = F.zip_with("shares", F.map_values("mean_shares"), lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -50,6 +48,10 @@ def cluster_stacks(
     )
 
 
+def _doubles(values: list[Column]) -> Column:
+    return F.array(values).cast("array<double>")
+
+
 def _assign(repos: DataFrame, max_clusters: int) -> DataFrame:
     if repos.isEmpty():
         return repos.withColumn("cluster_id", F.lit(0))

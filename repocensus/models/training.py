@@ -1,14 +1,17 @@
 """Training a model on listings so that no repository is judged by a model that saw its label."""
 
+from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from repocensus.models.features import choose_vocabulary, vectorize
+from repocensus.models.features import choose_vectorizer, vectorize
 from repocensus.scratch import checkpointed
 from repocensus.sinks.tables import write_table
 
@@ -34,56 +37,58 @@ class Learner:
         Each fold is predicted by a model trained on the other folds, so the metrics are those of
         unseen repositories. The saved model is then trained on all labels.
         """
-        spark = lines.sparkSession
         mix = checkpointed(self.describe(lines))
-        vocabulary = choose_vocabulary(mix)
-        examples = checkpointed(vectorize(mix, vocabulary).join(labels, "repo_id", "left"))
-        labelled = examples.where(F.col("label").isNotNull())
-        fold, sizes = _choose_folds(labelled)
+        vectorizer = choose_vectorizer(mix)
+        examples = checkpointed(vectorize(mix, vectorizer).join(labels, "repo_id", "left"))
+        fold, sizes = _choose_folds(examples.dropna(subset="label"))
 
         def fit_without(held_out: int) -> PipelineModel | None:
-            counts = {}
+            counts = Counter()
             for size in sizes:
                 if size.fold != held_out:
-                    counts[size.label] = counts.get(size.label, 0) + size.repos
-            return self.fit(labelled.where(fold != held_out), counts) if counts else None
-
-        folds = [self.predict(fit_without(at), examples.where(fold == at)) for at in range(FOLDS)]
+                    counts[size.label] += size.repos
+            others = examples.dropna(subset="label").where(fold != held_out)
+            return self.fit(others, counts) if counts else None
+
+        # No row is in fold number FOLDS, so the last model learns from all of them.
+        with ThreadPoolExecutor() as pool:
+            in_thread = inheritable_thread_target(lines.sparkSession)
+            fits = [pool.submit(in_thread(fit_without), at) for at in range(FOLDS + 1)]
+        *fold_models, full_model = (fit.result() for fit in fits)
+
+        folds = [
+            self.predict(model, examples.where(fold == at)) for at, model in enumerate(fold_models)
+        ]
         predictions = reduce(DataFrame.unionByName, folds).drop("features")
         predictions = write_table(predictions, f"{output}/predictions")
-        self.evaluate(predictions.where(F.col("label").isNotNull())).write.json(f"{output}/metrics")
-
-        if model := fit_without(FOLDS):
-            model.save(f"{output}/model/stages")
-            words = F.lit(vocabulary).cast("array<string>").alias("extensions")
-            write_table(spark.range(1, numPartitions=1).select(words), f"{output}/model/vocabulary")
+        self.evaluate(predictions.dropna(subset="label")).write.json(f"{output}/metrics")
+        if full_model:
+            PipelineModel([vectorizer, *full_model.stages]).save(f"{output}/model")
         return predictions
 
     def apply(self, lines: DataFrame, output: str) -> DataFrame:
         """Predict the repositories of later listings with the model saved under ``output``."""
-        features = vectorize(self.describe(lines), _read_vocabulary(lines.sparkSession, output))
-        return self.predict(PipelineModel.load(f"{output}/model/stages"), features).drop("features")
-
-
-def _read_vocabulary(spark: SparkSession, output: str) -> list[str]:
-    return spark.read.parquet(f"{output}/model/vocabulary").first().extensions
+        vectorizer, *stages = PipelineModel.load(f"{output}/model").stages
+        features = vectorize(self.describe(lines), vectorizer)
+        return self.predict(PipelineModel(stages), features).drop("features")
 
 
-def _choose_folds(labelled: DataFrame) -> tuple[Column, list]:
+def _choose_folds(labelled: DataFrame) -> tuple[Column, list[Row]]:
     """A fold for each row, and the number of ``repos`` per ``fold`` and ``label``.
 
     Folds follow the features. So a name has no say in a prediction, and a fork cannot give away the
-    label of its twin. Only if all labels land in one fold is a repository moved, by name.
+    label of its twin. Only if all labels land in one fold, whose model would then have nothing to
+    learn from, is the first labelled repository set apart from all others instead.
     """
 
-    def count(fold: Column) -> list:
+    def count(fold: Column) -> list[Row]:
         groups = labelled.groupBy(fold.alias("fold"), "label")
         return groups.agg(F.count("*").alias("repos"), F.min("repo_id").alias("first")).collect()
 
     fold = F.pmod(F.xxhash64("features"), F.lit(FOLDS))
     sizes = count(fold)
     if len({size.fold for size in sizes}) == 1:
-        is_moved = F.col("repo_id") == min(size.first for size in sizes)
-        fold = (fold + is_moved.cast("int")) % FOLDS
+        is_first = F.col("repo_id") == min(size.first for size in sizes)
+        fold = F.when(is_first, 0).otherwise(1)
         sizes = count(fold)
     return fold, sizes

@@ -25,6 +25,7 @@ from repocensus.operators.chunks import (
     chunk_logs,
     chunks_in_log,
     earlier,
+    is_first_copy,
     lines_in_chunk,
     so_far,
     whole,
@@ -67,49 +68,48 @@ def track_blocks(
 
     Rows sent more than once are returned once, with the ``RULE_FIELDS`` and:
 
+    ``begin``, ``issues``
+        the ``line_order`` and ``count`` of such a line, else null. A malformed count is null.
+        ``begin`` also holds the ``rule_id`` and the ``from_opener`` columns.
     ``inside``
-        whether a block is open before the line; true for a closing line, not for an opening one
+        whether a block is open before the line: true for a closing line, not for an opening one
     ``opens``
         whether the line opens a block
-    ``block_no``, ``opener``, ``closed``
-        for the block opened last: its number in the log; the ``line_order``, ``rule_id``, ``digits``
-        and ``from_opener`` columns of its opening line; and whether it is ever closed
+    ``opener``, ``block_no``, ``closed``
+        for the block opened last: its ``begin``, its number in the log and whether it ever closes
     ``earlier_issues``
-        the ``line_order`` and ``digits`` of the log's last issues line before this line
+        the log's last ``issues`` before the line
     """
     wanted = patterns.mentions_rule(F.col("line"))
     if also is not None:
         wanted |= also
     logs = chunk_logs(log_lines, chunk_lines)
-    lines = _order_lines(logs.lines.where(wanted))
-    opener = F.struct(
-        "line_order",
-        F.col("begin_rule_id").alias("rule_id"),
-        F.col("entry_digits").alias("digits"),
-        *from_opener,
-    )
+    lines = _order_lines(logs.lines.where(wanted), from_opener)
     if logs.long_lines is None:
         lines = lines.withColumns(dict.fromkeys(_CARRIED, F.lit(None)))
     else:
-        carried = _carry_into_chunks(_order_lines(logs.long_lines.where(wanted)), opener)
+        carried = _carry_into_chunks(_order_lines(logs.long_lines.where(wanted), from_opener))
         # A hash join keeps the lines in the order that the windows around it need.
         lines = lines.join(carried.hint("shuffle_hash"), CHUNK_KEYS, "left")
 
-    window = lines_in_chunk()
+    window, opens = lines_in_chunk(), F.col("opens")
     inside = _is_open(F.coalesce("starts_open", F.lit(False)))
-    opens = F.col("opens")
+    opener = F.coalesce(_last(F.when(opens, F.col("begin")), so_far(window)), "opener_before")
+    block_no = F.count_if(opens).over(so_far(window)) + F.coalesce("blocks_before", F.lit(0))
+    earlier_issues = F.coalesce(_last("issues", earlier(window)), "issues_before")
+    # Any done line after its opening line closes a block, unless an earlier one already has.
+    last_done = F.coalesce("last_done", F.max(_done_order()).over(whole(window)))
     return (
-        lines.withColumns({"inside": inside, "opens": _is_begin() & ~inside})
+        lines.withColumns({"inside": inside, "opens": F.isnotnull("begin") & ~inside})
         .withColumns(
             {
-                "block_no": F.count_if(opens).over(so_far(window))
-                + F.coalesce("blocks_before", F.lit(0)),
-                "opener": F.coalesce(_last(F.when(opens, opener), so_far(window)), "opener_before"),
-                "earlier_issues": F.coalesce(_last(_issues(), earlier(window)), "issues_before"),
-                "last_done": F.coalesce("last_done", F.max(_done_order()).over(whole(window))),
+                "opener": opener,
+                "block_no": block_no,
+                "earlier_issues": earlier_issues,
+                "last_done": last_done,
             }
         )
-        .withColumn("closed", F.coalesce(F.col("last_done") > F.col("opener.line_order"), F.lit(False)))
+        .withColumn("closed", F.expr("(last_done > opener.line_order) IS TRUE"))
         .drop("chunk", "flips", "anchor", *_CARRIED)
     )
 
@@ -156,31 +156,38 @@ def unfinished_blocks(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -
     )
 
 
-def _order_lines(lines: DataFrame) -> DataFrame:
+def _order_lines(lines: DataFrame, from_opener: Sequence[str]) -> DataFrame:
     """Parse the lines, sort each chunk, drop copies and follow the bit within the chunk."""
+
+    def fields(digits: str, *more: Column | str) -> Column:
+        count = patterns.parse_count(F.col(digits)).alias("count")
+        return F.when(F.isnotnull(digits), F.struct("line_order", count, *more))
+
+    # Packing the fields first keeps rows narrow through the shuffle and the windows.
+    begin = fields("entry_digits", F.col("begin_rule_id").alias("rule_id"), *from_opener)
+    packed = with_rule_fields(lines).withColumns({"begin": begin, "issues": fields("issue_digits")})
     window = lines_in_chunk()
-    is_copy = F.lag("line_order").over(window).eqNullSafe(F.col("line_order"))
-    once = with_rule_fields(lines).withColumn("is_copy", is_copy).where(~F.col("is_copy"))
-    return _follow_bit(once.drop("is_copy"), window, sets=_is_begin(), clears=F.col("is_done"))
+    once = packed.withColumn("is_first", is_first_copy(window)).where("is_first").drop("is_first")
+    return _follow_bit(once, window, sets=F.isnotnull("begin"), clears=F.col("is_done"))
 
 
-def _carry_into_chunks(lines: DataFrame, opener: Column) -> DataFrame:
+def _carry_into_chunks(lines: DataFrame) -> DataFrame:
     """What each chunk of a long log has to know about the others: the ``_CARRIED`` columns."""
 
     def effect(starts_open: bool) -> Column:
         inside = _is_open(F.lit(starts_open))
-        opens = _is_begin() & ~inside
+        opens = F.isnotnull("begin") & ~inside
         opened, closed = F.count_if(opens), F.count_if(F.col("is_done") & inside)
         return F.struct(
             (opened + int(starts_open) > closed).alias("ends_open"),
             opened.alias("blocks"),
-            F.max(F.when(opens, opener)).alias("opener"),
+            F.max(F.when(opens, F.col("begin"))).alias("opener"),
         )
 
     chunks = lines.groupBy(*CHUNK_KEYS).agg(
         effect(starts_open=False).alias("if_idle"),
         effect(starts_open=True).alias("if_open"),
-        F.max(_issues()).alias("issues"),
+        F.max("issues").alias("issues"),
         F.max(_done_order()).alias("last_done"),
     )
     window = chunks_in_log()
@@ -194,7 +201,7 @@ def _carry_into_chunks(lines: DataFrame, opener: Column) -> DataFrame:
         starts_open.alias("starts_open"),
         F.sum(actual["blocks"]).over(earlier(window)).alias("blocks_before"),
         _last(actual["opener"], earlier(window)).alias("opener_before"),
-        _last(F.col("issues"), earlier(window)).alias("issues_before"),
+        _last("issues", earlier(window)).alias("issues_before"),
         F.max("last_done").over(whole(window)).alias("last_done"),
     )
 
@@ -215,18 +222,9 @@ def _is_open(starts_open: Column) -> Column:
     return (F.coalesce("anchor", starts_open.cast("int")) + F.col("flips")) % 2 == 1
 
 
-def _is_begin() -> Column:
-    return F.col("entry_digits").isNotNull()
-
-
-def _issues() -> Column:
-    digits = F.col("issue_digits")
-    return F.when(digits.isNotNull(), F.struct("line_order", digits.alias("digits")))
-
-
 def _done_order() -> Column:
     return F.when(F.col("is_done"), F.col("line_order"))
 
 
-def _last(value: Column, window: WindowSpec) -> Column:
+def _last(value: Column | str, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window)

@@ -109,10 +109,10 @@ def rank_issue_density(lines: DataFrame, log_lines: DataFrame, suffixes: DataFra
         )
     )
     tie = ["language_name", "issues_per_file"]
-    ranked = running_totals(
-        repos.groupBy(*tie).count(), ["language_name"], "issues_per_file", F.col("count")
-    )
-    places = ranked.select(*tie, (F.col("group_weight") - F.col("running_weight") + 1).alias("place"))
+    ties = repos.groupBy(*tie).count()
+    ranked = running_totals(ties, ["language_name"], "issues_per_file", F.col("count"))
+    denser = F.col("group_weight") - F.col("running_weight")
+    places = ranked.select(*tie, (denser + 1).alias("place"))
     return spread_join(repos, places, tie).select(*repos.columns, "place")
 
 

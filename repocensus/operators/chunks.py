@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 CHUNK_KEYS = ["source_path", "chunk"]
@@ -63,6 +63,11 @@ def chunks_in_log() -> WindowSpec:
     return Window.partitionBy("source_path").orderBy("chunk")
 
 
+def is_first_copy(window: WindowSpec) -> Column:
+    """True for one of the rows of each line, in a window that is sorted by position anyway."""
+    return ~F.lag("line_order").over(window).eqNullSafe(F.col("line_order"))
+
+
 def earlier(window: WindowSpec) -> WindowSpec:
     """The rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)

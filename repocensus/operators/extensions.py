@@ -7,6 +7,7 @@ from repocensus.distributed.pairs import count_shared_groups, frequent_members
 from repocensus.functions.entries import extension
 from repocensus.functions.times import month_start
 from repocensus.operators.listings import min_repo_count, repo_ids
+from repocensus.scratch import checkpointed
 
 
 def monthly_reach(lines: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def cooccurrence(lines: DataFrame, min_repos: int = 2, min_percent: float = 1) -
     repo_total = repo_ids(lines).count()
     needed = min_repo_count(repo_total, min_repos, min_percent)
     found = lines.select("repo_id", extension(F.col("line")).alias("extension"))
-    members, supports = frequent_members(found, "extension", needed)
+    members, supports = frequent_members(checkpointed(found.distinct()), "extension", needed)
     pairs = count_shared_groups(members, supports, "repo_id", "extension", needed)
     lift = F.col("shared") / F.col("support_a") * repo_total / F.col("support_b")
     return pairs.select(

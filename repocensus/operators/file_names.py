@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.distributed.pairs import frequent_members
-from repocensus.distributed.ranking import running_totals
 from repocensus.functions.entries import file_name, has_entry, is_top_level
+from repocensus.operators.indexers import PAGE_SIZE, paged_repos
 from repocensus.operators.listings import min_repo_count, repo_ids
 from repocensus.scratch import checkpointed
 
-PAGE_SIZE = 100
-
 
 def named_files(lines: DataFrame) -> DataFrame:
     """``file_name, repo_id`` for each line whose entry has a name after its last slash."""
@@ -20,16 +18,6 @@ def named_files(lines: DataFrame) -> DataFrame:
     return named.select(file_name(line).alias("file_name"), "repo_id")
 
 
-def paged_repos(pairs: DataFrame, key: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """``key, page_no, repo_ids``: each key's distinct repositories, sorted and cut into pages.
-
-    Rows stay small and the work stays parallel even for a key that every repository has.
-    """
-    ranked = running_totals(pairs.select(key, "repo_id").distinct(), [key], "repo_id", F.lit(1))
-    page_no = F.ceil(F.col("running_weight") / page_size).alias("page_no")
-    return ranked.groupBy(key, page_no).agg(F.sort_array(F.collect_list("repo_id")).alias("repo_ids"))
-
-
 def name_index(lines: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """An inverted index from every file name, in any folder, to pages of its repositories."""
     return paged_repos(named_files(lines), "file_name", page_size)
@@ -38,9 +26,10 @@ def name_index(lines: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def frequent_root_sets(lines: DataFrame, min_repos: int = 3, min_percent: float = 2) -> DataFrame:
     """``file_names, set_size, repo_count`` for each set of top-level files that enough share."""
     needed = min_repo_count(repo_ids(lines).count(), min_repos, min_percent)
-    root_files = named_files(lines.where(is_top_level(F.col("line"))))
+    root_files = checkpointed(named_files(lines.where(is_top_level(F.col("line")))).distinct())
     members, _ = frequent_members(root_files, "file_name", needed)
-    baskets = checkpointed(members.groupBy("repo_id").agg(F.collect_list("file_name").alias("items")))
+    items = F.collect_list("file_name").alias("items")
+    baskets = checkpointed(members.groupBy("repo_id").agg(items).select("items"))
     # FP-growth takes a share and goes up to the next whole count; half a step keeps that exact.
     min_support = (needed - 0.5) / max(baskets.count(), needed)
     sets = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets).freqItemsets

@@ -9,12 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repocensus.distributed.ranking import running_totals
 from repocensus.functions.entries import entry, extension, has_suffix
 from repocensus.functions.markers import COMPOSER_MARKER, JVM_MARKERS, MAVEN_MARKER, is_marker
+from repocensus.scratch import checkpointed
 
 # An extension is reported from this many lines on.
 MIN_FORMAT_COUNT = 1000
 CSHARP_SUFFIX = ".cs"
+PAGE_SIZE = 100
 
 
 def with_marker(lines: DataFrame, marker: str) -> DataFrame:
@@ -68,13 +71,29 @@ def marker_pairs(lines: DataFrame, marker: str = MAVEN_MARKER) -> DataFrame:
     return with_marker(lines, marker).select("entry", "repo_id")
 
 
+def paged_repos(pairs: DataFrame, key: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """``key, page_no, repo_ids``: each key's distinct repositories, sorted and cut into pages.
+
+    Rows stay small and the work stays parallel even for a key that every repository has.
+    """
+    distinct = checkpointed(pairs.select(key, "repo_id").distinct())
+    return (
+        running_totals(distinct, [key], "repo_id", F.lit(1))
+        .groupBy(key, F.ceil(F.col("running_weight") / page_size).alias("page_no"))
+        .agg(F.sort_array(F.collect_list("repo_id")).alias("repo_ids"))
+    )
+
+
 def gather_repos(pairs: DataFrame) -> DataFrame:
     """``entry, repo_ids``: the sorted, distinct repositories of each entry, in a single row.
 
-    Such a row grows with the corpus, up to Spark's limit of 2 GB. Beyond a few million repositories
-    use the pairs themselves, or :func:`repocensus.operators.file_names.paged_repos`.
+    Sorting and removing repeats happen in parallel, and the last step only joins finished pages.
+    Still the row grows with the corpus, up to Spark's limit of 2 GB. For tens of millions of
+    repositories use :func:`paged_repos` itself.
     """
-    return pairs.groupBy("entry").agg(F.sort_array(F.collect_set("repo_id")).alias("repo_ids"))
+    pages = F.sort_array(F.collect_list(F.struct("page_no", "repo_ids")))
+    by_entry = paged_repos(pairs, "entry").groupBy("entry")
+    return by_entry.agg(F.flatten(pages["repo_ids"]).alias("repo_ids"))
 
 
 def marker_index(lines: DataFrame, marker: str = MAVEN_MARKER) -> DataFrame:

@@ -7,6 +7,7 @@ from repocensus.distributed.ranking import quantile, running_totals, top_per_gro
 from repocensus.functions.entries import entry, has_suffix
 from repocensus.operators.build_tools import repo_tags, repo_tags_or_none
 from repocensus.operators.listings import distinct_entries
+from repocensus.scratch import checkpointed
 
 NO_LANGUAGE = "none"
 MAX_INLINE_SUFFIXES = 200
@@ -86,7 +87,7 @@ def sizes_by_tool_and_language(
     """The number of repositories, and their exact size quantiles, per tag and main language."""
     repos = primary_languages(files_per_language(lines, suffixes, keep_others=True))
     pair = ["tag", "language_name"]
-    histogram = (
+    histogram = checkpointed(
         repo_tags_or_none(lines, markers)
         .join(repos, "repo_id", "left")
         .fillna({"language_name": NO_LANGUAGE, "file_count": 0})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repocensus.functions import log_patterns as patterns
 from repocensus.operators.blocks import in_block, track_blocks
-from repocensus.operators.chunks import CHUNK_KEYS, CHUNK_LINES, chunk_logs, earlier
+from repocensus.operators.chunks import CHUNK_KEYS, CHUNK_LINES, chunk_logs, earlier, is_first_copy
 
 OUTSIDE_BLOCKS = "(none)"
 
@@ -64,7 +64,7 @@ def delivery_problems(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -
     upwards = Window.partitionBy(*CHUNK_KEYS).orderBy(F.desc("line_order"))
     lines = logs.lines.withColumn("is_null", F.col("line").isNull()).withColumns(
         {
-            "is_first": ~F.lag("line_order").over(upwards).eqNullSafe(F.col("line_order")),
+            "is_first": is_first_copy(upwards),
             "first_below": F.min("received_at").over(earlier(upwards)),
         }
     )

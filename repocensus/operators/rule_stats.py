@@ -106,7 +106,7 @@ def summarize_durations(timed_runs: DataFrame) -> DataFrame:
         F.count("*").alias("runs"), F.count("duration_ms").alias("timed")
     )
     return (
-        running_totals(histogram, ["rule_id"], "duration_ms", F.col("timed"))
+        running_totals(checkpointed(histogram), ["rule_id"], "duration_ms", F.col("timed"))
         .groupBy("rule_id")
         .agg(
             F.sum("runs").alias("run_count"),

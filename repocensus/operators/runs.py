@@ -7,7 +7,6 @@ from the block's last issues line, or 0. The rule ids on later lines do not matt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repocensus.functions.log_patterns import is_malformed, parse_count
 from repocensus.functions.times import elapsed_millis
 from repocensus.operators.blocks import track_blocks
 from repocensus.operators.chunks import CHUNK_LINES
@@ -72,16 +71,14 @@ def is_finding() -> Column:
 def finding_columns() -> list[Column]:
     """``begin_line``, the ``RUN_VALUES`` and ``malformed_line`` of such a line."""
     begin_line = F.col("opener.line_order")
-    earlier_in_block = F.col("earlier_issues.line_order") > begin_line
-    issue_digits = F.coalesce(
-        "issue_digits", F.when(earlier_in_block, F.col("earlier_issues.digits")), F.lit("0")
-    )
+    last_issues = F.coalesce("issues", "earlier_issues")
+    issue_count = F.when(last_issues["line_order"] > begin_line, last_issues["count"]).otherwise(0)
     return [
         begin_line.alias("begin_line"),
         F.col("opener.project_name"),
         F.col("opener.rule_id"),
-        parse_count(F.col("opener.digits")).alias("entry_point_count"),
-        parse_count(issue_digits).alias("issue_count"),
+        F.col("opener.count").alias("entry_point_count"),
+        issue_count.alias("issue_count"),
         F.when(_uses_malformed_count(), F.col("line_order")).alias("malformed_line"),
     ]
 
@@ -92,5 +89,7 @@ def _findings(tracked: DataFrame, *more: Column) -> DataFrame:
 
 def _uses_malformed_count() -> Column:
     """Entry points count only on an opening line, and issues only inside a block."""
-    used = F.when(F.col("inside"), F.col("issue_digits")).otherwise(F.col("entry_digits"))
-    return is_malformed(used)
+    bad_begin, bad_issues = (
+        F.isnotnull(kind) & F.isnull(f"{kind}.count") for kind in ("begin", "issues")
+    )
+    return F.when(F.col("inside"), bad_issues).otherwise(bad_begin)

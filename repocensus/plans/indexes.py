@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repocensus.functions.markers import JVM_MARKERS
 from repocensus.operators import indexers
-from repocensus.operators.file_names import paged_repos
 from repocensus.scratch import checkpointed, scratch_path
 from repocensus.sinks import text
 from repocensus.sources.tables import read_table
@@ -39,7 +38,8 @@ def marker_inverted_index(
 
 def marker_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of Maven spellings in pages, for corpora too large for one row per spelling."""
-    return paged_repos(indexers.marker_pairs(read_table(spark, data_dir, "listing_lines")), "entry")
+    pairs = indexers.marker_pairs(read_table(spark, data_dir, "listing_lines"))
+    return indexers.paged_repos(pairs, "entry")
 
 
 def language_file_counts(

@@ -4,7 +4,7 @@ A job writes its outputs into a fresh folder and then creates one empty file und
 that folder's name. Readers only look at folders named there, so a job that stops midway changes
 nothing, and no step needs an atomic rename, which object stores lack::
 
-    <root>/_commits/00000000-5f1c09aa
+    <root>/_commits/00000/00000000-5f1c09aa
     <root>/00000000-5f1c09aa/<output>/part-*
 
 One job writes to a root at a time. Nothing is ever deleted here; expiring old folders is left to
@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ from repocensus import storage
 from repocensus.sinks.tables import write_table
 
 _COMPACTED = "-compacted"
+# Finding the last commit takes two short listings, even after years of streaming.
+_MARKERS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
@@ -58,18 +61,20 @@ class CommitFolder:
 
     def commits(self) -> list[Commit]:
         """The published commits from the last compacted one on, oldest first."""
-        names = storage.list_names(self.spark, f"{self.root}/_commits")
-        commits = [Commit(self.root, name) for name in names]
-        first = max((at for at, commit in enumerate(commits) if commit.is_compacted), default=0)
-        return commits[first:]
+        commits = []
+        for commit in self._newest_first():
+            commits.append(commit)
+            if commit.is_compacted:
+                break
+        return commits[::-1]
 
     def next_number(self) -> int:
         """One more than the number of the last published commit, or 0."""
-        return max((commit.number + 1 for commit in self.commits()), default=0)
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
 
     def read_latest(self, output: str, schema: StructType | str) -> DataFrame:
         """An output that each commit replaces; empty before the first commit."""
-        return self._read(self.commits()[-1:], output, schema)
+        return self._read(list(islice(self._newest_first(), 1)), output, schema)
 
     def read_all(self, output: str, schema: StructType | str) -> DataFrame:
         """An output that each commit adds to; empty before the first commit."""
@@ -83,7 +88,14 @@ class CommitFolder:
         yield Commit(self.root, name)
         if self.next_number() != number:
             raise RuntimeError(f"Another job has committed to {self.root} in the meantime")
-        storage.touch(self.spark, f"{self.root}/_commits/{name}")
+        markers = f"{self.root}/_commits/{number // _MARKERS_PER_FOLDER:05d}"
+        storage.touch(self.spark, f"{markers}/{name}")
+
+    def _newest_first(self) -> Iterator[Commit]:
+        markers = f"{self.root}/_commits"
+        for folder in reversed(storage.list_names(self.spark, markers)):
+            for name in reversed(storage.list_names(self.spark, f"{markers}/{folder}")):
+                yield Commit(self.root, name)
 
     def _read(self, commits: list[Commit], output: str, schema: StructType | str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*(commit.path(output) for commit in commits))

@@ -8,9 +8,10 @@ on one machine. Here tasks do the listing and the list stays a DataFrame.
 import io
 import math
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import count, takewhile
+from itertools import takewhile
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,10 +30,10 @@ TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
 # Files up to this size are fetched in one request.
 _FETCH_BYTES = 16 << 20
+_EXTRA_FOLDERS_PER_TASK = 100
 
-_LISTING_SCHEMA = (
-    "source_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-)
+_LISTING_SCHEMA = "source_path string, size_bytes bigint, modified_at timestamp_ntz"
+_LISTING_TYPES = {"source_path": "string", "size_bytes": "int64", "modified_at": "timestamp[us]"}
 _URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -57,34 +58,24 @@ class FileSystems:
 def match_files(spark: SparkSession, glob: str) -> DataFrame:
     """``source_path, size_bytes, modified_at`` of the files that match; none is an error.
 
-    Folders are listed in parallel, one level at a time, skipping those that cannot hold a match.
-    Each level is checkpointed, so a retried task sees the same files as its first attempt.
+    Each task walks a limited number of folders and hands back those it did not get to, which are
+    shared out again. So a small tree takes one pass and a large one is listed in parallel. Every
+    pass is checkpointed, so that a retried reader sees the same files as its first attempt.
     """
     segments = glob.split("/")
     fixed = list(takewhile(globs.is_plain, segments[:-1]))
-    root = storage.qualify(spark, "/".join([*fixed, "."])).rstrip("/")
-    pattern = [globs.escape(root), *segments[len(fixed) :]]
-    bounded = list(takewhile(lambda segment: "**" not in segment, pattern))
+    root = storage.qualify(spark, "/".join([*fixed, "."])).rstrip("/") + "/"
+    walk = partial(_walk, root=root, glob="/".join(segments[len(fixed) :]))
 
-    path = F.col("source_path")
     folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("source_path"))
-    levels = []
-    for length in count(2):
-        if length <= len(bounded):
-            leads_on = globs.matches_glob(path, "/".join(pattern[:length])) & (length < len(pattern))
-        else:
-            leads_on = F.lit(True)
-        wanted = F.when(F.col("is_folder"), leads_on).otherwise(
-            globs.matches_glob(path, "/".join(pattern))
-        )
-        level = checkpointed(folders.mapInArrow(_list_folders, _LISTING_SCHEMA).where(wanted))
-        levels.append(level.where(~F.col("is_folder")).drop("is_folder"))
-        folders = level.where("is_folder").select("source_path")
-        if folders.isEmpty():
-            break
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, path)
-
-    files = reduce(DataFrame.unionByName, reversed(levels))
+    is_folder = F.col("source_path").endswith("/")
+    passes = []
+    while not passes or not folders.isEmpty():
+        passes.append(checkpointed(folders.mapInArrow(walk, _LISTING_SCHEMA)))
+        folders = passes[-1].where(is_folder).select("source_path")
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "source_path")
+
+    files = reduce(DataFrame.union, passes).where(~is_folder)
     if files.isEmpty():
         raise FileNotFoundError(f"No file matches {glob}")
     return files
@@ -132,25 +123,38 @@ def _read_range(file: dict, file_systems: FileSystems, salvage: bool) -> Iterato
             yield from read_file(stream, path, salvage=salvage)
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk(batches: Iterator[pa.RecordBatch], root: str, glob: str) -> Iterator[pa.RecordBatch]:
+    """Give out matching files, and then the folders that are still to be listed."""
+    is_match = re.compile(re.escape(root) + globs.to_regex(glob)).fullmatch
+    leads_on = re.compile(re.escape(root) + globs.folder_regex(glob)).fullmatch
     file_systems = FileSystems()
     for batch in batches:
-        for folder in batch["source_path"].to_pylist():
-            file_system, path = file_systems.locate(folder)
-            found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            # Hadoop keeps a checksum file beside each local file that it writes.
-            checksums = {f".{child.base_name}.crc" for child in found}
-            children = [
-                child
-                for child in found
-                if child.type in (fs.FileType.File, fs.FileType.Directory)
-                and child.base_name not in checksums
-            ]
-            yield pa.record_batch(
-                {
-                    "source_path": pa.array([f"{folder}/{c.base_name}" for c in children], "string"),
-                    "is_folder": pa.array([not child.is_file for child in children], "bool"),
-                    "size_bytes": pa.array([child.size for child in children], "int64"),
-                    "modified_at": pa.array([child.mtime for child in children], "timestamp[us]"),
-                }
+        waiting = deque(batch["source_path"].to_pylist())
+        budget = len(waiting) + _EXTRA_FOLDERS_PER_TASK
+        while waiting and budget:
+            folder, budget = waiting.popleft(), budget - 1
+            children = dict(_children(file_systems, folder))
+            waiting.extend(path for path in children if path.endswith("/") and leads_on(path))
+            files = {path: info for path, info in children.items() if info.is_file}
+            yield _listing(
+                {"source_path": path, "size_bytes": info.size, "modified_at": info.mtime}
+                for path, info in files.items()
+                if is_match(path)
             )
+        yield _listing({"source_path": folder} for folder in waiting)
+
+
+def _children(file_systems: FileSystems, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    file_system, path = file_systems.locate(folder)
+    found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    # Hadoop keeps a checksum file beside each local file that it writes.
+    checksums = {f".{child.base_name}.crc" for child in found}
+    for child in found:
+        if child.type == fs.FileType.Directory:
+            yield f"{folder}{child.base_name}/", child
+        elif child.base_name not in checksums:
+            yield f"{folder}{child.base_name}", child
+
+
+def _listing(rows: Iterable[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(list(rows), pa.schema(_LISTING_TYPES))

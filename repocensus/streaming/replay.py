@@ -11,6 +11,7 @@ from repocensus.scratch import scratch_path
 from repocensus.sources.tables import read_table, stream_table
 
 DELIVERIES = 3
+MIN_FILE_ROWS = 20_000
 
 
 def replay_table(
@@ -27,10 +28,13 @@ def replay_table(
     """
     table = read_table(spark, data_dir, name)
     position = F.col("_metadata.row_index")
-    longest_file = (table.select(F.max(position)).first()[0] or 0) + 1
+    row_count, longest_file = table.select(F.count("*"), F.max(position) + 1).first()
+    # Each delivery gets a file for every core, so that its batch runs on all of them.
+    file_rows = max(row_count // (deliveries * spark.sparkContext.defaultParallelism), MIN_FILE_ROWS)
     folder = scratch_path(spark, "replay")
     numbered = table.withColumn("delivery", F.floor(position * deliveries / longest_file))
-    numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    writer = numbered.write.partitionBy("delivery").option("maxRecordsPerFile", file_rows)
+    writer.parquet(f"{folder}/waiting")
 
     inbox = f"{folder}/inbox"
     storage.make_folder(spark, inbox)

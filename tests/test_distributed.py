@@ -62,7 +62,8 @@ def test_shared_groups_equal_counting_all_pairs(spark, monkeypatch, tile_items):
     items = ["", "Z", "é", "\U0001f600", "\N{FULLWIDTH TILDE}", *"abcdefghij"]
     groups = [[*rng.sample(items, rng.randrange(7)), f"rare{at}"] for at in range(200)]
     rows = [(at, item) for at, group in enumerate(groups) for item in [*group, *group[:1], None]]
-    members, supports = pairs.frequent_members(frame(spark, "id bigint, item string", rows), "item", 9)
+    distinct = frame(spark, "id bigint, item string", rows).distinct()
+    members, supports = pairs.frequent_members(distinct, "item", 9)
     counted = pairs.count_shared_groups(members, supports, "id", "item", 9)
 
     alone = Counter(item for group in groups for item in group)

@@ -156,6 +156,13 @@ def test_globs_select_files_and_never_folders(spark, tmp_path, glob, expected):
     assert_rows(found, [(f"file:{tmp_path}/{path}", 3) for path in expected])
 
 
+def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
+    paths = [f"{top}/{inner}/r" for top in range(3) for inner in range(150)]
+    write_files(tmp_path, dict.fromkeys(paths, b""))
+    found = match_files(spark, f"{tmp_path}/*/*/r").select("source_path")
+    assert_rows(found, [(f"file:{tmp_path}/{path}",) for path in paths])
+
+
 def test_reports_written_by_spark_can_be_read_as_input(spark, tmp_path):
     frame(spark, "line string", [("a",), ("b",)]).write.text(f"{tmp_path}/in")
     assert_rows(read_text(spark, f"{tmp_path}/in/*"), [("a",), ("b",)])

@@ -42,6 +42,7 @@ def load_logs(
     glob: str,
     table: str,
     location: str | None = None,
+    unreadable: str | None = None,
     quarantine: str | None = None,
 ) -> None:
     """Append the rule runs in log files to a table."""
@@ -49,7 +50,7 @@ def load_logs(
         scanned = scan_files(spark, glob, salvage=False)
         log_loads.load_with_quarantine(scanned, table, quarantine, location=location)
     else:
-        log_loads.load_logs(spark, glob, table, location=location)
+        log_loads.load_logs(spark, glob, table, location=location, unreadable=unreadable)
 
 
 def run_query(
@@ -124,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--input", dest="glob", required=True, help="glob of log files")
     load.add_argument("--table", required=True, help="catalog table; created if absent")
     load.add_argument("--location", help="where the table's files lie if the catalog lacks it")
-    load.add_argument("--quarantine", help="skip bad files whole and list them at this path")
+    bad_files = load.add_mutually_exclusive_group()
+    bad_files.add_argument("--unreadable", help="list the files that broke off at this path")
+    bad_files.add_argument("--quarantine", help="skip bad files whole and list them at this path")
 
     menu = "\n".join(f"  {name:29}{_summary(job)}" for name, job in named_queries().items())
     query = command("query", run_query, epilog=f"queries:\n{menu}")

@@ -30,13 +30,21 @@ def append_runs(log_lines: DataFrame, table: str, *, location: str | None = None
 
 
 def load_logs(
-    spark: SparkSession, glob: str, table: str, *, location: str | None = None
+    spark: SparkSession,
+    glob: str,
+    table: str,
+    *,
+    location: str | None = None,
+    unreadable: str | None = None,
 ) -> DataFrame:
     """:func:`append_runs` for the log files that match ``glob``, each named after its project.
 
-    A file that breaks off keeps the runs completed before that point. Returns the unreadable files.
+    A file that breaks off keeps the runs completed before that point. Such files are returned, and
+    listed at the path ``unreadable`` if there is one.
     """
     logs = settle_rule_lines(scan_files(spark, glob))
+    if unreadable:
+        write_file_list(logs.unreadable, unreadable)
     append_runs(logs.rows, table, location=location)
     return logs.unreadable
 

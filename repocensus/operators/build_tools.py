@@ -76,6 +76,17 @@ def tool_history(lines: DataFrame, markers: DataFrame) -> DataFrame:
     )
 
 
+def tool_migrations(history: DataFrame) -> DataFrame:
+    """How often, and in how many repositories, one set of tools gave way to another."""
+    before = F.lag("tools").over(Window.partitionBy("repo_id").orderBy("version_no"))
+    return (
+        history.withColumn("from_tools", before)
+        .dropna(subset="from_tools")
+        .groupBy("from_tools", F.col("tools").alias("to_tools"))
+        .agg(F.count("*").alias("move_count"), F.count_distinct("repo_id").alias("repo_count"))
+    )
+
+
 def nested_roots(lines: DataFrame, markers: DataFrame) -> DataFrame:
     """``repo_id, tag, build_root, nested_count`` where a tool's markers lie only in subfolders.
 

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 CHUNK_KEYS = ["source_path", "chunk"]
+# A log with more rows than this is cut.
 CHUNK_LINES = 16_384
+# Spark's windows are fastest on groups of up to this many rows, so long logs are cut this fine.
+_PREFERRED_WIDTH = 4096
 # The longest logs are picked out by name. If even the last of them has more chunks than one task
 # should take, there may be others like it, and all logs are cut.
 MAX_NAMED_LOGS = 1000
 MAX_CHUNKS_PER_TASK = 128
+_MAX_COPIES_PER_LINE = 8
 
 
 @dataclass(frozen=True)
@@ -30,26 +34,24 @@ def chunk_logs(log_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> ChunkedL
     Chunks widen to the square root of the longest log, so neither the lines of a chunk nor the
     chunks of a log become many: a trillion lines give a million of each.
     """
-    order = F.col("line_order")
-    longest = (
-        log_lines.groupBy("source_path")
-        .agg(F.count("*").alias("size"), F.min(order).alias("first"), F.max(order).alias("last"))
-        .where(F.col("size") > chunk_lines)
-        .orderBy(F.desc("size"))
-        .take(MAX_NAMED_LOGS)
-    )
+    rows = F.count("*").alias("size")
+    sizes = log_lines.groupBy("source_path").agg(rows).where(F.col("size") > chunk_lines)
+    longest = sizes.orderBy(F.desc("size")).take(MAX_NAMED_LOGS)
     if not longest:
         return ChunkedLogs(log_lines.withColumn("chunk", F.lit(0)), None)
 
-    # Copies of a line share a chunk, so a flood of them has to be thinned out before the shuffle.
-    if any(log.size > 2 * (log.last - log.first + 1) for log in longest):
-        log_lines = log_lines.distinct()
     if len(longest) == MAX_NAMED_LOGS and longest[-1].size > chunk_lines * MAX_CHUNKS_PER_TASK:
         is_long = F.lit(True)
     else:
         is_long = F.col("source_path").isin([log.source_path for log in longest])
-    width = max(chunk_lines, math.isqrt(longest[0].size))
-    lines = log_lines.withColumn("chunk", F.when(is_long, F.floor(order / width)).otherwise(0))
+    width = max(min(chunk_lines, _PREFERRED_WIDTH), math.isqrt(longest[0].size))
+    chunk = F.when(is_long, F.floor(F.col("line_order") / width)).otherwise(0)
+    lines = log_lines.withColumn("chunk", chunk)
+
+    # Copies of a line share a chunk, so a flood of them has to be thinned out before the shuffle.
+    chunk_sizes = lines.where(is_long).groupBy(*CHUNK_KEYS).agg(rows)
+    if not chunk_sizes.where(F.col("size") > width * _MAX_COPIES_PER_LINE).isEmpty():
+        lines = lines.distinct()
     return ChunkedLogs(lines, lines.where(is_long))
 
 

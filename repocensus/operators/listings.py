@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repocensus.distributed.skew import spread_join
 from repocensus.functions.entries import WHITE_SPACE, entry, extension, has_entry
 from repocensus.operators.versions import consecutive_sides, listing_times
-from repocensus.scratch import staged
+from repocensus.scratch import checkpointed, staged
 
 
 def parse_entries(lines: DataFrame) -> DataFrame:
@@ -95,3 +95,19 @@ def listing_fingerprints(lines: DataFrame) -> DataFrame:
         F.count_if(name != "").alias("file_count"),
         F.struct(*halves).alias("fingerprint"),
     )
+
+
+def repeated_listings(lines: DataFrame) -> DataFrame:
+    """Each listing with the same files as an earlier one, and the ``original_path`` of the first.
+
+    These are mirrors, forks and repositories that did not change. Empty listings are left out.
+    """
+    content = ["file_count", "fingerprint"]
+    listings = checkpointed(listing_fingerprints(lines).where(F.col("file_count") > 0))
+    first = F.min(F.struct("listed_at", "source_path"))["source_path"]
+    originals = listings.groupBy(*content).agg(first.alias("original_path"))
+    return (
+        spread_join(listings, originals, content)
+        .where(F.col("source_path") != F.col("original_path"))
+        .select("repo_id", "source_path", "original_path", "file_count")
+    )

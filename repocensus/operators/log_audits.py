@@ -60,23 +60,8 @@ def delivery_problems(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -
 
     A line is late if one further down the log was received before it.
     """
-    logs = chunk_logs(log_lines, chunk_lines)
-    upwards = Window.partitionBy(*CHUNK_KEYS).orderBy(F.desc("line_order"))
-    lines = logs.lines.withColumn("is_null", F.col("line").isNull()).withColumns(
-        {
-            "is_first": is_first_copy(upwards),
-            "first_below": F.min("received_at").over(earlier(upwards)),
-        }
-    )
-    if logs.long_lines is not None:
-        chunks_upwards = Window.partitionBy("source_path").orderBy(F.desc("chunk"))
-        later_chunks = logs.long_lines.groupBy(*CHUNK_KEYS).agg(
-            F.min(F.min("received_at")).over(earlier(chunks_upwards)).alias("first_in_later_chunks")
-        )
-        lines = lines.join(later_chunks.hint("shuffle_hash"), CHUNK_KEYS, "left").withColumn(
-            "first_below", F.least("first_below", "first_in_later_chunks")
-        )
-
+    with_nulls = log_lines.withColumn("is_null", F.isnull("line"))
+    lines = _with_least_below(with_nulls, "received_at", chunk_lines)
     is_first = F.col("is_first")
     line_count = F.count_if(is_first)
     return lines.groupBy("source_path").agg(
@@ -84,7 +69,17 @@ def delivery_problems(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -
         F.count_if(~is_first).alias("repeated_rows"),
         (F.max("line_order") - F.min("line_order") - (line_count - 1)).alias("missing_lines"),
         F.count_if(is_first & F.col("is_null")).alias("null_lines"),
-        F.count_if(is_first & (F.col("received_at") > F.col("first_below"))).alias("late_lines"),
+        F.count_if(is_first & (F.col("received_at") > F.col("least_below"))).alias("late_lines"),
+    )
+
+
+def missing_ranges(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """``source_path, first_missing, last_missing`` for each gap between the lines of a log."""
+    first, last = F.col("line_order") + 1, F.col("least_below") - 1
+    return (
+        _with_least_below(log_lines, "line_order", chunk_lines)
+        .where(first <= last)
+        .select("source_path", first.alias("first_missing"), last.alias("last_missing"))
     )
 
 
@@ -104,3 +99,19 @@ def error_groups(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> Dat
             F.max("logged_at").alias("last_seen"),
         )
     )
+
+
+def _with_least_below(log_lines: DataFrame, column: str, chunk_lines: int) -> DataFrame:
+    """Add ``is_first``, true for one copy of each line, and the least ``column`` further down."""
+    logs = chunk_logs(log_lines, chunk_lines)
+    upwards = Window.partitionBy(*CHUNK_KEYS).orderBy(F.desc("line_order"))
+    lines = logs.lines.withColumns(
+        {"is_first": is_first_copy(upwards), "least_below": F.min(column).over(earlier(upwards))}
+    )
+    if logs.long_lines is None:
+        return lines
+    later_chunks = earlier(Window.partitionBy("source_path").orderBy(F.desc("chunk")))
+    chunks = logs.long_lines.groupBy(*CHUNK_KEYS).agg(F.min(column).alias("least"))
+    beyond = chunks.select(*CHUNK_KEYS, F.min("least").over(later_chunks).alias("least_beyond"))
+    joined = lines.join(beyond.hint("shuffle_hash"), CHUNK_KEYS, "left")
+    return joined.withColumn("least_below", F.least("least_below", "least_beyond"))

@@ -61,3 +61,26 @@ def compare_with_history(runs: DataFrame, history: DataFrame) -> DataFrame:
             F.count_if(new.isNull()).alias("only_old"),
         )
     )
+
+
+def catalog_drift(runs: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rules on which the catalog and the runs disagree, with their numbers of runs.
+
+    The ``status`` is ``unlisted`` for a rule that ran but is not in the catalog, ``stopped`` for a
+    listed rule that ran only in earlier loads, and ``never_ran`` for one without any run.
+    """
+    new_runs = runs.groupBy("rule_id").agg(F.count("*").alias("new_runs"))
+    old_runs = history.groupBy("rule_id").agg(F.count("*").alias("old_runs"))
+    status = (
+        F.when(F.isnull("listed"), "unlisted")
+        .when(F.isnull("new_runs") & F.isnull("old_runs"), "never_ran")
+        .when(F.isnull("new_runs"), "stopped")
+    )
+    return (
+        catalog.select("rule_id", F.lit(True).alias("listed"))
+        .join(new_runs, "rule_id", "full")
+        .join(old_runs, "rule_id", "full")
+        .select("rule_id", status.alias("status"), "new_runs", "old_runs")
+        .dropna(subset="status")
+        .fillna(0)
+    )

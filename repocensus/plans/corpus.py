@@ -19,6 +19,11 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.changed_entries(read_table(spark, data_dir, "listing_lines"))
 
 
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the listings that repeat an earlier one, which inflate the counts of lines."""
+    return listings.repeated_listings(read_table(spark, data_dir, "listing_lines"))
+
+
 def route_by_marker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route repositories to every build tool of the marker table, with one output per tool."""
     routes = build_tools.route_repos(*read_tables(spark, data_dir, "listing_lines", "build_markers"))
@@ -31,6 +36,12 @@ def build_tool_history(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(build_tools.tool_history(lines, markers), output or scratch_path(spark))
 
 
+def build_tool_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves from one set of build tools to another, such as Maven to Gradle."""
+    lines, markers = read_tables(spark, data_dir, "listing_lines", "build_markers")
+    return build_tools.tool_migrations(build_tools.tool_history(lines, markers))
+
+
 def build_tool_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repositories by their exact set of build tools."""
     lines, markers = read_tables(spark, data_dir, "listing_lines", "build_markers")

@@ -109,6 +109,11 @@ def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audits.delivery_problems(read_table(spark, data_dir, "log_lines"))
 
 
+def log_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges of lines that never arrived, so that they can be shipped again."""
+    return log_audits.missing_ranges(read_table(spark, data_dir, "log_lines"))
+
+
 def log_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group error messages by wording and running rule, to rank what to fix."""
     return log_audits.error_groups(read_table(spark, data_dir, "log_lines"))

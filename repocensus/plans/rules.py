@@ -52,6 +52,13 @@ def rule_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_changes.compare_with_history(extract_runs(log_lines), history)
 
 
+def rule_catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rules that run without being in the catalog, and listed rules that do not run."""
+    history, catalog = read_tables(spark, data_dir, "rule_history", "rule_catalog")
+    runs = extract_runs(read_table(spark, data_dir, "log_lines"))
+    return rule_changes.catalog_drift(runs, history, catalog)
+
+
 def regression_project_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a small set of projects on which every rule that ever raised an issue raises one."""
     runs = runs_with_history(*read_tables(spark, data_dir, "log_lines", "rule_history"))

@@ -1,14 +1,9 @@
-WITH tooled AS (
-    SELECT l.*, coalesce(string_agg(DISTINCT tag, '+' ORDER BY tag), 'none') AS tools
-    FROM listings l LEFT JOIN routes USING (repo_id, source_path)
-    GROUP BY ALL
-),
-stretches AS (
+WITH stretches AS (
     SELECT repo_id, tools, min(listing_no) AS first_no, count(*) AS listing_count,
         first(listed_at ORDER BY listing_no) AS valid_from
     FROM (
         SELECT *, listing_no - row_number() OVER (PARTITION BY repo_id, tools ORDER BY listing_no) AS island
-        FROM tooled
+        FROM listing_tools
     )
     GROUP BY repo_id, tools, island
 )

@@ -18,6 +18,11 @@ routes AS (
     SELECT DISTINCT tag, entry, repo_id, source_path
     FROM entries JOIN build_markers ON folded = lower(marker)
 ),
+listing_tools AS (
+    SELECT l.*, coalesce(string_agg(DISTINCT tag, '+' ORDER BY tag), 'none') AS tools
+    FROM listings l LEFT JOIN routes USING (repo_id, source_path)
+    GROUP BY ALL
+),
 repo_tags AS (
     SELECT DISTINCT repo_id, coalesce(tag, 'none') AS tag FROM repos LEFT JOIN routes USING (repo_id)
 ),

@@ -147,14 +147,19 @@ def _walk(batches: Iterator[pa.RecordBatch], root: str, glob: str) -> Iterator[p
 def _children(file_systems: FileSystems, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
     file_system, path = file_systems.locate(folder)
     found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    # Hadoop keeps a checksum file beside each local file that it writes.
-    checksums = {f".{child.base_name}.crc" for child in found}
+    # Hadoop keeps a checksum file beside each local file that it writes. It is not input.
+    checksum_names = {f".{child.base_name}.crc" for child in found}
     for child in found:
         if child.type == fs.FileType.Directory:
             yield f"{folder}{child.base_name}/", child
-        elif child.base_name not in checksums:
+        elif not (child.base_name in checksum_names and _holds_checksums(file_system, child)):
             yield f"{folder}{child.base_name}", child
 
 
+def _holds_checksums(file_system: fs.FileSystem, file: fs.FileInfo) -> bool:
+    with file_system.open_input_file(file.path) as stream:
+        return stream.read(4) == b"crc\0"
+
+
 def _listing(rows: Iterable[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(list(rows), pa.schema(_LISTING_TYPES))

@@ -34,7 +34,7 @@ _BLOCK_SCHEMA = (
     "lines_before bigint, lines array<string>, status string, error string"
 )
 _BATCH_CHARS = 4 << 20
-_LOGGED_FILES = 20
+_LOGGED_FILES = 10
 
 logger = logging.getLogger(__name__)
 
@@ -106,8 +106,11 @@ def settle(scanned: DataFrame, keep: Column | None = None) -> SettledScan:
     The first failures are logged as warnings.
     """
     stored = staged(scanned if keep is None else scanned.where(keep | is_unreadable()))
-    for file in stored.where(is_unreadable()).take(_LOGGED_FILES):
+    failures = stored.where(is_unreadable()).take(_LOGGED_FILES + 1)
+    for file in failures[:_LOGGED_FILES]:
         logger.warning("%s is %s: %s", file.source_path, file.status, file.error)
+    if len(failures) > _LOGGED_FILES:
+        logger.warning("More files are unreadable than are logged here")
     return SettledScan(stored.where(~is_unreadable()), unreadable_files(stored))
 
 

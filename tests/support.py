@@ -1,8 +1,9 @@
 """Building small inputs, and comparing results."""
 
+import io
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -123,6 +124,12 @@ def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert_rows(actual, result.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}

@@ -126,6 +126,7 @@ def test_long_logs_in_shuffled_order_with_copies(spark):
         ("reduce_rule_blocks", runs.timed_runs),
         ("log_protocol_audit", log_audits.protocol_problems),
         ("log_delivery_audit", log_audits.delivery_problems),
+        ("log_line_gaps", log_audits.missing_ranges),
         ("log_error_groups", log_audits.error_groups),
     ],
 )

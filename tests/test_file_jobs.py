@@ -127,10 +127,10 @@ def test_inputs_and_outputs_are_required(spark, arguments):
 
 def test_every_name_and_compression_is_read(spark, tmp_path):
     text = b"one\r\ntwo"
-    files = dict.fromkeys([".github", "_private", "a:b", "a b+c%20d", "[x]{y}*", "库", ".a.crc"], text)
+    files = dict.fromkeys([".github", "_private", "a:b", "a b+c%20d", "[x]{y}*", "库", ".a:b.crc"], text)
     files |= {"r.gz": gzip.compress(text), "r.bz2": bz2.compress(text)}
     files |= {"r.deflate": zlib.compress(text), "r.zip": plain.zip_of(text)}
-    write_files(tmp_path / "a b:%20", {**files, ".r.gz.crc": b"checksums"})
+    write_files(tmp_path / "a b:%20", {**files, ".r.gz.crc": b"crc\0"})
     lines = scan_files(spark, f"{tmp_path}/a b:%20/*").where(is_line())
     assert_rows(
         lines.select("source_name", "line_order", "line"),

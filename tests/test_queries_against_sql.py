@@ -1,15 +1,31 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from repocensus.plans.catalog import named_queries
 from repocensus.plans.equivalent_sql import has_sql, sql_for
 from tests.support import assert_matches_sql
 
+QUERIES = {name: query for name, query in named_queries().items() if has_sql(name)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, duck):
+    """The selected comparisons, run a few at a time, since one small query leaves cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), duck.cursor(), sql_for(name))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
 
-@pytest.mark.parametrize("name", list(filter(has_sql, named_queries())))
-def test_query_returns_what_its_sql_states(spark, data_dir, duck, name):
-    query = named_queries()[name]
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_what_its_sql_states(comparisons, duck, name):
     if name == "scan_glob" and not duck.execute(sql_for(name)).fetchall():
         with pytest.raises(FileNotFoundError, match="No file matches"):
-            query(spark, data_dir)
+            comparisons[name].result()
     else:
-        assert_matches_sql(query(spark, data_dir), duck, sql_for(name))
+        comparisons[name].result()

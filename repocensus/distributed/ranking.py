@@ -15,7 +15,8 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: i
 
     Spark applies such a limit in each task before the shuffle, so large groups do no harm.
     """
-    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    window = Window.partitionBy(group).orderBy(*order)
+    placed = rows.withColumn("place", F.row_number().over(window))
     return placed.where(F.col("place") <= count).withColumn("place", F.col("place").cast("bigint"))
 
 
@@ -64,7 +65,7 @@ def running_totals(
 
 
 def quantile(value: str, percent: int) -> Column:
-    """Aggregate running totals to the least ``value`` that ``percent`` of the weight stays within."""
+    """Aggregate running totals to the least ``value`` that covers ``percent`` of the weight."""
     reached = F.col("running_weight") * 100 >= F.col("group_weight") * percent
     return F.min(F.when(reached, F.col(value)))
 

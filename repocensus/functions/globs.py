@@ -1,6 +1,6 @@
 """File name patterns.
 
-``*`` is any text without a slash, ``?`` one such character and ``**`` any text at all. ``[a-c]`` and
+``*`` is any text without a slash, ``?`` one such character and ``**`` any text. ``[a-c]`` and
 ``[!a-c]`` are sets of characters, ``{a,b}`` is a choice, and a backslash makes the next character
 plain. Matching is case-sensitive, and a leading ``.`` or ``_`` is nothing special.
 """

@@ -1,4 +1,4 @@
-"""Storing the lines of many small files as one table, so that later jobs need not open them again."""
+"""Storing the lines of many small files as one table, so that later jobs need not open them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repocensus import storage
 from repocensus.functions.markers import (
     COMPOSER_MARKER,
     CORE_MARKERS,
@@ -33,6 +34,7 @@ def report_formats(
 
     An unreadable file fails this job, since no count would show that it is incomplete.
     """
+    storage.require_new(spark, output)
     return text.write_key_values(indexers.common_formats(read_text(spark, glob), min_count), output)
 
 
@@ -40,12 +42,17 @@ def report_build_tools(
     spark: SparkSession, glob: str, output: str, markers: Mapping[str, str] = JVM_MARKERS
 ) -> DataFrame:
     """Write the repositories of each tag to ``<output>-<tag>.txt``."""
+    storage.require_new(spark, *(text.tagged_path(output, tag) for tag in markers))
     lines = _marker_lines(spark, glob, "-".join([output, *markers]), *markers.values())
     return text.write_text_by_tag(indexers.tagged_repos(lines, markers), output, markers)
 
 
 def report_marked_repos(
-    spark: SparkSession, glob: str, output: str, marker: str = COMPOSER_MARKER, tag: str = "composer"
+    spark: SparkSession,
+    glob: str,
+    output: str,
+    marker: str = COMPOSER_MARKER,
+    tag: str = "composer",
 ) -> DataFrame:
     """Write the repositories that hold one marker to ``<output>-<tag>.txt``."""
     return report_build_tools(spark, glob, output, {tag: marker}).select("repo_id")
@@ -55,6 +62,7 @@ def report_marker_index(
     spark: SparkSession, glob: str, output: str, marker: str = MAVEN_MARKER
 ) -> DataFrame:
     """Write ``<spelling>: [<repository>, ...]`` for each spelling of ``marker``."""
+    storage.require_new(spark, output)
     lines = _marker_lines(spark, glob, output, marker)
     return text.write_key_values(indexers.marker_index(lines, marker), output)
 
@@ -66,6 +74,7 @@ def report_language_counts(
 
     An unreadable file gives no line rather than a partial count.
     """
+    storage.require_new(spark, output)
     lines = as_listing_lines(scan_files(spark, glob, salvage=False))
     counted = settle(indexers.suffix_counts(lines, suffix, also_by=["status", "error"]))
     text.write_file_list(counted.unreadable, unreadable_path(output))
@@ -79,6 +88,7 @@ def report_all(scanned: DataFrame, output: str) -> DataFrame:
     The reports are ``formats``, ``pom``, ``gradle``, ``composer``, ``pom_index`` and ``csharp``.
     Returns ``report, line`` as read back from them.
     """
+    storage.require_new(scanned.sparkSession, output)
     digested = settle(digests.digest(as_listing_lines(scanned), "status", "error"))
     text.write_file_list(digested.unreadable, unreadable_path(output))
     sound = _of_sound_files(digested)
@@ -88,9 +98,10 @@ def report_all(scanned: DataFrame, output: str) -> DataFrame:
         "pom_index": indexers.marker_index(build_files),
         "csharp": digests.csharp_counts(sound),
     }
-    reports = [text.key_value_lines(rows).select(F.lit(name), "line") for name, rows in keyed.items()]
+    reports = [text.key_value_lines(keyed[name]).select(F.lit(name), "line") for name in keyed]
     reports.append(indexers.tagged_repos(build_files, CORE_MARKERS))
-    return text.write_text_partitioned(reduce(DataFrame.union, reports).toDF("report", "line"), output)
+    lines = reduce(DataFrame.union, reports).toDF("report", "line")
+    return text.write_text_partitioned(lines, output)
 
 
 def unreadable_path(output: str) -> str:

@@ -25,7 +25,7 @@ def settle_rule_lines(scanned: DataFrame) -> SettledScan:
 
 
 def append_runs(log_lines: DataFrame, table: str, *, location: str | None = None) -> None:
-    """Append the runs of ``log_lines`` to ``table``. A malformed count fails and appends nothing."""
+    """Append the runs of the logs to ``table``. A malformed count fails and appends nothing."""
     append_to_table(run_table_rows(extract_runs(log_lines)), table, location=location)
 
 

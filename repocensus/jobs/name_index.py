@@ -8,7 +8,7 @@ from repocensus.sinks.tables import write_table
 
 
 def write_name_index(lines: DataFrame, output: str) -> DataFrame:
-    """Write the index sorted by name within each file, so a lookup skips nearly all of its pages."""
+    """Write the index sorted by name within each file, so that a lookup skips nearly all of it."""
     return write_table(name_index(lines).sortWithinPartitions("file_name", "page_no"), output)
 
 

@@ -2,6 +2,9 @@
 
 Newest means the greatest time, then the greatest path, then a landed file over loaded lines. Since
 a merge only ever keeps the greater row, listings can be merged late, twice or in any order.
+
+A merge writes the index anew. A crawl touches a large share of the repositories anyway, and the
+index is far smaller than the lines, which are never read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ _SCHEMA = (
 
 
 def digest_landed(files: DataFrame, *, by_extension: bool) -> SettledScan:
-    """Digest landed listing files, empty ones too. ``name.gz`` is a listing of repository ``name``."""
+    """Digest landed listing files, empty ones too. ``name.gz`` lists the repository ``name``."""
     repo_id = without_suffix(F.col("repo_id"), *COMPRESSION_SUFFIXES)
     lines = as_listing_lines(scan_landed(files))
     digests = digest(lines, "status", "error", by_extension=by_extension)
@@ -39,7 +42,7 @@ def merge_lines(lines: DataFrame, root: str) -> None:
 
 
 def merge_files(files: DataFrame, root: str) -> None:
-    """Merge landed listing files. The commit lists the ``unreadable`` ones, which change nothing."""
+    """Merge landed listing files. The commit lists the ``unreadable`` ones, which are skipped."""
     folder = CommitFolder(files.sparkSession, root)
     digested = digest_landed(files, by_extension=False)
     with folder.commit() as commit:

@@ -40,7 +40,8 @@ def compact_history(history: DataFrame, root: str) -> DataFrame:
     The table is published only if the copies that were written add up to the rows of ``history``.
     """
     with CommitFolder(history.sparkSession, root).commit() as commit:
-        compact = commit.write("runs", history.groupBy(*RUN_VALUES).agg(F.count("*").alias("copies")))
+        folded = history.groupBy(*RUN_VALUES).agg(F.count("*").alias("copies"))
+        compact = commit.write("runs", folded)
         copies, rows = compact.select(F.sum("copies")).first()[0] or 0, history.count()
         if copies != rows:
             raise ValueError(f"The compact table holds {copies} copies, but its source {rows} rows")
@@ -50,5 +51,6 @@ def compact_history(history: DataFrame, root: str) -> DataFrame:
 def _merge(results: DataFrame, root: str) -> None:
     folder = CommitFolder(results.sparkSession, root)
     with folder.commit() as commit:
-        both = folder.read_latest("results", _RESULTS).unionByName(results, allowMissingColumns=True)
+        known = folder.read_latest("results", _RESULTS)
+        both = known.unionByName(results, allowMissingColumns=True)
         commit.write("results", newest(both, _PAIR, ["logged_at", "source_path"]))

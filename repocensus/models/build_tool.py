@@ -56,7 +56,8 @@ def _predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 def _evaluate(predictions: DataFrame) -> DataFrame:
     tags = predictions.groupBy("label").agg(
-        F.count("*").alias("repos"), F.count_if(F.col("predicted_tag") == F.col("label")).alias("hits")
+        F.count("*").alias("repos"),
+        F.count_if(F.col("predicted_tag") == F.col("label")).alias("hits"),
     )
     return tags.agg(
         F.sum("repos").alias("held_out_repos"),

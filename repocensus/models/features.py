@@ -12,7 +12,7 @@ _ALL, _OTHER = ".all", ".other"
 
 
 def extension_mix(lines: DataFrame, counts: Column) -> DataFrame:
-    """``repo_id, extension`` and the ``entries`` for which ``counts`` holds. No repository is lost."""
+    """``repo_id, extension`` and how many ``entries`` pass ``counts``. No repository is lost."""
     kinds = lines.groupBy("repo_id", extension(F.col("line")).alias("extension"))
     return kinds.agg(F.count_if(counts).alias("entries"))
 

@@ -43,7 +43,8 @@ def _fit(examples: DataFrame, counts: dict) -> PipelineModel:
         maxIter=MAX_PASSES,
         tol=0.01,
     )
-    return PipelineModel([regression.fit(examples.withColumn("label", F.col("label").cast("double")))])
+    numeric = examples.withColumn("label", F.col("label").cast("double"))
+    return PipelineModel([regression.fit(numeric)])
 
 
 def _predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

@@ -209,7 +209,7 @@ def _carry_into_chunks(lines: DataFrame) -> DataFrame:
 def _follow_bit(rows: DataFrame, window: WindowSpec, *, sets: Column, clears: Column) -> DataFrame:
     """Prepare :func:`_is_open` for rows that turn a bit on if it is off, off if it is on, or both.
 
-    ``flips`` counts the earlier rows that do both. ``anchor`` is the value left by the last row that
+    ``flips`` counts the earlier rows that do both. ``anchor`` is the bit left by the last row that
     does just one, less the flips up to there, so that adding ``flips`` counts only the later ones.
     """
     anchor = F.when(sets != clears, sets.cast("int") - F.col("flips"))

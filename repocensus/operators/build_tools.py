@@ -16,7 +16,7 @@ NO_TOOL = "none"
 
 
 def build_files(lines: DataFrame, markers: DataFrame) -> DataFrame:
-    """The lines that list a marker in any folder, with their ``entry`` and each matching ``tag``."""
+    """The lines that list a marker in any folder, with their ``entry`` and each of its tags."""
     line = F.col("line")
     matched = lines.join(markers, fold_case(file_name(line)) == fold_case(F.col("marker")))
     return matched.withColumn("entry", entry(line))
@@ -39,7 +39,8 @@ def repo_tags(lines: DataFrame, markers: DataFrame) -> DataFrame:
 
 def repo_tags_or_none(lines: DataFrame, markers: DataFrame) -> DataFrame:
     """:func:`repo_tags`, plus the tag ``none`` for each repository without any."""
-    return repo_ids(lines).join(repo_tags(lines, markers), "repo_id", "left").fillna({"tag": NO_TOOL})
+    tagged = repo_ids(lines).join(repo_tags(lines, markers), "repo_id", "left")
+    return tagged.fillna({"tag": NO_TOOL})
 
 
 def tool_combinations(lines: DataFrame, markers: DataFrame) -> DataFrame:

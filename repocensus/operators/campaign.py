@@ -18,12 +18,12 @@ from repocensus.operators.indexers import CSHARP_SUFFIX
 from repocensus.operators.languages import files_per_language, primary_languages
 from repocensus.operators.listings import listing_fingerprints, repo_files
 from repocensus.operators.rule_changes import compare_analyses
-from repocensus.operators.rule_stats import run_totals
 from repocensus.operators.runs import located_runs
 from repocensus.operators.versions import consecutive_sides, log_times, newest
 from repocensus.scratch import checkpointed
 
 LOG_SUFFIX = ".log"
+_LOG = ["project_name", "source_path"]
 
 
 def with_repo_id(rows: DataFrame) -> DataFrame:
@@ -31,10 +31,19 @@ def with_repo_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("repo_id", without_suffix(F.col("project_name"), LOG_SUFFIX))
 
 
+def issues_per_log(log_lines: DataFrame) -> DataFrame:
+    """``project_name, source_path, issue_count`` for each log with a run.
+
+    It is computed at once, so a malformed count fails even if a later join has nothing to match.
+    """
+    logs = located_runs(log_lines).groupBy(*_LOG)
+    return checkpointed(logs.agg(F.sum("issue_count").alias("issue_count")))
+
+
 def issue_labels(log_lines: DataFrame) -> DataFrame:
     """``repo_id, has_issues`` for each repository with a run."""
-    runs = with_repo_id(located_runs(log_lines))
-    return runs.groupBy("repo_id").agg(F.bool_or(F.col("issue_count") > 0).alias("has_issues"))
+    logs = with_repo_id(issues_per_log(log_lines))
+    return logs.groupBy("repo_id").agg(F.bool_or(F.col("issue_count") > 0).alias("has_issues"))
 
 
 def log_states(log_lines: DataFrame) -> DataFrame:
@@ -63,7 +72,7 @@ def coverage_by_tool(lines: DataFrame, log_lines: DataFrame, markers: DataFrame)
 
 
 def backlog(lines: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """The indexed repositories that need an analysis, because of ``never``, ``unfinished``, ``stale``.
+    """The indexed repositories whose analysis ``never`` ran, is ``unfinished`` or is ``stale``.
 
     Indexed are those with a core build marker or with C# files.
     """
@@ -84,7 +93,10 @@ def backlog(lines: DataFrame, log_lines: DataFrame) -> DataFrame:
         candidates.join(last_logs, "repo_id", "left")
         .where(reason.isNotNull())
         .select(
-            "repo_id", reason.alias("reason"), "last_listed", F.col("logged_at").alias("last_logged")
+            "repo_id",
+            reason.alias("reason"),
+            "last_listed",
+            F.col("logged_at").alias("last_logged"),
         )
     )
 
@@ -95,8 +107,7 @@ def rank_issue_density(lines: DataFrame, log_lines: DataFrame, suffixes: DataFra
     Repositories with the same density share a ``place``. Only distinct densities are ranked, since
     a large part of a language can be tied at zero.
     """
-    issues = run_totals(located_runs(log_lines), "source_path").select("source_path", "issue_count")
-    results = with_repo_id(log_times(log_lines)).join(issues, "source_path")
+    results = with_repo_id(log_times(log_lines).join(issues_per_log(log_lines), _LOG))
     repos = checkpointed(
         primary_languages(files_per_language(lines, suffixes))
         .join(newest(results, ["repo_id"], ["logged_at", "source_path"]), "repo_id")
@@ -132,7 +143,7 @@ def missed_rules(
 
 
 def unfinished_by_size(lines: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """The share of logs that stop midway, by their repository's number of files in powers of two."""
+    """The share of logs that stop midway, by their repository's files in powers of two."""
     sizes = repo_files(lines).groupBy("repo_id").agg(size_class(F.count("*")).alias("size_class"))
     return (
         log_states(log_lines)

@@ -65,7 +65,7 @@ def language_profiles(lines: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 
 def primary_languages(counts: DataFrame) -> DataFrame:
-    """Fold :func:`files_per_language` to each repository's main language and total ``file_count``."""
+    """Fold :func:`files_per_language` to each repository's main language and total files."""
     primary = F.min(F.when(F.col("language_name").isNotNull(), _precedence()))
     return counts.groupBy("repo_id").agg(
         primary["language_name"].alias("language_name"), F.sum("file_count").alias("file_count")
@@ -76,7 +76,8 @@ def largest_buildable_repos(
     lines: DataFrame, suffixes: DataFrame, markers: DataFrame, count: int = 20
 ) -> DataFrame:
     """For each language, the ``count`` repositories with a build tool and the most files of it."""
-    buildable = files_per_language(lines, suffixes).join(repo_tags(lines, markers), "repo_id", "semi")
+    counts = files_per_language(lines, suffixes)
+    buildable = counts.join(repo_tags(lines, markers), "repo_id", "semi")
     top = top_per_group(buildable, "language_name", [F.desc("file_count"), F.asc("repo_id")], count)
     return top.select("language_name", "place", "repo_id", "file_count")
 

@@ -11,7 +11,7 @@ OUTSIDE_BLOCKS = "(none)"
 
 
 def malformed_counts(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Every count that is ``empty`` or would ``overflow``, and whether it is ``fatal`` to a load."""
+    """Each count that is ``empty`` or an ``overflow``, and whether it is ``fatal`` to a load."""
     inside, digits = F.col("inside"), F.col("digits")
     counts = F.stack(
         F.lit(2),

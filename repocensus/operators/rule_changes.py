@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from repocensus.operators.rule_stats import run_totals
 from repocensus.operators.versions import consecutive_sides
+from repocensus.scratch import checkpointed
 
 
 def compare_analyses(runs: DataFrame, sides: DataFrame) -> DataFrame:
@@ -14,8 +15,9 @@ def compare_analyses(runs: DataFrame, sides: DataFrame) -> DataFrame:
     def side(applies: Column, total: str) -> Column:
         return F.sum(F.when(applies, F.col(total)))
 
+    # Computed up front, or Spark would skip the check of the counts when there are no pairs.
     return (
-        run_totals(runs, "source_path", "rule_id")
+        checkpointed(run_totals(runs, "source_path", "rule_id"))
         .join(sides, "source_path")
         .groupBy("project_name", "old_path", "new_path", "rule_id")
         .agg(

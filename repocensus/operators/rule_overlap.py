@@ -34,14 +34,18 @@ def cofiring_groups(runs: DataFrame, min_projects: int = 2, min_percent: int = 3
         pairs.where(F.col("shared") * 100 >= either * min_percent).select("item_a", "item_b")
     )
 
-    ends = links.select(F.explode(F.array("item_a", "item_b")).alias("rule_id"), F.lit(1).alias("end"))
+    either_end = F.explode(F.array("item_a", "item_b")).alias("rule_id")
+    ends = links.select(either_end, F.lit(True).alias("linked"))
     roots = component_roots(links).withColumnRenamed("node", "rule_id")
     rules = (
         fired.select("rule_id")
         .unionByName(ends, allowMissingColumns=True)
         .unionByName(roots, allowMissingColumns=True)
         .groupBy("rule_id")
-        .agg(F.coalesce(F.min("root"), "rule_id").alias("group_id"), F.count("end").alias("link_count"))
+        .agg(
+            F.coalesce(F.min("root"), "rule_id").alias("group_id"),
+            F.count("linked").alias("link_count"),
+        )
     )
     sizes = rules.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return rules.join(sizes, "group_id").select("rule_id", "group_id", "group_size", "link_count")

@@ -123,7 +123,8 @@ def outliers(runs: DataFrame, min_issues: int = 10, factor: int = 3) -> DataFram
     """Where a rule raises over ``factor`` times the issues that its rate elsewhere would give."""
     pairs = checkpointed(run_totals(runs, "rule_id", "project_name").drop("run_count"))
     rules = pairs.groupBy("rule_id").agg(
-        F.sum("entry_point_count").alias("all_entry_points"), F.sum("issue_count").alias("all_issues")
+        F.sum("entry_point_count").alias("all_entry_points"),
+        F.sum("issue_count").alias("all_issues"),
     )
     entry_points, issues = F.col("entry_point_count"), F.col("issue_count")
     other_entry_points = F.col("all_entry_points") - entry_points

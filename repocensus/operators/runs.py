@@ -38,12 +38,13 @@ def runs_with_history(log_lines: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def timed_runs(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """:func:`located_runs` with ``block_no`` and ``duration_ms``, null where the clock is no use."""
+    """:func:`located_runs` with ``block_no`` and, where the clock allows, ``duration_ms``."""
     tracked = track_blocks(
         log_lines, from_opener=["project_name", "logged_at"], chunk_lines=chunk_lines
     )
     duration = elapsed_millis(F.col("opener.logged_at"), F.col("logged_at"))
-    return require_valid_counts(_findings(tracked, F.col("block_no"), duration.alias("duration_ms")))
+    findings = _findings(tracked, F.col("block_no"), duration.alias("duration_ms"))
+    return require_valid_counts(findings)
 
 
 def run_findings(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:

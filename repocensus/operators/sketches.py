@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.functions.entries import entry, extension
@@ -12,7 +12,7 @@ from repocensus.operators.file_names import named_files
 DISTINCT_SKETCH_BITS = 14
 # A quantile is off by at most one row in this many.
 QUANTILE_ACCURACY = 1000
-# The frequency sketches of all tasks are first merged in this many groups, then into one.
+# Sketches are first merged in this many groups, so that no task has to take one from every other.
 MERGE_GROUPS = 256
 
 
@@ -26,13 +26,14 @@ def extension_summaries(lines: DataFrame) -> DataFrame:
         extension(line).alias("extension"),
         F.xxhash64("repo_id").alias("repo"),
         F.xxhash64(entry(line)).alias("path"),
+        _merge_group(),
     )
-    summaries = hashed.groupBy("extension").agg(
+    summaries = hashed.groupBy("extension", "merge_group").agg(
         F.count("extension").alias("line_count"),
         F.theta_sketch_agg("repo", DISTINCT_SKETCH_BITS).alias("repos"),
         F.theta_sketch_agg("path", DISTINCT_SKETCH_BITS).alias("paths"),
     )
-    return summaries.where(F.col("line_count") > 0)
+    return merge_extension_summaries(summaries.where(F.col("line_count") > 0))
 
 
 def merge_extension_summaries(*summaries: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def frequent_file_names(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     tracked = F.lit(6 * one_in)
     groups = (
         named_files(lines)
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .select("file_name", _merge_group())
         .groupBy("merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("file_name"), tracked).alias("sketch"),
@@ -104,3 +105,7 @@ def count_quantiles(runs: DataFrame) -> DataFrame:
         "run_count",
         *(F.col("quantiles")[at].alias(f"p{percent}") for at, percent in enumerate(percents)),
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -1,4 +1,4 @@
-"""Learning message templates, such as ``entering module <*>``, from the lines that are not about rules.
+"""Learning templates, such as ``entering module <*>``, from the lines that are not about rules.
 
 The fixed words of a template are shared by all of its distinct messages, and each value of a
 variable by only a few. So among messages of one level and length, a word is taken for a variable if
@@ -104,4 +104,5 @@ def _draft_templates(messages: DataFrame, min_variants: int) -> DataFrame:
 
     masked = F.transform("words", lambda w: F.when(is_variable(w), WILDCARD).otherwise(w["word"]))
     mostly_fixed = F.size(F.filter("words", is_variable)) * 2 <= F.size("words")
-    return weighed.select("message_id", F.when(mostly_fixed, F.array_join(masked, " ")).alias("draft"))
+    draft = F.when(mostly_fixed, F.array_join(masked, " "))
+    return weighed.select("message_id", draft.alias("draft"))

@@ -26,7 +26,8 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_marker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route repositories to every build tool of the marker table, with one output per tool."""
-    routes = build_tools.route_repos(*read_tables(spark, data_dir, "listing_lines", "build_markers"))
+    lines, markers = read_tables(spark, data_dir, "listing_lines", "build_markers")
+    routes = build_tools.route_repos(lines, markers)
     return write_table(routes, output or scratch_path(spark), partition_by=["tag"])
 
 
@@ -54,7 +55,7 @@ def nested_build_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_module_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nested build modules and their sizes, so large repositories can be analyzed in pieces."""
+    """Find nested build modules and their sizes, to analyze large repositories in pieces."""
     return trees.module_tree(read_table(spark, data_dir, "listing_lines"))
 
 

@@ -30,7 +30,7 @@ def sql_for(name: str) -> str:
 
 
 def with_shared_terms(query: str) -> str:
-    """Make the terms of ``shared_terms.sql``, such as ``entries`` and ``runs``, known to ``query``."""
+    """Let ``query`` use the terms of ``shared_terms.sql``, such as ``entries`` and ``runs``."""
     terms = (_FOLDER / "shared_terms.sql").read_text(encoding="utf-8")
     return f"{terms}SELECT * FROM (\n{query}\n)"
 

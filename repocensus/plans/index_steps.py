@@ -31,7 +31,8 @@ def filter_marker(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that count as C# files."""
     lines = read_table(spark, data_dir, "listing_lines")
-    return indexers.with_suffix(lines, indexers.CSHARP_SUFFIX).select("source_path", "repo_id", "entry")
+    matches = indexers.with_suffix(lines, indexers.CSHARP_SUFFIX)
+    return matches.select("source_path", "repo_id", "entry")
 
 
 def count_per_extension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def group_repos_by_marker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the C# report, without writing it."""
-    return text.key_value_lines(indexers.language_counts(read_table(spark, data_dir, "listing_lines")))
+    counts = indexers.language_counts(read_table(spark, data_dir, "listing_lines"))
+    return text.key_value_lines(counts)
 
 
 def sink_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

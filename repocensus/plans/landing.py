@@ -15,7 +15,7 @@ from repocensus.sinks.warehouse import table_name_for_call
 from repocensus.sources.files import scan_files
 from repocensus.sources.landed import scan_landed, select_landed
 from repocensus.sources.scans import SOUND, is_line
-from repocensus.sources.tables import read_table
+from repocensus.sources.tables import read_table, read_tables
 
 LANDING_GLOB = "landing/listings/2025-07/b?/*"
 
@@ -31,7 +31,7 @@ def scan_glob(spark: SparkSession, data_dir: str, glob: str = LANDING_GLOB) -> D
 
 def scan_source_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name under which each landed listing or log would be reported."""
-    files = read_table(spark, data_dir, "listing_files").union(read_table(spark, data_dir, "log_files"))
+    files = DataFrame.union(*read_tables(spark, data_dir, "listing_files", "log_files"))
     return files.select("source_path", base_name(F.col("source_path")).alias("source_name"))
 
 
@@ -41,7 +41,7 @@ def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_file_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the numbered lines of the sound landed listings as a table, and list the other files."""
+    """Store the numbered lines of the sound landed listings, and list the other files."""
     scanned = scan_landed(read_table(spark, data_dir, "listing_files"))
     lines, _ = store_scan(scanned, output or scratch_path(spark))
     return lines.select("source_path", F.col("line_order").alias("line_no"), "source_name", "line")
@@ -51,9 +51,10 @@ def scan_skip_unreadable(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store all that can be read of the landed files, and report the state of each one."""
+    landed = read_tables(spark, data_dir, "listing_files", "log_files")
     listings, logs = (
-        scan_landed(read_table(spark, data_dir, table), salvage=True).withColumn("area", F.lit(area))
-        for area, table in [("listings", "listing_files"), ("logs", "log_files")]
+        scan_landed(files, salvage=True).withColumn("area", F.lit(area))
+        for area, files in zip(["listings", "logs"], landed)
     )
     _, files = store_scan(listings.union(logs), output or scratch_path(spark))
     return files.select(
@@ -80,7 +81,8 @@ def load_log_files(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or scratch_path(spark)
     scanned = scan_landed(read_table(spark, data_dir, "log_files"))
     with table_name_for_call(spark) as table:
-        return load_with_quarantine(scanned, table, f"{output}/quarantine", location=f"{output}/runs")
+        quarantine = f"{output}/quarantine"
+        return load_with_quarantine(scanned, table, quarantine, location=f"{output}/runs")
 
 
 def log_count_validation(spark: SparkSession, data_dir: str) -> DataFrame:

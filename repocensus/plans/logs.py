@@ -29,7 +29,7 @@ def rule_runs_append(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def rule_runs_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the logs in two sittings: stop after the first of two commits, then load what is left."""
+    """Load the logs in two sittings: stop after the first of two commits, then load the rest."""
     output = output or scratch_path(spark)
     log_lines = read_table(spark, data_dir, "log_lines")
     load_backlog(log_lines, output, commits=2, stop_after=1)

@@ -41,7 +41,7 @@ class Commit:
 
     @property
     def is_compacted(self) -> bool:
-        """Whether the commit repeats all that still matters of the earlier ones."""
+        """Whether the commit sums up the earlier ones, so that ``read_all`` can start from it."""
         return self.name.endswith(_COMPACTED)
 
     def path(self, output: str) -> str:
@@ -80,6 +80,11 @@ class CommitFolder:
         """An output that each commit adds to; empty before the first commit."""
         return self._read(self.commits(), output, schema)
 
+    def read_numbered(self, numbers: set[int], output: str, schema: StructType | str) -> DataFrame:
+        """An output of just the commits with the given numbers, however old."""
+        wanted = (commit for commit in self._newest_first() if commit.number in numbers)
+        return self._read(list(islice(wanted, len(numbers))), output, schema)
+
     @contextmanager
     def commit(self, *, compacted: bool = False) -> Iterator[Commit]:
         """Open the next commit. It is published if the block ends without an error."""

@@ -49,7 +49,8 @@ def write_text_by_tag(rows: DataFrame, prefix: str, tags: Iterable[str]) -> Data
     rows = checkpointed(rows)
     tag_column, text_column = rows.columns
     for tag in tags:
-        write_text(rows.where(rows[tag_column] == tag).select(text_column), tagged_path(prefix, tag))
+        lines = rows.where(rows[tag_column] == tag).select(text_column)
+        write_text(lines, tagged_path(prefix, tag))
     return rows
 
 

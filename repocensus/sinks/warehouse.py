@@ -47,6 +47,7 @@ def append_to_table(
     touched, so a failure on the way appends nothing, whatever committer the storage uses.
     """
     spark = rows.sparkSession
+    location = location and storage.qualify(spark, location)
     is_known = spark.catalog.tableExists(table)
     if is_known:
         _require_schema(table, spark.table(table).schema, rows.schema)

@@ -78,7 +78,7 @@ def _zip(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def _leading_zip_members(stream: BinaryIO) -> Iterator[bytes]:
-    """Follow the headers of an archive's members for as long as they are deflated, not encrypted."""
+    """Follow the headers of an archive's members while they are deflated and not encrypted."""
     stream.seek(0)
     while header := _ZIP_MEMBER.match(window := stream.read(64)):
         flags, method, name_bytes, extra_bytes = struct.unpack("<2xHH16xHH", header[1])

@@ -20,6 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Fail if anything lies at one of ``paths``."""
+    for path in paths:
+        if exists(spark, path):
+            raise FileExistsError(f"{path} already exists")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, folder)
@@ -30,9 +37,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str, *, temporary: bool = False) -> None:
     """Create a new ``folder``. A temporary one is removed when the application ends."""
+    require_new(spark, folder)
     file_system, hadoop_path = _resolve(spark, folder)
-    if file_system.exists(hadoop_path):
-        raise FileExistsError(f"{folder} already exists")
     if not file_system.mkdirs(hadoop_path):
         raise OSError(f"Could not create {folder}")
     if temporary:

@@ -60,7 +60,8 @@ def _publish(marks: DataFrame, commit: Commit, folder: CommitFolder) -> None:
         .groupBy("hour_start", "log_level")
         .agg(F.sum(F.bit_count("bits")), F.count_distinct("source_path"))
     )
-    commit.write("counts", folder.read_latest("counts", _COUNTS).where(~is_touched).union(recounted))
+    untouched = folder.read_latest("counts", _COUNTS).where(~is_touched)
+    commit.write("counts", untouched.union(recounted))
 
 
 def _combine(marks: DataFrame) -> DataFrame:

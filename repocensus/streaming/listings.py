@@ -44,10 +44,11 @@ def start_build_tool_queues(
     """
 
     def publish(seen: DataFrame, commit: Commit, _: CommitFolder) -> None:
-        first_seen = seen.where(F.col("first_batch") == F.col("last_batch")).select("tag", "repo_id")
+        is_new = F.col("first_batch") == F.col("last_batch")
+        first_seen = seen.where(is_new).select("tag", "repo_id")
         text.write_text_partitioned(commit.write("repos", first_seen), commit.path("queues"))
 
-    # Within a stream the current time is that of the batch, and it is the same if the batch repeats.
+    # In a stream the current time is that of the batch, and stays the same if the batch repeats.
     seen = (
         root_build_files(lines, markers)
         .withColumn("batch", F.current_timestamp())

@@ -30,7 +30,8 @@ def replay_table(
     position = F.col("_metadata.row_index")
     row_count, longest_file = table.select(F.count("*"), F.max(position) + 1).first()
     # Each delivery gets a file for every core, so that its batch runs on all of them.
-    file_rows = max(row_count // (deliveries * spark.sparkContext.defaultParallelism), MIN_FILE_ROWS)
+    file_count = deliveries * spark.sparkContext.defaultParallelism
+    file_rows = max(row_count // file_count, MIN_FILE_ROWS)
     folder = scratch_path(spark, "replay")
     numbered = table.withColumn("delivery", F.floor(position * deliveries / longest_file))
     writer = numbered.write.partitionBy("delivery").option("maxRecordsPerFile", file_rows)

@@ -5,13 +5,16 @@ known of a log. That knowledge lives in files, not in executor memory. Each comm
 
 ``lines``
     the batch's rule lines
+``redo``
+    for each log that the batch touches, from where it has to be worked through again
 ``pages``
-    one row for each stretch of ``page_lines`` positions of a log that the batch may have changed,
-    with all runs that end there. It replaces the earlier rows of that page, even if it is empty.
+    one row for each stretch of ``page_lines`` positions of a log that may have changed, with all
+    runs that end there. It replaces the earlier rows of that page, even if it has no runs.
 
 A line can only change runs that end at or after it, and a plain done line leaves no block open. So
-a batch recomputes a log only from the last such line before the first page that it touches, and a
-log that keeps growing is not worked through again and again.
+a log is redone only from the last such line before the first page that the batch touches, and a log
+that keeps growing is not worked through again and again. Pages also note which commits hold their
+lines, and only those are opened.
 """
 
 from functools import partial
@@ -21,20 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repocensus.distributed.skew import spread_join
-from repocensus.functions import log_patterns as patterns
+from repocensus.functions.log_patterns import mentions_rule
 from repocensus.operators.blocks import track_blocks
 from repocensus.operators.runs import RUN_VALUES, finding_columns, is_finding, require_valid_counts
 from repocensus.operators.versions import newest
 from repocensus.sinks.commits import Commit, CommitFolder
 from repocensus.streaming.publishing import COMPACT_EVERY, start_publishing
 
-PAGE_LINES = 8192
+PAGE_LINES = 4096
 
-_LINES = "source_path string, project_name string, line_order bigint, line string"
+_LINES = "source_path string, project_name string, line_order bigint, line string, commit_no int"
 _PAGES = (
-    "source_path string, page bigint, commit_no int, findings array<struct<begin_line: bigint, "
-    "project_name: string, rule_id: string, entry_point_count: bigint, issue_count: bigint, "
-    "malformed_line: bigint>>"
+    "source_path string, page bigint, commit_no int, line_commits array<int>, idle_after bigint, "
+    "findings array<struct<begin_line: bigint, project_name: string, rule_id: string, "
+    "entry_point_count: bigint, issue_count: bigint, malformed_line: bigint>>"
 )
 
 
@@ -46,8 +49,8 @@ def start_run_table(
     page_lines: int = PAGE_LINES,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep the run table under ``output`` current. ``page_lines`` must stay the same for a table."""
-    rule_lines = log_lines.where(patterns.mentions_rule(F.col("line")))
+    """Keep the run table under ``output`` current. A table must keep its ``page_lines``."""
+    rule_lines = log_lines.where(mentions_rule(F.col("line")))
     return start_publishing(
         rule_lines.select("source_path", "project_name", "line_order", "line"),
         output,
@@ -72,47 +75,49 @@ def read_run_table(spark: SparkSession, output: str, *, strict: bool = True) ->
 
 
 def _publish(batch: DataFrame, commit: Commit, folder: CommitFolder, page_lines: int) -> None:
-    earlier_lines = folder.read_all("lines", _LINES)
-    if commit.is_compacted:
-        merged = earlier_lines.union(batch).distinct().orderBy("source_path", "line_order")
-        known = commit.write("lines", merged)
-    else:
-        batch = commit.write("lines", batch)
-        known = earlier_lines.union(batch)
-
-    page = F.floor(F.col("line_order") / page_lines)
-    finding = F.when(is_finding(), F.struct(*finding_columns()))
+    order, commit_no = F.col("line_order"), F.lit(commit.number).alias("commit_no")
+    page = F.floor(order / page_lines)
+    earlier_pages = folder.read_all("pages", _PAGES)
+    arrived = commit.write("lines", batch.select("*", commit_no))
+    redo = commit.write("redo", _plan_redo(arrived, earlier_pages, page))
+
+    holders = {number for (number,) in redo.select(F.explode("holders")).distinct().collect()}
+    known = folder.read_numbered(holders, "lines", _LINES).union(arrived)
+    lines = spread_join(known, redo.drop("holders"), ["source_path"])
+    lines = lines.where(F.isnull("restart") | (order > F.col("restart")))
+
     pages = (
-        track_blocks(_lines_to_redo(known, batch, page, commit), from_opener=["project_name"])
+        track_blocks(lines, from_opener=["project_name"])
         .where(page >= F.col("first_page"))
-        .groupBy("source_path", page.alias("page"), F.lit(commit.number).alias("commit_no"))
-        .agg(F.collect_list(finding).alias("findings"))
+        .groupBy("source_path", page.alias("page"))
+        .agg(
+            commit_no,
+            F.collect_set("commit_no").alias("line_commits"),
+            F.max(F.when(F.col("is_done") & F.isnull("begin"), order)).alias("idle_after"),
+            F.collect_list(F.when(is_finding(), F.struct(*finding_columns()))).alias("findings"),
+        )
+    )
+    commit.write("pages", _current(earlier_pages.union(pages)) if commit.is_compacted else pages)
+
+
+def _plan_redo(arrived: DataFrame, earlier_pages: DataFrame, page: Column) -> DataFrame:
+    """Each touched log's ``first_page``, the line to ``restart`` after, and the lines' ``holders``.
+
+    If the page before the first has no plain done line, the log is redone from its start.
+    """
+    touched = arrived.groupBy("source_path").agg(F.min(page).alias("first_page"))
+    distance, holder = F.col("page") - F.col("first_page"), F.col("holder")
+    restart = F.max(F.when(distance == -1, F.col("idle_after")))
+    holders = F.when(restart.isNull(), F.collect_set(holder)).otherwise(
+        F.collect_set(F.when(distance >= -1, holder))
     )
-    if commit.is_compacted:
-        pages = _current(folder.read_all("pages", _PAGES).union(pages))
-    commit.write("pages", pages)
-
-
-def _lines_to_redo(known: DataFrame, batch: DataFrame, page: Column, commit: Commit) -> DataFrame:
-    """The known lines that decide the pages from each touched log's ``first_page`` on."""
-    path, line, order = F.col("source_path"), F.col("line"), F.col("line_order")
-    first_path, last_path, last_page = batch.select(F.min(path), F.max(path), F.max(page)).first()
-    # Stored files whose paths lie outside this range are skipped by their statistics.
-    nearby = known.where(path.between(first_path, last_path))
-    touched = batch.groupBy(path).agg(F.min(page).alias("first_page"))
-    if not last_page:
-        return spread_join(nearby, touched, ["source_path"])
-
-    leaves_idle = patterns.is_done(line) & (patterns.begin_match(line) == "")
-    restarts = (
-        spread_join(nearby, touched.where(F.col("first_page") > 0), ["source_path"])
-        .where(page == F.col("first_page") - 1)
-        .groupBy(path)
-        .agg(F.max(F.when(leaves_idle, order)).alias("idle_after"))
+    seen_before = (
+        spread_join(earlier_pages, touched, ["source_path"])
+        .withColumn("holder", F.explode("line_commits"))
+        .groupBy("source_path")
+        .agg(restart.alias("restart"), holders.alias("holders"))
     )
-    touched = commit.write("touched", touched.join(restarts, "source_path", "left"))
-    is_needed = F.col("idle_after").isNull() | (order > F.col("idle_after"))
-    return spread_join(nearby, touched, ["source_path"]).where(is_needed)
+    return touched.join(seen_before, "source_path", "left")
 
 
 def _current(pages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small tables full of ties, nulls, copies and odd spellings. All of it is made up for the tests."""
+"""Small tables full of ties, nulls, copies and odd spellings, all made up for the tests."""
 
 import bz2
 import gzip
@@ -11,7 +11,7 @@ from tests.support import as_bytes
 
 # The first lies in a daylight saving gap of the zone that the test session uses.
 TIMES = [datetime(2025, 3, 9, 2, 10), datetime(2025, 3, 31, 23, 59, 59), datetime(2025, 5, 1), None]
-REPOS = [".github", "_x", "a:b", "a b+c%20d", "ü", "库", "\U0001f600", "\N{FULLWIDTH TILDE}", "x.log"]
+REPOS = [".github", "_x", "a:b", "a b+c%20d", "ü", "库", "\U0001f600", "～", "x.log"]
 REPOS += [f"repo{number}" for number in range(30)]
 FOLDERS = ["", "", "", "", "src/", "src/a/", "src/a/b/", "src/ab/", "./", "/", "a//", "v1.2/", "é/"]
 NAMES = [
@@ -24,8 +24,10 @@ PREFIXES = ["", "1 ", "100644 blob 1f\t", "a.b\x0b", "\f", "x\r", "x\n"]
 RULES = ["R1", "R1", "R2", "R3", "r1", "", "abandoned", "Unlisted"]
 NOISE = [
     *[None, "", "  ", "[WARN] slow [INFO]", "[DEBUG] walked 7 nodes", "\tat a.B.c(B.java:12)"],
-    *["[ERROR] unit 12 failed ", "x [ERROR]", "[ERROR] [ERROR] 1 of 23\x0b", "[ERROR] rule: R1 done"],
-    *["[INFO] rule: a:b, entrypoints: 1", "[INFO] rule: R1\N{LINE SEPARATOR}done", "[INFO] rule: R1 DONE"],
+    *["[ERROR] unit 12 failed ", "x [ERROR]", "[ERROR] [ERROR] 1 of 23\x0b"],
+    "[ERROR] rule: R1 done",
+    "[INFO] rule: a:b, entrypoints: 1",
+    *["[INFO] rule: R1\N{LINE SEPARATOR}done", "[INFO] rule: R1 DONE"],
     *["[INFO] rule: R2, issues: 3, done [ERROR] late", "[ERROR] x [INFO] rule: R3, entrypoints: 2"],
     "[INFO] rule: R1, issues: 4 [INFO] rule: R2, entrypoints: 5",
 ]
@@ -56,7 +58,8 @@ def log(rng: random.Random, counts: list) -> list:
 def landed(rng: random.Random, path: str, lines: list) -> tuple:
     suffix, pack = rng.choice(
         [("", bytes)] * 3
-        + [(".gz", gzip.compress), (".bz2", bz2.compress), (".deflate", zlib.compress), (".zip", zip_of)]
+        + [(".gz", gzip.compress), (".bz2", bz2.compress)]
+        + [(".deflate", zlib.compress), (".zip", zip_of)]
     )
     content = pack(as_bytes([line for line in lines if line is not None]))
     content = rng.choice([content] * 7 + [content[:-5], b"", None])
@@ -81,12 +84,15 @@ def tables(seed: int) -> dict[str, list]:
             for line in log(rng, counts):
                 order += rng.choice([1, 1, 1, 4])
                 time = time and time + timedelta(microseconds=rng.choice([-900, 0, 700, 6e8]))
-                row = (f"logs/{analysis}/{project}", project, order, line, rng.choice([time] * 5 + [None]))
+                logged_at = rng.choice([time] * 5 + [None])
+                row = (f"logs/{analysis}/{project}", project, order, line, logged_at)
                 rows["log_lines"] += [(*row, rng.choice(TIMES[:3]))] * rng.choice([1, 1, 1, 2, 3])
-        for folder in rng.sample(["2025-07/b1", "2025-07/b2/retry", "2025-07/b10"], rng.randrange(3)):
+        folders = ["2025-07/b1", "2025-07/b2/retry", "2025-07/b10"]
+        for folder in rng.sample(folders, rng.randrange(3)):
             text = log(rng, counts * 6 + ["", "-1", "٣", 2147483648, "0" * 20])
             rows["log_files"].append(landed(rng, f"landing/logs/{folder}/{repo}.log", text))
-            rows["listing_files"].append(landed(rng, f"landing/listings/{folder}/{repo}", listing(rng)))
+            path = f"landing/listings/{folder}/{repo}"
+            rows["listing_files"].append(landed(rng, path, listing(rng)))
     rows["listing_lines"] += [("listings/0/hot", "hot", "x a.high", TIMES[0])] * 1000
     rows["listing_lines"] += [("listings/0/hot", "hot", "x a.low", TIMES[0])] * 999
     rows["listing_files"].append(("listings/0/hot", TIMES[0], as_bytes(["x a.new"] * 1000)))
@@ -100,7 +106,8 @@ def tables(seed: int) -> dict[str, list]:
         ],
         "build_markers": [
             *[("pom.xml", "pom"), ("build.gradle", "gradle"), ("build.gradle.kts", "gradle")],
-            *[("Makefile", "make"), ("makefile", "make"), ("MAKEFILE", "gnu make/4"), ("go.mod", "go")],
+            *[("Makefile", "make"), ("makefile", "make"), ("MAKEFILE", "gnu make/4")],
+            ("go.mod", "go"),
         ],
         "language_suffixes": [
             *[(".cs", "csharp"), (".js", "javascript"), (".min.js", "minified"), (".java", "java")],

@@ -51,7 +51,7 @@ def blocks(lines: list) -> list[Block]:
     while begin := next((number for number in begins if number > position), None):
         end = next((number for number in dones if number > begin), None)
         position = end or len(lines)
-        digits = {number: match[2] for number, match in issues.items() if begin < number <= position}
+        digits = {at: match[2] for at, match in issues.items() if begin < at <= position}
         found.append(Block(begin, end, begins[begin][1], {begin: begins[begin][2], **digits}))
     return found
 

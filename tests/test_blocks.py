@@ -6,10 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from repocensus.operators import blocks, chunks, log_audits, runs
+from repocensus.plans.catalog import named_queries
 from repocensus.plans.equivalent_sql import sql_for
 from repocensus.sources.tables import read_table
 from tests import plain
-from tests.support import assert_matches_sql, assert_rows, frame, log_rows
+from tests.support import assert_matches_sql, assert_rows, frame, log_rows, write_tables
 
 
 def begin(rule, count):
@@ -43,7 +44,10 @@ LOADABLE = {
         [("", 7, 2147483647)],
     ),
     "id with colon": ([begin("java:A", 1), done("java:A")], []),
-    "unused bad counts": ([issues("Z", ""), begin("A", 1), begin("B", ""), done("A")], [("A", 1, 0)]),
+    "unused bad counts": (
+        [issues("Z", ""), begin("A", 1), begin("B", ""), done("A")],
+        [("A", 1, 0)],
+    ),
 }
 UNLOADABLE = {
     "unclosed": [begin("A", "")],
@@ -115,7 +119,8 @@ def test_long_logs_in_shuffled_order_with_copies(spark):
     rows = log_rows(logs)
     rows += rng.sample(rows, 2000)
     rng.shuffle(rows)
-    assert_rows(runs.located_runs(frame(spark, "log_lines", rows), chunk_lines=20), plain.runs(logs))
+    found = runs.located_runs(frame(spark, "log_lines", rows), chunk_lines=20)
+    assert_rows(found, plain.runs(logs))
 
 
 @pytest.mark.parametrize(
@@ -140,3 +145,18 @@ def test_no_chunk_is_large_even_under_a_flood_of_copies(spark):
     chunked = chunks.chunk_logs(frame(spark, "log_lines", rows), chunk_lines=50)
     sizes = chunked.lines.groupBy(*chunks.CHUNK_KEYS).count()
     assert sizes.agg(F.max("count"), F.sum("count")).first() == (50, 911)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *["rule_runs_append", "rule_runs_resume", "rule_results_upsert", "rule_summary"],
+        *["project_summary", "top_projects_per_rule", "issue_rollup", "rule_durations"],
+        *["rule_result_changes", "rule_baseline_comparison", "issue_count_outliers"],
+        *["analysis_coverage", "issue_density", "approx_rule_quantiles", "stream_rule_runs"],
+    ],
+)
+def test_queries_over_runs_fail_on_a_malformed_count_even_with_no_result(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, {"log_lines": log_rows({"p.log": UNLOADABLE["unclosed"]})})
+    with pytest.raises(PySparkException, match="Malformed count in p.log"):
+        named_queries()[name](spark, data_dir).collect()

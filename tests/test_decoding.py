@@ -65,7 +65,8 @@ def test_ranges_share_out_every_line_once(content, range_bytes, search_bytes):
 @pytest.mark.parametrize("suffix", decoding.COMPRESSION_SUFFIXES)
 def test_members_are_joined_as_bytes_in_stored_order(suffix):
     members = [b"a\ncaf\xc3", b"", b"\xa9\r", b"\nb"]
-    content = plain.zip_of(*members) if suffix == ".zip" else b"".join(map(PACKERS[suffix], members))
+    pack = PACKERS.get(suffix)
+    content = b"".join(map(pack, members)) if pack else plain.zip_of(*members)
     assert read(f"r{suffix}", content) == (["a", "café", "b"], False)
 
 

@@ -44,13 +44,14 @@ def test_running_totals_do_not_depend_on_the_cuts(spark, kind, rows_per_task):
     for group, size in [("hot", 600), ("warm", 90), *[(f"cold{at}", 3) for at in range(40)]]:
         values = rng.sample(range(-(2**33), 2**33), size)
         if kind == "string":
-            values = [rng.choice("aZé\U0001f600\N{FULLWIDTH TILDE}") + str(value) for value in values]
+            values = [rng.choice("aZé\U0001f600～") + str(value) for value in values]
         weights = [rng.randrange(4) for _ in range(size + 1)]
         expected += [
             (group, value, weight, total, sum(weights))
             for value, weight, total in zip([None, *sorted(values)], weights, accumulate(weights))
         ]
-    rows = frame(spark, f"name string, value {kind}, weight bigint", rng.sample(expected, len(expected)))
+    shuffled = rng.sample(expected, len(expected))
+    rows = frame(spark, f"name string, value {kind}, weight bigint", shuffled)
     totals = running_totals(rows, ["name"], "value", F.col("weight"), rows_per_task=rows_per_task)
     assert_rows(totals.select(*rows.columns, "running_weight", "group_weight"), expected)
 
@@ -93,7 +94,8 @@ def test_cover_is_the_greedy_one_however_few_leaders_are_fetched(spark, leaders_
     expected, covered = [], set()
     while covered != set().union(*sets.values()):
         name = min(sets, key=lambda name: (-len(sets[name] - covered), name))
-        expected.append((len(expected) + 1, name, len(sets[name] - covered), len(covered | sets[name])))
+        gain = len(sets[name] - covered)
+        expected.append((len(expected) + 1, name, gain, len(covered) + gain))
         covered |= sets[name]
     members = frame(spark, "owner string, item string", rows)
     assert_rows(greedy_cover(members, "owner", "item", leaders_per_pass=leaders_per_pass), expected)

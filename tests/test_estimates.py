@@ -98,7 +98,7 @@ def test_every_repository_gets_its_label_and_a_prediction(spark, data_dir, duck)
     tools = estimates.build_tool_classifier(spark, data_dir).collect()
     known = ask(
         duck,
-        "SELECT repo_id, CASE WHEN count(DISTINCT tag) = 1 THEN min(tag) END FROM entries LEFT JOIN "
+        "SELECT repo_id, if(count(DISTINCT tag) = 1, min(tag), NULL) FROM entries LEFT JOIN "
         "(VALUES ('pom.xml', 'pom'), ('build.gradle', 'gradle'), ('composer.json', 'composer')) "
         "markers (folded, tag) USING (folded) GROUP BY repo_id",
     )
@@ -106,20 +106,24 @@ def test_every_repository_gets_its_label_and_a_prediction(spark, data_dir, duck)
     assert all(row.predicted_tag and 0 <= row.confidence <= 1 for row in tools)
 
     scores = estimates.issue_likelihood_model(spark, data_dir).collect()
-    labels = "SELECT repo_id, max(issue_count) > 0 FROM repos LEFT JOIN runs USING (repo_id) GROUP BY 1"
+    labels = (
+        "SELECT repo_id, max(issue_count) > 0 FROM repos LEFT JOIN runs USING (repo_id) GROUP BY 1"
+    )
     assert_rows([row[:2] for row in scores], ask(duck, labels))
     assert all(0 <= row.score <= 1 for row in scores)
 
 
 def test_build_tool_model_beats_guessing_and_scores_later_listings(spark, test_data, tmp_path):
-    rows = estimates.build_tool_classifier(spark, str(test_data / "sf0.01"), str(tmp_path)).collect()
+    data_dir = str(test_data / "sf0.01")
+    rows = estimates.build_tool_classifier(spark, data_dir, str(tmp_path)).collect()
     labelled = [row for row in rows if row.known_tag]
     accuracy = sum(row.known_tag == row.predicted_tag for row in labelled) / len(labelled)
     commonest = max(Counter(row.known_tag for row in labelled).values()) / len(labelled)
     assert accuracy >= commonest + 0.2
     assert spark.read.json(f"{tmp_path}/metrics").first().accuracy == pytest.approx(accuracy)
 
-    later = frame(spark, "listing_lines", listing_rows({"new": [f"src/{at}.php" for at in range(30)]}))
+    php_files = [f"src/{at}.php" for at in range(30)]
+    later = frame(spark, "listing_lines", listing_rows({"new": php_files}))
     assert suggest_build_tools(later, str(tmp_path)).first().predicted_tag == "composer"
 
 
@@ -139,7 +143,8 @@ def test_a_single_label_teaches_the_other_repositories_only(spark, tmp_path):
 
 
 def test_issue_model_ranks_unseen_repositories(spark, test_data, tmp_path):
-    rows = estimates.issue_likelihood_model(spark, str(test_data / "sf0.1"), str(tmp_path)).collect()
+    data_dir = str(test_data / "sf0.1")
+    rows = estimates.issue_likelihood_model(spark, data_dir, str(tmp_path)).collect()
     assert area_under_roc(rows) >= 0.6
     reported = spark.read.json(f"{tmp_path}/metrics").first()
     assert reported.area_under_roc == pytest.approx(area_under_roc(rows))
@@ -186,7 +191,8 @@ def test_clusters_explain_most_of_the_spread(spark, test_data, tmp_path):
     within, overall = cluster_spread(rows, connect(data_dir))
     assert within <= 0.35 * overall
     written = spark.read.parquet(f"{tmp_path}/out").collect()
-    assert {row.cluster_id: row.repo_count for row in written} == Counter(r.cluster_id for r in rows)
+    sizes = Counter(row.cluster_id for row in rows)
+    assert {row.cluster_id: row.repo_count for row in written} == sizes
     assert all(sum(row.mean_shares.values()) == pytest.approx(1) for row in written)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from repocensus import cli
-from repocensus.jobs import listing_reports, log_loads
+from repocensus.jobs import log_loads
 from repocensus.operators.runs import extract_runs
 from repocensus.sinks.files import unpack_files
 from repocensus.sinks.warehouse import SchemaMismatchError, table_name_for_call
@@ -106,10 +106,12 @@ def test_all_reports_at_once(run, tmp_path):
     assert report_lines(tmp_path / "out/report=gradle") == ["alpha", "delta"]
 
 
-def test_an_existing_report_is_not_overwritten(run, tmp_path):
+@pytest.mark.parametrize("command", ["formats", "marker-index", "language-counts", "index-all"])
+def test_an_existing_report_is_refused_before_any_work(run, tmp_path, command):
     write_files(tmp_path, {"out/part-0": ["precious"]})
-    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
-        run("formats", CORPUS)
+    with pytest.raises(FileExistsError):
+        run(command, CORPUS)
+    assert not (tmp_path / "out-unreadable").exists()
     assert report_lines(tmp_path / "out") == ["precious"]
 
 
@@ -127,7 +129,8 @@ def test_inputs_and_outputs_are_required(spark, arguments):
 
 def test_every_name_and_compression_is_read(spark, tmp_path):
     text = b"one\r\ntwo"
-    files = dict.fromkeys([".github", "_private", "a:b", "a b+c%20d", "[x]{y}*", "库", ".a:b.crc"], text)
+    names = [".github", "_private", "a:b", "a b+c%20d", "[x]{y}*", "库", ".a:b.crc"]
+    files = dict.fromkeys(names, text)
     files |= {"r.gz": gzip.compress(text), "r.bz2": bz2.compress(text)}
     files |= {"r.deflate": zlib.compress(text), "r.zip": plain.zip_of(text)}
     write_files(tmp_path / "a b:%20", {**files, ".r.gz.crc": b"crc\0"})
@@ -194,7 +197,8 @@ def test_loading_logs_twice_appends_twice(spark, tmp_path, table):
 
 
 def test_a_malformed_count_appends_nothing_unless_it_is_quarantined(spark, tmp_path, table):
-    write_files(tmp_path, {"in/good.log": RUN, "in/bad.log": [*RUN, "[INFO] rule: R1, entrypoints: "]})
+    malformed = [*RUN, "[INFO] rule: R1, entrypoints: "]
+    write_files(tmp_path, {"in/good.log": RUN, "in/bad.log": malformed})
     log_loads.load_logs(spark, f"{tmp_path}/in/good.log", table)
     with pytest.raises(PySparkException, match="Malformed count in .*bad.log at line 4"):
         log_loads.load_logs(spark, f"{tmp_path}/in/*", table)

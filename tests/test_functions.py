@@ -34,7 +34,7 @@ def test_entries_and_extensions_of_known_lines(spark):
         "x\x0bpom.xml": ("pom.xml", "xml"),
         "x\xa0pom.xml": ("x\xa0pom.xml", "xml"),
     }
-    parsed = evaluate(spark, lambda x: F.struct(entries.entry(x), entries.extension(x)), list(cases))
+    parsed = evaluate(spark, lambda x: F.struct(entries.entry(x), entries.extension(x)), [*cases])
     assert dict(zip(cases, map(tuple, parsed))) == cases
 
 

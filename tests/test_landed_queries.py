@@ -89,7 +89,8 @@ def test_scan_skip_unreadable(spark, data_dir, listings, logs, tmp_path):
     ]
     assert_rows(report, expected)
     assert all(written[path] == len(lines) for path, lines in sound(listings | logs).items())
-    assert {row.source_path for row in stored if row.error} == set(dict(unreadable(listings | logs)))
+    with_errors = {row.source_path for row in stored if row.error}
+    assert with_errors == {path for path, _ in unreadable(listings | logs)}
 
 
 def test_index_listing_files(spark, data_dir, listings, tmp_path):
@@ -161,7 +162,8 @@ def test_file_format_counts_refresh(spark, data_dir, duck):
 
 
 def test_stream_language_file_counts(spark, data_dir, listings, tmp_path):
-    counts = [(path, base_name(path), csharp_count(lines)) for path, lines in sound(listings).items()]
+    files = sound(listings)
+    counts = [(path, base_name(path), csharp_count(lines)) for path, lines in files.items()]
     expected = [row for row in counts if row[2]]
     assert_rows(streams.stream_language_file_counts(spark, data_dir, str(tmp_path)), expected)
     written = [line for report in tmp_path.glob("*/report") for line in report_lines(report)]

@@ -14,7 +14,15 @@ from repocensus.sinks.commits import CommitFolder
 from repocensus.sources.tables import SCHEMAS, stream_table
 from repocensus.streaming import levels, listings, runs
 from tests import plain
-from tests.support import RECEIVED, arrow_table, assert_rows, frame, listing_rows, log_rows, report_lines
+from tests.support import (
+    RECEIVED,
+    arrow_table,
+    assert_rows,
+    frame,
+    listing_rows,
+    log_rows,
+    report_lines,
+)
 
 BEGIN, DONE = "[INFO] rule: A, entrypoints: {}", "[INFO] rule: A done"
 ISSUES, FLIP = "[INFO] rule: A, issues: {}", "[INFO] rule: abandoned, entrypoints: {}"
@@ -66,7 +74,8 @@ def log_line(order, text, time=None, path="p.log"):
 
 
 def test_format_report_follows_each_batch(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "listing_lines", partial(listings.start_format_counts, min_count=2))
+    start = partial(listings.start_format_counts, min_count=2)
+    feed = Feed(spark, tmp_path, "listing_lines", start)
     feed.deliver(listing_rows({"r": ["a.cs", "a.cs", "a.js", "none", None]}))
     assert report_lines(feed.latest("report")) == ["cs: 2"]
     feed.deliver_with_two_crashes(listing_rows({"s": ["b.js"]}))
@@ -91,7 +100,8 @@ def test_language_counts_survive_stops_and_bad_files(spark, tmp_path):
     feed = Feed(spark, tmp_path, "listing_files", listings.start_language_counts)
     feed.deliver([("a/r", None, b"A.cs\nA.cs\n"), ("a/gone", None, None)])
     feed.deliver_with_two_crashes([("b/r", None, b"B.cs"), ("b/plain.gz", None, b"C.cs")])
-    assert_rows(listings.read_language_counts(spark, feed.output), [("a/r", "r", 2), ("b/r", "r", 1)])
+    counted = listings.read_language_counts(spark, feed.output)
+    assert_rows(counted, [("a/r", "r", 2), ("b/r", "r", 1)])
     assert_rows(spark.read.json(feed.latest("quarantine")).select("source_path"), [("b/plain.gz",)])
 
 
@@ -125,8 +135,12 @@ def test_a_malformed_count_matters_only_while_a_block_uses_it(spark, tmp_path):
 def test_a_growing_log_is_redone_only_near_its_end(spark, tmp_path):
     feed = Feed(spark, tmp_path, "log_lines", partial(runs.start_run_table, page_lines=10))
     log = {"p.log": [line.format(at) for at in range(40) for line in (BEGIN, ISSUES, DONE)]}
-    feed.deliver(log_rows(log)[:104])
-    feed.deliver(log_rows(log)[104:])
+    feed.deliver(log_rows(log)[:50])
+    feed.deliver(log_rows(log)[50:104])
+    read = CommitFolder.read_numbered
+    with patch.object(CommitFolder, "read_numbered", autospec=True, side_effect=read) as opened:
+        feed.deliver(log_rows(log)[104:])
+    assert opened.call_args.args[1] == {1}
     assert_rows(spark.read.parquet(feed.latest("pages")).select("page"), [(10,), (11,), (12,)])
     assert_rows(runs.read_run_table(spark, feed.output), plain.runs(log))
 

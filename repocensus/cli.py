@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from repocensus.jobs import listing_reports, log_loads
+from repocensus.jobs import line_tables, listing_reports, log_loads
 from repocensus.plans.catalog import named_queries
 from repocensus.session import build_session
 from repocensus.sources.files import scan_files
@@ -22,6 +22,7 @@ STREAMS = {
     "rule-runs": (runs.start_run_table, "log_lines"),
     "log-levels": (levels.start_hourly_levels, "log_lines"),
 }
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -77,6 +78,8 @@ def run_stream(
     interval: str | None = None,
 ) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
+    # The state grows with the corpus, so it belongs on disk rather than on the executors' heap.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     start, table = STREAMS[name]
     inputs = [stream_table(spark, folder, table, files_per_batch=files_per_batch)]
     if name == "build-tools":
@@ -129,6 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     bad_files.add_argument("--unreadable", help="list the files that broke off at this path")
     bad_files.add_argument("--quarantine", help="skip bad files whole and list them at this path")
 
+    for name, job in [("listings", line_tables.ingest_listings), ("logs", line_tables.ingest_logs)]:
+        ingest = command(f"ingest-{name}", job)
+        ingest.add_argument("--input", dest="glob", required=True, help="glob of files")
+        ingest.add_argument("--data-dir", required=True, help="folder of the input tables")
+
     menu = "\n".join(f"  {name:29}{_summary(job)}" for name, job in named_queries().items())
     query = command("query", run_query, epilog=f"queries:\n{menu}")
     query.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -38,6 +38,8 @@ def spread_join(
     salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
     # Salting by input partition also spreads equal rows, and a retried task repeats its choice.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # Equal keys hash alike only if they have the same type.
+    lookup = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 

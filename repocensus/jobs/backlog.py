@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from repocensus.distributed.ranking import running_totals
 from repocensus.distributed.skew import spread_join
+from repocensus.functions.log_patterns import mentions_rule
 from repocensus.operators.runs import LOCATED_RUN_SCHEMA, located_runs
-from repocensus.scratch import checkpointed
+from repocensus.scratch import checkpointed, staged
 from repocensus.sinks.commits import CommitFolder
 
 
@@ -23,15 +24,16 @@ def load_backlog(
     the number of commits made, which is 0 once nothing is left.
     """
     folder = CommitFolder(log_lines.sparkSession, root)
+    loaded = loaded_logs(folder.spark, root)
     sizes = log_lines.groupBy("source_path").agg(F.count("*").alias("lines"))
-    pending = checkpointed(sizes.join(loaded_logs(folder.spark, root), "source_path", "anti"))
+    pending = checkpointed(sizes.join(loaded, "source_path", "anti"))
     steps = _path_ranges(pending, commits)[:stop_after]
     for first_path, last_path in steps:
         in_step = F.col("source_path").between(first_path, last_path)
         with folder.commit() as commit:
-            logs = commit.write("logs", pending.where(in_step).select("source_path"))
-            missing_lines = spread_join(log_lines.where(in_step), logs, ["source_path"], "semi")
+            missing_lines = _without_logs(log_lines.where(in_step), loaded.where(in_step))
             commit.write("runs", located_runs(missing_lines))
+            commit.write("logs", pending.where(in_step).select("source_path"))
     return len(steps)
 
 
@@ -45,6 +47,14 @@ def loaded_runs(spark: SparkSession, root: str) -> DataFrame:
     return CommitFolder(spark, root).read_all("runs", LOCATED_RUN_SCHEMA)
 
 
+def _without_logs(log_lines: DataFrame, logs: DataFrame) -> DataFrame:
+    """Usually no loaded log lies in a step's range, and the lines need not pass through a join."""
+    if logs.isEmpty():
+        return log_lines
+    others = spread_join(log_lines, logs, ["source_path"], "anti")
+    return staged(others.where(mentions_rule(F.col("line"))))
+
+
 def _path_ranges(pending: DataFrame, count: int) -> list[tuple[str, str]]:
     """Cut the missing logs into ranges of paths, so a step can skip most of the table's files."""
     queue = pending.withColumn("queued", F.lit(True))

@@ -1,10 +1,15 @@
 """Storing the lines of many small files as one table, so that later jobs need not open them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from repocensus.distributed.skew import spread_join
+from repocensus.scratch import staged
 from repocensus.sinks.tables import write_table
-from repocensus.sources.scans import is_line
+from repocensus.sources.files import scan_files
+from repocensus.sources.scans import as_listing_lines, as_log_lines, is_line, settle
+from repocensus.sources.tables import SCHEMAS, table_path
 
 
 def store_scan(scanned: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -20,3 +25,31 @@ def store_scan(scanned: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
         stored.where(holds_lines).drop("kind", "status", "error"),
         stored.where(~holds_lines).drop("kind", "line"),
     )
+
+
+def ingest_listings(spark: SparkSession, glob: str, data_dir: str) -> DataFrame:
+    """Append listing files to the table ``listing_lines``, timed by when they were last written.
+
+    Unreadable files add nothing and are returned.
+    """
+    lines = as_listing_lines(scan_files(spark, glob, salvage=False))
+    return _append_sound_files(lines, data_dir, "listing_lines")
+
+
+def ingest_logs(spark: SparkSession, glob: str, data_dir: str) -> DataFrame:
+    """Append log files to the table ``log_lines``, timed by when they were last written.
+
+    All lines of a log get that one time, so their runs show a duration of 0. Unreadable files add
+    nothing and are returned.
+    """
+    scanned = scan_files(spark, glob, salvage=False)
+    timed = scanned.withColumns(dict.fromkeys(["logged_at", "received_at"], F.col("modified_at")))
+    return _append_sound_files(as_log_lines(timed), data_dir, "log_lines")
+
+
+def _append_sound_files(scanned: DataFrame, data_dir: str, table: str) -> DataFrame:
+    settled = settle(scanned, is_line())
+    sound = spread_join(settled.rows, staged(settled.unreadable), ["source_path"], "anti")
+    rows = sound.to(StructType.fromDDL(SCHEMAS[table]))
+    rows.write.mode("append").parquet(table_path(data_dir, table))
+    return settled.unreadable

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repocensus import storage
 from repocensus.functions.log_patterns import parse_count
 from repocensus.jobs.backlog import load_backlog, loaded_runs
 from repocensus.jobs.log_loads import append_runs
@@ -24,7 +25,8 @@ def rule_runs(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def rule_runs_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the runs to a run table that already holds the earlier loads."""
     output = output or scratch_path(spark)
-    sink_table_append(spark, data_dir, output)
+    if not storage.list_names(spark, output):
+        sink_table_append(spark, data_dir, output)
     return rule_runs(spark, data_dir, output)
 
 

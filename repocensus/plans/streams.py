@@ -15,8 +15,7 @@ def stream_file_format_counts(
 ) -> DataFrame:
     """Keep the format report current while listing lines arrive."""
     output = output or scratch_path(spark)
-    start = partial(listings.start_format_counts, output=output)
-    replay_table(spark, data_dir, "listing_lines", start)
+    replay_table(spark, data_dir, "listing_lines", listings.start_format_counts, output)
     return listings.read_format_counts(spark, output)
 
 
@@ -26,8 +25,8 @@ def stream_repos_by_build_tool(
     """Hand each repository to the queue of its build tool once, as soon as a marker arrives."""
     output = output or scratch_path(spark)
     markers = read_table(spark, data_dir, "build_markers")
-    start = partial(listings.start_build_tool_queues, markers=markers, output=output)
-    replay_table(spark, data_dir, "listing_lines", start)
+    start = partial(listings.start_build_tool_queues, markers=markers)
+    replay_table(spark, data_dir, "listing_lines", start, output)
     return listings.read_build_tool_queues(spark, output)
 
 
@@ -36,15 +35,14 @@ def stream_language_file_counts(
 ) -> DataFrame:
     """Count the C# files of each listing file as it lands."""
     output = output or scratch_path(spark)
-    start = partial(listings.start_language_counts, output=output)
-    replay_table(spark, data_dir, "listing_files", start)
+    replay_table(spark, data_dir, "listing_files", listings.start_language_counts, output)
     return listings.read_language_counts(spark, output)
 
 
 def stream_rule_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the run table current from lines shipped while analyses are still running."""
     output = output or scratch_path(spark)
-    replay_table(spark, data_dir, "log_lines", partial(runs.start_run_table, output=output))
+    replay_table(spark, data_dir, "log_lines", runs.start_run_table, output)
     return runs.read_run_table(spark, output)
 
 
@@ -53,5 +51,5 @@ def stream_log_levels_hourly(
 ) -> DataFrame:
     """Watch a campaign by hourly counts of log lines and active logs per level."""
     output = output or scratch_path(spark)
-    replay_table(spark, data_dir, "log_lines", partial(levels.start_hourly_levels, output=output))
+    replay_table(spark, data_dir, "log_lines", levels.start_hourly_levels, output)
     return levels.read_hourly_levels(spark, output)

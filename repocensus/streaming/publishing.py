@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repocensus.sinks.commits import Commit, CommitFolder
 
+CHECKPOINT = "_checkpoint"
 COMPACT_EVERY = 100
 
 Publisher = Callable[[DataFrame, Commit, CommitFolder], None]
@@ -41,7 +42,7 @@ def start_publishing(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/_checkpoint")
+        .option("checkpointLocation", f"{output}/{CHECKPOINT}")
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()

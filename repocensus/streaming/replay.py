@@ -1,6 +1,7 @@
 """Running a streaming job over a stored table, to backfill its output or to rehearse a change."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repocensus import storage
 from repocensus.scratch import scratch_path
-from repocensus.sources.tables import read_table, stream_table
+from repocensus.sources.tables import read_table, stream_table, table_path
+from repocensus.streaming.publishing import CHECKPOINT
 
-DELIVERIES = 3
+BATCHES = 3
 MIN_FILE_ROWS = 20_000
 
 
@@ -18,29 +20,41 @@ def replay_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = DELIVERIES,
+    start: Callable[..., StreamingQuery],
+    output: str,
+    batches: int = BATCHES,
 ) -> None:
-    """Feed all rows of a table, unchanged and in stored order, to the job that ``start`` starts.
+    """Feed all rows of a table, unchanged and in several batches, to ``start(rows, output=...)``.
 
-    The rows land in several deliveries. After each one the job goes on from its checkpoint, catches
-    up and stops, as it would under a scheduler.
+    A table with enough files is streamed where it lies. A smaller one is cut into deliveries that
+    land one by one; after each the job goes on from its checkpoint, catches up and stops.
     """
     table = read_table(spark, data_dir, name)
+    file_count = len(table.inputFiles())
+    if file_count >= batches:
+        per_batch = math.ceil(file_count / batches)
+        rows = stream_table(spark, table_path(data_dir, name), name, files_per_batch=per_batch)
+        start(rows, output=output).awaitTermination()
+        return
+
+    # An earlier checkpoint would take these copies for new input and count everything again.
+    storage.require_new(spark, f"{output}/{CHECKPOINT}")
+    inbox = scratch_path(spark, "inbox")
+    storage.make_folder(spark, inbox)
+    for number, delivery in enumerate(_cut_into_deliveries(table, batches)):
+        storage.rename(spark, delivery, f"{inbox}/{number}")
+        start(stream_table(spark, inbox, name), output=output).awaitTermination()
+
+
+def _cut_into_deliveries(table: DataFrame, count: int) -> Iterator[str]:
+    """Copy the rows, in stored order, into up to ``count`` scratch folders."""
+    spark = table.sparkSession
     position = F.col("_metadata.row_index")
     row_count, longest_file = table.select(F.count("*"), F.max(position) + 1).first()
     # Each delivery gets a file for every core, so that its batch runs on all of them.
-    file_count = deliveries * spark.sparkContext.defaultParallelism
-    file_rows = max(row_count // file_count, MIN_FILE_ROWS)
-    folder = scratch_path(spark, "replay")
-    numbered = table.withColumn("delivery", F.floor(position * deliveries / longest_file))
-    writer = numbered.write.partitionBy("delivery").option("maxRecordsPerFile", file_rows)
-    writer.parquet(f"{folder}/waiting")
-
-    inbox = f"{folder}/inbox"
-    storage.make_folder(spark, inbox)
-    for delivery in range(deliveries):
-        waiting = f"{folder}/waiting/delivery={delivery}"
-        if storage.exists(spark, waiting):
-            storage.rename(spark, waiting, f"{inbox}/{delivery}")
-            start(stream_table(spark, inbox, name)).awaitTermination()
+    file_rows = max(row_count // (count * spark.sparkContext.defaultParallelism), MIN_FILE_ROWS)
+    folder = scratch_path(spark, "deliveries")
+    numbered = table.withColumn("delivery", F.floor(position * count / longest_file))
+    numbered.write.partitionBy("delivery").option("maxRecordsPerFile", file_rows).parquet(folder)
+    deliveries = (f"{folder}/delivery={number}" for number in range(count))
+    return (delivery for delivery in deliveries if storage.exists(spark, delivery))

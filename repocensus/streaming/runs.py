@@ -75,29 +75,37 @@ def read_run_table(spark: SparkSession, output: str, *, strict: bool = True) ->
 
 
 def _publish(batch: DataFrame, commit: Commit, folder: CommitFolder, page_lines: int) -> None:
-    order, commit_no = F.col("line_order"), F.lit(commit.number).alias("commit_no")
-    page = F.floor(order / page_lines)
+    page = F.floor(F.col("line_order") / page_lines)
     earlier_pages = folder.read_all("pages", _PAGES)
-    arrived = commit.write("lines", batch.select("*", commit_no))
+    arrived = commit.write("lines", batch.withColumn("commit_no", F.lit(commit.number)))
     redo = commit.write("redo", _plan_redo(arrived, earlier_pages, page))
 
     holders = {number for (number,) in redo.select(F.explode("holders")).distinct().collect()}
     known = folder.read_numbered(holders, "lines", _LINES).union(arrived)
-    lines = spread_join(known, redo.drop("holders"), ["source_path"])
-    lines = lines.where(F.isnull("restart") | (order > F.col("restart")))
-
-    pages = (
+    is_needed = F.isnull("restart") | (F.col("line_order") > F.col("restart"))
+    lines = spread_join(known, redo.drop("holders"), ["source_path"]).where(is_needed).persist()
+    try:
+        pages = _build_pages(lines, page, commit.number)
+        if commit.is_compacted:
+            pages = _current(earlier_pages.union(pages))
+        commit.write("pages", pages)
+    finally:
+        lines.unpersist()
+
+
+def _build_pages(lines: DataFrame, page: Column, commit_no: int) -> DataFrame:
+    leaves_idle = F.col("is_done") & F.isnull("begin")
+    return (
         track_blocks(lines, from_opener=["project_name"])
         .where(page >= F.col("first_page"))
         .groupBy("source_path", page.alias("page"))
         .agg(
-            commit_no,
+            F.lit(commit_no).alias("commit_no"),
             F.collect_set("commit_no").alias("line_commits"),
-            F.max(F.when(F.col("is_done") & F.isnull("begin"), order)).alias("idle_after"),
+            F.max(F.when(leaves_idle, F.col("line_order"))).alias("idle_after"),
             F.collect_list(F.when(is_finding(), F.struct(*finding_columns()))).alias("findings"),
         )
     )
-    commit.write("pages", _current(earlier_pages.union(pages)) if commit.is_compacted else pages)
 
 
 def _plan_redo(arrived: DataFrame, earlier_pages: DataFrame, page: Column) -> DataFrame:

@@ -31,7 +31,8 @@ def test_spread_join_equals_a_plain_join(spark, how):
 def test_spread_join_shares_even_equal_rows_among_tasks(spark):
     rows = spark.range(6400, numPartitions=64).select((F.col("id") * 0).alias("key"))
     with session_settings(spark, NO_SHORTCUTS):
-        joined = spread_join(rows, spark.range(3).toDF("key"), ["key"], rows_per_task=100)
+        narrower_keys = spark.range(3).select(F.col("id").cast("int").alias("key"))
+        joined = spread_join(rows, narrower_keys, ["key"], rows_per_task=100)
         per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 6400 and max(per_task.values()) <= 6400 / 4
 

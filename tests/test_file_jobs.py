@@ -225,3 +225,20 @@ def test_a_table_with_other_columns_is_refused(spark, tmp_path, table):
 def test_unpacking_stays_inside_its_folder(spark, tmp_path, path):
     with pytest.raises(PySparkException, match="Not a plain relative path"):
         unpack_files(frame(spark, "listing_files", [(path, None, b"x")]), f"{tmp_path}/out")
+
+
+def test_ingested_files_can_be_queried(spark, tmp_path):
+    write_files(tmp_path / "listings", {**CORPUS, "a/cut.gz": cut_short(["pom.xml"])})
+    write_files(tmp_path / "logs", {"alpha.log": RUN, "beta.log": RUN[:2]})
+    data = ["--data-dir", f"{tmp_path}/data"]
+    cli.main(["ingest-listings", "--input", f"{tmp_path}/listings/a/*", *data], spark)
+    cli.main(["ingest-listings", "--input", f"{tmp_path}/listings/b/*", *data], spark)
+    cli.main(["ingest-logs", "--input", f"{tmp_path}/logs/*", *data], spark)
+    stored = spark.read.parquet(f"{tmp_path}/data/listing_lines.parquet")
+    assert stored.count() == sum(map(len, CORPUS.values()))
+
+    outputs = ["--output", f"{tmp_path}/lists", "--save", f"{tmp_path}/rows"]
+    cli.main(["query", "analysis_backlog", *data, *outputs], spark)
+    assert report_lines(tmp_path / "lists/reason=never") == ["delta", "gamma.txt"]
+    assert report_lines(tmp_path / "lists/reason=unfinished") == ["beta"]
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 3

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from repocensus import cli, storage
+from repocensus.plans import streams
 from repocensus.sinks.commits import CommitFolder
 from repocensus.sources.tables import SCHEMAS, stream_table
 from repocensus.streaming import levels, listings, runs
@@ -22,6 +23,7 @@ from tests.support import (
     listing_rows,
     log_rows,
     report_lines,
+    write_tables,
 )
 
 BEGIN, DONE = "[INFO] rule: A, entrypoints: {}", "[INFO] rule: A done"
@@ -176,8 +178,28 @@ def test_hourly_levels_count_late_lines_and_copies_once(spark, tmp_path):
     assert_rows(levels.read_hourly_levels(spark, feed.output), expected)
 
 
-def test_streams_start_from_the_command_line(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "log_lines", None)
-    feed.land([log_line(1, BEGIN.format(1)), log_line(2, DONE)])
-    cli.main(["stream", "rule-runs", "--input", str(feed.inbox), "--output", feed.output], spark)
-    assert runs.read_run_table(spark, feed.output).count() == 1
+def test_streams_start_and_go_on_from_the_command_line(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "listing_lines", None)
+    settings = write_tables(tmp_path / "data", {"build_markers": [("go.mod", "go")]})
+    paths = ["--input", str(feed.inbox), "--output", feed.output, "--data-dir", settings]
+    for repos in (["r"], ["r", "s"]):
+        feed.land(listing_rows(dict.fromkeys(repos, ["go.mod"])))
+        cli.main(["stream", "build-tools", *paths], spark.newSession())
+    assert_rows(listings.read_build_tool_queues(spark, feed.output), [("go", "r"), ("go", "s")])
+
+
+def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, tmp_path):
+    lines = frame(spark, "listing_lines", listing_rows({"r": ["a.cs"] * 1200}))
+    lines.repartition(6).write.parquet(f"{tmp_path}/listing_lines.parquet")
+    for _ in range(2):
+        counts = streams.stream_file_format_counts(spark, str(tmp_path), f"{tmp_path}/output")
+        assert_rows(counts, [("cs", 1200)])
+    assert len(CommitFolder(spark, f"{tmp_path}/output").commits()) == 3
+
+
+def test_a_table_of_one_file_is_replayed_in_several_batches_and_only_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"listing_lines": listing_rows({"r": ["a.cs"] * 9})})
+    streams.stream_file_format_counts(spark, data_dir, f"{tmp_path}/output")
+    assert len(CommitFolder(spark, f"{tmp_path}/output").commits()) == 3
+    with pytest.raises(FileExistsError):
+        streams.stream_file_format_counts(spark, data_dir, f"{tmp_path}/output")

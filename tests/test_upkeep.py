@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from repocensus import scratch, storage
 from repocensus.jobs import backlog, format_counts, name_index, repo_index, rule_results
 from repocensus.plans import upkeep
+from repocensus.plans.logs import rule_runs_append
 from repocensus.sinks.commits import Commit, CommitFolder
 from repocensus.sources.tables import read_tables
 from tests import awkward, plain
@@ -86,6 +87,15 @@ def test_rule_results_are_the_same_for_any_order_of_merges(spark, tables, tmp_pa
     assert_rows(rule_results.read_results(spark, root), upkeep.rule_results_upsert(spark, tables))
 
 
+def test_a_second_load_appends_the_runs_again_but_not_the_history(spark, tmp_path):
+    old = ("p.log", "A", 3, 0)
+    rows = {"log_lines": log_rows({"q.log": RUN}), "rule_history": [old, old]}
+    data_dir = write_tables(tmp_path, rows)
+    rule_runs_append(spark, data_dir, f"{tmp_path}/runs")
+    table = rule_runs_append(spark, data_dir, f"{tmp_path}/runs")
+    assert_rows(table, [old, ("q.log", "A", 3, 0)] * 2)
+
+
 def test_a_compact_history_that_lost_rows_is_not_published(spark, tmp_path):
     history = frame(spark, "rule_history", [("p", "A", 1, 0), ("p", "A", 1, 0), ("p", "", 1, 0)])
     with (

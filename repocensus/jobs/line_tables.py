@@ -8,7 +8,7 @@ from repocensus.distributed.skew import spread_join
 from repocensus.scratch import staged
 from repocensus.sinks.tables import write_table
 from repocensus.sources.files import scan_files
-from repocensus.sources.scans import as_listing_lines, as_log_lines, is_line, settle
+from repocensus.sources.scans import as_listing_lines, as_log_lines, is_line, settle_numbered
 from repocensus.sources.tables import SCHEMAS, table_path
 
 
@@ -48,7 +48,7 @@ def ingest_logs(spark: SparkSession, glob: str, data_dir: str) -> DataFrame:
 
 
 def _append_sound_files(scanned: DataFrame, data_dir: str, table: str) -> DataFrame:
-    settled = settle(scanned, is_line())
+    settled = settle_numbered(scanned, is_line())
     sound = spread_join(settled.rows, staged(settled.unreadable), ["source_path"], "anti")
     rows = sound.to(StructType.fromDDL(SCHEMAS[table]))
     rows.write.mode("append").parquet(table_path(data_dir, table))

@@ -14,14 +14,14 @@ from repocensus.scratch import checkpointed, staged
 from repocensus.sinks.text import write_file_list
 from repocensus.sinks.warehouse import append_to_table, run_table_rows
 from repocensus.sources.files import scan_files
-from repocensus.sources.scans import SettledScan, as_log_lines, settle
+from repocensus.sources.scans import SettledScan, as_log_lines, settle_numbered
 
 BAD_COUNT = "bad count"
 
 
 def settle_rule_lines(scanned: DataFrame) -> SettledScan:
     """Decode log files once, keeping as log lines only those that can be about a rule."""
-    return settle(as_log_lines(scanned), mentions_rule(F.col("line")))
+    return settle_numbered(as_log_lines(scanned), mentions_rule(F.col("line")))
 
 
 def append_runs(log_lines: DataFrame, table: str, *, location: str | None = None) -> None:

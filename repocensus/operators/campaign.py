@@ -16,10 +16,10 @@ from repocensus.operators.blocks import unfinished_logs
 from repocensus.operators.build_tools import repo_tags_or_none
 from repocensus.operators.indexers import CSHARP_SUFFIX
 from repocensus.operators.languages import files_per_language, primary_languages
-from repocensus.operators.listings import listing_fingerprints, repo_files
+from repocensus.operators.listings import entry_differences, repo_files
 from repocensus.operators.rule_changes import compare_analyses
 from repocensus.operators.runs import located_runs
-from repocensus.operators.versions import consecutive_sides, log_times, newest
+from repocensus.operators.versions import consecutive_pairs, listing_times, log_times, newest
 from repocensus.scratch import checkpointed
 
 LOG_SUFFIX = ".log"
@@ -161,30 +161,39 @@ def size_class(count: Column) -> Column:
 
 
 def logs_with_listing(lines: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """Each log with the ``fingerprint`` of its repository's last listing up to the log's time.
+    """Each log with the path of its repository's last ``listing`` up to the log's time, or null.
 
     This is an as-of join, done by merging both kinds of file into one timeline per repository.
     """
-    listings = listing_fingerprints(lines).where(F.col("listed_at").isNotNull())
+    listings = listing_times(lines).dropna(subset="listed_at")
     timeline = listings.unionByName(with_repo_id(log_times(log_lines)), allowMissingColumns=True)
     is_log = F.col("project_name").isNotNull()
     up_to_now = Window.partitionBy("repo_id").orderBy(
         F.coalesce("listed_at", "logged_at"), is_log, "source_path"
     )
-    return (
-        timeline.withColumn("fingerprint", F.last("fingerprint", ignorenulls=True).over(up_to_now))
-        .where(is_log)
-        .select("project_name", "source_path", "logged_at", "fingerprint")
-    )
+    last_listing = F.last(F.when(~is_log, F.col("source_path")), ignorenulls=True).over(up_to_now)
+    return timeline.withColumn("listing", last_listing).where(is_log).drop("listed_at")
+
+
+def analyses_of_same_files(lines: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """The pairs of consecutive logs whose listings hold the same set of entries.
+
+    Entries are compared only for the pairs that have two different listings.
+    """
+    logs = logs_with_listing(lines, log_lines)
+    pairs = consecutive_pairs(logs, "project_name", "logged_at", "listing").dropna()
+    pairs = checkpointed(with_repo_id(pairs))
+    listings, paths = ["repo_id", "old_listing", "new_listing"], ["repo_id", "old_path", "new_path"]
+    to_compare = pairs.where(F.col("old_listing") != F.col("new_listing")).select(*listings)
+    differing = entry_differences(lines, to_compare.distinct().toDF(*paths)).select(*paths)
+    return pairs.join(differing.distinct().toDF(*listings), listings, "anti")
 
 
 def rule_stability(lines: DataFrame, log_lines: DataFrame) -> DataFrame:
     """How often each rule's issues differ between consecutive analyses of the same set of files."""
-    logs = logs_with_listing(lines, log_lines)
-    sides = consecutive_sides(logs, "project_name", "logged_at", equal_in="fingerprint")
     differs = F.col("old_issues") != F.col("new_issues")
     return (
-        compare_analyses(located_runs(log_lines), sides)
+        compare_analyses(located_runs(log_lines), analyses_of_same_files(lines, log_lines))
         .where(differs.isNotNull())
         .groupBy("rule_id")
         .agg(F.count("*").alias("compared_count"), F.count_if(differs).alias("changed_count"))

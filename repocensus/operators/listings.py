@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repocensus.distributed.skew import spread_join
 from repocensus.functions.entries import WHITE_SPACE, entry, extension, has_entry
-from repocensus.operators.versions import consecutive_sides, listing_times
+from repocensus.operators.versions import both_sides, consecutive_pairs, listing_times
 from repocensus.scratch import checkpointed, staged
 
 
@@ -63,10 +63,14 @@ def audit_listings(lines: DataFrame) -> DataFrame:
 
 def changed_entries(lines: DataFrame) -> DataFrame:
     """The entries ``added`` or ``removed`` between consecutive listings of each repository."""
+    return entry_differences(lines, consecutive_pairs(listing_times(lines), "repo_id", "listed_at"))
+
+
+def entry_differences(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The entries in just one listing of each ``repo_id, old_path, new_path``, as a ``change``."""
     line = F.col("line")
-    sides = staged(consecutive_sides(listing_times(lines), "repo_id", "listed_at"))
     return (
-        spread_join(lines, sides, ["repo_id", "source_path"])
+        spread_join(lines, staged(both_sides(pairs)), ["repo_id", "source_path"])
         .where(has_entry(line))
         .groupBy("repo_id", "old_path", "new_path", entry(line).alias("entry"))
         .agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.operators.rule_stats import run_totals
-from repocensus.operators.versions import consecutive_sides
+from repocensus.operators.versions import both_sides, consecutive_pairs
 from repocensus.scratch import checkpointed
 
 
-def compare_analyses(runs: DataFrame, sides: DataFrame) -> DataFrame:
+def compare_analyses(runs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each rule's sums in the old and the new log of each pair; null on a side without runs."""
     is_new = F.col("is_new")
 
@@ -18,7 +18,7 @@ def compare_analyses(runs: DataFrame, sides: DataFrame) -> DataFrame:
     # Computed up front, or Spark would skip the check of the counts when there are no pairs.
     return (
         checkpointed(run_totals(runs, "source_path", "rule_id"))
-        .join(sides, "source_path")
+        .join(both_sides(pairs), "source_path")
         .groupBy("project_name", "old_path", "new_path", "rule_id")
         .agg(
             side(~is_new, "entry_point_count").alias("old_entry_points"),
@@ -31,7 +31,7 @@ def compare_analyses(runs: DataFrame, sides: DataFrame) -> DataFrame:
 
 def result_changes(runs: DataFrame, logs: DataFrame) -> DataFrame:
     """The rules that ``appeared``, ``vanished`` or ``changed`` between consecutive logs."""
-    compared = compare_analyses(runs, consecutive_sides(logs, "project_name", "logged_at"))
+    compared = compare_analyses(runs, consecutive_pairs(logs, "project_name", "logged_at"))
     sums = ["old_entry_points", "old_issues", "new_entry_points", "new_issues"]
     old_entry_points, old_issues, new_entry_points, new_issues = map(F.col, sums)
     change = (

@@ -35,26 +35,23 @@ def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return last.select(*keys, "last.*").select(*rows.columns)
 
 
-def consecutive_sides(
-    files: DataFrame, owner: str, time: str, *, equal_in: str | None = None
-) -> DataFrame:
-    """Two rows for each pair of consecutive files: ``old_path, new_path, source_path, is_new``.
-
-    ``source_path`` is the old file in one row and the new file in the other. Joining contents on it
-    and grouping by the pair sets both sides next to each other in a single pass. ``equal_in`` keeps
-    only the pairs that agree on that column.
-    """
+def consecutive_pairs(files: DataFrame, owner: str, time: str, *columns: str) -> DataFrame:
+    """``old_path, new_path`` of each two consecutive files, and ``old_`` and ``new_`` columns."""
     window = in_order(owner, time)
-    shared = equal_in or owner
+    sides = {"path": "source_path", **{column: column for column in columns}}
     pairs = files.select(
         owner,
-        F.lag("source_path").over(window).alias("old_path"),
-        F.col("source_path").alias("new_path"),
-        (F.lag(shared).over(window) == F.col(shared)).alias("is_pair"),
-    )
-    return (
-        pairs.where("is_pair")
-        .drop("is_pair")
-        .withColumn("source_path", F.explode(F.array("old_path", "new_path")))
-        .withColumn("is_new", F.col("source_path") == F.col("new_path"))
+        *(F.lag(column).over(window).alias(f"old_{name}") for name, column in sides.items()),
+        *(F.col(column).alias(f"new_{name}") for name, column in sides.items()),
     )
+    return pairs.dropna(subset="old_path")
+
+
+def both_sides(pairs: DataFrame) -> DataFrame:
+    """Two rows for each pair, with the ``source_path`` of one file and whether it ``is_new``.
+
+    Joining contents on that path and grouping by the pair sets both sides next to each other, with
+    a single pass over the contents.
+    """
+    sides = pairs.withColumn("source_path", F.explode(F.array("old_path", "new_path")))
+    return sides.withColumn("is_new", F.col("source_path") == F.col("new_path"))

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str = "output") -> str:
     """An unused path inside a new folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/repocensus-{uuid.uuid4().hex}"
-    storage.make_folder(spark, folder, temporary=True)
-    return f"{folder}/{name}"
+    return f"{storage.make_temporary_folder(spark, shared_folder(spark))}/{name}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -26,10 +26,10 @@ from repocensus.sources.decoding import COMPRESSION_SUFFIXES, read_file, read_ra
 from repocensus.sources.scans import require_readable, scan
 
 TASK_BYTES = 128 << 20
+# A file up to this size is fetched in one request. A larger one is cut if it is not compressed.
+RANGE_BYTES = 16 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST_BYTES = 64 << 10
-# Files up to this size are fetched in one request.
-_FETCH_BYTES = 16 << 20
 _EXTRA_FOLDERS_PER_TASK = 100
 
 _LISTING_SCHEMA = "source_path string, size_bytes bigint, modified_at timestamp_ntz"
@@ -82,13 +82,12 @@ def match_files(spark: SparkSession, glob: str) -> DataFrame:
 
 
 def scan_files(
-    spark: SparkSession, glob: str, *, salvage: bool = True, task_bytes: int = TASK_BYTES
+    spark: SparkSession, glob: str, *, salvage: bool = True, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """Read the files that match ``glob`` into a scan, decompressing them by their suffix.
 
-    Small files are packed into tasks of about ``task_bytes``. A larger uncompressed file is shared
-    among tasks: each range has its own closing row and counts ``line_order`` on from its first
-    byte, so the order holds but has gaps. ``salvage`` keeps the first lines of files cut short.
+    Small files, and the ranges of large uncompressed ones, are packed into tasks of similar size.
+    ``salvage`` keeps the first lines of files that are cut short.
     """
     files = match_files(spark, glob)
     size = F.col("size_bytes")
@@ -96,13 +95,13 @@ def scan_files(
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
 
     compressed = any_of(F.col("source_path").endswith(suffix) for suffix in COMPRESSION_SUFFIXES)
-    shared = ~compressed & (size > task_bytes)
+    shared = ~compressed & (size > range_bytes)
     last_start = F.when(shared, size - 1).otherwise(0)
-    starts = F.sequence(F.lit(0).cast("bigint"), last_start, F.lit(task_bytes).cast("bigint"))
+    starts = F.sequence(F.lit(0).cast("bigint"), last_start, F.lit(range_bytes).cast("bigint"))
     ranges = (
-        files.withColumn("start", F.explode(starts))
-        .withColumn("end", F.when(shared, F.least(F.col("start") + task_bytes, size)))
-        .repartition(tasks, "source_path", "start")
+        files.withColumn("range_start", F.explode(starts))
+        .withColumn("range_end", F.when(shared, F.least(F.col("range_start") + range_bytes, size)))
+        .repartition(tasks, "source_path", "range_start")
     )
     return scan(ranges, partial(_read_range, file_systems=FileSystems(), salvage=salvage))
 
@@ -115,9 +114,9 @@ def read_text(spark: SparkSession, glob: str) -> DataFrame:
 def _read_range(file: dict, file_systems: FileSystems, salvage: bool) -> Iterator[str]:
     file_system, path = file_systems.locate(file["source_path"])
     with file_system.open_input_file(path) as stream:
-        if file["end"] is not None:
-            yield from read_range(stream, file["start"], file["end"])
-        elif file["size_bytes"] <= _FETCH_BYTES:
+        if file["range_end"] is not None:
+            yield from read_range(stream, file["range_start"], file["range_end"])
+        elif file["size_bytes"] <= RANGE_BYTES:
             yield from read_file(io.BytesIO(stream.read()), path, salvage=salvage)
         else:
             yield from read_file(stream, path, salvage=salvage)

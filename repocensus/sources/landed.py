@@ -26,7 +26,8 @@ def scan_landed(files: DataFrame, *, salvage: bool = False) -> DataFrame:
     Only sound files give lines, unless ``salvage`` asks for the first lines of those cut short.
     """
     columns = files.select("source_path", "modified_at", "content")
-    return scan(columns, partial(_read_content, salvage=salvage))
+    whole_files = columns.withColumn("range_start", F.lit(0).cast("bigint"))
+    return scan(whole_files, partial(_read_content, salvage=salvage))
 
 
 def _read_content(file: dict, salvage: bool) -> Iterator[str]:

@@ -1,14 +1,18 @@
 """A *scan* is what one pass over many files found: their lines and how reading each one ended.
 
-========================================== ===================================================
-``source_path, source_name, modified_at``  the file; ``source_name`` is its exact base name
-``line_order``                             the position of the line, counted from 1
-``line``                                   the text without its line end
-``status, error``                          null on lines
-========================================== ===================================================
-
-After its lines each file has a closing row with a null ``line``, the position of its last line and
-a ``status`` of sound, damaged or missing. Since null lines match nothing, a scan can be given to an
+``source_path``, ``source_name``, ``modified_at``
+    the file; ``source_name`` is its exact base name
+``range_start``
+    0, or the first byte of the range if the file is shared among tasks
+``line_order``
+    the position of the line, counted from ``range_start + 1``
+``line``
+    the text without its line end
+``status``, ``error``
+    null on lines
+
+Each file or range ends in a closing row with a null ``line``, the position of its last line and a
+``status`` of sound, damaged or missing. Since null lines match nothing, a scan can be given to an
 operator as it is, and one pass yields both the result and the list of files that were left out.
 """
 
@@ -19,7 +23,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repocensus.functions.paths import base_name
@@ -28,9 +32,9 @@ from repocensus.sources.decoding import READ_ERRORS
 
 SOUND, DAMAGED, MISSING = "sound", "damaged", "missing"
 
-_FILE_COLUMNS = ["source_path", "modified_at"]
+_FILE_COLUMNS = ["source_path", "modified_at", "range_start"]
 _BLOCK_SCHEMA = (
-    "source_path string, modified_at timestamp_ntz, "
+    "source_path string, modified_at timestamp_ntz, range_start bigint, "
     "lines_before bigint, lines array<string>, status string, error string"
 )
 _BATCH_CHARS = 4 << 20
@@ -58,6 +62,7 @@ def scan(files: DataFrame, read: TextReader) -> DataFrame:
             "source_path",
             "source_name",
             "modified_at",
+            "range_start",
             (F.col("lines_before") + F.coalesce(F.col("index") + 1, F.lit(0))).alias("line_order"),
             "line",
             "status",
@@ -114,6 +119,20 @@ def settle(scanned: DataFrame, keep: Column | None = None) -> SettledScan:
     return SettledScan(stored.where(~is_unreadable()), unreadable_files(stored))
 
 
+def settle_numbered(scanned: DataFrame, keep: Column) -> SettledScan:
+    """:func:`settle` for lines, making ``line_order`` the true line number in shared files too."""
+    rows, unreadable = settle(scanned, keep | ~is_line())
+    start, order = F.col("range_start"), F.col("line_order")
+    lines = rows.where(is_line())
+    if not rows.where(start > 0).isEmpty():
+        in_file = Window.partitionBy("source_path").orderBy(start)
+        shift = (F.sum(order - start).over(in_file) - order).alias("shift")
+        shifts = staged(rows.where(~is_line()).select("source_path", start, shift).where(start > 0))
+        shifted = lines.join(shifts, ["source_path", "range_start"], "left").fillna({"shift": 0})
+        lines = shifted.withColumn("line_order", order + F.col("shift")).drop("shift")
+    return SettledScan(lines, unreadable)
+
+
 def _read_batches(batches: Iterator[pa.RecordBatch], read: TextReader) -> Iterator[pa.RecordBatch]:
     """Pack the text of many small files, or part of a large one, into batches of bounded size."""
     for batch in batches:
@@ -130,7 +149,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch], read: TextReader) -> Iterat
 
 
 def _read_blocks(file: dict, read: TextReader) -> Iterator[tuple]:
-    position = file.get("start", 0)
+    position = file["range_start"]
     try:
         for text in read(file):
             yield position, text, None, None

@@ -1,5 +1,7 @@
 """Folder operations through the session's Hadoop file systems, so paths mean what Spark means."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,14 +37,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def make_folder(spark: SparkSession, folder: str, *, temporary: bool = False) -> None:
-    """Create a new ``folder``. A temporary one is removed when the application ends."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a new ``folder``."""
     require_new(spark, folder)
     file_system, hadoop_path = _resolve(spark, folder)
     if not file_system.mkdirs(hadoop_path):
         raise OSError(f"Could not create {folder}")
-    if temporary:
-        file_system.deleteOnExit(hadoop_path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a random name inside ``parent``, to last until the application ends."""
+    folder = f"{parent}/repocensus-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.deleteOnExit(hadoop_path)
+    return folder
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -100,3 +100,17 @@ def test_cover_is_the_greedy_one_however_few_leaders_are_fetched(spark, leaders_
         covered |= sets[name]
     members = frame(spark, "owner string, item string", rows)
     assert_rows(greedy_cover(members, "owner", "item", leaders_per_pass=leaders_per_pass), expected)
+
+
+def test_a_salted_join_survives_the_loss_of_its_shuffle_output(spark):
+    rows = spark.range(3000, numPartitions=6).select("id", (F.col("id") > 100).alias("key"))
+    lookup = frame(spark, "key boolean, name string", [(True, "hot"), (False, "cold")])
+    with session_settings(spark, NO_SHORTCUTS):
+        joined = spread_join(rows, lookup, ["key"], rows_per_task=200).rdd
+        context, tasks = spark.sparkContext, range(joined.getNumPartitions())
+        before_loss = context.runJob(joined, list, tasks[::2])
+        executor = context._jsc.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        after_loss = context.runJob(joined, list, tasks[1::2])
+    assert before_loss and after_loss
+    assert sorted(row.id for row in before_loss + after_loss) == list(range(3000))

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from repocensus import cli
 from repocensus.jobs import log_loads
-from repocensus.operators.runs import extract_runs
+from repocensus.operators.runs import located_runs
 from repocensus.sinks.files import unpack_files
 from repocensus.sinks.warehouse import SchemaMismatchError, table_name_for_call
 from repocensus.sources.files import match_files, read_text, scan_files
@@ -178,13 +178,14 @@ def test_a_file_that_vanishes_after_the_listing_is_missing(spark, tmp_path):
     assert_rows(unreadable_files(scanned).drop("error"), [(f"file:{tmp_path}/goes", "missing")])
 
 
-def test_a_log_shared_among_tasks_gives_the_same_runs(spark, tmp_path):
+def test_a_log_shared_among_tasks_gives_the_same_runs_and_line_numbers(spark, tmp_path):
     lines = [line.replace("3", str(number)) for number in range(200) for line in [*RUN, "", ""]]
-    write_files(tmp_path, {"p.log": lines})
-    scanned = scan_files(spark, f"{tmp_path}/*", task_bytes=101)
+    write_files(tmp_path, {"p.log": lines, "short.log": RUN})
+    scanned = scan_files(spark, f"{tmp_path}/*", range_bytes=101)
     assert scanned.where(~is_line()).count() > 100
-    runs = extract_runs(log_loads.settle_rule_lines(scanned).rows, chunk_lines=50)
-    assert_rows(runs, [run[2:] for run in plain.runs({"p.log": lines})])
+    runs = located_runs(log_loads.settle_rule_lines(scanned).rows, chunk_lines=50)
+    logs = {f"file:{tmp_path}/p.log": lines, f"file:{tmp_path}/short.log": RUN}
+    assert_rows(runs, plain.runs(logs))
 
 
 def test_loading_logs_twice_appends_twice(spark, tmp_path, table):

@@ -19,14 +19,10 @@ def depth(path: Column) -> Column:
     return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/"), F.lit("")))
 
 
-def enclosing_folders(path: Column) -> Column:
-    """An array of the empty root folder and every prefix that ends in a slash, shortest first."""
-
-    def prefix(slashes: Column) -> Column:
-        head = F.call_function("substring_index", path, F.lit("/"), slashes)
-        return F.when(slashes > 0, F.concat(head, F.lit("/"))).otherwise("")
-
-    return F.transform(F.sequence(F.lit(0), depth(path)), prefix)
+def folder_at_depth(path: Column, slashes: Column) -> Column:
+    """The prefix that ends with the given number of slashes; the empty root folder for none."""
+    head = F.call_function("substring_index", path, F.lit("/"), slashes)
+    return F.when(slashes > 0, F.concat(head, F.lit("/"))).otherwise("")
 
 
 def without_suffix(name: Column, *suffixes: str) -> Column:

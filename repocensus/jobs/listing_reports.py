@@ -9,7 +9,7 @@ a job goes on past unreadable files and lists them beside its report, in a folde
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus import storage
@@ -76,8 +76,7 @@ def report_language_counts(
     """
     storage.require_new(spark, output)
     lines = as_listing_lines(scan_files(spark, glob, salvage=False))
-    counted = settle(indexers.suffix_counts(lines, suffix, also_by=["status", "error"]))
-    text.write_file_list(counted.unreadable, unreadable_path(output))
+    counted = _read_once(indexers.suffix_counts(lines, suffix, also_by=["status", "error"]), output)
     counts = indexers.with_min_count(_of_sound_files(counted), 1).select("repo_id", "file_count")
     return text.write_key_values(counts, output)
 
@@ -89,8 +88,7 @@ def report_all(scanned: DataFrame, output: str) -> DataFrame:
     Returns ``report, line`` as read back from them.
     """
     storage.require_new(scanned.sparkSession, output)
-    digested = settle(digests.digest(as_listing_lines(scanned), "status", "error"))
-    text.write_file_list(digested.unreadable, unreadable_path(output))
+    digested = _read_once(digests.digest(as_listing_lines(scanned), "status", "error"), output)
     sound = _of_sound_files(digested)
     build_files = digests.marker_lines(sound)
     keyed = {
@@ -104,16 +102,19 @@ def report_all(scanned: DataFrame, output: str) -> DataFrame:
     return text.write_text_partitioned(lines, output)
 
 
-def unreadable_path(output: str) -> str:
-    """Where a job lists the files that it could not read."""
-    return f"{output.rstrip('/')}-unreadable"
-
-
 def _marker_lines(spark: SparkSession, glob: str, output: str, *markers: str) -> DataFrame:
     """A marker read before a file broke off still proves the build tool, so it is kept."""
-    found = settle(as_listing_lines(scan_files(spark, glob)), is_marker(F.col("line"), *markers))
-    text.write_file_list(found.unreadable, unreadable_path(output))
-    return found.rows
+    lines = as_listing_lines(scan_files(spark, glob))
+    return _read_once(lines, output, keep=is_marker(F.col("line"), *markers)).rows
+
+
+def _read_once(scanned: DataFrame, output: str, keep: Column | None = None) -> SettledScan:
+    """Carry out a scan, and list its unreadable files beside ``output``."""
+    file_list = f"{output.rstrip('/')}-unreadable"
+    storage.require_new(scanned.sparkSession, file_list)
+    settled = settle(scanned, keep)
+    text.write_file_list(settled.unreadable, file_list)
+    return settled
 
 
 def _of_sound_files(settled: SettledScan) -> DataFrame:

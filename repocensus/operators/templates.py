@@ -1,9 +1,10 @@
 """Learning templates, such as ``entering module <*>``, from the lines that are not about rules.
 
 The fixed words of a template are shared by all of its distinct messages, and each value of a
-variable by only a few. So among messages of one level and length, a word is taken for a variable if
-far fewer messages have it in that place than have the message's best-shared word in its place.
-Counting distinct messages rather than lines keeps one very common value from looking fixed.
+variable by only a few. So a word's *support* is the number of messages of the same level and length
+that have it in the same place, and a message's *draft* blanks out the words with far less support
+than its middling word. Messages with the same draft form a template, which keeps every word that
+they all agree on. Counting distinct messages, not lines, keeps a common value from looking fixed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from repocensus.scratch import checkpointed
 
 WILDCARD = "<*>"
 _MESSAGE = ["log_level", "message"]
+_DRAFT = ["log_level", "draft"]
 
 
 def mine_templates(log_lines: DataFrame, min_variants: int = 4) -> DataFrame:
@@ -69,40 +71,42 @@ def _assign_templates(messages: DataFrame, min_variants: int) -> DataFrame:
     # Words refer to their message by a digest, so a long message is not repeated for each word.
     messages = messages.withColumn("message_id", F.md5(F.concat_ws(" ", *_MESSAGE)))
     drafts = checkpointed(messages.join(_draft_templates(messages, min_variants), "message_id"))
-    accepted = (
-        drafts.groupBy("log_level", "draft")
-        .count()
-        .where(F.col("count") >= min_variants)
-        .select("log_level", "draft", F.col("draft").alias("template"))
-    )
-    return spread_join(drafts, accepted, ["log_level", "draft"], "left").select(
+    templates = _agreed_templates(drafts, min_variants)
+    return spread_join(drafts, templates, _DRAFT, "left").select(
         *_MESSAGE, F.coalesce("template", "message").alias("template")
     )
 
 
 def _draft_templates(messages: DataFrame, min_variants: int) -> DataFrame:
-    """``message_id, draft``: each message with wildcards for its rare words; null if too many."""
-    split = F.split("message", " ")
-    words = checkpointed(
-        messages.withColumn("length", F.size(split)).select(
-            "message_id", "log_level", "length", F.posexplode(split).alias("position", "word")
-        )
-    )
+    """``message_id, draft``: a digest of each message with wildcards for its rare words."""
+    measured = messages.withColumn("length", F.size(F.split("message", " ")))
+    words = checkpointed(measured.select("message_id", "log_level", "length", _each_word()))
     slot = ["log_level", "length", "position", "word"]
     supports = words.groupBy(*slot).agg(F.count("*").alias("support"))
-    weighed = (
-        spread_join(words, supports, slot)
-        .groupBy("message_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("words"),
-            F.max("support").alias("best_support"),
-        )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word", "support")))
+    weighed = spread_join(words, supports, slot).groupBy("message_id").agg(in_order.alias("words"))
+    middling = F.sort_array("words.support")[(F.size("words") / 2).cast("int")]
+
+    def mask(word: Column, yardstick: Column) -> Column:
+        return F.when(word["support"] * min_variants <= yardstick, WILDCARD).otherwise(word["word"])
+
+    masked = F.zip_with("words", F.array_repeat(middling, F.size("words")), mask)
+    return weighed.select("message_id", F.md5(F.array_join(masked, " ")).alias("draft"))
+
+
+def _agreed_templates(drafts: DataFrame, min_variants: int) -> DataFrame:
+    """The ``template`` of each draft with enough messages: a wildcard wherever they differ."""
+    agreed = F.when(F.min("word") == F.max("word"), F.min("word")).otherwise(WILDCARD)
+    words = F.sort_array(F.collect_list(F.struct("position", "agreed")))["agreed"]
+    return (
+        drafts.select(*_DRAFT, _each_word())
+        .groupBy(*_DRAFT, "position")
+        .agg(agreed.alias("agreed"), F.count("*").alias("messages"))
+        .where(F.col("messages") >= min_variants)
+        .groupBy(*_DRAFT)
+        .agg(F.array_join(words, " ").alias("template"))
     )
 
-    def is_variable(word: Column) -> Column:
-        return word["support"] * min_variants <= F.col("best_support")
 
-    masked = F.transform("words", lambda w: F.when(is_variable(w), WILDCARD).otherwise(w["word"]))
-    mostly_fixed = F.size(F.filter("words", is_variable)) * 2 <= F.size("words")
-    draft = F.when(mostly_fixed, F.array_join(masked, " "))
-    return weighed.select("message_id", draft.alias("draft"))
+def _each_word() -> Column:
+    return F.posexplode(F.split("message", " ")).alias("position", "word")

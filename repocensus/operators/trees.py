@@ -25,7 +25,7 @@ def folder_totals(lines: DataFrame) -> DataFrame:
         _with_enclosing_folder(homes)
         .groupBy("repo_id", "folder")
         .agg(
-            paths.depth(F.col("folder")).cast("bigint").alias("depth"),
+            F.max("depth").cast("bigint").alias("depth"),
             F.sum("files").alias("total_files"),
             F.sum(F.when(is_direct, F.col("files")).otherwise(0)).alias("direct_files"),
             F.sum("cs_files").alias("cs_files"),
@@ -69,4 +69,7 @@ def _files_per_home(lines: DataFrame, measure: Column) -> DataFrame:
 
 
 def _with_enclosing_folder(homes: DataFrame) -> DataFrame:
-    return homes.withColumn("folder", F.explode(paths.enclosing_folders(F.col("home"))))
+    """One row for each ``folder`` from the root down to the home itself, with its ``depth``."""
+    home = F.col("home")
+    levels = homes.withColumn("depth", F.explode(F.sequence(F.lit(0), paths.depth(home))))
+    return levels.withColumn("folder", paths.folder_at_depth(home, F.col("depth")))

@@ -214,10 +214,11 @@ def test_templates_are_recovered_and_a_new_message_stands_out(spark):
     def word() -> str:
         return "".join(rng.choices(ascii_lowercase, k=7))
 
-    lines = [f"10:0{at % 9} [INFO] entering module {word()}" for at in range(30)]
+    lines = [f"10:0{at % 9} [INFO] entering module {word()}" for at in range(300)]
     lines += ["[lane-1] [INFO] entering  module core"] * 500
     lines += [f"[INFO] leaving module {word()}" for _ in range(20)]
     lines += [f"[WARN] could not link {word()} to {word()}" for _ in range(10)]
+    lines += [f"[WARN] could not copy {word()} to {word()}" for _ in range(200)]
     lines += [f"[DEBUG] walked {at} nodes" for at in range(10)]
     lines += ["[INFO] licence has expired", "[INFO] rule: A done", None]
     rows = log_rows({"p.log": lines})
@@ -225,9 +226,10 @@ def test_templates_are_recovered_and_a_new_message_stands_out(spark):
     assert_rows(
         mined.select("log_level", "template", "line_count"),
         [
-            ("INFO", "entering module <*>", 530),
+            ("INFO", "entering module <*>", 800),
             ("INFO", "leaving module <*>", 20),
             ("WARN", "could not link <*> to <*>", 10),
+            ("WARN", "could not copy <*> to <*>", 200),
             ("DEBUG", "walked # nodes", 10),
             ("INFO", "licence has expired", 1),
         ],

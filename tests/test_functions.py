@@ -1,4 +1,5 @@
 from datetime import datetime
+from functools import partial
 from itertools import product
 
 import pytest
@@ -69,11 +70,10 @@ def test_markers_match_whole_entries_in_any_case(spark):
 
 def test_path_parts_are_taken_as_written(spark):
     assert evaluate(spark, paths.folder, ["a", "é/b", "/", "a//b"]) == ["", "é/", "/", "a//"]
-    assert evaluate(spark, paths.enclosing_folders, ["", "a/b/c", "/a//"]) == [
-        [""],
-        ["", "a/", "a/b/"],
-        ["", "/", "/a/", "/a//"],
-    ]
+    assert evaluate(spark, paths.depth, ["", "é/b/c", "/a//"]) == [0, 2, 3]
+    for depth, expected in enumerate([["", ""], ["é/", "/"], ["é/b/", "/a/"], ["é/b/c/", "/a//"]]):
+        prefix = partial(paths.folder_at_depth, slashes=F.lit(depth))
+        assert evaluate(spark, prefix, ["é/b/c/d", "/a//"]) == expected
     names = ["a.gz.zip", "a.zip.zip", "a.gzip", ".gz"]
     shortened = evaluate(spark, lambda name: paths.without_suffix(name, ".gz", ".zip"), names)
     assert shortened == ["a.gz", "a.zip", "a.gzip", ""]

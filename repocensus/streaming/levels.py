@@ -74,4 +74,5 @@ def _hours_of(marks: DataFrame) -> Column:
     hours = marks.select(hour).distinct().select(hour.cast("string")).take(MAX_NAMED_HOURS + 1)
     if len(hours) > MAX_NAMED_HOURS:
         return F.lit(True)
-    return hour.isin([F.lit(text).cast("timestamp_ntz") for (text,) in hours])
+    literals = ", ".join(f"TIMESTAMP_NTZ '{text}'" for (text,) in hours)
+    return F.expr(f"hour_start IN ({literals})") if hours else F.lit(False)

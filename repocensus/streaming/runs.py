@@ -6,7 +6,7 @@ known of a log. That knowledge lives in files, not in executor memory. Each comm
 ``lines``
     the batch's rule lines
 ``redo``
-    for each log that the batch touches, from where it has to be worked through again
+    for each known log that the batch touches, from where it has to be worked through again
 ``pages``
     one row for each stretch of ``page_lines`` positions of a log that may have changed, with all
     runs that end there. It replaces the earlier rows of that page, even if it has no runs.
@@ -76,24 +76,52 @@ def read_run_table(spark: SparkSession, output: str, *, strict: bool = True) ->
 
 def _publish(batch: DataFrame, commit: Commit, folder: CommitFolder, page_lines: int) -> None:
     page = F.floor(F.col("line_order") / page_lines)
-    earlier_pages = folder.read_all("pages", _PAGES)
     arrived = commit.write("lines", batch.withColumn("commit_no", F.lit(commit.number)))
-    redo = commit.write("redo", _plan_redo(arrived, earlier_pages, page))
+    arrived = arrived.withColumn("first_page", page)
+    if commit.number == 0:
+        commit.write("pages", _build_pages(arrived, page, commit.number))
+        return
 
-    holders = {number for (number,) in redo.select(F.explode("holders")).distinct().collect()}
-    known = folder.read_numbered(holders, "lines", _LINES).union(arrived)
-    is_needed = F.isnull("restart") | (F.col("line_order") > F.col("restart"))
-    lines = spread_join(known, redo.drop("holders"), ["source_path"]).where(is_needed).persist()
+    earlier_pages = folder.read_all("pages", _PAGES)
+    redo = commit.write("redo", _plan_redo(arrived, earlier_pages))
+    earlier_lines = _lines_to_redo(redo, folder).select(*arrived.columns).persist()
     try:
-        pages = _build_pages(lines, page, commit.number)
+        pages = _build_pages(arrived.union(earlier_lines), page, commit.number)
         if commit.is_compacted:
             pages = _current(earlier_pages.union(pages))
         commit.write("pages", pages)
     finally:
-        lines.unpersist()
+        earlier_lines.unpersist()
+
+
+def _plan_redo(arrived: DataFrame, earlier_pages: DataFrame) -> DataFrame:
+    """For each known log with new lines: ``first_page``, where to ``restart``, and the ``holders``.
+
+    Those are the commits that hold the lines after the restart. If the page before the first has no
+    plain done line, the log is redone from its start.
+    """
+    touched = arrived.groupBy("source_path").agg(F.min("first_page").alias("first_page"))
+    distance, holder = F.col("page") - F.col("first_page"), F.col("holder")
+    restart = F.max(F.when(distance == -1, F.col("idle_after")))
+    holders = F.when(restart.isNull(), F.collect_set(holder)).otherwise(
+        F.collect_set(F.when(distance >= -1, holder))
+    )
+    return (
+        spread_join(earlier_pages, touched, ["source_path"])
+        .withColumn("holder", F.explode("line_commits"))
+        .groupBy("source_path", "first_page")
+        .agg(restart.alias("restart"), holders.alias("holders"))
+    )
+
+
+def _lines_to_redo(redo: DataFrame, folder: CommitFolder) -> DataFrame:
+    holders = {number for (number,) in redo.select(F.explode("holders")).distinct().collect()}
+    lines = spread_join(folder.read_numbered(holders, "lines", _LINES), redo, ["source_path"])
+    return lines.where(F.isnull("restart") | (F.col("line_order") > F.col("restart")))
 
 
 def _build_pages(lines: DataFrame, page: Column, commit_no: int) -> DataFrame:
+    """Lines before ``first_page`` only lead in; their own pages stay as they are."""
     leaves_idle = F.col("is_done") & F.isnull("begin")
     return (
         track_blocks(lines, from_opener=["project_name"])
@@ -108,25 +136,5 @@ def _build_pages(lines: DataFrame, page: Column, commit_no: int) -> DataFrame:
     )
 
 
-def _plan_redo(arrived: DataFrame, earlier_pages: DataFrame, page: Column) -> DataFrame:
-    """Each touched log's ``first_page``, the line to ``restart`` after, and the lines' ``holders``.
-
-    If the page before the first has no plain done line, the log is redone from its start.
-    """
-    touched = arrived.groupBy("source_path").agg(F.min(page).alias("first_page"))
-    distance, holder = F.col("page") - F.col("first_page"), F.col("holder")
-    restart = F.max(F.when(distance == -1, F.col("idle_after")))
-    holders = F.when(restart.isNull(), F.collect_set(holder)).otherwise(
-        F.collect_set(F.when(distance >= -1, holder))
-    )
-    seen_before = (
-        spread_join(earlier_pages, touched, ["source_path"])
-        .withColumn("holder", F.explode("line_commits"))
-        .groupBy("source_path")
-        .agg(restart.alias("restart"), holders.alias("holders"))
-    )
-    return touched.join(seen_before, "source_path", "left")
-
-
 def _current(pages: DataFrame) -> DataFrame:
     return newest(pages, ["source_path", "page"], ["commit_no"])

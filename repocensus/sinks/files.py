@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus import storage
-from repocensus.sources.files import FileSystems
+from repocensus.sources.file_systems import FileSystems
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
@@ -22,13 +22,16 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     storage.make_folder(files.sparkSession, folder)
     folder = storage.qualify(files.sparkSession, folder)
     present = files.where(F.col("content").isNotNull()).select("source_path", "content")
-    present.mapInArrow(partial(_write_files, folder=folder), "source_path string").count()
+    write = partial(_write_files, file_systems=FileSystems.of(files.sparkSession), folder=folder)
+    present.mapInArrow(write, "source_path string").count()
     return f"{folder}/files"
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterator[pa.RecordBatch], file_systems: FileSystems, folder: str
+) -> Iterator[pa.RecordBatch]:
     """Files appear by renaming, so a lost or repeated task never leaves half of one behind."""
-    file_system, root = FileSystems().locate(folder)
+    file_system, root = file_systems.locate(folder)
     unfinished = f"{root}/writing-{uuid.uuid4().hex}"
     for batch in batches:
         for path, content in zip(batch["source_path"].to_pylist(), batch["content"]):

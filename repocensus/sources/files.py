@@ -23,6 +23,7 @@ from repocensus.functions import globs
 from repocensus.functions.entries import any_of
 from repocensus.scratch import checkpointed
 from repocensus.sources.decoding import COMPRESSION_SUFFIXES, read_file, read_range
+from repocensus.sources.file_systems import FileSystems
 from repocensus.sources.scans import require_readable, scan
 
 TASK_BYTES = 128 << 20
@@ -34,25 +35,6 @@ _EXTRA_FOLDERS_PER_TASK = 100
 
 _LISTING_SCHEMA = "source_path string, size_bytes bigint, modified_at timestamp_ntz"
 _LISTING_TYPES = {"source_path": "string", "size_bytes": "int64", "modified_at": "timestamp[us]"}
-_URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
-# Hadoop's names for file systems that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-class FileSystems:
-    """Finds Arrow's file system for qualified Hadoop paths, connecting once to each."""
-
-    def __init__(self) -> None:
-        self._connected: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def locate(self, qualified_path: str) -> tuple[fs.FileSystem, str]:
-        """The file system that holds ``qualified_path``, and the path within it."""
-        scheme, host, path = _URI.fullmatch(qualified_path).groups("")
-        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
-        if root not in self._connected:
-            self._connected[root] = fs.FileSystem.from_uri(root)
-        file_system, base = self._connected[root]
-        return file_system, base.rstrip("/") + path or "/"
 
 
 def match_files(spark: SparkSession, glob: str) -> DataFrame:
@@ -65,7 +47,8 @@ def match_files(spark: SparkSession, glob: str) -> DataFrame:
     segments = glob.split("/")
     fixed = list(takewhile(globs.is_plain, segments[:-1]))
     root = storage.qualify(spark, "/".join([*fixed, "."])).rstrip("/") + "/"
-    walk = partial(_walk, root=root, glob="/".join(segments[len(fixed) :]))
+    below_root = "/".join(segments[len(fixed) :])
+    walk = partial(_walk, file_systems=FileSystems.of(spark), root=root, glob=below_root)
 
     folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("source_path"))
     is_folder = F.col("source_path").endswith("/")
@@ -103,7 +86,7 @@ def scan_files(
         .withColumn("range_end", F.when(shared, F.least(F.col("range_start") + range_bytes, size)))
         .repartition(tasks, "source_path", "range_start")
     )
-    return scan(ranges, partial(_read_range, file_systems=FileSystems(), salvage=salvage))
+    return scan(ranges, partial(_read_range, file_systems=FileSystems.of(spark), salvage=salvage))
 
 
 def read_text(spark: SparkSession, glob: str) -> DataFrame:
@@ -122,11 +105,12 @@ def _read_range(file: dict, file_systems: FileSystems, salvage: bool) -> Iterato
             yield from read_file(stream, path, salvage=salvage)
 
 
-def _walk(batches: Iterator[pa.RecordBatch], root: str, glob: str) -> Iterator[pa.RecordBatch]:
+def _walk(
+    batches: Iterator[pa.RecordBatch], file_systems: FileSystems, root: str, glob: str
+) -> Iterator[pa.RecordBatch]:
     """Give out matching files, and then the folders that are still to be listed."""
     is_match = re.compile(re.escape(root) + globs.to_regex(glob)).fullmatch
     leads_on = re.compile(re.escape(root) + globs.folder_regex(glob)).fullmatch
-    file_systems = FileSystems()
     for batch in batches:
         waiting = deque(batch["source_path"].to_pylist())
         budget = len(waiting) + _EXTRA_FOLDERS_PER_TASK

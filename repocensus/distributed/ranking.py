@@ -45,7 +45,7 @@ def running_totals(
     cuts = rows.orderBy(F.xxhash64(*group, order)).select(group_key, order).take(cut_count)
     bounds = sorted({value for _, value in cuts if value is not None})
     is_split = group_key.isin(list({key for key, _ in cuts}))
-    ranged = rows.withColumn("_range", F.when(is_split, _bisect(bounds, F.col(order))).otherwise(0))
+    ranged = rows.withColumn("_range", F.when(is_split, bisect(bounds, F.col(order))).otherwise(0))
 
     ranges = ranged.where(is_split).groupBy(*group, "_range").agg(F.sum(weight).alias("_weight"))
     offsets = _sum_within(ranges, group, "_range", F.col("_weight")).select(
@@ -79,7 +79,7 @@ def _sum_within(rows: DataFrame, group: Sequence[str], order: str, weight: Colum
     )
 
 
-def _bisect(bounds: list, value: Column) -> Column:
+def bisect(bounds: list, value: Column) -> Column:
     """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
     if not bounds:
         return F.lit(0)

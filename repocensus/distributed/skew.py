@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 500
 MAX_SALTS = 4096
+MAX_BROADCAST_KEYS = 1_000_000
 _DRAWS_PER_TASK = 500
 
 
@@ -44,6 +45,14 @@ def spread_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast, if a count shows it to be small.
+
+    Joined with it, wide rows then stay where they are. A larger table is joined by shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def _salts_of_hot_keys(keys: DataFrame, rows_per_task: int) -> dict[int, int]:
     draws_per_task = min(rows_per_task, _DRAWS_PER_TASK)
     draws = keys.sample(draws_per_task / rows_per_task, seed=0).groupBy("key").count()

@@ -5,14 +5,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repocensus.llm import warc
 from repocensus.llm.columns import word_count
+from repocensus.llm.html_extraction import extract_main_text
 from repocensus.llm.line_dedup import drop_common_lines
+from repocensus.llm.minhash import near_duplicate_classes
 from repocensus.llm.mixing import Mix, mix_sources, repeating_weights
 from repocensus.llm.packing import pack_pieces
 from repocensus.llm.pieces import token_pieces
 from repocensus.llm.quality import assess_quality
 from repocensus.llm.simhash import simhash_components
 from repocensus.llm.tables import read_corpus_table
+from repocensus.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -91,3 +95,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of ``SEQUENCE_TOKENS`` tokens."""
     return sequence_layout(read_corpus_table(spark, data_dir, "documents"))
+
+
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first of those that share four fifths of their shingles with it."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and comments around it."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the web pages in indexed archives, each payload once, and read the records back."""
+    output = output or scratch_path(spark, "archives")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    catalog = warc.write_archives(pages, scratch_path(spark, "crawl"))
+    report = warc.normalise_archives(catalog, output, revisits=warc.find_revisits(catalog))
+    if damaged := report.dropna(subset="error").first():
+        raise OSError(f"{damaged.source} cannot be read back: {damaged.error}")
+    records = warc.read_records(warc.read_index(spark, output))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

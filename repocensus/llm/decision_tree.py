@@ -32,21 +32,29 @@ class DecisionTree:
 
 
 def grow_tree(
-    features: np.ndarray, labels: np.ndarray, *, max_depth: int, min_leaf: int
+    features: np.ndarray, labels: np.ndarray, *, max_depth: int, min_leaf: int, split_cost: float
 ) -> DecisionTree:
-    """Fit a tree to boolean ``labels``. Ties go to the first feature, and in a leaf to true."""
+    """Fit a tree to boolean ``labels``. Ties go to the first feature, and in a leaf to true.
+
+    A subtree is pruned unless it saves more than ``split_cost`` errors for each of its splits.
+    """
     if not len(labels):
         raise ValueError("There is nothing to learn from")
     nodes = []
 
-    def grow(rows: np.ndarray, depth: int) -> int:
-        node, label = len(nodes), labels[rows].mean() >= 0.5
+    def grow(rows: np.ndarray, depth: int) -> tuple[int, float]:
+        """Add a subtree, and return its root and its cost."""
+        node, positives = len(nodes), labels[rows].sum()
+        label, errors = 2 * positives >= len(rows), min(positives, len(rows) - positives)
         nodes.append((0, 0.0, node, node, label))
         if depth < max_depth and (split := _best_split(features[rows], labels[rows], min_leaf)):
-            feature, threshold = split
-            low = features[rows, feature] <= threshold
-            nodes[node] = (*split, grow(rows[low], depth + 1), grow(rows[~low], depth + 1), label)
-        return node
+            low = features[rows, split[0]] <= split[1]
+            children, costs = zip(grow(rows[low], depth + 1), grow(rows[~low], depth + 1))
+            if (cost := sum(costs) + split_cost) < errors:
+                nodes[node] = (*split, *children, label)
+                return node, cost
+            del nodes[node + 1 :]
+        return node, errors
 
     grow(np.arange(len(labels)), 0)
     return DecisionTree(*map(np.array, zip(*nodes)))

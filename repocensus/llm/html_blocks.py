@@ -8,7 +8,7 @@ them. The scan forgives broken markup and takes time linear in the page. Runs in
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +25,14 @@ FEATURES = (
     "in_furniture",
     "in_content",
     "page_marks_content",
+    "container_link_density",
+    "container_opens_with_label",
     "depth_below_densest",
     "depth_below_title",
+    "depth_below_article",
 )
+# The depth of a block that does not lie below the element at all.
+_OUTSIDE = 99
 
 # Groups of HTML elements, by what they mean for the text.
 _INLINE = frozenset(
@@ -39,6 +44,7 @@ _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_GROUPING = frozenset("article aside body center div footer form main nav section td".split())
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # The open elements that a start tag closes, besides a paragraph.
 _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -74,8 +80,13 @@ class _Element:
     is_header: bool = False
     is_content: bool = False
     unseen: bool = False
+    # The nearest element that is itself marked as content.
+    article: "_Element | None" = None
+    # The nearest grouping element that holds several blocks, and the words that are grouped there.
+    container: "_Element | None" = None
     own_words: int = 0
     all_words: int = 0
+    all_blocks: int = 0
 
 
 @dataclass(slots=True)
@@ -190,12 +201,20 @@ def _features(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
     _settle_roles(blocks, elements)
     prose = [b for b in blocks if not b.element.is_furniture and b.link_density < 0.5]
     for block in prose:
-        _container(block.element).own_words += block.words
+        is_text_element = block.element.tag in _PARAGRAPHS or block.element.tag in _HEADINGS
+        (block.element.parent if is_text_element else block.element).own_words += block.words
     titles = [block for block in prose if block.element.tag == "h1"]
     title = max(titles, key=lambda block: (block.element.is_content, block.words), default=None)
-    below_densest = _depths_below(max(elements, key=lambda element: element.own_words), elements)
     below_title = _depths_below(_first_with_more(title), elements) if title else {}
+    densest = max(
+        elements,
+        key=lambda one: (one.own_words > 0, one.is_content, one in below_title, one.own_words),
+    )
+    below_densest = _depths_below(densest, elements)
+    article = densest.article or (densest.parent if densest.tag == "section" else densest)
+    below_article = _depths_below(article, elements)
     marks_content = any(block.element.is_content for block in prose)
+    containers = _describe_containers(blocks)
 
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = [
@@ -208,8 +227,10 @@ def _features(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
             element.is_furniture,
             element.is_content,
             marks_content,
-            below_densest.get(element, -1),
-            below_title.get(element, -1),
+            *containers[element.container],
+            below_densest.get(element, _OUTSIDE),
+            below_title.get(element, _OUTSIDE),
+            below_article.get(element, _OUTSIDE),
         )
         for element, previous, own, following in zip(
             (block.element for block in blocks), sizes, sizes[1:], sizes[2:]
@@ -226,25 +247,37 @@ def _settle_roles(blocks: list[_Block], elements: list[_Element]) -> None:
     """
     for block in blocks:
         block.element.all_words += block.words
+        block.element.all_blocks += 1
     around_title = {element for element in elements if element.tag == "h1"}
     for element in reversed(elements[1:]):
         element.parent.all_words += element.all_words
+        element.parent.all_blocks += element.all_blocks
         if element in around_title:
             around_title.add(element.parent)
+    elements[0].container = elements[0]
     for element in elements[1:]:
         parent = element.parent
+        groups_blocks = element.tag in _GROUPING and element.all_blocks > 1
+        element.container = element if groups_blocks or element.is_content else parent.container
         wraps_page = element in around_title and 2 * element.all_words > elements[0].all_words
+        element.article = element if element.is_content else parent.article
         named_so = element.is_furniture or (element.is_header and not parent.is_content)
         element.is_furniture = parent.is_furniture or (named_so and not wraps_page)
         element.is_content = not element.is_furniture and (element.is_content or parent.is_content)
 
 
-def _is_text_element(element: _Element) -> bool:
-    return element.tag in _PARAGRAPHS or element.tag in _HEADINGS
+def _describe_containers(blocks: list[_Block]) -> dict[_Element, tuple[float, bool]]:
+    """Each one's link density, and whether it begins with a short label, as a comment does."""
+    contents = defaultdict(list)
+    for block in blocks:
+        contents[block.element.container].append(block)
 
+    def describe(own: list[_Block]) -> tuple[float, bool]:
+        linked = sum(block.words * block.link_density for block in own)
+        opens_with_label = len(own) > 1 and own[0].words <= 6 and own[0].element.tag not in _HEADINGS
+        return round(linked / sum(block.words for block in own), 1), opens_with_label
 
-def _container(element: _Element) -> _Element:
-    return element.parent if _is_text_element(element) else element
+    return {container: describe(own) for container, own in contents.items()}
 
 
 def _first_with_more(title: _Block) -> _Element:
@@ -256,9 +289,9 @@ def _first_with_more(title: _Block) -> _Element:
 
 
 def _depths_below(top: _Element, elements: list[_Element]) -> dict[_Element, int]:
-    """For ``top`` and its descendants, the number of sectioning elements that lead down to them."""
+    """For ``top`` and its descendants, furniture aside, how many grouping elements lead to them."""
     depths = {top: 0}
     for element in elements:
-        if element.parent in depths:
-            depths[element] = depths[element.parent] + (element.tag in ("article", "div", "section"))
+        if element.parent in depths and not element.is_furniture:
+            depths[element] = depths[element.parent] + (element.tag in _GROUPING)
     return depths

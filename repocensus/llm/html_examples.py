@@ -24,7 +24,7 @@ _MARKS = {
 _STYLES = ("elements", "classes", "plain")
 
 
-def labelled_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 1500, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text, whose blocks are joined by line feeds."""
     chance = random.Random(seed)
     pages = (_Page(chance) for _ in range(count))
@@ -39,6 +39,8 @@ class _Page:
         self._texts = 0
 
     def html(self) -> str:
+        if self._one_in(20):
+            return self._article()
         before = self._some(self._masthead, self._menu, self._menu, self._notice, self._advert)
         column = self._article() + self._some(self._links, self._comments, self._form)
         if self._one_in(3):
@@ -49,23 +51,34 @@ class _Page:
         return f"<html><body>{before}{''.join(middle)}{after}</body></html>"
 
     def _article(self) -> str:
-        parts = [] if self._one_in(8) else [self._main("h1", 1, 14)]
+        """An article has a main heading or is marked as one. With neither, nothing would tell it."""
+        title = self._chance.choice(["h1", "h1", "h1", "h1", "h2", None])
+        parts = [self._main(title, 1, 14)] if title else []
         title_parts = len(parts)
+        paragraph = "div" if title == "h1" and self._one_in(10) else "p"
         for _ in range(self._chance.choice([1, 2, 3, 5, 8, 14])):
-            parts.append(self._main("p", *self._chance.choice([(1, 8), (8, 40), (30, 250)])))
+            parts.append(self._main(paragraph, *self._chance.choice([(1, 8), (8, 40), (30, 250)])))
             if self._one_in(8):
                 parts.append(self._main(self._chance.choice(["h2", "h3"]), 1, 9))
             if self._one_in(12):
                 parts.append(f"<ul>{''.join(self._main('li', 1, 20) for _ in range(3))}</ul>")
             if self._one_in(12):
                 parts.append(self._main(self._chance.choice(["blockquote", "pre"]), 3, 60))
+            if self._one_in(30):
+                cells = "".join(self._main("td", 1, 6) for _ in range(4))
+                parts.append(f"<div><table><tr>{cells}</tr></table></div>")
             if self._one_in(15):
                 parts.append(self._chance.choice([self._advert, self._links])())
-        if self._one_in(4):
+        if self._one_in(3):
+            start, size = self._chance.randint(title_parts, len(parts)), self._chance.randint(1, 4)
+            groups = ("".join(parts[at : at + size]) for at in range(start, len(parts), size))
+            parts[start:] = [f"<section>{group}</section>" for group in groups]
+        while self._one_in(4):
             parts[title_parts:] = ["<div>", *parts[title_parts:], "</div>"]
-        elif self._style != "plain" and self._one_in(5):
-            pairs = ("".join(parts[at : at + 2]) for at in range(title_parts, len(parts), 2))
-            parts[title_parts:] = [f"<section>{pair}</section>" for pair in pairs]
+        if title != "h1":
+            return f"<article>{''.join(parts)}</article>"
+        if self._style != "plain" and self._one_in(10):
+            return "".join(parts)
         return self._part("article", "".join(parts))
 
     def _main(self, tag: str, fewest: int, most: int) -> str:
@@ -87,14 +100,14 @@ class _Page:
         return self._part("links", f"<h3>{self._words(1, 3)}</h3>{self._list_of_links(12)}")
 
     def _notice(self) -> str:
-        return self._part("notice", self._loose(f"{self._words(8, 45)} {self._link(1, 3)}"))
+        return self._part("notice", self._loose(f"{self._aside(8, 45)} {self._link(1, 3)}"))
 
     def _advert(self) -> str:
-        text = self._link(3, 15) if self._one_in(3) else self._words(3, 30)
+        text = self._link(3, 15) if self._one_in(3) else self._aside(3, 30)
         return self._part("advert", self._loose(text))
 
     def _sidebar(self) -> str:
-        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(10, 60)}</p>"
+        about = f"<h3>{self._words(1, 3)}</h3><p>{self._aside(10, 60)}</p>"
         return self._part("sidebar", self._some(lambda: about) + self._list_of_links(8))
 
     def _form(self) -> str:
@@ -104,18 +117,18 @@ class _Page:
     def _comments(self) -> str:
         def comment() -> str:
             author = self._link(1, 3) if self._one_in(2) else self._words(2, 6)
-            return f"<div><div>{author}</div><p>{self._words(3, 80)}</p></div>"
+            return f"<div><div>{self._loose(author)}</div><p>{self._aside(3, 80)}</p></div>"
 
         thread = "".join(comment() for _ in range(self._chance.randint(1, 5)))
         return self._part("comments", f"<h2>{self._words(1, 3)}</h2>{thread}")
 
     def _footer(self) -> str:
         links = self._some(lambda: self._list_of_links(3))
-        return self._part("footer", links + self._loose(self._words(3, 40)))
+        return self._part("footer", links + self._loose(self._aside(3, 40)))
 
     def _part(self, kind: str, inside: str) -> str:
         element, name = _MARKS[kind]
-        style = self._chance.choice(_STYLES) if self._one_in(8) else self._style
+        style = self._chance.choice(_STYLES) if self._one_in(16) else self._style
         start = {"elements": element, "classes": f'div class="{name}"', "plain": "div"}[style]
         return f"<{start}>{inside}</{start.split()[0]}>"
 
@@ -131,6 +144,10 @@ class _Page:
     def _loose(self, text: str) -> str:
         return f"<p>{text}</p>" if self._one_in(2) else text
 
+    def _aside(self, fewest: int, most: int) -> str:
+        """Boilerplate is mostly short, but now and then as long as any paragraph."""
+        return self._words(fewest, 200 if self._one_in(12) else most)
+
     def _words(self, fewest: int, most: int) -> str:
         """A text that no other block of the page has, so that it identifies its block."""
         self._texts += 1

@@ -11,8 +11,9 @@ from repocensus.llm.decision_tree import DecisionTree, grow_tree
 from repocensus.llm.html_blocks import FEATURES, text_blocks
 from repocensus.llm.html_examples import labelled_pages
 
-MAX_DEPTH = 10
-MIN_LEAF_BLOCKS = 10
+MAX_DEPTH = 12
+MIN_LEAF_BLOCKS = 5
+SPLIT_COST = 4
 
 
 def extract_main_text(pages: DataFrame, classifier: DecisionTree | None = None) -> DataFrame:
@@ -49,8 +50,8 @@ def fit_block_classifier(pages: Iterable[tuple[str, str]]) -> DecisionTree:
         wanted = set(content.split("\n"))
         features.append(rows)
         labels += [text in wanted for text in texts]
-    table = np.concatenate(features)
-    return grow_tree(table, np.array(labels), max_depth=MAX_DEPTH, min_leaf=MIN_LEAF_BLOCKS)
+    limits = {"max_depth": MAX_DEPTH, "min_leaf": MIN_LEAF_BLOCKS, "split_cost": SPLIT_COST}
+    return grow_tree(np.concatenate(features), np.array(labels), **limits)
 
 
 def main_text(html: str, classifier: DecisionTree) -> str:

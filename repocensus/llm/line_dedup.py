@@ -11,9 +11,9 @@ _HASH = ["hash_high", "hash_low"]
 
 
 def drop_common_lines(
-    documents: DataFrame, *, min_documents: int = 5, min_chars: int = 40
+    documents: DataFrame, *, min_documents: int = 5, min_chars: int = 40, counts: bool = True
 ) -> DataFrame:
-    """Take the common lines out of ``text``, and add ``n_lines`` (before) and ``n_dropped``.
+    """Take the common lines out of ``text``. ``counts`` adds ``n_lines`` (before) and ``n_dropped``.
 
     Lines end at line feeds. A line's key is the line without ASCII white space at its ends and with
     A to Z in lower case. A key of ``min_chars`` code points or more that ``min_documents`` or more
@@ -41,18 +41,19 @@ def drop_common_lines(
         .agg(F.collect_set("position").alias("dropped"))
     )
 
-    rows = boxed(documents, without=["n_lines", "n_dropped"], document=document_key())
     text, dropped = or_empty("row.text"), F.col("dropped")
     kept = F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    added = ["n_lines", "n_dropped"] if counts else []
     return (
-        rows.join(drops, "document", "left")
+        boxed(documents, without=added, document=document_key())
+        .join(drops, "document", "left")
         .select(
             F.col("row").withField("text", kept).alias("row"),
             (line_feeds + 1).cast("bigint").alias("n_lines"),
             F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint").alias("n_dropped"),
         )
-        .select("row.*", "n_lines", "n_dropped")
+        .select("row.*", *added)
     )
 
 

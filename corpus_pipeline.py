@@ -22,8 +22,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop boilerplate lines and recount ``n_chars``. Every row stays; a null text becomes empty."""
-    cleaned = drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(*(f"`{name}`" for name in docs.columns))
+    cleaned = drop_common_lines(docs, counts=False)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,12 +83,12 @@ def track_blocks(
     wanted = patterns.mentions_rule(F.col("line"))
     if also is not None:
         wanted |= also
-    logs = chunk_logs(log_lines, chunk_lines)
-    lines = _order_lines(logs.lines.where(wanted), from_opener)
+    logs = chunk_logs(log_lines, chunk_lines, where=wanted)
+    lines = _order_lines(logs.lines, from_opener)
     if logs.long_lines is None:
         lines = lines.withColumns(dict.fromkeys(_CARRIED, F.lit(None)))
     else:
-        carried = _carry_into_chunks(_order_lines(logs.long_lines.where(wanted), from_opener))
+        carried = _carry_into_chunks(_order_lines(logs.long_lines, from_opener))
         # A hash join keeps the lines in the order that the windows around it need.
         lines = lines.join(carried.hint("shuffle_hash"), CHUNK_KEYS, "left")
 
@@ -110,7 +110,7 @@ def track_blocks(
             }
         )
         .withColumn("closed", F.expr("(last_done > opener.line_order) IS TRUE"))
-        .drop("chunk", "flips", "anchor", *_CARRIED)
+        .drop("chunk", "copies", "flips", "anchor", *_CARRIED)
     )
 
 

@@ -1,9 +1,10 @@
 """Cutting long logs into chunks, so that work in line order never puts a huge log in one task."""
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 CHUNK_KEYS = ["source_path", "chunk"]
@@ -15,12 +16,15 @@ _PREFERRED_WIDTH = 4096
 # should take, there may be others like it, and all logs are cut.
 MAX_NAMED_LOGS = 1000
 MAX_CHUNKS_PER_TASK = 128
-_MAX_COPIES_PER_LINE = 8
+_DRAWN_POSITIONS = 4
 
 
 @dataclass(frozen=True)
 class ChunkedLogs:
-    """Log lines with a ``chunk`` number that rises with ``line_order``."""
+    """Log lines with a ``chunk`` number that rises with ``line_order``.
+
+    Each row stands for a number of ``copies`` of its line. A line can still have several rows.
+    """
 
     lines: DataFrame
     """All lines."""
@@ -28,31 +32,62 @@ class ChunkedLogs:
     """The lines of those logs that may have more than one chunk; None if there are none."""
 
 
-def chunk_logs(log_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> ChunkedLogs:
-    """Measure the logs, which reads none of their text, and cut those above ``chunk_lines`` rows.
+def chunk_logs(
+    log_lines: DataFrame, chunk_lines: int = CHUNK_LINES, *, where: Column | None = None
+) -> ChunkedLogs:
+    """Cut the logs above ``chunk_lines`` rows, and keep the lines that pass ``where``.
 
-    Chunks widen to the square root of the longest log, so neither the lines of a chunk nor the
-    chunks of a log become many: a trillion lines give a million of each.
+    The logs are measured in one pass that reads none of their text. Chunks widen to the square root
+    of the longest log, so neither the lines of a chunk nor the chunks of a log become many: a
+    trillion lines give a million of each. The measures share out work and never change a result.
     """
-    rows = F.count("*").alias("size")
-    sizes = log_lines.groupBy("source_path").agg(rows).where(F.col("size") > chunk_lines)
-    longest = sizes.orderBy(F.desc("size")).take(MAX_NAMED_LOGS)
+    longest = _longest_logs(log_lines, chunk_lines)
+    lines = log_lines if where is None else log_lines.where(where)
+    uncut = lines.withColumns({"copies": F.lit(1).cast("bigint"), "chunk": F.lit(0)})
     if not longest:
-        return ChunkedLogs(log_lines.withColumn("chunk", F.lit(0)), None)
+        return ChunkedLogs(uncut, None)
 
     if len(longest) == MAX_NAMED_LOGS and longest[-1].size > chunk_lines * MAX_CHUNKS_PER_TASK:
         is_long = F.lit(True)
     else:
         is_long = F.col("source_path").isin([log.source_path for log in longest])
-    width = max(min(chunk_lines, _PREFERRED_WIDTH), math.isqrt(longest[0].size))
-    chunk = F.when(is_long, F.floor(F.col("line_order") / width)).otherwise(0)
-    lines = log_lines.withColumn("chunk", chunk)
-
-    # Copies of a line share a chunk, so a flood of them has to be thinned out before the shuffle.
-    chunk_sizes = lines.where(is_long).groupBy(*CHUNK_KEYS).agg(rows)
-    if not chunk_sizes.where(F.col("size") > width * _MAX_COPIES_PER_LINE).isEmpty():
-        lines = lines.distinct()
-    return ChunkedLogs(lines, lines.where(is_long))
+    rows_per_chunk = max(min(chunk_lines, _PREFERRED_WIDTH), math.isqrt(longest[0].size))
+    chunk = F.floor(F.col("line_order") / _chunk_width(longest, rows_per_chunk))
+    long_lines = _fold_copies(lines.where(is_long)).withColumn("chunk", chunk)
+    return ChunkedLogs(uncut.where(~is_long).unionByName(long_lines), long_lines)
+
+
+def _longest_logs(log_lines: DataFrame, min_size: int) -> list[Row]:
+    """The ``size`` in rows and the ``spread`` of positions of the longest logs.
+
+    The spread is that of a few positions drawn at random, so one far-off line does not stretch it.
+    """
+    drawn = [
+        F.min_by("line_order", F.xxhash64("line_order", F.lit(seed))).cast("double")
+        for seed in range(_DRAWN_POSITIONS)
+    ]
+    logs = log_lines.groupBy("source_path").agg(
+        F.count("*").alias("size"), (F.greatest(*drawn) - F.least(*drawn)).alias("spread")
+    )
+    return logs.where(F.col("size") > min_size).orderBy(F.desc("size")).take(MAX_NAMED_LOGS)
+
+
+def _chunk_width(logs: list[Row], rows_per_chunk: int) -> Column:
+    """The positions in a chunk. They are more than its rows where a log skips many of them."""
+    by_spacing = defaultdict(list)
+    for log in logs:
+        by_spacing[2.0 ** int(log.spread / log.size).bit_length()].append(log.source_path)
+    commonest = max(by_spacing, key=lambda spacing: len(by_spacing[spacing]))
+    del by_spacing[commonest]
+    others = (F.when(F.col("source_path").isin(paths), s) for s, paths in by_spacing.items())
+    return F.coalesce(*others, F.lit(commonest)) * rows_per_chunk
+
+
+def _fold_copies(lines: DataFrame) -> DataFrame:
+    """Copies of a line share a chunk, so a flood of them is combined before it reaches one task."""
+    keys = ["source_path", "line_order"]
+    values = (F.any_value(name).alias(name) for name in lines.columns if name not in keys)
+    return lines.groupBy(*keys).agg(F.count("*").alias("copies"), *values)
 
 
 def lines_in_chunk() -> WindowSpec:

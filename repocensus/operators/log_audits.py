@@ -66,7 +66,7 @@ def delivery_problems(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -
     line_count = F.count_if(is_first)
     return lines.groupBy("source_path").agg(
         line_count.alias("line_count"),
-        F.count_if(~is_first).alias("repeated_rows"),
+        (F.sum("copies") - line_count).alias("repeated_rows"),
         (F.max("line_order") - F.min("line_order") - (line_count - 1)).alias("missing_lines"),
         F.count_if(is_first & F.col("is_null")).alias("null_lines"),
         F.count_if(is_first & (F.col("received_at") > F.col("least_below"))).alias("late_lines"),

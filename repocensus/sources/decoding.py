@@ -6,17 +6,18 @@ cannot say which file was damaged.
 
 import bz2
 import codecs
-import gzip
 import io
 import lzma
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 BLOCK_BYTES = 1 << 20
+# Up to this much text waits in memory for a file's checksums. More is inflated a second time.
+HELD_BYTES = 64 << 20
 
 # What storage and the decompressors raise for bytes that they cannot read.
 READ_ERRORS = (
@@ -31,35 +32,61 @@ READ_ERRORS = (
 
 # A zip member's signature and header, after the few bytes that may trail the member before it.
 _ZIP_MEMBER = re.compile(rb".{0,24}?PK\x03\x04(.{26})", re.DOTALL)
+_ZIP_ENCRYPTED, _ZIP_SIZES_FOLLOW = 1, 8
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_INPUT_BYTES = 1 << 18
+_PEEK_BYTES = 512
 _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _LINE_SEARCH_BYTES = 1 << 14
 
+# Decompressed blocks. None follows each member whose checksum was right.
+Inflated = Iterator[bytes | None]
+
 
 def _plain(stream: BinaryIO) -> Iterator[bytes]:
     return iter(lambda: stream.read(BLOCK_BYTES), b"")
 
 
-def _gzip(stream: BinaryIO) -> Iterator[bytes]:
-    with gzip.GzipFile(fileobj=stream, mode="rb") as members:
-        yield from iter(lambda: members.read1(BLOCK_BYTES), b"")
+def _has_more(stream: BinaryIO, padding: bytes = b"") -> bool:
+    """Whether anything is left once any ``padding`` bytes are skipped."""
+    while window := stream.read(_PEEK_BYTES):
+        if rest := window.lstrip(padding):
+            stream.seek(-len(rest), io.SEEK_CUR)
+            return True
+    return False
 
 
-def _bzip2(stream: BinaryIO) -> Iterator[bytes]:
-    with bz2.BZ2File(stream) as members:
-        yield from iter(lambda: members.read1(BLOCK_BYTES), b"")
+def _gzip(stream: BinaryIO) -> Inflated:
+    while stream.tell() == 0 or _has_more(stream, padding=b"\0"):
+        yield from _inflate_member(stream, _GZIP_WINDOW)
+        yield None
 
 
-def _deflate(stream: BinaryIO) -> Iterator[bytes]:
-    while stream.read(1):
-        stream.seek(-1, io.SEEK_CUR)
+def _deflate(stream: BinaryIO) -> Inflated:
+    while _has_more(stream):
         yield from _inflate_member(stream, zlib.MAX_WBITS)
+        yield None
+
+
+def _bzip2(stream: BinaryIO) -> Inflated:
+    """``bz2.BZ2File`` will not do, as it takes a corrupt later member for harmless junk."""
+    while _has_more(stream):
+        member = bz2.BZ2Decompressor()
+        while not member.eof:
+            data = stream.read(_INPUT_BYTES) if member.needs_input else b""
+            block = member.decompress(data, BLOCK_BYTES)
+            if not (data or block or member.eof):
+                raise EOFError("Compressed data ended before the end of the stream")
+            yield block
+        stream.seek(-len(member.unused_data), io.SEEK_CUR)
+        yield None
 
 
 def _inflate_member(stream: BinaryIO, window_bits: int) -> Iterator[bytes]:
     """Inflate one member, leaving ``stream`` just behind it."""
     member = zlib.decompressobj(window_bits)
     while not member.eof:
-        data = member.unconsumed_tail or stream.read(BLOCK_BYTES)
+        data = member.unconsumed_tail or stream.read(_INPUT_BYTES)
         block = member.decompress(data, BLOCK_BYTES)
         if not (data or block or member.eof):
             raise EOFError("Compressed data ended before the end of the stream")
@@ -67,25 +94,52 @@ def _inflate_member(stream: BinaryIO, window_bits: int) -> Iterator[bytes]:
     stream.seek(-len(member.unused_data), io.SEEK_CUR)
 
 
-def _zip(stream: BinaryIO) -> Iterator[bytes]:
-    if not zipfile.is_zipfile(stream):
+def _zip(stream: BinaryIO) -> Inflated:
+    try:
+        archive = zipfile.ZipFile(stream)
+    except zipfile.BadZipFile as error:
         yield from _leading_zip_members(stream)
-        raise EOFError("The archive ends before its directory")
-    with zipfile.ZipFile(stream) as archive:
+        raise EOFError("The archive has no readable directory") from error
+    with archive:
         for member in sorted(archive.infolist(), key=lambda member: member.header_offset):
-            with archive.open(member) as content:
-                yield from _plain(content)
+            try:
+                with archive.open(member) as content:
+                    yield from _plain(content)
+            except EOFError as error:
+                raise zipfile.BadZipFile(f"{member.filename} is corrupt") from error
+            yield None
 
 
-def _leading_zip_members(stream: BinaryIO) -> Iterator[bytes]:
-    """Follow the headers of an archive's members while they are deflated and not encrypted."""
+def _leading_zip_members(stream: BinaryIO) -> Inflated:
+    """Follow the headers of an archive's members, as far as each one's end can be found."""
     stream.seek(0)
     while header := _ZIP_MEMBER.match(window := stream.read(64)):
-        flags, method, name_bytes, extra_bytes = struct.unpack("<2xHH16xHH", header[1])
-        if flags & 1 or method != zipfile.ZIP_DEFLATED:
+        flags, method, checksum, size, *name_and_extra = struct.unpack("<2xHH4xII4xHH", header[1])
+        stream.seek(header.end() - len(window) + sum(name_and_extra), io.SEEK_CUR)
+        is_described = not flags & _ZIP_SIZES_FOLLOW
+        if flags & _ZIP_ENCRYPTED:
             return
-        stream.seek(header.end() - len(window) + name_bytes + extra_bytes, io.SEEK_CUR)
-        yield from _inflate_member(stream, -zlib.MAX_WBITS)
+        if method == zipfile.ZIP_DEFLATED:
+            blocks = _inflate_member(stream, -zlib.MAX_WBITS)
+        elif method == zipfile.ZIP_STORED and is_described and size < zipfile.ZIP64_LIMIT:
+            blocks = _stored_member(stream, size)
+        else:
+            return
+        found = 0
+        for block in blocks:
+            found = zlib.crc32(block, found)
+            yield block
+        if is_described and found != checksum:
+            raise zipfile.BadZipFile("A member has the wrong checksum")
+        yield None
+
+
+def _stored_member(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    while size:
+        if not (block := stream.read(min(size, BLOCK_BYTES))):
+            raise EOFError("The archive ends inside a member")
+        size -= len(block)
+        yield block
 
 
 _DECOMPRESSORS = {".gz": _gzip, ".bz2": _bzip2, ".deflate": _deflate, ".zip": _zip}
@@ -96,21 +150,44 @@ def read_file(stream: BinaryIO, name: str, *, salvage: bool) -> Iterator[str]:
     """The lines of a whole file, decompressed according to its ``name``.
 
     A compressed file is checked to its end before any line is given out, because corrupt data can
-    inflate to wrong text long before a checksum shows it. A file that is merely cut short still has
-    true first lines; with ``salvage`` they are given out before the error is raised.
+    inflate to wrong text long before a checksum shows it. With ``salvage`` the true first lines of
+    a damaged file are given out before the error is raised: those of every member that passed its
+    checksum, and if the file is merely cut short, all up to the cut.
     """
-    if not name.endswith(COMPRESSION_SUFFIXES) or not stream.read(1):
+    if not name.endswith(COMPRESSION_SUFFIXES) or not _has_more(stream):
         return _whole_lines(_plain(stream))
-    decompress = _DECOMPRESSORS[name[name.rindex(".") :]]
-    try:
+
+    def inflate() -> Inflated:
         stream.seek(0)
-        for _ in decompress(stream):
-            pass
-    except EOFError:
+        return _DECOMPRESSORS[name[name.rindex(".") :]](stream)
+
+    return _whole_lines(_trusted_blocks(inflate, salvage))
+
+
+def _trusted_blocks(inflate: Callable[[], Inflated], salvage: bool) -> Iterator[bytes]:
+    held, size, trusted, failure = [], 0, 0, None
+    try:
+        for block in inflate():
+            if block is None:
+                trusted = size
+            elif (size := size + len(block)) <= HELD_BYTES:
+                held.append(block)
+    except READ_ERRORS as error:
         if not salvage:
             raise
-    stream.seek(0)
-    return _whole_lines(decompress(stream))
+        failure = error
+        if isinstance(error, EOFError):
+            trusted = size
+
+    blocks, block = filter(None, held if trusted <= HELD_BYTES else inflate()), b""
+    while trusted:
+        block = next(blocks)
+        trusted -= len(block)
+        yield block
+    if failure:
+        # A final CR ends its line, though no byte will come to show that it is not half a CRLF.
+        yield b"\n" if block.endswith(b"\r") else b""
+        raise failure
 
 
 def read_range(stream: BinaryIO, start: int, end: int) -> Iterator[str]:

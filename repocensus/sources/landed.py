@@ -23,7 +23,7 @@ def select_landed(files: DataFrame, glob: str) -> DataFrame:
 def scan_landed(files: DataFrame, *, salvage: bool = False) -> DataFrame:
     """Decode ``files`` into a scan. Null content is a missing file.
 
-    Only sound files give lines, unless ``salvage`` asks for the first lines of those cut short.
+    Only sound files give lines, unless ``salvage`` asks for the true first lines of damaged ones.
     """
     columns = files.select("source_path", "modified_at", "content")
     whole_files = columns.withColumn("range_start", F.lit(0).cast("bigint"))

@@ -75,6 +75,15 @@ def unzip(content: bytes) -> bytes:
         return b"".join(archive.read(member) for member in archive.infolist())
 
 
+def unbzip(content: bytes) -> bytes:
+    """Unlike ``bz2.decompress``, this fails on a corrupt member after the first."""
+    member = bz2.BZ2Decompressor()
+    text = member.decompress(content)
+    if not member.eof:
+        raise EOFError
+    return text + (member.unused_data and unbzip(member.unused_data))
+
+
 def zip_of(*members: bytes, method: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", method) as archive:
@@ -93,7 +102,7 @@ def decode(path: str, content: bytes | None) -> tuple[str, list[str]]:
     """A file's status, and its lines if it is sound."""
     if content is None:
         return "missing", []
-    ways = {"gz": gzip.decompress, "bz2": bz2.decompress, "deflate": zlib.decompress, "zip": unzip}
+    ways = {"gz": gzip.decompress, "bz2": unbzip, "deflate": zlib.decompress, "zip": unzip}
     try:
         return "sound", split_lines(content and ways.get(path.rpartition(".")[2], bytes)(content))
     except (OSError, EOFError, ValueError, zlib.error, zipfile.BadZipFile):

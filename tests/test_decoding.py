@@ -4,6 +4,7 @@ import bz2
 import gzip
 import io
 import random
+import zipfile
 import zlib
 from unittest.mock import patch
 
@@ -13,9 +14,9 @@ from hypothesis import strategies as st
 
 from repocensus.sources import decoding
 from tests import plain
+from tests.damage import PACKERS, with_corrupt_second_member
 from tests.support import as_bytes
 
-PACKERS = {".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}
 PIECES = [b"a", b"\n", b"\r", b"\xef\xbb\xbf", b"\xef", b"\xff", "é\x85\x0b库".encode()]
 LINES = [f"{number} src/{random.Random(number).random()}.cs" for number in range(20_000)]
 
@@ -95,3 +96,51 @@ def test_salvage_gives_no_wrong_lines_from_a_corrupt_file(suffix):
     content[len(content) // 2] ^= 0x10
     kept, failed = read(f"r{suffix}", bytes(content), salvage=True)
     assert failed and kept == LINES[: len(kept)]
+
+
+@pytest.mark.parametrize("held_bytes", [decoding.HELD_BYTES, 3])
+@pytest.mark.parametrize("suffix", decoding.COMPRESSION_SUFFIXES)
+def test_a_corrupt_later_member_is_damage_but_spares_the_earlier_ones(suffix, held_bytes):
+    content = with_corrupt_second_member(suffix, b"one\ntwo\nthr", b"ee\nfour\nfive\n")
+    with patch.object(decoding, "HELD_BYTES", held_bytes):
+        assert read(f"r{suffix}", content) == ([], True)
+        assert read(f"r{suffix}", content, salvage=True) == (["one", "two"], True)
+
+
+@pytest.mark.parametrize("suffix", PACKERS)
+def test_no_flipped_byte_in_a_later_member_loses_lines_unnoticed(suffix):
+    first, second = PACKERS[suffix](b"one\ntwo\n"), PACKERS[suffix](b"three\nfour\nfive\n")
+    for place in range(len(second)):
+        flipped = second[:place] + bytes([second[place] ^ 0x40]) + second[place + 1 :]
+        kept, failed = read(f"r{suffix}", first + flipped, salvage=True)
+        assert kept[:2] == ["one", "two"]
+        assert failed or kept[2:] == ["three", "four", "five"]
+
+
+@pytest.mark.parametrize("suffix", PACKERS)
+@pytest.mark.parametrize("junk", [b"x", b"trailing junk"])
+def test_junk_after_the_last_member_is_damage_but_spares_it(suffix, junk):
+    content = PACKERS[suffix](b"pom.xml\rA.cs\r") + junk
+    assert read(f"r{suffix}", content, salvage=True) == (["pom.xml", "A.cs"], True)
+
+
+def test_zeros_may_pad_a_gzip_file_but_not_start_one():
+    assert read("r.gz", gzip.compress(b"a\n") + bytes(2000) + gzip.compress(b"b")) == (["a", "b"], False)
+    assert read("r.gz", bytes(20)) == ([], True)
+
+
+def test_a_stored_zip_that_is_cut_short_keeps_its_first_lines():
+    content = plain.zip_of(b"pom.xml\n", b"one\ntwo\nthree\n", method=zipfile.ZIP_STORED)
+    cut = content[: content.index(b"three") + 2]
+    assert read("r.zip", cut, salvage=True) == (["pom.xml", "one", "two"], True)
+    assert read("r.zip", cut.replace(b"pom", b"bad"), salvage=True) == ([], True)
+
+
+@pytest.mark.parametrize(("held_bytes", "passes"), [(decoding.HELD_BYTES, 1), (1000, 2)])
+def test_a_file_is_inflated_once_unless_its_text_is_too_large_to_hold(held_bytes, passes):
+    with (
+        patch.object(decoding, "HELD_BYTES", held_bytes),
+        patch.object(zlib, "decompressobj", wraps=zlib.decompressobj) as started,
+    ):
+        assert read("r.gz", gzip.compress(as_bytes(LINES))) == (LINES, False)
+    assert started.call_count == passes

@@ -66,4 +66,7 @@ def _evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-_LEARNER = Learner(_describe, _fit, _predict, _evaluate)
+# Naive Bayes only counts, so its single pass is exact.
+_LEARNER = Learner(
+    _describe, _fit, _predict, _evaluate, has_converged=lambda model: True, may_part_twins=True
+)

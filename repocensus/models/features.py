@@ -1,4 +1,4 @@
-"""Describing a repository by the extensions in its listings, as a vector of fixed length."""
+"""Describing a repository by the extensions in its listings, as a sparse vector."""
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from repocensus.functions.entries import extension
 
-VOCABULARY_SIZE = 128
-# Two more features. No extension holds a dot, so their names cannot clash with one.
-_ALL, _OTHER = ".all", ".other"
+# Every extension is hashed to one of this many features, however many there are.
+HASHED_FEATURES = 1 << 18
+# One more feature, for the size of the whole repository.
+_ALL = "all"
 
 
 def extension_mix(lines: DataFrame, counts: Column) -> DataFrame:
@@ -17,11 +18,10 @@ def extension_mix(lines: DataFrame, counts: Column) -> DataFrame:
     return kinds.agg(F.count_if(counts).alias("entries"))
 
 
-def choose_vectorizer(mix: DataFrame, size: int = VOCABULARY_SIZE) -> CountVectorizerModel:
-    """Give the extensions that most repositories have a feature each. The others share one."""
-    present = mix.where(F.col("extension").isNotNull() & (F.col("entries") > 0))
-    widest = present.groupBy("extension").count().orderBy(F.desc("count"), "extension").take(size)
-    vocabulary = [_ALL, _OTHER, *(row.extension for row in widest)]
+def choose_vectorizer(mix: DataFrame) -> CountVectorizerModel:
+    """Number the features that some repository has. The others could never get a weight."""
+    present = mix.where(F.col("entries") > 0).select(_feature()).distinct()
+    vocabulary = [_ALL, *sorted(feature for (feature,) in present.collect())]
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
 
 
@@ -34,13 +34,16 @@ def vectorize(mix: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
     def repeated(term: Column, count: Column) -> Column:
         return F.array_repeat(term, F.when(count > 0, F.length(F.bin(count))).otherwise(0))
 
-    name, entries = F.col("extension"), F.col("entries")
-    term = F.when(name.isin(vectorizer.vocabulary), name).otherwise(_OTHER)
+    entries = F.col("entries")
     own_terms = F.flatten(F.collect_list(repeated(F.col("term"), entries)))
     repos = (
-        mix.groupBy("repo_id", term.alias("term"))
+        mix.groupBy("repo_id", _feature().alias("term"))
         .agg(F.sum(entries).alias("entries"))
         .groupBy("repo_id")
         .agg(F.concat(own_terms, repeated(F.lit(_ALL), F.sum(entries))).alias("terms"))
     )
     return vectorizer.transform(repos).select("repo_id", "features")
+
+
+def _feature() -> Column:
+    return F.pmod(F.xxhash64("extension"), F.lit(HASHED_FEATURES)).cast("string")

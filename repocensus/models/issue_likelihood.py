@@ -1,7 +1,8 @@
 """Estimating from listings alone whether an analysis will find issues, by logistic regression."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +14,16 @@ from repocensus.operators.campaign import issue_labels
 
 # The pull of the weights towards zero. It is fixed in total, so it fades as labels grow in number.
 PENALTY = 10.0
-MAX_PASSES = 8
+# The fit ends when a pass improves it by less than this. The limit only stops one that never does.
+TOLERANCE = 1e-3
+MAX_PASSES = 1000
 
 
 def train_issue_model(lines: DataFrame, log_lines: DataFrame, output: str) -> DataFrame:
     """``repo_id, has_issues, score``, saving the model and its area under the ROC curve.
 
-    ``has_issues`` is null for repositories without a run.
+    ``has_issues`` is null for repositories without a run. Equal entries always give equal scores;
+    where only a repository's twins have labels, that score is one half.
     """
     labels = issue_labels(log_lines).withColumnRenamed("has_issues", "label")
     return _LEARNER.train(lines, labels, output).withColumnRenamed("label", "has_issues")
@@ -35,20 +39,26 @@ def _describe(lines: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame, counts: dict) -> PipelineModel:
-    # With this few features, reweighted least squares needs far fewer passes than gradient methods.
-    regression = GeneralizedLinearRegression(
+    regression = LogisticRegression(
         family="binomial",
-        predictionCol="score",
         regParam=PENALTY / sum(counts.values()),
+        standardization=False,
         maxIter=MAX_PASSES,
-        tol=0.01,
+        tol=TOLERANCE,
     )
     numeric = examples.withColumn("label", F.col("label").cast("double"))
     return PipelineModel([regression.fit(numeric)])
 
 
 def _predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    return rows.withColumn("score", F.lit(0.5)) if model is None else model.transform(rows)
+    if model is None:
+        return rows.withColumn("score", F.lit(0.5))
+    score = vector_to_array(F.col("probability"))[1].alias("score")
+    return model.transform(rows).select(*rows.columns, score)
+
+
+def _has_converged(model: PipelineModel) -> bool:
+    return model.stages[0].summary.totalIterations < MAX_PASSES
 
 
 def _evaluate(predictions: DataFrame) -> DataFrame:
@@ -64,4 +74,4 @@ def _evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-_LEARNER = Learner(_describe, _fit, _predict, _evaluate)
+_LEARNER = Learner(_describe, _fit, _predict, _evaluate, _has_converged, may_part_twins=False)

@@ -30,6 +30,10 @@ class Learner:
     """Adds the result columns to rows with ``features``. No model means nothing to learn from."""
     evaluate: Callable[[DataFrame], DataFrame]
     """From the predictions for labelled repositories to one row of metrics."""
+    has_converged: Callable[[PipelineModel], bool]
+    """Whether a fit reached its optimum. The metrics say whether all did."""
+    may_part_twins: bool
+    """Whether alike repositories may get different models, if no label is otherwise of any use."""
 
     def train(self, lines: DataFrame, labels: DataFrame, output: str) -> DataFrame:
         """Predict every repository of ``lines``, given ``repo_id, label`` for some of them.
@@ -40,7 +44,7 @@ class Learner:
         mix = checkpointed(self.describe(lines))
         vectorizer = choose_vectorizer(mix)
         examples = checkpointed(vectorize(mix, vectorizer).join(labels, "repo_id", "left"))
-        fold, sizes = _choose_folds(examples.dropna(subset="label"))
+        fold, sizes = _choose_folds(examples.dropna(subset="label"), self.may_part_twins)
 
         def fit_without(held_out: int) -> PipelineModel | None:
             counts = Counter()
@@ -61,7 +65,9 @@ class Learner:
         ]
         predictions = reduce(DataFrame.unionByName, folds).drop("features")
         predictions = write_table(predictions, f"{output}/predictions")
-        self.evaluate(predictions.dropna(subset="label")).write.json(f"{output}/metrics")
+        converged = all(map(self.has_converged, filter(None, [*fold_models, full_model])))
+        metrics = self.evaluate(predictions.dropna(subset="label"))
+        metrics.withColumn("converged", F.lit(converged)).write.json(f"{output}/metrics")
         if full_model:
             PipelineModel([vectorizer, *full_model.stages]).save(f"{output}/model")
         return predictions
@@ -73,12 +79,12 @@ class Learner:
         return self.predict(PipelineModel(stages), features).drop("features")
 
 
-def _choose_folds(labelled: DataFrame) -> tuple[Column, list[Row]]:
+def _choose_folds(labelled: DataFrame, may_part_twins: bool) -> tuple[Column, list[Row]]:
     """A fold for each row, and the number of ``repos`` per ``fold`` and ``label``.
 
     Folds follow the features. So a name has no say in a prediction, and a fork cannot give away the
-    label of its twin. Only if all labels land in one fold, whose model would then have nothing to
-    learn from, is the first labelled repository set apart from all others instead.
+    label of its twin. If all labels land in one fold, its model has nothing to learn from. Only
+    then, and only if ``may_part_twins``, is the first labelled repository set apart instead.
     """
 
     def count(fold: Column) -> list[Row]:
@@ -87,7 +93,7 @@ def _choose_folds(labelled: DataFrame) -> tuple[Column, list[Row]]:
 
     fold = F.pmod(F.xxhash64("features"), F.lit(FOLDS))
     sizes = count(fold)
-    if len({size.fold for size in sizes}) == 1:
+    if may_part_twins and len({size.fold for size in sizes}) == 1:
         is_first = F.col("repo_id") == min(size.first for size in sizes)
         fold = F.when(is_first, 0).otherwise(1)
         sizes = count(fold)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from repocensus.models import issue_likelihood
 from repocensus.models.build_tool import suggest_build_tools, train_build_tool_model
 from repocensus.models.issue_likelihood import score_repos, train_issue_model
 from repocensus.operators import sketches
@@ -147,6 +148,7 @@ def test_issue_model_ranks_unseen_repositories(spark, test_data, tmp_path):
     rows = estimates.issue_likelihood_model(spark, data_dir, str(tmp_path)).collect()
     assert area_under_roc(rows) >= 0.6
     reported = spark.read.json(f"{tmp_path}/metrics").first()
+    assert reported.converged
     assert reported.area_under_roc == pytest.approx(area_under_roc(rows))
 
     later = read_table(spark, str(test_data / "sf0.001"), "listing_lines")
@@ -164,6 +166,37 @@ def test_issue_model_copes_with_labels_of_one_kind(spark, tmp_path):
     assert all(row.has_issues is False and 0 <= row.score < 0.5 for row in rows.collect())
 
 
+def test_a_rare_extension_can_decide_a_prediction(spark, tmp_path):
+    common = [f"a.common{number}" for number in range(200)]
+    repos = {f"p{at}": ["pom.xml", *common, f"a.p{at}"] for at in range(20)}
+    repos |= {f"g{at}": ["build.gradle", *common, f"a.g{at}"] for at in range(10)}
+    repos["g0"].append("a.rare")
+    train_build_tool_model(frame(spark, "listing_lines", listing_rows(repos)), str(tmp_path))
+    later = listing_rows({"without": common, "with": [*common, "b.rare"]})
+    suggested = suggest_build_tools(frame(spark, "listing_lines", later), str(tmp_path))
+    assert_rows(suggested.drop("confidence"), [("without", "pom"), ("with", "gradle")])
+
+
+def issue_logs(spark, issues: dict[str, int]):
+    lines = ["[INFO] rule: A, entrypoints: 1", "[INFO] rule: A, issues: {}", "[INFO] rule: A done"]
+    logs = {f"{repo}.log": [line.format(count) for line in lines] for repo, count in issues.items()}
+    return frame(spark, "log_lines", log_rows(logs))
+
+
+def test_equal_entries_give_equal_scores_whatever_the_names(spark, tmp_path):
+    twins = frame(spark, "listing_lines", listing_rows(dict.fromkeys("abc", ["A.java"])))
+    scores = train_issue_model(twins, issue_logs(spark, {"a": 1, "b": 0}), str(tmp_path))
+    assert_rows(scores, [("a", True, 0.5), ("b", False, 0.5), ("c", None, 0.5)])
+
+
+def test_the_metrics_tell_when_a_fit_was_stopped_early(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(issue_likelihood, "MAX_PASSES", 1)
+    repos = {f"r{at}": [f"A.kind{at % 2}", f"A.own{at}"] for at in range(12)}
+    logs = issue_logs(spark, {f"r{at}": at % 2 for at in range(12)})
+    train_issue_model(frame(spark, "listing_lines", listing_rows(repos)), logs, str(tmp_path))
+    assert not spark.read.json(f"{tmp_path}/metrics").first().converged
+
+
 def cluster_spread(rows, duck) -> tuple[float, float]:
     """Check each distance, and return the squared spread within clusters and overall."""
     profile = duck.execute(sql_for("repo_language_profile")).fetchall()

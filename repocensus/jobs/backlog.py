@@ -56,12 +56,17 @@ def _without_logs(log_lines: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def _path_ranges(pending: DataFrame, count: int) -> list[tuple[str, str]]:
-    """Cut the missing logs into ranges of paths, so a step can skip most of the table's files."""
+    """Cut the missing logs into ranges of paths, so a step can skip most of the table's files.
+
+    Two logs or more give at least two ranges if ``count`` allows it, however large the last one is.
+    """
     queue = pending.withColumn("queued", F.lit(True))
     lines_before = F.col("running_weight") - F.col("lines")
+    ends_queue = (lines_before > 0) & (F.col("running_weight") == F.col("group_weight"))
+    by_size = F.floor(lines_before * count / F.col("group_weight"))
     ranges = (
         running_totals(queue, ["queued"], "source_path", F.col("lines"))
-        .groupBy(F.floor(lines_before * count / F.col("group_weight")).alias("step"))
+        .groupBy(F.greatest(by_size, F.when(ends_queue, min(1, count - 1))).alias("step"))
         .agg(F.min("source_path"), F.max("source_path"))
     )
     return sorted(ranges.drop("step").collect())

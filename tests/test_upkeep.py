@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from repocensus import scratch, storage
 from repocensus.jobs import backlog, format_counts, name_index, repo_index, rule_results
 from repocensus.plans import upkeep
-from repocensus.plans.logs import rule_runs_append
+from repocensus.plans.logs import rule_runs_append, rule_runs_resume
 from repocensus.sinks.commits import Commit, CommitFolder
 from repocensus.sources.tables import read_tables
 from tests import awkward, plain
@@ -157,3 +157,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     session.sparkContext.configure_mock(master=master, **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_a_backlog_takes_two_commits_even_if_its_last_log_holds_most_lines(spark, tmp_path):
+    logs = {"a.log": [*RUN, "x"], "b.log": [*RUN, "x"], "c.log": [*RUN, "x"] * 3}
+    data_dir = write_tables(tmp_path / "data", {"log_lines": log_rows(logs)})
+    assert_rows(rule_runs_resume(spark, data_dir, f"{tmp_path}/out"), plain.runs(logs))
+    assert len(CommitFolder(spark, f"{tmp_path}/out").commits()) == 2

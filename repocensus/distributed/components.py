@@ -7,6 +7,7 @@ adds edges, and the number of passes grows with the logarithm of a chain's lengt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repocensus.distributed.skew import spread_join
 from repocensus.scratch import checkpointed
 
 
@@ -30,11 +31,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
     smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("other").alias("smallest"))
-    return (
-        links.withColumnRenamed("other", "via")
-        .join(smallest, "via", "left")
-        .select("node", F.coalesce("smallest", "via").alias("other"))
-    )
+    # The centre of a large star is the smaller end of most of the links.
+    onward = spread_join(links.withColumnRenamed("other", "via"), smallest, ["via"], "left")
+    return onward.select("node", F.coalesce("smallest", "via").alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -69,10 +69,11 @@ def changed_entries(lines: DataFrame) -> DataFrame:
 def entry_differences(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The entries in just one listing of each ``repo_id, old_path, new_path``, as a ``change``."""
     line = F.col("line")
+    listing = ["repo_id", "source_path"]
+    entries = lines.where(has_entry(line)).select(*listing, entry(line).alias("entry"))
     return (
-        spread_join(lines, staged(both_sides(pairs)), ["repo_id", "source_path"])
-        .where(has_entry(line))
-        .groupBy("repo_id", "old_path", "new_path", entry(line).alias("entry"))
+        spread_join(entries, staged(both_sides(pairs)), listing)
+        .groupBy("repo_id", "old_path", "new_path", "entry")
         .agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
         .where(F.col("in_new") != F.col("in_old"))
         .withColumn("change", F.when(F.col("in_new"), "added").otherwise("removed"))

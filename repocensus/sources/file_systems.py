@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from repocensus import storage
+
 _URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 
 # Hadoop's S3 settings, and what Arrow calls them.
@@ -43,8 +45,7 @@ class FileSystems:
     @classmethod
     def of(cls, spark: SparkSession) -> "FileSystems":
         """File systems with the settings that ``spark`` has now."""
-        hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
-        return cls(hadoop_conf.getValByRegex(_FORWARDED))
+        return cls(storage.hadoop_settings(spark).getValByRegex(_FORWARDED))
 
     def locate(self, qualified_path: str) -> tuple[fs.FileSystem, str]:
         """The file system that holds ``qualified_path``, and the path within it."""

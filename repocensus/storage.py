@@ -5,9 +5,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that Spark's own readers and writers get in this session."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    return hadoop_path.getFileSystem(hadoop_settings(spark)), hadoop_path
 
 
 def qualify(spark: SparkSession, path: str) -> str:

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repocensus import storage
 from repocensus.distributed.skew import spread_join
 from repocensus.scratch import staged
+from repocensus.sinks.commits import CommitFolder
 from repocensus.sinks.tables import write_table
-from repocensus.sources.files import scan_files
+from repocensus.sources.files import match_files, scan_matches
 from repocensus.sources.scans import as_listing_lines, as_log_lines, is_line, settle_numbered
-from repocensus.sources.tables import SCHEMAS, table_path
+from repocensus.sources.tables import SCHEMAS, read_table, table_path
+
+_UNREADABLE = "source_path string, status string, error string"
 
 
 def store_scan(scanned: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -28,28 +32,73 @@ def store_scan(scanned: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_listings(spark: SparkSession, glob: str, data_dir: str) -> DataFrame:
-    """Append listing files to the table ``listing_lines``, timed by when they were last written.
+    """Append new listing files to the table ``listing_lines``, timed by when they were last written.
 
-    Unreadable files add nothing and are returned.
+    See :func:`ingest_files`.
     """
-    lines = as_listing_lines(scan_files(spark, glob, salvage=False))
-    return _append_sound_files(lines, data_dir, "listing_lines")
+    return ingest_files(match_files(spark, glob), data_dir, "listing_lines")
 
 
 def ingest_logs(spark: SparkSession, glob: str, data_dir: str) -> DataFrame:
-    """Append log files to the table ``log_lines``, timed by when they were last written.
+    """Append new log files to the table ``log_lines``, timed by when they were last written.
 
-    All lines of a log get that one time, so their runs show a duration of 0. Unreadable files add
-    nothing and are returned.
+    All lines of a log get that one time, so their runs show a duration of 0. See
+    :func:`ingest_files`.
     """
-    scanned = scan_files(spark, glob, salvage=False)
-    timed = scanned.withColumns(dict.fromkeys(["logged_at", "received_at"], F.col("modified_at")))
-    return _append_sound_files(as_log_lines(timed), data_dir, "log_lines")
+    return ingest_files(match_files(spark, glob), data_dir, "log_lines")
+
+
+def ingest_files(files: DataFrame, data_dir: str, table: str, *, root: str = "") -> DataFrame:
+    """Append the sound ones of the matched ``files`` whose paths the line table does not hold yet.
+
+    Paths are stored without their prefix ``root``. Unreadable files add nothing. They are returned,
+    and recorded once in the table ``<table>_unreadable``; a later call tries them again.
+
+    It is safe to repeat a call, also after a stop. The new rows are first committed beside the
+    table, and then moved into it file by file. Each call begins by finishing the last one's move.
+    """
+    spark = files.sparkSession
+    loads = CommitFolder(spark, f"{data_dir}/_loads/{table}")
+    targets = {name: table_path(data_dir, name) for name in (table, f"{table}_unreadable")}
+    _move_last_load(loads, targets)
+
+    stored_path = F.substr("source_path", F.lit(len(root) + 1))
+    loaded = read_table(spark, data_dir, table).select(F.col("source_path").alias("loaded"))
+    new_files = staged(files.join(loaded.distinct(), stored_path == F.col("loaded"), "anti"))
+    scanned = scan_matches(new_files, salvage=False).withColumn("source_path", stored_path)
+    settled = settle_numbered(_AS_ROWS_OF[table](scanned), is_line())
+    unreadable = staged(settled.unreadable)
+    sound = spread_join(settled.rows, unreadable, ["source_path"], "anti")
+    outputs = [
+        sound.to(StructType.fromDDL(SCHEMAS[table])),
+        unreadable.subtract(read_unreadable(spark, data_dir, table)),
+    ]
+    with loads.commit() as commit:
+        for name, rows in zip(targets, outputs):
+            if not rows.isEmpty():
+                commit.write(name, rows)
+    _move_last_load(loads, targets)
+    return unreadable
+
+
+def read_unreadable(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``source_path, status, error`` of every file that failed to be ingested into ``table``."""
+    return spark.read.schema(_UNREADABLE).parquet(table_path(data_dir, f"{table}_unreadable"))
+
+
+def _move_last_load(loads: CommitFolder, targets: dict[str, str]) -> None:
+    spark, last = loads.spark, loads.latest()
+    for name, target in targets.items():
+        if not storage.exists(spark, target):
+            storage.make_folder(spark, target)
+        for file in storage.list_names(spark, last.path(name)) if last else []:
+            if file.startswith("part-"):
+                storage.rename(spark, f"{last.path(name)}/{file}", f"{target}/{file}")
+
+
+def _as_timed_log_lines(scanned: DataFrame) -> DataFrame:
+    times = dict.fromkeys(["logged_at", "received_at"], F.col("modified_at"))
+    return as_log_lines(scanned.withColumns(times))
 
 
-def _append_sound_files(scanned: DataFrame, data_dir: str, table: str) -> DataFrame:
-    settled = settle_numbered(scanned, is_line())
-    sound = spread_join(settled.rows, staged(settled.unreadable), ["source_path"], "anti")
-    rows = sound.to(StructType.fromDDL(SCHEMAS[table]))
-    rows.write.mode("append").parquet(table_path(data_dir, table))
-    return settled.unreadable
+_AS_ROWS_OF = {"listing_lines": as_listing_lines, "log_lines": _as_timed_log_lines}

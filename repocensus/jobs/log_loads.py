@@ -4,15 +4,16 @@ A load only appends, so loading the same logs twice gives their runs twice. For
 remembers what it has done, see :mod:`repocensus.jobs.backlog`.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repocensus.distributed.skew import spread_join
 from repocensus.functions.log_patterns import mentions_rule
 from repocensus.operators.runs import extract_runs, run_findings
 from repocensus.scratch import checkpointed, staged
 from repocensus.sinks.text import write_file_list
-from repocensus.sinks.warehouse import append_to_table, run_table_rows
+from repocensus.sinks.warehouse import DEFAULT_FORMAT, append_to_table, open_table, run_table_rows
 from repocensus.sources.files import scan_files
 from repocensus.sources.scans import SettledScan, as_log_lines, settle_numbered
 
@@ -24,9 +25,16 @@ def settle_rule_lines(scanned: DataFrame) -> SettledScan:
     return settle_numbered(as_log_lines(scanned), mentions_rule(F.col("line")))
 
 
-def append_runs(log_lines: DataFrame, table: str, *, location: str | None = None) -> None:
+def append_runs(
+    log_lines: DataFrame,
+    table: str,
+    *,
+    location: str | None = None,
+    table_format: str = DEFAULT_FORMAT,
+) -> None:
     """Append the runs of the logs to ``table``. A malformed count fails and appends nothing."""
-    append_to_table(run_table_rows(extract_runs(log_lines)), table, location=location)
+    rows = run_table_rows(extract_runs(log_lines))
+    append_to_table(rows, table, location=location, table_format=table_format)
 
 
 def load_logs(
@@ -35,22 +43,35 @@ def load_logs(
     table: str,
     *,
     location: str | None = None,
+    table_format: str = DEFAULT_FORMAT,
     unreadable: str | None = None,
 ) -> DataFrame:
     """:func:`append_runs` for the log files that match ``glob``, each named after its project.
 
-    A file that breaks off keeps the runs completed before that point. Such files are returned, and
-    listed at the path ``unreadable`` if there is one.
+    A damaged file keeps the runs completed before the damage. All such files are returned, and
+    listed at the path ``unreadable``, or else appended to the table ``<table>_unreadable``.
     """
     logs = settle_rule_lines(scan_files(spark, glob))
     if unreadable:
         write_file_list(logs.unreadable, unreadable)
-    append_runs(logs.rows, table, location=location)
+    elif not logs.unreadable.isEmpty():
+        append_to_table(
+            logs.unreadable,
+            re.sub("(?=`?$)", "_unreadable", table, count=1),
+            location=location and f"{location.rstrip('/')}_unreadable",
+            table_format=table_format,
+        )
+    append_runs(logs.rows, table, location=location, table_format=table_format)
     return logs.unreadable
 
 
 def load_with_quarantine(
-    scanned: DataFrame, table: str, quarantine: str, *, location: str | None = None
+    scanned: DataFrame,
+    table: str,
+    quarantine: str,
+    *,
+    location: str | None = None,
+    table_format: str = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Append the runs of the good files of a scan, so that one bad file does not stop the rest.
 
@@ -67,6 +88,8 @@ def load_with_quarantine(
     )
     rejected = staged(logs.unreadable.union(bad_counts).toDF("source_path", "reason", "error"))
     write_file_list(rejected, quarantine)
-    accepted = spread_join(findings.drop("malformed_line"), rejected, ["source_path"], "anti")
-    append_to_table(run_table_rows(accepted), table, location=location)
+    accepted = checkpointed(findings.drop("malformed_line").join(rejected, "source_path", "anti"))
+    rows = run_table_rows(accepted)
+    open_table(rows.sparkSession, table, rows.schema, location=location, table_format=table_format)
+    rows.write.insertInto(table)
     return accepted

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repocensus import storage
 from repocensus.functions import globs
 from repocensus.functions.paths import base_name
-from repocensus.jobs.line_tables import store_scan
+from repocensus.jobs.line_tables import ingest_files, store_scan
 from repocensus.jobs.listing_reports import report_all
 from repocensus.jobs.log_loads import load_with_quarantine, settle_rule_lines
 from repocensus.operators.log_audits import malformed_counts
 from repocensus.scratch import scratch_path
 from repocensus.sinks.files import unpack_files
 from repocensus.sinks.warehouse import table_name_for_call
-from repocensus.sources.files import scan_files
+from repocensus.sources.files import match_files, scan_files
 from repocensus.sources.landed import scan_landed, select_landed
 from repocensus.sources.scans import SOUND, is_line
-from repocensus.sources.tables import read_table, read_tables
+from repocensus.sources.tables import read_table, read_tables, table_path
 
 LANDING_GLOB = "landing/listings/2025-07/b?/*"
 
@@ -76,6 +77,27 @@ def index_listing_files(spark: SparkSession, data_dir: str, output: str | None =
     return report_all(relative.union(gone), output or scratch_path(spark))
 
 
+def ingest_landed_listings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the landed listings into a copy of the line table, twice, to show that a retry is safe."""
+    output = output or scratch_path(spark)
+    if not storage.exists(spark, table := table_path(output, "listing_lines")):
+        copy = f"{storage.make_temporary_folder(spark, output)}/copy"
+        read_table(spark, data_dir, "listing_lines").write.parquet(copy)
+        storage.rename(spark, copy, table)
+
+    landed = read_table(spark, data_dir, "listing_files")
+    root = unpack_files(landed, scratch_path(spark, "landing")) + "/"
+    gone = landed.where(F.col("content").isNull()).select(
+        F.concat(F.lit(root), "source_path"), F.lit(0), "modified_at"
+    )
+    files = match_files(spark, f"{globs.escape(root)}**", allow_none=True).union(gone)
+    for _ in range(2):
+        ingest_files(files, output, "listing_lines", root=root)
+    return read_table(spark, output, "listing_lines")
+
+
 def load_log_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the landed logs into a run table, and quarantine those that cannot be loaded."""
     output = output or scratch_path(spark)

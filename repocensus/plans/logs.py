@@ -7,9 +7,10 @@ from repocensus import storage
 from repocensus.functions.log_patterns import parse_count
 from repocensus.jobs.backlog import load_backlog, loaded_runs
 from repocensus.jobs.log_loads import append_runs
+from repocensus.jobs.migration import migrate_table, stored_totals
 from repocensus.operators import blocks, log_audits, runs
 from repocensus.operators.templates import mine_templates
-from repocensus.scratch import scratch_path
+from repocensus.scratch import checkpointed, scratch_path
 from repocensus.sinks import warehouse
 from repocensus.sources.tables import read_table
 
@@ -39,6 +40,25 @@ def rule_runs_resume(spark: SparkSession, data_dir: str, output: str | None = No
     return loaded_runs(spark, output)
 
 
+def warehouse_migration(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "orc"
+) -> DataFrame:
+    """Move the earlier loads to another format and load the logs there, with totals at each stage."""
+    output = output or scratch_path(spark)
+    storage.require_new(spark, f"{output}/old", f"{output}/new")
+    history = warehouse.run_table_rows(read_table(spark, data_dir, "rule_history"))
+
+    def totals(stage: str, table: str) -> DataFrame:
+        return checkpointed(stored_totals(spark, table).select(F.lit(stage).alias("stage"), "*"))
+
+    with warehouse.table_name_for_call(spark) as old, warehouse.table_name_for_call(spark) as new:
+        warehouse.append_to_table(history, old, location=f"{output}/old")
+        migrate_table(spark, old, new, table_format, location=f"{output}/new")
+        moved = totals("moved", new)
+        append_runs(read_table(spark, data_dir, "log_lines"), new, table_format=table_format)
+        return totals("old", old).union(moved).union(totals("loaded", new))
+
+
 def sink_table_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the earlier loads to a run table, and return that table as it is stored."""
     rows = warehouse.run_table_rows(read_table(spark, data_dir, "rule_history"))

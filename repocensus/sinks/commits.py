@@ -68,6 +68,10 @@ class CommitFolder:
                 break
         return commits[::-1]
 
+    def latest(self) -> Commit | None:
+        """The last published commit."""
+        return next(self._newest_first(), None)
+
     def next_number(self) -> int:
         """One more than the number of the last published commit, or 0."""
         return next((commit.number + 1 for commit in self._newest_first()), 0)
@@ -80,11 +84,6 @@ class CommitFolder:
         """An output that each commit adds to; empty before the first commit."""
         return self._read(self.commits(), output, schema)
 
-    def read_numbered(self, numbers: set[int], output: str, schema: StructType | str) -> DataFrame:
-        """An output of just the commits with the given numbers, however old."""
-        wanted = (commit for commit in self._newest_first() if commit.number in numbers)
-        return self._read(list(islice(wanted, len(numbers))), output, schema)
-
     @contextmanager
     def commit(self, *, compacted: bool = False) -> Iterator[Commit]:
         """Open the next commit. It is published if the block ends without an error."""

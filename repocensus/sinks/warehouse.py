@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from repocensus import storage
 from repocensus.scratch import checkpointed
 
+DEFAULT_FORMAT = "parquet"
+
 # The table's columns with their types, by the name that operators use for them.
 RUN_COLUMNS = {
     "project_name": ("projectName", "string"),
@@ -39,27 +41,41 @@ def read_runs(spark: SparkSession, table: str) -> DataFrame:
 
 
 def append_to_table(
-    rows: DataFrame, table: str, *, location: str | None = None, table_format: str = "parquet"
+    rows: DataFrame, table: str, *, location: str | None = None, table_format: str = DEFAULT_FORMAT
 ) -> None:
-    """Append ``rows`` to a catalog table, creating it, at ``location`` if given, when it is absent.
+    """Append ``rows`` to a catalog table.
 
-    A table with other columns is refused. The rows are computed in full before the table is
-    touched, so a failure on the way appends nothing, whatever committer the storage uses.
+    An absent table is created in ``table_format``, and at ``location`` if that is given. One that
+    exists keeps its format, and is refused if it has other columns. The rows are computed in full
+    before the table is touched, so a failure on the way appends nothing, whatever committer the
+    storage uses.
     """
     spark = rows.sparkSession
-    location = location and storage.qualify(spark, location)
-    is_known = spark.catalog.tableExists(table)
-    if is_known:
-        _require_schema(table, spark.table(table).schema, rows.schema)
-    elif location and any(name[0] not in "._" for name in storage.list_names(spark, location)):
-        _require_schema(location, spark.read.load(location, table_format).schema, rows.schema)
-
     rows = checkpointed(rows)
-    if not is_known:
-        spark.catalog.createTable(table, location, table_format, rows.schema.toNullable())
+    open_table(spark, table, rows.schema, location=location, table_format=table_format)
     rows.write.insertInto(table)
 
 
+def open_table(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    *,
+    location: str | None = None,
+    table_format: str = DEFAULT_FORMAT,
+) -> None:
+    """Make sure that the catalog has ``table`` with ``schema``, adopting any files at ``location``."""
+    if spark.catalog.tableExists(table):
+        _require_schema(table, spark.table(table).schema, schema)
+        return
+    location = location and storage.qualify(spark, location)
+    has_files = location and any(name[0] not in "._" for name in storage.list_names(spark, location))
+    # Text formats do not store their schema, so there is none to compare.
+    if has_files and table_format.lower() not in ("csv", "json"):
+        _require_schema(location, spark.read.load(location, table_format).schema, schema)
+    spark.catalog.createTable(table, location, table_format, schema.toNullable())
+
+
 @contextmanager
 def table_name_for_call(spark: SparkSession) -> Iterator[str]:
     """An unused table name that leaves the catalog when the block ends.

@@ -37,8 +37,8 @@ _LISTING_SCHEMA = "source_path string, size_bytes bigint, modified_at timestamp_
 _LISTING_TYPES = {"source_path": "string", "size_bytes": "int64", "modified_at": "timestamp[us]"}
 
 
-def match_files(spark: SparkSession, glob: str) -> DataFrame:
-    """``source_path, size_bytes, modified_at`` of the files that match; none is an error.
+def match_files(spark: SparkSession, glob: str, *, allow_none: bool = False) -> DataFrame:
+    """``source_path, size_bytes, modified_at`` of the files that match; by default none is an error.
 
     Each task walks a limited number of folders and hands back those it did not get to, which are
     shared out again. So a small tree takes one pass and a large one is listed in parallel. Every
@@ -59,7 +59,7 @@ def match_files(spark: SparkSession, glob: str) -> DataFrame:
         folders = folders.repartition(spark.sparkContext.defaultParallelism, "source_path")
 
     files = reduce(DataFrame.union, passes).where(~is_folder)
-    if files.isEmpty():
+    if not allow_none and files.isEmpty():
         raise FileNotFoundError(f"No file matches {glob}")
     return files
 
@@ -69,12 +69,19 @@ def scan_files(
 ) -> DataFrame:
     """Read the files that match ``glob`` into a scan, decompressing them by their suffix.
 
+    ``salvage`` keeps the true first lines of damaged files.
+    """
+    return scan_matches(match_files(spark, glob), salvage=salvage, range_bytes=range_bytes)
+
+
+def scan_matches(files: DataFrame, *, salvage: bool, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """:func:`scan_files` for rows of :func:`match_files`.
+
     Small files, and the ranges of large uncompressed ones, are packed into tasks of similar size.
-    ``salvage`` keeps the first lines of files that are cut short.
     """
-    files = match_files(spark, glob)
+    spark = files.sparkSession
     size = F.col("size_bytes")
-    total_bytes = files.select(F.sum(size + _OPEN_COST_BYTES)).first()[0]
+    total_bytes = files.select(F.sum(size + _OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
 
     compressed = any_of(F.col("source_path").endswith(suffix) for suffix in COMPRESSION_SUFFIXES)

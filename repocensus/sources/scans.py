@@ -108,10 +108,10 @@ def settle(scanned: DataFrame, keep: Column | None = None) -> SettledScan:
     """Read the files once, storing only the rows that pass ``keep`` and the failures.
 
     ``scanned`` may already be aggregated, as long as ``status`` and ``error`` were among the keys.
-    The first failures are logged as warnings.
+    The first failures are logged as warnings. It is for the caller to store the full list.
     """
     stored = staged(scanned if keep is None else scanned.where(keep | is_unreadable()))
-    failures = stored.where(is_unreadable()).take(_LOGGED_FILES + 1)
+    failures = stored.where(is_unreadable()).orderBy("source_path").take(_LOGGED_FILES + 1)
     for file in failures[:_LOGGED_FILES]:
         logger.warning("%s is %s: %s", file.source_path, file.status, file.error)
     if len(failures) > _LOGGED_FILES:

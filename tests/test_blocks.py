@@ -147,9 +147,54 @@ def test_no_chunk_is_large_even_under_a_flood_of_copies(spark):
     assert sizes.agg(F.max("count"), F.sum("count")).first() == (50, 911)
 
 
+@pytest.fixture(scope="module")
+def flooded(spark):
+    """A log with 40,000 copies of its second line and without its fifth, beside a small one."""
+    begin, done = "[INFO] rule: A, entrypoints: 3", "[INFO] rule: A done"
+    flood = log_rows({"flood": [begin, "[ERROR] code 7", done, done, "lost", begin[:-1] + "4"]})
+    small = log_rows({"small": [begin, None, done, "[INFO] rule: A, issues: "]})
+    rows = flood[:4] + flood[5:] + flood[1:2] * 39_999 + small * 2
+    return frame(spark, "log_lines", rows).repartition(4).checkpoint()
+
+
+def test_a_flood_of_copies_is_counted_exactly_and_hides_no_other_repeats(flooded):
+    expected = [("flood", 5, 39_999, 1, 0, 0), ("small", 4, 4, 0, 1, 0)]
+    assert_rows(log_audits.delivery_problems(flooded), expected)
+
+
+@pytest.mark.parametrize(
+    ("operator", "expected"),
+    [
+        (log_audits.missing_ranges, [("flood", 5, 5)]),
+        (log_audits.error_groups, [("code #", "A", 1, 1, None, None)]),
+        (log_audits.malformed_counts, [("small", 4, "issues", "", "empty", False)]),
+        (
+            log_audits.protocol_problems,
+            [("flood", 4, "stray_done", None), ("small", 4, "stray_issues", None)],
+        ),
+        (runs.extract_runs, [("flood", "A", 3, 0), ("small", "A", 3, 0)]),
+        (blocks.unfinished_blocks, [("flood", "flood", "A", 6, 0, None)]),
+        (lambda lines: blocks.block_lines(lines).groupBy("closed").count(), [(True, 6), (False, 1)]),
+    ],
+)
+def test_a_flood_of_copies_counts_as_one_line_everywhere_else(flooded, operator, expected):
+    assert_rows(operator(flooded), expected)
+
+
+@pytest.mark.parametrize("spacing", [1, 5000])
+def test_chunks_stay_even_however_the_positions_are_spaced(spark, spacing):
+    position = F.when(F.col("id") == 0, 2**62).otherwise(F.col("id") * spacing)
+    sparse = spark.range(50_000).select(F.lit("p").alias("source_path"), position.alias("line_order"))
+    dense = spark.range(50_000).select(F.lit("q"), "id")
+    sizes = chunks.chunk_logs(sparse.union(dense)).lines.groupBy(*chunks.CHUNK_KEYS).count()
+    count, largest = sizes.agg(F.count("*"), F.max("count")).first()
+    assert count < 100 and largest <= 8192
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "warehouse_migration",
         *["rule_runs_append", "rule_runs_resume", "rule_results_upsert", "rule_summary"],
         *["project_summary", "top_projects_per_rule", "issue_rollup", "rule_durations"],
         *["rule_result_changes", "rule_baseline_comparison", "issue_count_outliers"],

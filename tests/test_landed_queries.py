@@ -6,9 +6,10 @@ from datetime import datetime
 
 import pytest
 
+from repocensus.jobs.line_tables import read_unreadable
 from repocensus.plans import landing, streams, upkeep
 from tests import plain
-from tests.support import assert_rows, base_name, report_lines
+from tests.support import assert_rows, base_name, listing_rows, report_lines
 
 MARKERS = {"pom": "pom.xml", "gradle": "build.gradle", "composer": "composer.json"}
 
@@ -117,6 +118,16 @@ def test_index_listing_files(spark, data_dir, listings, tmp_path):
     assert report_lines(tmp_path / "out" / "report=pom") == poms
 
 
+def test_ingest_landed_listings(spark, data_dir, duck, listings, tmp_path):
+    times = dict(duck.execute("SELECT source_path, modified_at FROM listing_files").fetchall())
+    loaded = duck.execute("FROM listing_lines").fetchall()
+    new_paths = sound(listings).keys() - {row[0] for row in loaded}
+    added = listing_rows({path: listings[path][1] for path in new_paths}, times)
+    assert_rows(landing.ingest_landed_listings(spark, data_dir, str(tmp_path)), loaded + added)
+    recorded = read_unreadable(spark, str(tmp_path), "listing_lines")
+    assert_rows(recorded.drop("error"), unreadable(listings))
+
+
 def test_load_log_files(spark, data_dir, logs, tmp_path):
     good = {path: lines for path, lines in sound(logs).items() if plain.can_load(lines)}
     assert_rows(landing.load_log_files(spark, data_dir, str(tmp_path)), plain.runs(good))

@@ -59,12 +59,24 @@ def report_marked_repos(
 
 
 def report_marker_index(
-    spark: SparkSession, glob: str, output: str, marker: str = MAVEN_MARKER
+    spark: SparkSession,
+    glob: str,
+    output: str,
+    marker: str = MAVEN_MARKER,
+    page_size: int | None = None,
 ) -> DataFrame:
-    """Write ``<spelling>: [<repository>, ...]`` for each spelling of ``marker``."""
+    """Write ``<spelling>: [<repository>, ...]`` for each spelling of ``marker``.
+
+    With a ``page_size``, a spelling gets one such line for every so many repositories. Without one,
+    all of them share a line, which cannot grow beyond 2 GB.
+    """
     storage.require_new(spark, output)
     lines = _marker_lines(spark, glob, output, marker)
-    return text.write_key_values(indexers.marker_index(lines, marker), output)
+    if page_size:
+        index = indexers.marker_pages(lines, marker, page_size).drop("page_no")
+    else:
+        index = indexers.marker_index(lines, marker)
+    return text.write_key_values(index, output)
 
 
 def report_language_counts(
@@ -85,7 +97,8 @@ def report_all(scanned: DataFrame, output: str) -> DataFrame:
     """Write all indexes of a scan's sound files to ``<output>/report=<name>``.
 
     The reports are ``formats``, ``pom``, ``gradle``, ``composer``, ``pom_index`` and ``csharp``.
-    Returns ``report, line`` as read back from them.
+    Returns ``report, line`` as read back from them. ``pom_index`` has a line that grows with the
+    corpus, so it is written last: should it fail, the other five are complete.
     """
     storage.require_new(scanned.sparkSession, output)
     digested = _read_once(digests.digest(as_listing_lines(scanned), "status", "error"), output)
@@ -93,13 +106,15 @@ def report_all(scanned: DataFrame, output: str) -> DataFrame:
     build_files = digests.marker_lines(sound)
     keyed = {
         "formats": indexers.with_min_count(digests.extension_counts(sound), MIN_FORMAT_COUNT),
-        "pom_index": indexers.marker_index(build_files),
         "csharp": digests.csharp_counts(sound),
     }
     reports = [text.key_value_lines(keyed[name]).select(F.lit(name), "line") for name in keyed]
     reports.append(indexers.tagged_repos(build_files, CORE_MARKERS))
     lines = reduce(DataFrame.union, reports).toDF("report", "line")
-    return text.write_text_partitioned(lines, output)
+    text.write_text_partitioned(lines, output)
+    pom_index = text.key_value_lines(indexers.marker_index(build_files))
+    text.write_text(pom_index, f"{output}/report=pom_index")
+    return text.read_text_partitioned(scanned.sparkSession, output, "report", "line")
 
 
 def _marker_lines(spark: SparkSession, glob: str, output: str, *markers: str) -> DataFrame:

@@ -101,6 +101,13 @@ def marker_index(lines: DataFrame, marker: str = MAVEN_MARKER) -> DataFrame:
     return gather_repos(marker_pairs(lines, marker))
 
 
+def marker_pages(
+    lines: DataFrame, marker: str = MAVEN_MARKER, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """``entry, page_no, repo_ids``: the :func:`marker_index` in rows of bounded size."""
+    return paged_repos(marker_pairs(lines, marker), "entry", page_size)
+
+
 def suffix_counts(
     lines: DataFrame, suffix: str = CSHARP_SUFFIX, *, also_by: Sequence[str] = ()
 ) -> DataFrame:

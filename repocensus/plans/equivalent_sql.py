@@ -13,7 +13,7 @@ _FOLDER = resources.files(__package__) / "sql"
 _SAME_RESULT = {
     "filter_min_count": "file_format_counts",
     "stream_file_format_counts": "file_format_counts",
-    "group_repos_by_marker": "marker_inverted_index",
+    "group_repos_by_marker": "marker_index_pages",
     "sink_text_by_tag": "repos_by_build_tool",
     "stream_rule_runs": "rule_runs_resume",
 }

@@ -71,8 +71,8 @@ def distinct_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_repos_by_marker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of Maven spellings, without writing its report."""
-    return indexers.gather_repos(project_marker_pairs(spark, data_dir))
+    """The repositories of each Maven spelling, sorted and grouped into pages of bounded size."""
+    return indexers.paged_repos(project_marker_pairs(spark, data_dir), "entry")
 
 
 def format_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,4 +91,6 @@ def sink_text(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def sink_text_by_tag(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the Maven and Gradle lists as folders of one output, and read them back."""
     repos = indexers.tagged_repos(read_table(spark, data_dir, "listing_lines"))
-    return text.write_text_partitioned(repos, output or scratch_path(spark))
+    output = output or scratch_path(spark)
+    text.write_text_partitioned(repos, output)
+    return text.read_text_partitioned(spark, output, *repos.columns)

@@ -36,10 +36,11 @@ def marker_inverted_index(
     return text.write_key_values(index, output or scratch_path(spark))
 
 
-def marker_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of Maven spellings in pages, for corpora too large for one row per spelling."""
-    pairs = indexers.marker_pairs(read_table(spark, data_dir, "listing_lines"))
-    return indexers.paged_repos(pairs, "entry")
+def marker_index_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the index of Maven spellings in pages, for corpora too large for a row per spelling."""
+    pages = checkpointed(indexers.marker_pages(read_table(spark, data_dir, "listing_lines")))
+    text.write_text(text.key_value_lines(pages.drop("page_no")), output or scratch_path(spark))
+    return pages
 
 
 def language_file_counts(

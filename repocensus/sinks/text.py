@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from repocensus import storage
 from repocensus.scratch import checkpointed
 
 
@@ -54,17 +55,19 @@ def write_text_by_tag(rows: DataFrame, prefix: str, tags: Iterable[str]) -> Data
     return rows
 
 
-def write_text_partitioned(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``(tag, text)`` rows in one pass as ``<path>/<column>=<tag>/`` and read them back.
+def write_text_partitioned(rows: DataFrame, path: str) -> None:
+    """Write ``(tag, text)`` rows in one pass as ``<path>/<column>=<tag>/``.
 
     This suits tags that are not known beforehand. A tag without rows gets no folder.
     """
-    tag_column, text_column = rows.columns
-    rows.write.partitionBy(tag_column).text(path)
-    reader = rows.sparkSession.read.schema(f"{text_column} string, {tag_column} string")
-    if not reader.text(path).inputFiles():
-        return rows.limit(0)
-    return reader.text(path, lineSep="\n").select(*rows.columns)
+    rows.write.partitionBy(rows.columns[0]).text(path)
+
+
+def read_text_partitioned(spark: SparkSession, path: str, tag: str, text: str) -> DataFrame:
+    """What :func:`write_text_partitioned` wrote, given the names of its two columns."""
+    if not any(name.startswith(f"{tag}=") for name in storage.list_names(spark, path)):
+        return spark.createDataFrame([], f"{tag} string, {text} string")
+    return spark.read.schema(f"{text} string, {tag} string").text(path, lineSep="\n").select(tag, text)
 
 
 def write_file_list(files: DataFrame, path: str) -> None:

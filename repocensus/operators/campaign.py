@@ -7,6 +7,7 @@ lines or runs.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repocensus.distributed.balance import balanced_batches
 from repocensus.distributed.ranking import running_totals
 from repocensus.distributed.skew import spread_join
 from repocensus.functions.entries import has_suffix
@@ -101,6 +102,13 @@ def backlog(lines: DataFrame, log_lines: DataFrame) -> DataFrame:
     )
 
 
+def backlog_batches(lines: DataFrame, log_lines: DataFrame, batches: int) -> DataFrame:
+    """``repo_id, file_count, batch_no``: the :func:`backlog` in batches of about as many files."""
+    sizes = repo_files(lines).groupBy("repo_id").agg(F.count("*").alias("file_count"))
+    waiting = sizes.join(backlog(lines, log_lines), "repo_id", "semi")
+    return balanced_batches(waiting, "repo_id", "file_count", batches)
+
+
 def rank_issue_density(lines: DataFrame, log_lines: DataFrame, suffixes: DataFrame) -> DataFrame:
     """The latest issues per source file of each repository, ranked within its main language.
 

@@ -22,6 +22,15 @@ def analysis_backlog(spark: SparkSession, data_dir: str, output: str | None = No
     return waiting
 
 
+def analysis_batch_plan(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 16
+) -> DataFrame:
+    """Split the repositories that need an analysis into one work list of equal size per worker."""
+    plan = checkpointed(campaign.backlog_batches(*read_tables(spark, data_dir, *_LINE_TABLES), batches))
+    write_text_partitioned(plan.select("batch_no", "repo_id"), output or scratch_path(spark))
+    return plan
+
+
 def issue_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank repositories within their main language by their latest issues per source file."""
     tables = read_tables(spark, data_dir, *_LINE_TABLES, "language_suffixes")

@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from repocensus.jobs import line_tables, listing_reports, log_loads
+from repocensus.jobs import line_tables, listing_reports, log_loads, migration
 from repocensus.plans.catalog import named_queries
 from repocensus.session import build_session
+from repocensus.sinks.warehouse import DEFAULT_FORMAT
 from repocensus.sources.files import scan_files
 from repocensus.sources.tables import read_table, stream_table
-from repocensus.streaming import levels, listings, runs
+from repocensus.streaming import levels, listings, runs, stalls
 
 # Each stream's job and the table whose rows it reads.
 STREAMS = {
@@ -21,8 +22,8 @@ STREAMS = {
     "language-counts": (listings.start_language_counts, "listing_files"),
     "rule-runs": (runs.start_run_table, "log_lines"),
     "log-levels": (levels.start_hourly_levels, "log_lines"),
+    "stalls": (stalls.start_stall_watch, "log_lines"),
 }
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -43,15 +44,17 @@ def load_logs(
     glob: str,
     table: str,
     location: str | None = None,
+    table_format: str = DEFAULT_FORMAT,
     unreadable: str | None = None,
     quarantine: str | None = None,
 ) -> None:
     """Append the rule runs in log files to a table."""
+    target = {"location": location, "table_format": table_format}
     if quarantine:
         scanned = scan_files(spark, glob, salvage=False)
-        log_loads.load_with_quarantine(scanned, table, quarantine, location=location)
+        log_loads.load_with_quarantine(scanned, table, quarantine, **target)
     else:
-        log_loads.load_logs(spark, glob, table, location=location, unreadable=unreadable)
+        log_loads.load_logs(spark, glob, table, unreadable=unreadable, **target)
 
 
 def run_query(
@@ -59,8 +62,7 @@ def run_query(
 ) -> None:
     """Run a named query over a folder of tables."""
     query = named_queries()[name]
-    if unknown := options.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{name} takes no --{unknown.pop()}")
+    _require_known(options, query, name)
     result = query(spark, data_dir, **options)
     if save:
         result.write.parquet(save)
@@ -75,18 +77,22 @@ def run_stream(
     output: str,
     data_dir: str | None = None,
     files_per_batch: int | None = None,
-    interval: str | None = None,
+    **options: str | int,
 ) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
-    # The state grows with the corpus, so it belongs on disk rather than on the executors' heap.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     start, table = STREAMS[name]
+    _require_known(options, start, name)
     inputs = [stream_table(spark, folder, table, files_per_batch=files_per_batch)]
     if name == "build-tools":
         if not data_dir:
             raise SystemExit("build-tools needs --data-dir for its table of markers")
         inputs.append(read_table(spark, data_dir, "build_markers"))
-    start(*inputs, output, interval=interval).awaitTermination()
+    start(*inputs, output, **options).awaitTermination()
+
+
+def _require_known(options: dict, job: Callable, name: str) -> None:
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{name} takes no --{unknown.pop().replace('_', '-')}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -120,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--tag", help="default: composer")
     index = report("marker-index", listing_reports.report_marker_index)
     index.add_argument("--marker", help="default: pom.xml")
+    index.add_argument("--page-size", type=int, help="repositories per line; default: all")
     counts = report("language-counts", listing_reports.report_language_counts)
     counts.add_argument("--suffix", help="default: .cs")
     report("index-all", index_all)
@@ -128,10 +135,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--input", dest="glob", required=True, help="glob of log files")
     load.add_argument("--table", required=True, help="catalog table; created if absent")
     load.add_argument("--location", help="where the table's files lie if the catalog lacks it")
+    load.add_argument("--table-format", help="format of a new table; default: parquet")
     bad_files = load.add_mutually_exclusive_group()
-    bad_files.add_argument("--unreadable", help="list the files that broke off at this path")
+    bad_files.add_argument("--unreadable", help="list damaged files here, not in <table>_unreadable")
     bad_files.add_argument("--quarantine", help="skip bad files whole and list them at this path")
 
+    migrate = command("migrate-table", migration.migrate_table)
+    migrate.add_argument("--table", required=True, help="catalog table to copy")
+    migrate.add_argument("--new-table", required=True, help="catalog table to create")
+    migrate.add_argument("--table-format", required=True, help="such as orc")
+    migrate.add_argument("--location", help="where the new table's files go")
+
     for name, job in [("listings", line_tables.ingest_listings), ("logs", line_tables.ingest_logs)]:
         ingest = command(f"ingest-{name}", job)
         ingest.add_argument("--input", dest="glob", required=True, help="glob of files")
@@ -143,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
     query.add_argument("--output", help="where a query that writes something keeps it")
     query.add_argument("--glob", help="the pattern for scan_glob")
+    query.add_argument("--batches", type=int, help="the number of workers for analysis_batch_plan")
+    query.add_argument("--table-format", help="the new format for warehouse_migration")
     query.add_argument("--save", help="write the rows to this Parquet path instead of showing some")
 
     stream = command("stream", run_stream)
@@ -151,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder of results and checkpoint")
     stream.add_argument("--data-dir", help="folder of the settings tables")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--buckets", type=int, help="for rule-runs and stalls; fixed for life")
     stream.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
     return parser
 

@@ -3,6 +3,8 @@
 ``date_trunc`` and ``timestampdiff`` do, and shift times that fall into a daylight saving gap.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def period_of(time: Column, length: timedelta) -> Column:
+    """A number that two times share if they lie in the same period of ``length``."""
+    seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18, 6)")
+    micros = (seconds * 1_000_000).cast("bigint")
+    return micros - F.pmod(micros, F.lit(length // timedelta(microseconds=1)))
+
+
 def elapsed_millis(start: Column, end: Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``; null if one is null or the clock went back."""
     seconds = (end - start).cast("decimal(18, 6)")

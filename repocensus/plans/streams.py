@@ -1,12 +1,13 @@
 """The streaming jobs run over a stored table, returning what they have published at its end."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repocensus.scratch import scratch_path
 from repocensus.sources.tables import read_table
-from repocensus.streaming import levels, listings, runs
+from repocensus.streaming import levels, listings, runs, stalls
 from repocensus.streaming.replay import replay_table
 
 
@@ -53,3 +54,15 @@ def stream_log_levels_hourly(
     output = output or scratch_path(spark)
     replay_table(spark, data_dir, "log_lines", levels.start_hourly_levels, output)
     return levels.read_hourly_levels(spark, output)
+
+
+def stream_analysis_stalls(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    limit: timedelta = stalls.SILENCE_LIMIT,
+) -> DataFrame:
+    """Watch for analyses that fall silent, and tell those that went on from those that hang."""
+    output = output or scratch_path(spark)
+    replay_table(spark, data_dir, "log_lines", partial(stalls.start_stall_watch, limit=limit), output)
+    return stalls.read_stalls(spark, output)

@@ -1,5 +1,8 @@
 """The Spark session that the command line uses. The library works with any other session too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -18,3 +21,16 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     """Start a session with ``DEFAULTS``, overridden by ``settings``."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the time of the block, those ``settings`` that the session has no value for."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

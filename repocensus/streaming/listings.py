@@ -13,25 +13,32 @@ from repocensus.sources.landed import scan_landed
 from repocensus.sources.scans import as_listing_lines, is_unreadable
 from repocensus.streaming.publishing import start_publishing
 
+_COUNTS = "extension string, file_count bigint"
+
 
 def start_format_counts(
     lines: DataFrame, output: str, *, min_count: int = MIN_FORMAT_COUNT, interval: str | None = None
 ) -> StreamingQuery:
     """Publish the ``counts`` and text ``report`` of the common extensions after each batch.
 
-    The state is one counter per extension.
+    The state is one counter per extension. A batch visits only the counters that it raises, stores
+    them as its ``changes``, and merges them into the last report. Counts never fall, so no line
+    ever has to leave the report.
     """
 
-    def publish(counts: DataFrame, commit: Commit, _: CommitFolder) -> None:
-        text.write_text(text.key_value_lines(commit.write("counts", counts)), commit.path("report"))
+    def publish(changed: DataFrame, commit: Commit, folder: CommitFolder) -> None:
+        changes = commit.write("changes", changed)
+        unchanged = folder.read_latest("counts", _COUNTS).join(changes, "extension", "anti")
+        counts = commit.write("counts", unchanged.union(changes).hint("rebalance"))
+        text.write_text(text.key_value_lines(counts), commit.path("report"))
 
     counts = indexers.common_formats(lines, min_count)
-    return start_publishing(counts, output, publish, mode="complete", interval=interval)
+    return start_publishing(counts, output, publish, mode="update", interval=interval)
 
 
 def read_format_counts(spark: SparkSession, output: str) -> DataFrame:
     """``extension, file_count`` as last published."""
-    return CommitFolder(spark, output).read_latest("counts", "extension string, file_count bigint")
+    return CommitFolder(spark, output).read_latest("counts", _COUNTS)
 
 
 def start_build_tool_queues(

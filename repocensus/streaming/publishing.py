@@ -1,15 +1,28 @@
 """Publishing each batch of a stream as one commit, exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from repocensus.session import default_settings
 from repocensus.sinks.commits import Commit, CommitFolder
 
 CHECKPOINT = "_checkpoint"
 COMPACT_EVERY = 100
 
+# State grows with the corpus, so unless the session says otherwise it is kept on disk, and each
+# batch stores only its changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
+
 Publisher = Callable[[DataFrame, Commit, CommitFolder], None]
 
 
@@ -40,10 +53,12 @@ def start_publishing(
             publish(batch, commit, folder)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{output}/{CHECKPOINT}")
         .trigger(**trigger)
         .foreachBatch(handle)
-        .start()
     )
+    # A query copies the settings when it starts, so the session need not keep them.
+    with _STARTING, default_settings(stream.sparkSession, STATE_DEFAULTS):
+        return writer.start()

@@ -1,16 +1,15 @@
 """Running a streaming job over a stored table, to backfill its output or to rehearse a change."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repocensus import storage
-from repocensus.scratch import scratch_path
+from repocensus.sinks.commits import CommitFolder
 from repocensus.sources.tables import read_table, stream_table, table_path
-from repocensus.streaming.publishing import CHECKPOINT
 
 BATCHES = 3
 MIN_FILE_ROWS = 20_000
@@ -26,35 +25,37 @@ def replay_table(
 ) -> None:
     """Feed all rows of a table, unchanged and in several batches, to ``start(rows, output=...)``.
 
-    A table with enough files is streamed where it lies. A smaller one is cut into deliveries that
-    land one by one; after each the job goes on from its checkpoint, catches up and stops.
+    Spark's batches are made of whole files. So a table with enough files is streamed where it lies,
+    and a smaller one is first cut into deliveries, which stay under ``output`` and land one by one.
+    Either way a second call goes on where the first one stopped, and feeds no row twice.
     """
     table = read_table(spark, data_dir, name)
-    file_count = len(table.inputFiles())
+    file_count = table.select("_metadata.file_path").distinct().count()
     if file_count >= batches:
         per_batch = math.ceil(file_count / batches)
         rows = stream_table(spark, table_path(data_dir, name), name, files_per_batch=per_batch)
         start(rows, output=output).awaitTermination()
         return
 
-    # An earlier checkpoint would take these copies for new input and count everything again.
-    storage.require_new(spark, f"{output}/{CHECKPOINT}")
-    inbox = scratch_path(spark, "inbox")
-    storage.make_folder(spark, inbox)
-    for number, delivery in enumerate(_cut_into_deliveries(table, batches)):
-        storage.rename(spark, delivery, f"{inbox}/{number}")
-        start(stream_table(spark, inbox, name), output=output).awaitTermination()
-
-
-def _cut_into_deliveries(table: DataFrame, count: int) -> Iterator[str]:
-    """Copy the rows, in stored order, into up to ``count`` scratch folders."""
-    spark = table.sparkSession
+    copies = CommitFolder(spark, f"{output}/_replay")
+    if not copies.latest():
+        with copies.commit() as commit:
+            _cut_into_deliveries(table, batches, commit.path("waiting"))
+            storage.make_folder(spark, commit.path("inbox"))
+    waiting, inbox = map(copies.latest().path, ("waiting", "inbox"))
+    for delivery in (f"delivery={number}" for number in range(batches)):
+        if storage.exists(spark, f"{waiting}/{delivery}"):
+            storage.rename(spark, f"{waiting}/{delivery}", f"{inbox}/{delivery}")
+        if storage.exists(spark, f"{inbox}/{delivery}"):
+            start(stream_table(spark, inbox, name), output=output).awaitTermination()
+
+
+def _cut_into_deliveries(table: DataFrame, count: int, folder: str) -> None:
+    """Copy the rows, in stored order, into up to ``count`` folders."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
     position = F.col("_metadata.row_index")
     row_count, longest_file = table.select(F.count("*"), F.max(position) + 1).first()
     # Each delivery gets a file for every core, so that its batch runs on all of them.
-    file_rows = max(row_count // (count * spark.sparkContext.defaultParallelism), MIN_FILE_ROWS)
-    folder = scratch_path(spark, "deliveries")
+    file_rows = max(row_count // (count * cores), MIN_FILE_ROWS)
     numbered = table.withColumn("delivery", F.floor(position * count / longest_file))
     numbered.write.partitionBy("delivery").option("maxRecordsPerFile", file_rows).parquet(folder)
-    deliveries = (f"{folder}/delivery={number}" for number in range(count))
-    return (delivery for delivery in deliveries if storage.exists(spark, delivery))

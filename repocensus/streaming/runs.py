@@ -15,8 +15,13 @@ A line can only change runs that end at or after it, and a plain done line leave
 a log is redone only from the last such line before the first page that the batch touches, and a log
 that keeps growing is not worked through again and again. Pages also note which commits hold their
 lines, and only those are opened.
+
+Lines and pages lie in :mod:`buckets <repocensus.streaming.buckets>`, of which a batch reads only
+those of its own logs. Now and then a commit gathers both from all before it, so that the number of
+folders to look into stays bounded and older commits can expire.
 """
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +34,7 @@ from repocensus.operators.blocks import track_blocks
 from repocensus.operators.runs import RUN_VALUES, finding_columns, is_finding, require_valid_counts
 from repocensus.operators.versions import newest
 from repocensus.sinks.commits import Commit, CommitFolder
+from repocensus.streaming.buckets import BUCKETS, bucket_folders, read_buckets, write_buckets
 from repocensus.streaming.publishing import COMPACT_EVERY, start_publishing
 
 PAGE_LINES = 4096
@@ -47,14 +53,15 @@ def start_run_table(
     *,
     interval: str | None = None,
     page_lines: int = PAGE_LINES,
+    buckets: int = BUCKETS,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep the run table under ``output`` current. A table must keep its ``page_lines``."""
+    """Keep the run table under ``output`` current. It must keep ``page_lines`` and ``buckets``."""
     rule_lines = log_lines.where(mentions_rule(F.col("line")))
     return start_publishing(
         rule_lines.select("source_path", "project_name", "line_order", "line"),
         output,
-        partial(_publish, page_lines=page_lines),
+        partial(_publish, page_lines=page_lines, buckets=buckets),
         interval=interval,
         compact_every=compact_every,
     )
@@ -67,31 +74,33 @@ def read_run_table(spark: SparkSession, output: str, *, strict: bool = True) ->
     block. It fails a ``strict`` read, as it does a batch load. Otherwise only the runs that would
     take a value from it are held back.
     """
-    pages = _current(CommitFolder(spark, output).read_all("pages", _PAGES))
+    pages = _current(read_buckets(spark, CommitFolder(spark, output).commits(), "pages", _PAGES))
     findings = pages.select("source_path", F.inline("findings"))
     if not strict:
         findings = findings.where(F.col("malformed_line").isNull()).dropna(subset=RUN_VALUES)
     return require_valid_counts(findings)
 
 
-def _publish(batch: DataFrame, commit: Commit, folder: CommitFolder, page_lines: int) -> None:
+def _publish(
+    batch: DataFrame, commit: Commit, folder: CommitFolder, page_lines: int, buckets: int
+) -> None:
+    spark, earlier = folder.spark, folder.commits()
     page = F.floor(F.col("line_order") / page_lines)
-    arrived = commit.write("lines", batch.withColumn("commit_no", F.lit(commit.number)))
-    arrived = arrived.withColumn("first_page", page)
-    if commit.number == 0:
-        commit.write("pages", _build_pages(arrived, page, commit.number))
-        return
-
-    earlier_pages = folder.read_all("pages", _PAGES)
-    redo = commit.write("redo", _plan_redo(arrived, earlier_pages))
-    earlier_lines = _lines_to_redo(redo, folder).select(*arrived.columns).persist()
+    write_buckets(commit, "lines", batch.withColumn("commit_no", F.lit(commit.number)), buckets)
+    lines = read_buckets(spark, [commit], "lines", _LINES).withColumn("first_page", page)
+    if earlier:
+        touched = bucket_folders(spark, commit, "lines")
+        known_pages = read_buckets(spark, earlier, "pages", _PAGES, touched)
+        redo = commit.write("redo", _plan_redo(lines, known_pages))
+        lines = lines.union(_lines_to_redo(redo, earlier, touched).select(*lines.columns)).persist()
     try:
-        pages = _build_pages(arrived.union(earlier_lines), page, commit.number)
+        pages = _build_pages(lines, page, commit.number)
         if commit.is_compacted:
-            pages = _current(earlier_pages.union(pages))
-        commit.write("pages", pages)
+            pages = _current(read_buckets(spark, earlier, "pages", _PAGES).union(pages))
+            write_buckets(commit, "older_lines", _held_lines(spark, earlier).distinct(), buckets)
+        write_buckets(commit, "pages", pages, buckets)
     finally:
-        earlier_lines.unpersist()
+        lines.unpersist()
 
 
 def _plan_redo(arrived: DataFrame, earlier_pages: DataFrame) -> DataFrame:
@@ -114,9 +123,22 @@ def _plan_redo(arrived: DataFrame, earlier_pages: DataFrame) -> DataFrame:
     )
 
 
-def _lines_to_redo(redo: DataFrame, folder: CommitFolder) -> DataFrame:
-    holders = {number for (number,) in redo.select(F.explode("holders")).distinct().collect()}
-    lines = spread_join(folder.read_numbered(holders, "lines", _LINES), redo, ["source_path"])
+def _held_lines(
+    spark: SparkSession, commits: list[Commit], buckets: Collection[int] | None = None
+) -> DataFrame:
+    """The lines that ``commits`` brought, and those that a compacted one took over."""
+    compacted = [commit for commit in commits if commit.is_compacted]
+    own = read_buckets(spark, commits, "lines", _LINES, buckets)
+    return own.union(read_buckets(spark, compacted, "older_lines", _LINES, buckets))
+
+
+def _lines_to_redo(redo: DataFrame, earlier: list[Commit], touched: Collection[int]) -> DataFrame:
+    """The first of the ``earlier`` commits stands in for all that it has compacted."""
+    holders = redo.select(F.explode("holders").alias("holder"))
+    current = holders.select(F.greatest("holder", F.lit(earlier[0].number))).distinct()
+    numbers = {number for (number,) in current.collect()}
+    commits = [commit for commit in earlier if commit.number in numbers]
+    lines = spread_join(_held_lines(redo.sparkSession, commits, touched), redo, ["source_path"])
     return lines.where(F.isnull("restart") | (F.col("line_order") > F.col("restart")))
 
 

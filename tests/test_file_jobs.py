@@ -1,20 +1,27 @@
-"""The jobs from files to reports and tables. Damaged files are cut short on purpose."""
+"""The jobs from files to reports and tables. Files are damaged on purpose."""
 
 import bz2
 import gzip
+import zipfile
 import zlib
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from repocensus import cli
-from repocensus.jobs import log_loads
+from repocensus import cli, storage
+from repocensus.jobs import line_tables, log_loads, migration
+from repocensus.operators import indexers
 from repocensus.operators.runs import located_runs
 from repocensus.sinks.files import unpack_files
-from repocensus.sinks.warehouse import SchemaMismatchError, table_name_for_call
+from repocensus.sinks.warehouse import SchemaMismatchError, append_to_table, table_name_for_call
+from repocensus.sources.file_systems import FileSystems
 from repocensus.sources.files import match_files, read_text, scan_files
 from repocensus.sources.scans import is_line, unreadable_files
+from repocensus.sources.tables import read_table
 from tests import plain
+from tests.damage import with_corrupt_second_member
 from tests.support import as_bytes, assert_rows, frame, report_lines, write_files
 
 CORPUS = {
@@ -32,6 +39,20 @@ def cut_short(lines: list[str]) -> bytes:
     return gzip.compress(as_bytes(lines))[:-6]
 
 
+def damaged_after(lines: list[str], lost: list[str]) -> dict[str, bytes]:
+    """Files of every kind in which ``lines`` are intact and what follows is not."""
+    intact = as_bytes(lines)
+    stored = plain.zip_of(intact, b"no line end", method=zipfile.ZIP_STORED)
+    return {
+        **{
+            f"a/r{suffix}": with_corrupt_second_member(suffix, intact, as_bytes(lost))
+            for suffix in (".gz", ".bz2", ".deflate", ".zip")
+        },
+        "a/junk.gz": gzip.compress(intact) + b"junk",
+        "a/stored.zip": stored[: stored.index(b"line end")],
+    }
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a report command over the given files."""
@@ -243,3 +264,134 @@ def test_ingested_files_can_be_queried(spark, tmp_path):
     assert report_lines(tmp_path / "lists/reason=never") == ["delta", "gamma.txt"]
     assert report_lines(tmp_path / "lists/reason=unfinished") == ["beta"]
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 3
+
+
+def test_marker_reports_keep_the_intact_members_of_damaged_files(run, tmp_path):
+    files = damaged_after(["pom.xml", "composer.json"], lost=["build.gradle"])
+    names = ["junk.gz", "r.bz2", "r.deflate", "r.gz", "r.zip", "stored.zip"]
+    for command in ("build-tools", "find-marker", "marker-index"):
+        run(command, files)
+    assert report_lines(tmp_path / "out-pom.txt") == names
+    assert report_lines(tmp_path / "out-gradle.txt") == []
+    assert report_lines(tmp_path / "out-composer.txt") == names
+    assert report_lines(tmp_path / "out") == [f"pom.xml: [{', '.join(names)}]"]
+    assert len(report_lines(tmp_path / "out-unreadable")) == 6
+
+
+def test_counting_jobs_never_use_part_of_a_file(run, tmp_path):
+    files = damaged_after(["A.cs"], lost=["B.cs"])
+    with pytest.raises(PySparkException, match="Cannot read .*r.bz2"):
+        run("formats", {"a/r.bz2": files["a/r.bz2"]})
+    run("language-counts", files)
+    assert report_lines(tmp_path / "out") == []
+
+
+def test_a_load_keeps_the_runs_of_intact_members(spark, tmp_path, table):
+    write_files(tmp_path, files := damaged_after(RUN, lost=RUN))
+    log_loads.load_logs(spark, f"{tmp_path}/a/*", table)
+    assert_rows(spark.table(table), [(path[2:], "R1", 3, 2) for path in files])
+
+
+def test_every_unreadable_file_is_recorded_and_a_second_ingest_adds_nothing(spark, tmp_path, table):
+    damaged = {f"in/{number}.gz": cut_short(["x"]) for number in range(15)}
+    write_files(tmp_path, {**damaged, "in/sound": RUN})
+    expected = [(f"file:{tmp_path}/{path}", "damaged") for path in damaged]
+    files, data_dir = ["--input", f"{tmp_path}/in/*"], f"{tmp_path}/data"
+
+    cli.main(["load-logs", *files, "--table", table], spark)
+    assert_rows(spark.table(f"{table}_unreadable").drop("error"), expected)
+    for kind, name in [("listings", "listing_lines"), ("logs", "log_lines")] * 2:
+        cli.main([f"ingest-{kind}", *files, "--data-dir", data_dir], spark)
+        assert_rows(line_tables.read_unreadable(spark, data_dir, name).drop("error"), expected)
+        assert_rows(read_table(spark, data_dir, name).select("line"), zip(RUN))
+
+
+@pytest.mark.parametrize(("step", "done"), [("touch", 0), ("rename", 0), ("rename", 1)])
+def test_an_ingest_that_stopped_midway_loses_and_doubles_nothing(spark, tmp_path, step, done):
+    write_files(tmp_path / "in", {**CORPUS, "a/cut.gz": cut_short(["x"])})
+    arguments = spark, f"{tmp_path}/in/*/*", f"{tmp_path}/data"
+    real, calls = getattr(storage, step), iter(range(done))
+
+    def stop_in_time(*given):
+        if next(calls, None) is None:
+            raise OSError("stopped by the test")
+        real(*given)
+
+    with patch.object(storage, step, stop_in_time), pytest.raises(OSError, match="stopped"):
+        line_tables.ingest_listings(*arguments)
+    line_tables.ingest_listings(*arguments)
+    stored = read_table(spark, f"{tmp_path}/data", "listing_lines").select("line")
+    assert_rows(stored, [(line,) for lines in CORPUS.values() for line in lines])
+    assert line_tables.read_unreadable(spark, f"{tmp_path}/data", "listing_lines").count() == 1
+
+
+def test_marker_index_report_in_pages(run, tmp_path):
+    run("marker-index", {f"a/r{number}": ["pom.xml"] for number in range(5)}, "--page-size", "2")
+    assert report_lines(tmp_path / "out") == [f"pom.xml: [{page}]" for page in ("r0, r1", "r2, r3", "r4")]
+
+
+def test_five_reports_survive_a_failure_of_the_marker_index(run, tmp_path):
+    def too_large(lines):
+        return lines.select(F.raise_error("row too large").cast("string").alias("entry"), "repo_id")
+
+    with (
+        patch.object(indexers, "marker_index", too_large),
+        pytest.raises(PySparkException, match="row too large"),
+    ):
+        run("index-all", {**CORPUS, "a/big": ["x.js"] * 1000})
+    reports = {
+        "formats": ["js: 1000"],
+        "pom": ["alpha", "beta", "delta"],
+        "gradle": ["alpha", "delta"],
+        "composer": ["gamma.txt"],
+        "csharp": ["beta: 1", "beta: 2", "delta: 1"],
+    }
+    assert {name: report_lines(tmp_path / f"out/report={name}") for name in reports} == reports
+
+
+@pytest.mark.parametrize("more", [[], ["--quarantine"]])
+def test_a_load_creates_its_table_in_the_format_asked_for(spark, tmp_path, table, more):
+    write_files(tmp_path, {"p.log": RUN})
+    options = ["--table", table, "--table-format", "orc", "--location", f"{tmp_path}/runs"]
+    more = more and [*more, f"{tmp_path}/rejected"]
+    cli.main(["load-logs", "--input", f"{tmp_path}/p.log", *options, *more], spark)
+    assert_rows(spark.read.orc(f"{tmp_path}/runs"), [("p.log", "R1", 3, 2)])
+
+
+def test_a_migration_can_be_repeated_and_notices_any_difference(spark, tmp_path, table):
+    rows = [("p", "", 1), ("p", "", 1), ("q", None, 2)]
+    append_to_table(frame(spark, "name string, rule string, issues bigint", rows), table)
+    with table_name_for_call(spark) as new:
+        options = ["--new-table", new, "--table-format", "orc", "--location", f"{tmp_path}/new"]
+        for _ in range(2):
+            cli.main(["migrate-table", "--table", table, *options], spark)
+        assert_rows(spark.read.orc(f"{tmp_path}/new"), rows)
+
+        spark.table(table).where("name = 'p'").limit(1).write.insertInto(new)
+        with pytest.raises(migration.MigrationError, match="surplus=1"):
+            migration.migrate_table(spark, table, new, "orc")
+    assert_rows(spark.table(table), rows)
+
+
+def test_files_are_reached_through_the_mount_tables_of_the_session(spark, tmp_path):
+    write_files(tmp_path / "in", CORPUS)
+    mounted = spark.newSession()
+    mounted.conf.set("fs.viewfs.mounttable.crawls.link./data", f"file://{tmp_path}")
+    paths = ["--input", "viewfs://crawls/data/in/*/*", "--output", "viewfs://crawls/data/out"]
+    cli.main(["build-tools", *paths], mounted)
+    assert report_lines(tmp_path / "out-gradle.txt") == ["alpha", "delta"]
+
+
+def test_the_session_gives_its_object_store_settings_to_the_reader(spark):
+    # The endpoints and keys are made up for this test.
+    session = spark.newSession()
+    session.conf.set("fs.s3a.endpoint", "store.invalid")
+    session.conf.set("fs.s3a.access.key", "general")
+    session.conf.set("fs.s3a.secret.key", "secret")
+    session.conf.set("fs.s3a.endpoint.region", "eu-west-1")
+    session.conf.set("fs.s3a.bucket.logs.access.key", "of-logs")
+    session.conf.set("fs.s3a.bucket.logs.connection.ssl.enabled", "false")
+    file_systems = FileSystems.of(session)
+    shared = {"endpoint_override": "store.invalid", "secret_key": "secret", "region": "eu-west-1"}
+    assert file_systems.s3_options("crawl") == {**shared, "access_key": "general", "scheme": "https"}
+    assert file_systems.s3_options("logs") == {**shared, "access_key": "of-logs", "scheme": "http"}

@@ -1,19 +1,23 @@
 """What the streams publish while they run, and how they come back from a stop."""
 
 import random
-from datetime import datetime
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from functools import partial
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from repocensus import cli, storage
 from repocensus.plans import streams
 from repocensus.sinks.commits import CommitFolder
 from repocensus.sources.tables import SCHEMAS, stream_table
-from repocensus.streaming import levels, listings, runs
+from repocensus.streaming import buckets, levels, listings, runs, stalls
 from tests import plain
 from tests.support import (
     RECEIVED,
@@ -71,6 +75,16 @@ class Feed:
         return CommitFolder(self.spark, self.output).commits()[-1].path(output)
 
 
+@contextmanager
+def opened_buckets() -> Iterator[set[tuple[int, str, int]]]:
+    """The commit number, output and bucket of every such folder that is read meanwhile."""
+    opened, read = set(), DataFrameReader.parquet
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as reads:
+        yield opened
+    found = re.findall(r"/(\d{8})-[\w-]+/(\w+)/bucket=(\d+)", str(reads.call_args_list))
+    opened.update((int(number), output, int(bucket)) for number, output, bucket in found)
+
+
 def log_line(order, text, time=None, path="p.log"):
     return path, path, order, text, time, RECEIVED
 
@@ -83,6 +97,8 @@ def test_format_report_follows_each_batch(spark, tmp_path):
     feed.deliver_with_two_crashes(listing_rows({"s": ["b.js"]}))
     feed.deliver(listing_rows({"s": ["b.cs"]}))
     assert report_lines(feed.latest("report")) == ["cs: 3", "js: 2"]
+    assert_rows(spark.read.parquet(feed.latest("changes")), [("cs", 3)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output/_checkpoint/offsets/0").read_text()
 
 
 def test_a_repository_is_queued_once_in_the_batch_that_first_shows_it(spark, tmp_path):
@@ -139,14 +155,54 @@ def test_a_growing_log_is_redone_only_near_its_end(spark, tmp_path):
     log = {"p.log": [line.format(at) for at in range(40) for line in (BEGIN, ISSUES, DONE)]}
     feed.deliver(log_rows(log)[:50])
     feed.deliver(log_rows(log)[50:104])
-    read = CommitFolder.read_numbered
-    with patch.object(CommitFolder, "read_numbered", autospec=True, side_effect=read) as opened:
+    with opened_buckets() as opened:
         feed.deliver(log_rows(log)[104:])
-    assert opened.call_args.args[1] == {1}
+    assert {number for number, output, _ in opened if output == "lines"} == {1, 2}
     assert_rows(spark.read.parquet(feed.latest("pages")).select("page"), [(10,), (11,), (12,)])
     assert_rows(runs.read_run_table(spark, feed.output), plain.runs(log))
 
 
+@pytest.mark.parametrize("start", [runs.start_run_table, stalls.start_stall_watch])
+def test_a_batch_for_one_log_opens_only_its_bucket(spark, tmp_path, start):
+    feed = Feed(spark, tmp_path, "log_lines", start)
+    feed.deliver([log_line(1, BEGIN.format(1), path=f"{number}.log") for number in range(99)])
+    with opened_buckets() as later:
+        feed.deliver([log_line(2, DONE, path="7.log")])
+    (own,) = frame(spark, "source_path string", [("7.log",)]).select(buckets.log_bucket(16)).first()
+    assert len(list(tmp_path.glob("output/00000000-*/*/bucket=*"))) >= 16
+    assert {(number, bucket) for number, _, bucket in later} - {(1, own)} == {(0, own)}
+
+
+def test_after_a_compaction_no_older_commit_is_needed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "log_lines", partial(runs.start_run_table, compact_every=2))
+    feed.deliver([log_line(1, BEGIN.format(1))] * 2)
+    feed.deliver([log_line(3, DONE)])
+    with opened_buckets() as opened:
+        feed.deliver([log_line(2, ISSUES.format(9))])
+    assert {number for number, _, _ in opened} == {1, 2}
+    assert_rows(runs.read_run_table(spark, feed.output), [("p.log", 1, "p.log", "A", 1, 9)])
+
+
+def test_late_lines_correct_published_stalls(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "log_lines", partial(stalls.start_stall_watch, compact_every=3))
+
+    def at(minute: int) -> datetime:
+        return datetime(2025, 3, 9, 1, 45) + timedelta(minutes=minute)
+
+    def published():
+        return stalls.read_stalls(spark, feed.output).drop("source_path")
+
+    first = [log_line(1, BEGIN.format(""), at(0)), log_line(2, None, at(0)), log_line(5, "x", at(25))]
+    feed.deliver([*first, log_line(1, "x", at(34), path="other.log")])
+    assert_rows(published(), [(at(0), at(25), 2)])
+    feed.deliver([log_line(2, "x", at(35), path="other.log")])
+    assert_rows(published(), [(at(0), at(25), 2), (at(25), None, 5)])
+    feed.deliver_with_two_crashes([log_line(3, "x", at(9)), *[log_line(7, FLIP.format(1))] * 2])
+    assert_rows(published(), [(at(9), at(25), 3)])
+    feed.deliver([*first, log_line(4, "x", at(16)), log_line(6, DONE)])
+    assert_rows(published(), [(at(25), None, 5)])
+
+
 def test_run_table_equals_the_batch_result_under_delays_copies_and_compaction(spark, tmp_path):
     rng = random.Random(4)
     mixes = [[BEGIN, ISSUES, DONE, FLIP, "noise"], [FLIP, ISSUES], [BEGIN, DONE, *["noise"] * 12]]
@@ -178,6 +234,16 @@ def test_hourly_levels_count_late_lines_and_copies_once(spark, tmp_path):
     assert_rows(levels.read_hourly_levels(spark, feed.output), expected)
 
 
+def test_a_backfill_of_many_hours_recounts_them_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(levels, "MAX_NAMED_HOURS", 1)
+    hours = [datetime(2025, 1, 1, hour) for hour in range(3)]
+    feed = Feed(spark, tmp_path, "log_lines", levels.start_hourly_levels)
+    feed.deliver([log_line(1, "[WARN]", hours[0]), log_line(2, "[WARN]", hours[1])])
+    feed.deliver([log_line(3, "[WARN]", hours[1]), log_line(4, "[WARN]", hours[2])])
+    expected = [(hour, "WARN", lines, 1) for hour, lines in zip(hours, [1, 2, 1])]
+    assert_rows(levels.read_hourly_levels(spark, feed.output), expected)
+
+
 def test_streams_start_and_go_on_from_the_command_line(spark, tmp_path):
     feed = Feed(spark, tmp_path, "listing_lines", None)
     settings = write_tables(tmp_path / "data", {"build_markers": [("go.mod", "go")]})
@@ -197,9 +263,19 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, tmp_pat
     assert len(CommitFolder(spark, f"{tmp_path}/output").commits()) == 3
 
 
-def test_a_table_of_one_file_is_replayed_in_several_batches_and_only_once(spark, tmp_path):
-    data_dir = write_tables(tmp_path, {"listing_lines": listing_rows({"r": ["a.cs"] * 9})})
-    streams.stream_file_format_counts(spark, data_dir, f"{tmp_path}/output")
-    assert len(CommitFolder(spark, f"{tmp_path}/output").commits()) == 3
-    with pytest.raises(FileExistsError):
+@pytest.mark.parametrize("commits_before_stop", [0, 2])
+def test_a_replay_of_one_file_goes_on_after_a_stop(spark, tmp_path, commits_before_stop):
+    data_dir = write_tables(tmp_path, {"listing_lines": listing_rows({"r": ["a.cs"] * 1200})})
+    touch, allowed = storage.touch, iter(range(commits_before_stop))
+
+    def stop_in_time(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped by the test")
+        touch(*arguments)
+
+    with patch.object(storage, "touch", stop_in_time), pytest.raises(Exception, match="stopped by"):
         streams.stream_file_format_counts(spark, data_dir, f"{tmp_path}/output")
+    for _ in range(2):
+        counts = streams.stream_file_format_counts(spark, data_dir, f"{tmp_path}/output")
+        assert_rows(counts, [("cs", 1200)])
+    assert len(CommitFolder(spark, f"{tmp_path}/output").commits()) == 3

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -32,14 +34,20 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at their scale factors."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(folder)
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="session", params=["sample", "odd", "awkward", "empty"])
 def data_dir(request, test_data, tmp_path_factory) -> str:
     """Each of the data folders that every named query has to get right."""
     if request.param == "sample":
         return str(test_data / "sf0.01")
+    if request.param == "odd":
+        if not (test_data / "odd").is_dir():
+            pytest.skip("The sample with nulls and repeated keys is not in TEST_DATA_DIR")
+        return str(test_data / "odd")
     tables = awkward.tables(seed=1) if request.param == "awkward" else {}
     return write_tables(tmp_path_factory.mktemp(request.param), tables)
 

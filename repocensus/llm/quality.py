@@ -49,12 +49,13 @@ class Rule:
 # Only signs of prose vote for a document. Being free of one defect says little about the others.
 RULES = (
     Rule("stop_words", "n_stop_words", "n_words", good=(0.12, 0.7), bad=(0, 0.04), min_whole=20),
-    Rule("letters", "n_non_letters", "word_chars", good=(0, 0.08), bad=(0.12, 1)),
+    Rule("punctuation", "n_marks", "word_chars", good=(0.005, 0.07), bad=(0.11, 1), min_whole=150),
     Rule("sentences", "n_sentence_lines", "n_lines", good=(0.8, 1), bad=(0, 0.2)),
     Rule("symbols", "n_symbols", "n_words", bad=(0.1, inf)),
     Rule("shouting", "n_capitals", "word_chars", bad=(0.3, 1)),
     Rule("long_words", "word_chars", "n_words", bad=(12, inf)),
-    Rule("vocabulary", "n_distinct_words", "n_words", bad=(0, 0.1), min_whole=50),
+    Rule("vocabulary", "n_distinct_words", "n_words", bad=(0, 0.2), min_whole=20),
+    Rule("echoes", "n_echoes", "n_words", bad=(0.3, 1)),
     Rule("repeated_lines", "n_dup_lines", "n_lines", bad=(0.3, 1)),
     Rule("repeated_phrases", "n_repeat_words", "n_words", bad=(0.15, 1)),
 )

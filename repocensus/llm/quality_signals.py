@@ -16,7 +16,7 @@ STOP_WORDS = (
 ).split()
 
 _SYMBOL = r"[#*$%&|<>]"
-_NO_LETTER = r"[^\p{L}\p{M}\s]"
+_MARK = r"[^\p{L}\p{M}\p{N}\s]"
 _SENTENCE_END = r"""[\p{L}\p{M}\p{N})"'”»] ?[.!?。।]["'”»)]?\s*$"""
 
 
@@ -32,15 +32,23 @@ def text_signals(text: Column) -> Column:
     n_lines            lines with a word
     n_sentence_lines   lines that end as a sentence does
     n_distinct_words   different words
-    n_stop_words       words in ``STOP_WORDS``
+    n_echoes           words that equal the word before them
+    n_stop_words       words in ``STOP_WORDS``, echoes aside
     n_capitals         upper-case letters
-    n_non_letters      characters in words that are not letters
+    n_marks            characters in words that are neither letters nor digits
     ================== ==========================================================================
     """
     text = or_empty(text)
 
     def count(parts: Column) -> Column:
         items, lines = parts["words"], parts["lines"]
+
+        def is_echo(word: Column, at: Column) -> Column:
+            return word.eqNullSafe(F.get(items, at - 1))
+
+        def is_stop_word(word: Column, at: Column) -> Column:
+            return word.isin(STOP_WORDS) & ~is_echo(word, at)
+
         counts = {
             "n_words": F.size(items),
             "word_chars": F.length(F.concat_ws("", items)),
@@ -50,9 +58,10 @@ def text_signals(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_sentence_lines": F.size(F.filter(lines, _ends_a_sentence)),
             "n_distinct_words": F.size(F.array_distinct(items)),
-            "n_stop_words": F.size(F.filter(items, lambda word: word.isin(STOP_WORDS))),
+            "n_echoes": F.size(F.filter(items, is_echo)),
+            "n_stop_words": F.size(F.filter(items, is_stop_word)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(_NO_LETTER)),
+            "n_marks": F.regexp_count(text, F.lit(_MARK)),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 

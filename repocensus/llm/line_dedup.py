@@ -24,7 +24,7 @@ def drop_common_lines(
     or empty text is one empty line and comes back empty. Rows that share a ``doc_id`` count as one
     document, and so do all rows without one, which rank below every id.
 
-    Only hashes and positions are shuffled per line. The texts move at most once, in the last join.
+    Only hashes and positions are shuffled per line. The texts move once, in the last join.
     """
     lines = staged(_hashed_lines(documents, min_chars))
     common = staged(
@@ -45,9 +45,11 @@ def drop_common_lines(
     kept = F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     added = ["n_lines", "n_dropped"] if counts else []
+    # The drops grow with the corpus, and their stored size says little about that in memory. So
+    # they are never broadcast, and the plan is the same at every size.
     return (
         boxed(documents, without=added, document=document_key())
-        .join(drops, "document", "left")
+        .join(drops.hint("shuffle_hash"), "document", "left")
         .select(
             F.col("row").withField("text", kept).alias("row"),
             (line_feeds + 1).cast("bigint").alias("n_lines"),

@@ -5,10 +5,14 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from repocensus import storage
+from repocensus.session import default_settings
 from repocensus.sinks.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark's default is eight times this, and both the JVM and the Python worker keep such buffers.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -40,4 +44,6 @@ def staged(rows: DataFrame) -> DataFrame:
     That costs a little more. In return later steps read only the columns they need, and Spark knows
     the true size when it decides whether to broadcast the rows.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "staged"))
+    spark = rows.sparkSession
+    with default_settings(spark, _SMALL_ARROW_BATCHES):
+        return write_table(rows, scratch_path(spark, "staged"))

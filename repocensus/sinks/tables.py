@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_table(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
     """Write ``rows`` as a new table at ``path`` and return that table."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -99,7 +99,8 @@ def assess_quality(
     model is fitted; pass ``carry_text=False`` if you do not need the texts back.
     """
     without = [] if carry_text else ["text"]
-    measured = staged(boxed(documents, without=without, signals=text_signals(F.col("text"))))
+    measured = boxed(documents, without=without, signals=text_signals(F.col("text")))
+    measured = staged(measured, bulky=carry_text)
     signals = F.col("signals")
     votes = {rule.name: rule.vote(signals) for rule in rules}
     model = fit_label_model(measured, votes)

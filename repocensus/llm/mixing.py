@@ -13,8 +13,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, cycle
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from repocensus.llm.columns import boxed
 from repocensus.llm.flow import Pattern, Source, capped_shares, route_tokens
@@ -104,14 +107,22 @@ def mix_sources(
 
     spark = documents.sparkSession
     routed = _by_source(flows)
-    summary = spark.createDataFrame(
+    summary = _small_table(
+        spark,
         [(s, weight_of[s], source_sizes[s], targets[s], routed[s]) for s in names],
         "source string, weight double, source_size bigint, target double, routed bigint",
     )
-    stretches = spark.createDataFrame(_stretches(draws, sizes, flows), _STRETCHES)
+    stretches = _small_table(spark, _stretches(draws, sizes, flows), _STRETCHES)
     return Mix(summary, _with_copies(rows.join(F.broadcast(stretches), "pattern", "left")))
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """Through Arrow the rows become part of the plan. A list would start Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def _nulls_last(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
@@ -157,7 +168,8 @@ def _draws_at(draws: DataFrame, cuts: set[tuple[Pattern, int]]) -> dict[tuple[Pa
     Draws are uniform, so their leading bits split a pattern into even lanes. Totals per lane tell in
     which one a position falls, and only that lane is sorted.
     """
-    positions = draws.sparkSession.createDataFrame(
+    positions = _small_table(
+        draws.sparkSession,
         [(list(pattern), position) for pattern, position in cuts],
         "pattern array<string>, position bigint",
     )

@@ -51,6 +51,8 @@ def _cut_batches(
         encode = encode or make_encoder()
         for part in text_slices(batch["text"], _BYTES_AT_ONCE):
             yield _cut(batch["doc_id"][part], encode(batch["text"][part]), max_tokens, end_id)
+            # Arrow would keep what it has freed, and the worker shares its memory with the JVM.
+            pa.default_memory_pool().release_unused()
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:

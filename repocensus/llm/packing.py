@@ -43,13 +43,14 @@ def pack_pieces(
     size = F.when(length.between(0, capacity), length).otherwise(misfit)
     rows = boxed(pieces, without=["sequence_id", "offset"], size=size)
     # The numbers are stored before they are used, so a repeated task cannot change them.
-    rows = staged(rows.withColumn("item", F.monotonically_increasing_id()))
+    rows = staged(rows.withColumn("item", F.monotonically_increasing_id()), bulky=True)
 
     items = rows.select("item", "size")
     *lower, places = _pack_levels(items, capacity, capacity * nearly_full, items_per_group)
     for level in reversed(lower):
         places = _nest(level, places)
-    return rows.join(places, "item").select("row.*", F.col("bin").alias("sequence_id"), "offset")
+    placed = rows.join(places.hint("shuffle_hash"), "item")
+    return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -52,14 +52,14 @@ def mix_by_words(documents: DataFrame) -> Mix:
     return mix_sources(documents, weights, sources=F.array("source"), size=word_count("text"))
 
 
-def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``documents`` lies in the training sequences, with a checksum of its ids.
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``documents`` for sequences of ``SEQUENCE_TOKENS``, with a checksum of each.
 
     ``tokenizer_dir`` holds ``TOKENIZER_FILE``, and defaults to the variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(documents, tokenizer, max_tokens=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of ``SEQUENCE_TOKENS`` tokens."""
-    return sequence_layout(read_corpus_table(spark, data_dir, "documents"))
+    pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:

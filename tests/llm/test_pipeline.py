@@ -52,7 +52,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(outputs):
 
 def test_a_run_gives_the_result_of_its_stages(spark, documents, outputs, tmp_path):
     pq.write_table(documents.toArrow(), tmp_path / "documents.parquet")
-    pieces = ["doc_id", "piece", "length", "ids_crc32"]
+    pieces = ["doc_id", "piece", "length", "ids"]
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert_rows(result.select(pieces), outputs["best_fit_packing"].select(pieces))
 

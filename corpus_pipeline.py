@@ -1,33 +1,38 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed token sequences.
 
-Each stage takes what the one before it kept. Its result is stored as Parquet in the cluster's shared
-folder, so a lost executor costs tasks of the running stage only.
+Each stage takes what the one before it kept. Its result is stored as Parquet in the cluster's
+shared folder, so a lost executor costs tasks of the running stage only. Every stage accepts null
+and repeated ids, further columns of any name, and an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocensus.llm.line_dedup import drop_common_lines
+from repocensus.llm.packing import assemble_sequences, pack_pieces
 from repocensus.llm.quality import assess_quality
-from repocensus.llm.queries import mix_by_words, sequence_layout
+from repocensus.llm.queries import SEQUENCE_TOKENS, mix_by_words, training_pieces
 from repocensus.llm.simhash import drop_near_duplicates
 from repocensus.llm.tables import read_corpus_table
 from repocensus.scratch import staged
+from repocensus.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the quality rules accept. Null and empty texts go; repeats share a fate."""
+    """Keep what the quality rules accept. Null and empty texts go; repeated rows share a fate."""
     return assess_quality(docs).kept()
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines and recount ``n_chars``. Every row stays; a null text becomes empty."""
+    """Drop boilerplate lines and recount ``n_chars``. Every row stays; null text becomes empty."""
     cleaned = drop_common_lines(docs, counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each SimHash group. Texts without words are a group."""
+    """Keep one row, with the smallest id, per SimHash group. Texts without words form a group."""
     return drop_near_duplicates(docs)
 
 
@@ -37,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included. A null text is the end token alone."""
-    return sequence_layout(docs)
+    """Tokenize every row, repeats included, and place its pieces. Null is the end token alone."""
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -51,8 +56,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the ``documents`` table in the folder ``sf_dir``."""
+    """Apply the ``STAGES`` to the table ``documents`` in the folder ``sf_dir``.
+
+    Returns a row per piece, with its token ``ids`` and its ``sequence_id`` and ``offset``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged(stage(spark, docs, sf_dir), bulky=True)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one Parquet row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="where the sequences go; must be new")
+    options = parser.parse_args()
+    placed = run(build_session("corpus-pipeline"), options.data_dir)
+    assemble_sequences(placed).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -23,7 +23,9 @@ def balanced_batches(items: DataFrame, key: str, weight: str, batches: int) -> D
     if batches < 1:
         raise ValueError("At least one batch is needed")
     items, size = checkpointed(items), F.col(weight)
-    heaviest = items.select(key, size).orderBy(size.desc(), key).take(HEAVY_ITEMS_PER_BATCH * batches)
+    by_weight = items.select(key, size).orderBy(size.desc(), key)
+    if not (heaviest := by_weight.take(HEAVY_ITEMS_PER_BATCH * batches)):
+        return items.withColumn("batch_no", F.lit(1))
     loads, batch_of = [(0, number) for number in range(1, batches + 1)], {}
     for name, amount in heaviest:
         load, batch_of[name] = loads[0]

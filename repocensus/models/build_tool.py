@@ -14,6 +14,9 @@ from repocensus.models.features import extension_mix
 from repocensus.models.training import Learner
 from repocensus.operators.indexers import tagged_repos
 
+# Most extensions are rare. Counting each once more for every tag would outweigh what was seen.
+SMOOTHING = 0.1
+
 
 def train_build_tool_model(lines: DataFrame, output: str) -> DataFrame:
     """``repo_id, known_tag, predicted_tag, confidence``, saving the model and its accuracy.
@@ -41,7 +44,7 @@ def _fit(examples: DataFrame, counts: dict) -> PipelineModel:
     tags = sorted(counts)
     indexed = examples.withColumn("label", F.array_position(F.lit(tags), F.col("label")) - 1)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=tags)
-    return PipelineModel([NaiveBayes().fit(indexed), naming])
+    return PipelineModel([NaiveBayes(smoothing=SMOOTHING).fit(indexed), naming])
 
 
 def _predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

@@ -83,16 +83,16 @@ def ingest_landed_listings(
     """Load the landed listings into a copy of the line table, twice, to show that a retry is safe."""
     output = output or scratch_path(spark)
     if not storage.exists(spark, table := table_path(output, "listing_lines")):
-        copy = f"{storage.make_temporary_folder(spark, output)}/copy"
+        copy = f"{storage.TemporaryFolder(spark, output).path}/copy"
         read_table(spark, data_dir, "listing_lines").write.parquet(copy)
         storage.rename(spark, copy, table)
 
     landed = read_table(spark, data_dir, "listing_files")
     root = unpack_files(landed, scratch_path(spark, "landing")) + "/"
-    gone = landed.where(F.col("content").isNull()).select(
-        F.concat(F.lit(root), "source_path"), F.lit(0), "modified_at"
-    )
-    files = match_files(spark, f"{globs.escape(root)}**", allow_none=True).union(gone)
+    found = match_files(spark, f"{globs.escape(root)}**", allow_none=True).drop("modified_at")
+    # Only the table knows when each file was first written, and which files should be there.
+    expected = landed.select(F.concat(F.lit(root), "source_path").alias("source_path"), "modified_at")
+    files = expected.join(found, "source_path", "left").fillna({"size_bytes": 0})
     for _ in range(2):
         ingest_files(files, output, "listing_lines", root=root)
     return read_table(spark, output, "listing_lines")

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark's default is eight times this, and both the JVM and the Python worker keep such buffers.
 _SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
+_FOLDERS_OF_CALL: ContextVar[list[storage.TemporaryFolder]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = storage.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}")
+        folder = storage.TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -29,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str = "output") -> str:
     """An unused path inside a new folder that lasts until the application ends."""
-    return f"{storage.make_temporary_folder(spark, shared_folder(spark))}/{name}"
+    folder = storage.TemporaryFolder(spark, shared_folder(spark))
+    _FOLDERS_OF_CALL.get([]).append(folder)
+    return f"{folder.path}/{name}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -48,3 +55,24 @@ def staged(rows: DataFrame, *, bulky: bool = False) -> DataFrame:
     spark = rows.sparkSession
     with default_settings(spark, _SMALL_ARROW_BATCHES):
         return write_table(rows, scratch_path(spark, "staged"), codec="zstd" if bulky else None)
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have ``operator`` stage its result and then delete the tables that it staged on the way.
+
+    This suits an operator whose result is much smaller than its intermediate tables.
+    """
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        token = _FOLDERS_OF_CALL.set(folders := [])
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _FOLDERS_OF_CALL.reset(token)
+        result = staged(result)
+        for folder in folders:
+            folder.remove()
+        return result
+
+    return run

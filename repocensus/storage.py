@@ -50,13 +50,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not create {folder}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a random name inside ``parent``, to last until the application ends."""
-    folder = f"{parent}/repocensus-{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    file_system, hadoop_path = _resolve(spark, folder)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+class TemporaryFolder:
+    """A new folder with a random name inside ``parent``, to last until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/repocensus-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Delete the folder before then."""
+        self._file_system.delete(self._made, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -164,3 +164,16 @@ def test_a_backlog_takes_two_commits_even_if_its_last_log_holds_most_lines(spark
     data_dir = write_tables(tmp_path / "data", {"log_lines": log_rows(logs)})
     assert_rows(rule_runs_resume(spark, data_dir, f"{tmp_path}/out"), plain.runs(logs))
     assert len(CommitFolder(spark, f"{tmp_path}/out").commits()) == 2
+
+
+def test_an_operator_can_leave_nothing_behind_but_its_result(spark):
+    given, on_the_way = scratch.staged(spark.range(3)), []
+
+    @scratch.keeps_only_its_result
+    def doubled(rows):
+        on_the_way.append(scratch.staged(rows.union(rows)))
+        return on_the_way[0].agg(F.sum("id"))
+
+    assert_rows(doubled(given), [(6,)])
+    assert not storage.exists(spark, on_the_way[0].inputFiles()[0])
+    assert given.count() == 3

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocensus.distributed.skew import spread_join
-from repocensus.scratch import checkpointed
+from repocensus.scratch import staged
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    links = checkpointed(links.where(F.col("node") != F.col("other")))
+    links = staged(links.where(F.col("node") != F.col("other")))
     while not _only_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = staged(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "root")
 
 
@@ -32,7 +32,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
     smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("other").alias("smallest"))
     # The centre of a large star is the smaller end of most of the links.
-    onward = spread_join(links.withColumnRenamed("other", "via"), smallest, ["via"], "left")
+    onward = spread_join(links.withColumnRenamed("other", "via"), staged(smallest), ["via"], "left")
     return onward.select("node", F.coalesce("smallest", "via").alias("other"))
 
 

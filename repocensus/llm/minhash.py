@@ -14,7 +14,7 @@ from repocensus.llm.classes import class_leaders, first_documents
 from repocensus.llm.columns import document_key
 from repocensus.llm.jaccard import verified_links
 from repocensus.llm.shingles import scrambled, shingle_hashes
-from repocensus.scratch import staged
+from repocensus.scratch import keeps_only_its_result, staged
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -44,6 +44,7 @@ def compare_minhash(text: Column, *others: Column, shingle_words: int = SHINGLE_
     return F.arrow_udf(lambda *texts: _compare(texts, shingle_words), result)(text, *others)
 
 
+@keeps_only_its_result
 def near_duplicate_classes(
     documents: DataFrame,
     *,
@@ -64,7 +65,8 @@ def near_duplicate_classes(
     Null texts and those without words form one class. Repeated rows are returned as often as they
     came. A null id names a class only if it has no other. Further columns are ignored.
     """
-    rows = documents.select(document_key().alias("document"), F.xxhash64("text").alias("node"), "text")
+    node = F.xxhash64("text").alias("node")
+    rows = documents.select(document_key().alias("document"), node, "text")
     signed = rows.withColumn("signature", minhash(F.col("text"), shingle_words))
     sketches = staged(signed.select("document", "node", _band_keys(band_rows).alias("buckets")))
     members = _shared_buckets(sketches.select("node", F.explode("buckets").alias("bucket")))
@@ -77,8 +79,9 @@ def near_duplicate_classes(
         return staged(verified_links(groups.distinct(), texts, shingle_words, min_similarity))
 
     is_first = F.col("node") == F.col("first")
-    links = verify(members.select(F.col("first").alias("group"), "node", is_first.alias("is_probe")))
-    links = links.union(verify(_unsettled_buckets(members.where(~is_first), links)))
+    stars = members.select(F.col("first").alias("group"), "node", is_first.alias("is_probe"))
+    roots = component_roots(verify(stars))
+    links = roots.union(verify(_unsettled_buckets(members.where(~is_first), roots)))
 
     leaders = staged(class_leaders(first_documents(sketches, "node"), links))
     classes = spread_join(sketches, leaders, ["node"])
@@ -98,9 +101,9 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return staged(spread_join(members, broadcast_if_few(shared), ["bucket"]).distinct())
 
 
-def _unsettled_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+def _unsettled_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The buckets that span several classes. Those with the same members get the same ``group``."""
-    rooted = members.join(component_roots(links), "node", "left")
+    rooted = members.join(roots, "node", "left")
     rooted = staged(rooted.select("bucket", "node", F.coalesce("root", "node").alias("root")))
     unsettled = (
         rooted.groupBy("bucket", "root")

@@ -35,7 +35,7 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _ROWS_AT_ONCE = 256
 
 _FORMATTED = (
-    "first_turn bigint, n_turns bigint, text string, "
+    "first_turn bigint, n_turns bigint, is_whole boolean, text string, "
     "loss_spans array<struct<start bigint, end bigint>>"
 )
 _AUDITED = (
@@ -79,12 +79,12 @@ TURN_FORMAT = ChatFormat(TURN_TEMPLATE, ["<turn>", "<text>", "</turn>"], {"train
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat = TURN_FORMAT, *, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``conv_id, first_turn, n_turns, text, loss_spans`` for rows of ``conv_id, turn, role, text``.
+    """Render rows of ``conv_id, turn, role, text`` as conversations.
 
-    ``loss_spans`` are the ranges of code points, from 0 and without their end, that the template
-    marks for generation. A conversation with turns from 0 to below ``turns_per_part`` is one row. A
-    longer one is rendered by several tasks; its rows, in the order of ``first_turn``, add up to the
-    same text.
+    The result has ``conv_id, first_turn, n_turns, is_whole, text, loss_spans``. The spans are the
+    ranges of code points, from 0 and without their end, that the template marks for generation. A
+    conversation with turns from 0 to below ``turns_per_part`` is one whole row. A longer one is
+    rendered by several tasks; its rows, in the order of ``first_turn``, add up to the same text.
 
     Turns go by ``turn``, null last, and then by role and text. Repeated rows are repeated turns. A
     null role or text is empty. Rows with a null ``conv_id`` form one conversation. Other columns are
@@ -99,10 +99,12 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest has to
-    be computed in order, so the parts of a conversation stream through one task.
+    be computed in order, so the parts of a long conversation are brought together and stream through
+    one task. Whole conversations are not shuffled.
     """
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(in_order.select("conv_id", "text", "loss_spans"), _audit, _AUDITED)
+    whole, parts = formatted.where("is_whole"), formatted.where("NOT is_whole")
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(whole, _audit, _AUDITED).union(_map_rows(in_order, _audit, _AUDITED))
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
@@ -162,6 +164,7 @@ def _render_parts(parts: Iterable[dict], chat_format: ChatFormat) -> Iterator[di
             "conv_id": part["conv_id"],
             "first_turn": part["first_turn"],
             "n_turns": len(messages),
+            "is_whole": len(messages) == part["total"],
             "text": rendering.text,
             "loss_spans": rendering.spans,
         }

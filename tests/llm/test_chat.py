@@ -46,7 +46,7 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
 def test_the_text_and_the_loss_spans_of_a_conversation(spark):
     turns = table(spark, "conversations", [(1, 1, "assistant", "😀</turn>"), (1, 0, "user", "a\\b")])
     text = "<turn>user<text>a\\\\b</turn>\n<turn>assistant<text>😀<\\/turn></turn>\n"
-    assert_rows(format_conversations(turns), [(1, 0, 2, text, [(49, 58)])])
+    assert_rows(format_conversations(turns), [(1, 0, 2, True, text, [(49, 58)])])
 
 
 def test_the_sample_survives_the_round_trip(spark, corpus_dir):

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, count, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -54,7 +54,9 @@ _DESCRIPTION = {
 _CATALOG = pa.schema({"archive": "string", **_DESCRIPTION})
 _INDEX = pa.schema({"filename": "string", "offset": "int64", "length": "int64", **_DESCRIPTION})
 _RECORDS = pa.schema({**_DESCRIPTION, "payload": "binary"})
-_REPORT = pa.schema({"source": "string", "archive": "string", "records": "int64", "error": "string"})
+_REPORT = pa.schema(
+    {"source": "string", "archive": "string", "records": "int64", "error": "string"}
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -64,9 +66,9 @@ def write_archives(
 ) -> DataFrame:
     """Write ``page_id, url, html`` as responses into whole-file gzip archives in a new ``folder``.
 
-    Returns their catalog: the ``archive`` and description of each record. The payload is the html in
-    UTF-8, and empty for null. A null url is written as ``about:blank`` and a null id is left out.
-    Every row gets a record, repeated or not. Other columns are ignored; no rows give no files.
+    Returns their catalog: the ``archive`` and description of each record. The payload is the html
+    in UTF-8, and empty for null. A null url is written as ``about:blank`` and a null id is left
+    out. Every row gets a record, repeated or not. Other columns are ignored; no rows give no files.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     output = _Folder(pages.sparkSession, folder)
@@ -83,10 +85,13 @@ def find_revisits(catalog: DataFrame, *, min_bytes: int = 0) -> DataFrame:
     ``page_id``. Null ids come last, and the record id decides between equal ones. ``catalog`` is a
     result of :func:`write_archives` or :func:`read_index`, so no payload is shuffled.
     """
-    responses = catalog.where((catalog.record_type == "response") & (catalog.payload_bytes >= min_bytes))
+    responses = catalog.where(F.col("record_type") == "response")
+    responses = responses.where(F.col("payload_bytes") >= min_bytes)
     payload = ["payload_digest", "payload_bytes"]
     ranked = F.struct(F.isnull("page_id").alias("no_id"), "page_id", "record_id", "url", "date")
-    originals = responses.groupBy(*payload).agg(F.min(ranked).alias("original"), F.count("*").alias("n"))
+    originals = responses.groupBy(*payload).agg(
+        F.min(ranked).alias("original"), F.count("*").alias("n")
+    )
     return (
         spread_join(responses, staged(originals.where(F.col("n") > 1)), payload)
         .where(F.col("record_id") != F.col("original.record_id"))
@@ -99,11 +104,12 @@ def normalise_archives(
 ) -> DataFrame:
     """Rewrite each distinct path in ``archive`` into a new ``folder``, one gzip member per record.
 
-    An input may be one gzip stream, many, or uncompressed. Records listed in ``revisits`` lose their
-    payload on the way. Beside each output lies its index, with a line of JSON per record.
+    An input may be one gzip stream, many, or uncompressed. Records listed in ``revisits`` lose
+    their payload on the way. Beside each output lies its index, with a line of JSON per record.
 
-    Returns ``source, archive, records, error`` per input. A damaged or missing input keeps the whole
-    records before the damage and has an ``error``; other failures of the storage fail the task.
+    Returns ``source, archive, records, error`` per input. A damaged or missing input keeps the
+    whole records before the damage and has an ``error``; other failures of the storage fail the
+    task.
     """
     spark = archives.sparkSession
     work = archives.select("archive").dropna().distinct()
@@ -112,11 +118,12 @@ def normalise_archives(
         listed = F.collect_list(F.struct("record_id", "original")).alias("revisits")
         work = work.join(revisits.groupBy("archive").agg(listed), "archive", "left")
     rewrite = partial(_normalise, output=_Folder(spark, folder), level=level)
-    return staged(work.repartitionByRange(tasks, "archive").mapInArrow(rewrite, from_arrow_schema(_REPORT)))
+    spread = work.repartitionByRange(tasks, "archive")
+    return staged(spread.mapInArrow(rewrite, from_arrow_schema(_REPORT)))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive, offset, length`` and the description of every record in a normalised ``folder``."""
+    """``archive, offset, length`` and the description of each record in a normalised folder."""
     folder = storage.qualify(spark, folder)
     reader = spark.read.schema(from_arrow_schema(_INDEX))
     index = reader.json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
@@ -130,7 +137,8 @@ def read_records(index: DataFrame) -> DataFrame:
     revisit has a null ``payload``, but the size and digest of the one that it stands for.
     """
     fetch = partial(_fetch_records, file_systems=FileSystems.of(index.sparkSession))
-    return index.select("archive", "offset", "length").mapInArrow(fetch, from_arrow_schema(_RECORDS))
+    places = index.select("archive", "offset", "length")
+    return places.mapInArrow(fetch, from_arrow_schema(_RECORDS))
 
 
 class _Folder:
@@ -156,9 +164,11 @@ def _write_pages(batches: Batches, output: _Folder, date: str, max_records: int)
         name = f"part-{first[0]:05d}-{number:05d}.warc.gz"
         archive, catalog = f"{output.path}/{name}", []
         with output.create(name) as file, gzip.GzipFile("", "wb", 1, file, mtime=0) as stream:
-            for place, (_, *page) in zip(count(), chain([first], pages)):
-                record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{archive}#{place}")
-                record = response(f"<{record_id.urn}>", date, *page)
+            for place, (_, page_id, url, html) in enumerate(chain([first], pages)):
+                # A repeated task may get its rows in another order, so the place is not enough.
+                identity = f"{archive}#{place}-{page_id}-{zlib.crc32(html)}"
+                record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, identity).urn}>"
+                record = response(record_id, date, page_id, url, html)
                 stream.write(record.to_bytes())
                 catalog.append({"archive": archive, **describe(record)})
                 if len(catalog) >= max_records or file.tell() >= ARCHIVE_BYTES:

@@ -13,10 +13,12 @@ REFERS_TO_PAGE_ID = "WARC-Refers-To-Page-ID"
 PAYLOAD_LENGTH = "WARC-Payload-Length"
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
-_MAX_LINE_BYTES = 1 << 24
+_MAX_READ_BYTES = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -28,9 +30,10 @@ class Record:
     version: str = "WARC/1.1"
 
     def get(self, name: str) -> str | None:
-        """The first field of that name, in any case."""
+        """The first field of that name, in any case. Bytes that are not UTF-8 become ``?``."""
         name = name.lower()
-        return next((value for key, value in self.fields if key.lower() == name), None)
+        value = next((value for key, value in self.fields if key.lower() == name), None)
+        return value and value.encode(errors="replace").decode()
 
     def number(self, name: str) -> int | None:
         """A field that holds a whole number."""
@@ -62,8 +65,10 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def response(record_id: str, date: str, page_id: int | None, url: str | None, html: bytes) -> Record:
-    """The record of a fetched page. Spaces and control characters in ``url`` are percent-encoded."""
+def response(
+    record_id: str, date: str, page_id: int | None, url: str | None, html: bytes
+) -> Record:
+    """The record of a fetched page. Spaces and controls in ``url`` are percent-encoded."""
     target = _NOT_IN_URI.sub(lambda found: f"%{ord(found[0]):02X}", url or "about:blank")
     fields = {
         "WARC-Type": "response",
@@ -95,7 +100,7 @@ def revisit(record: Record, original: Mapping[str, object]) -> Record:
 
 
 def describe(record: Record) -> dict[str, object]:
-    """What catalogs say of a record. Size and digest are measured, unless the payload is elsewhere."""
+    """What catalogs say of a record. Size and digest are measured, except for a revisit."""
     kind = record.get("WARC-Type")
     if kind == "revisit":
         digest = (record.get("WARC-Payload-Digest") or "").removeprefix("sha1:") or None
@@ -117,7 +122,7 @@ def describe(record: Record) -> dict[str, object]:
 
 def parse_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an uncompressed stream, one in memory at a time."""
-    while line := stream.readline(_MAX_LINE_BYTES):
+    while line := stream.readline(_MAX_READ_BYTES):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
@@ -126,14 +131,23 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         length = head.number("Content-Length")
         if length is None or length < 0:
             raise ValueError("A record does not state its length")
-        if len(block := stream.read(length)) < length:
+        yield Record(head.fields, _read_block(stream, length), line.decode().strip())
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a false length does not claim memory that the archive cannot fill."""
+    parts = []
+    while length:
+        if not (part := stream.read(min(length, _MAX_READ_BYTES))):
             raise EOFError("The archive ends inside a record")
-        yield Record(head.fields, block, line.decode().strip())
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
 
 
 def _read_fields(stream: BinaryIO) -> tuple[tuple[str, str], ...]:
     fields = []
-    while line := stream.readline(_MAX_LINE_BYTES).decode(errors="surrogateescape").rstrip("\r\n"):
+    while line := stream.readline(_MAX_READ_BYTES).decode(errors="surrogateescape").rstrip("\r\n"):
         if line[0] in " \t" and fields:
             name, value = fields.pop()
             value = f"{value} {line.lstrip()}"

@@ -12,8 +12,8 @@ from tests.support import assert_rows
 
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 6\r\n\r\nby: me\r\n\r\n",
-    b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http\r\ncontent-length: 37\r\n\r\n"
-    b"HTTP/1.1 200 OK\r\n\r\n\xff\r\n\r\nWARC/1.0\r\n\r\n!\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http\r\n"
+    b"content-length: 37\r\n\r\nHTTP/1.1 200 OK\r\n\r\n\xff\r\n\r\nWARC/1.0\r\n\r\n!\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
 ]
 
@@ -42,7 +42,9 @@ def test_a_single_stream_becomes_one_member_per_record_at_the_indexed_offsets(sp
     (report,) = normalise(spark, tmp_path, {"a.warc.gz": gzip.compress(b"".join(FOREIGN_RECORDS))})
     assert (report.records, report.error) == (3, None)
     archive, index = sorted((tmp_path / "out").iterdir())
-    content, places = archive.read_bytes(), [json.loads(line) for line in index.read_text().splitlines()]
+    content, places = archive.read_bytes(), [
+        json.loads(line) for line in index.read_text().splitlines()
+    ]
     members = [content[place["offset"] :][: place["length"]] for place in places]
     assert b"".join(members) == content
     assert [gzip.decompress(member) for member in members] == FOREIGN_RECORDS
@@ -60,10 +62,11 @@ def test_other_layouts_are_read_and_damage_is_reported(spark, tmp_path):
         "cut": gzip.compress(whole[: whole.index(b"200 OK")]),
         "junk": gzip.compress(whole + b"junk\r\n"),
         "gone": None,
+        "false length": whole.replace(b": 37", b": " + b"9" * 30),
     }
     reports = normalise(spark, tmp_path, archives)
     found = {Path(row.source).name: (row.records, bool(row.error)) for row in reports}
-    outcomes = [(3, False), (3, False), (0, False), (1, True), (3, True), (0, True)]
+    outcomes = [(3, False), (3, False), (0, False), (1, True), (3, True), (0, True), (1, True)]
     assert found == dict(zip(archives, outcomes))
 
 

@@ -34,7 +34,7 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 class Forest:
-    """Disjoint sets over ``range(size)``, which reduce any number of links to fewer than ``size``."""
+    """Disjoint sets over ``range(size)``, which reduce any links to fewer than ``size``."""
 
     LINKS = "node bigint, root bigint"
 

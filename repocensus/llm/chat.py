@@ -73,7 +73,9 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
-TURN_FORMAT = ChatFormat(TURN_TEMPLATE, ["<turn>", "<text>", "</turn>"], {"trained_role": "assistant"})
+TURN_FORMAT = ChatFormat(
+    TURN_TEMPLATE, ["<turn>", "<text>", "</turn>"], {"trained_role": "assistant"}
+)
 
 
 def format_conversations(
@@ -87,20 +89,20 @@ def format_conversations(
     rendered by several tasks; its rows, in the order of ``first_turn``, add up to the same text.
 
     Turns go by ``turn``, null last, and then by role and text. Repeated rows are repeated turns. A
-    null role or text is empty. Rows with a null ``conv_id`` form one conversation. Other columns are
-    ignored, and an empty table gives no rows.
+    null role or text is empty. Rows with a null ``conv_id`` form one conversation. Other columns
+    are ignored, and an empty table gives no rows.
     """
     render = partial(_render_parts, chat_format=chat_format)
     return _map_rows(_parts(turns, turns_per_part), render, _FORMATTED)
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
-    """Read conversations back from their text in ``TURN_FORMAT``, and give digests of what is there.
+    """Read conversations back from their text in ``TURN_FORMAT``, and digest what is there.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest has to
-    be computed in order, so the parts of a long conversation are brought together and stream through
-    one task. Whole conversations are not shuffled.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest has
+    to be computed in order, so the parts of a long conversation are brought together and stream
+    through one task. Whole conversations are not shuffled.
     """
     whole, parts = formatted.where("is_whole"), formatted.where("NOT is_whole")
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
@@ -108,7 +110,7 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """``conv_id, first_turn, total, messages``, never with more than ``turns_per_part`` messages."""
+    """``conv_id, first_turn, total, messages``, with at most ``turns_per_part`` messages."""
     band = F.floor(F.col("turn") / turns_per_part).alias("band")
     rows = turns.select(
         F.struct("conv_id", band).alias("stretch"),
@@ -158,7 +160,9 @@ def _map_rows(rows: DataFrame, transform, columns: str) -> DataFrame:
 def _render_parts(parts: Iterable[dict], chat_format: ChatFormat) -> Iterator[dict]:
     escape = chat_format.escape
     for part in parts:
-        messages = [{"role": escape(m["role"]), "content": escape(m["text"])} for m in part["messages"]]
+        messages = [
+            {"role": escape(m["role"]), "content": escape(m["text"])} for m in part["messages"]
+        ]
         rendering = chat_format.template.render(messages, part["first_turn"], part["total"])
         yield {
             "conv_id": part["conv_id"],

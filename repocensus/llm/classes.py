@@ -16,7 +16,7 @@ def first_documents(documents: DataFrame, group: str) -> DataFrame:
 
 
 def class_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, leader`` for a table of ``node, document``: the first document that ``links`` reach."""
+    """``node, leader`` for rows of ``node, document``: the first document that ``links`` reach."""
     rooted = nodes.select("node", "document").join(component_roots(links), "node", "left")
     rooted = staged(rooted.withColumn("root", F.coalesce("root", "node")))
     leaders = staged(first_documents(rooted, "root").withColumnRenamed("document", "leader"))

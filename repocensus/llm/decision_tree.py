@@ -60,7 +60,9 @@ def grow_tree(
     return DecisionTree(*map(np.array, zip(*nodes)))
 
 
-def _best_split(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+def _best_split(
+    features: np.ndarray, labels: np.ndarray, min_leaf: int
+) -> tuple[int, float] | None:
     """The feature and threshold that lower the impurity most, if any does."""
     count, positives = len(labels), labels.sum()
     if count < 2 * min_leaf:

@@ -1,8 +1,8 @@
 """Token ids for batches of texts, from a ``tokenizers`` file.
 
-The library spends most of its time on normalising and splitting, and does so for every occurrence of
-a word. Where a tokenizer is known never to look across white space, the same ids can be had several
-times faster by encoding each distinct word once.
+The library spends most of its time on normalising and splitting, and does so for every occurrence
+of a word. Where a tokenizer is known never to look across white space, the same ids can be had
+several times faster by encoding each distinct word once.
 """
 
 import json
@@ -119,7 +119,7 @@ class _WordEncoder:
         return _joined(ids, np.arange(0, len(ids) + 1, 2))
 
     def _look_up(self, parts: pa.Array) -> pa.ListArray:
-        """The ids of distinct ``parts``. Those met first, and so the common ones, are remembered."""
+        """The ids of distinct ``parts``. Those met first, mostly common ones, are remembered."""
         places = pc.index_in(parts, self.known).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         is_stem = pc.match_substring_regex(parts.take(new), _STEM).to_numpy(zero_copy_only=False)

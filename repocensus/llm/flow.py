@@ -16,7 +16,7 @@ STEPS_PER_EPOCH = 8
 def capped_shares(
     total: float, weights: Mapping[Source, float], caps: Mapping[Source, int]
 ) -> dict[Source, float]:
-    """Share ``total`` by weight. What exceeds a source's cap is shared among the others likewise."""
+    """Share ``total`` by weight. What exceeds a source's cap is shared likewise by the rest."""
     shares = dict.fromkeys(weights, 0.0)
     exact = {source: Fraction(weight) for source, weight in weights.items() if weight > 0}
     left, weight_left = Fraction(total), sum(exact.values())
@@ -84,7 +84,7 @@ class _Network:
         return True
 
     def _find_path(self, pattern: Pattern):
-        """A source of ``pattern``, the flows to move to make room there, and the quota they fill."""
+        """A source of ``pattern``, the flows that make room there, and the quota they fill."""
         came_from = {source: None for source in pattern if source not in self.saturated}
         queue = deque(came_from)
         while queue:

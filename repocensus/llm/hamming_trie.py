@@ -1,13 +1,13 @@
 """A self-join of 64-bit values within a Hamming distance, by walking a binary trie against itself.
 
-The walk visits pairs of nodes of equal depth, counts the bits in which their paths differ, and gives
-a pair up once that count exceeds the budget. Spark walks the top of the trie, and goes on below any
-pair of nodes that is too large for one task. Tasks walk the rest.
+The walk visits pairs of nodes of equal depth, counts the bits in which their paths differ, and
+gives a pair up once that count exceeds the budget. Spark walks the top of the trie, and goes on
+below any pair of nodes that is too large for one task. Tasks walk the rest.
 
 Near the root every node exists, so that is where a budget is costly. Two values within the budget
 either spend at most half of it on their high 32 bits, or less than half on their low ones. So the
-trie is walked twice, the second time with the halves swapped, and each walk allows only that smaller
-amount in its upper 32 levels. No pair is lost.
+trie is walked twice, the second time with the halves swapped, and each walk allows only that
+smaller amount in its upper 32 levels. No pair is lost.
 """
 
 from collections.abc import Iterator
@@ -107,8 +107,8 @@ def close_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Walk on from a pair of nodes at ``depth``, and yield the places of values that are close.
 
-    ``values`` holds the sorted values of both nodes, or of one that is paired with itself. A node is
-    a range of that array, and its children meet where the next bit turns to 1.
+    ``values`` holds the sorted values of both nodes, or of one that is paired with itself. A node
+    is a range of that array, and its children meet where the next bit turns to 1.
     """
     paths = values >> np.uint64(_BITS - depth)
     border = int(np.searchsorted(paths, paths[0], "right"))

@@ -1,9 +1,10 @@
 """A web page as a flat list of text blocks, with the features that tell content from boilerplate.
 
-Word counts and link densities of a block and its neighbours are the features of Kohlschütter et al.,
-"Boilerplate Detection using Shallow Text Features" (2010). Those alone cannot tell a short paragraph
-from an advert, or a long comment from the article, so a few facts about the surrounding markup join
-them. The scan forgives broken markup and takes time linear in the page. Runs inside tasks.
+Word counts and link densities of a block and its neighbours are the features of Kohlschütter et
+al., "Boilerplate Detection using Shallow Text Features" (2010). Those alone cannot tell a short
+paragraph from an advert, or a long comment from the article, so a few facts about the surrounding
+markup join them. The scan forgives broken markup and takes time linear in the page. Runs inside
+tasks.
 """
 
 import html
@@ -36,8 +37,8 @@ _OUTSIDE = 99
 
 # Groups of HTML elements, by what they mean for the text.
 _INLINE = frozenset(
-    "a abbr acronym area b base bdi bdo big cite code col data del dfn em embed font i img input ins "
-    "kbd label link mark meta nobr param picture q rp rt ruby s samp small source span strike "
+    "a abbr acronym area b base bdi bdo big cite code col data del dfn em embed font i img input "
+    "ins kbd label link mark meta nobr param picture q rp rt ruby s samp small source span strike "
     "strong sub sup time track tt u var wbr".split()
 )
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
@@ -51,11 +52,11 @@ _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th",
 
 # Words in classes, ids and roles that name the furniture of a page, or its content.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer form "
-    "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply respond search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot "
+    "footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply respond search share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -274,8 +275,8 @@ def _describe_containers(blocks: list[_Block]) -> dict[_Element, tuple[float, bo
 
     def describe(own: list[_Block]) -> tuple[float, bool]:
         linked = sum(block.words * block.link_density for block in own)
-        opens_with_label = len(own) > 1 and own[0].words <= 6 and own[0].element.tag not in _HEADINGS
-        return round(linked / sum(block.words for block in own), 1), opens_with_label
+        is_label = own[0].words <= 6 and own[0].element.tag not in _HEADINGS
+        return round(linked / sum(block.words for block in own), 1), is_label and len(own) > 1
 
     return {container: describe(own) for container, own in contents.items()}
 

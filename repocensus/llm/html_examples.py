@@ -51,7 +51,7 @@ class _Page:
         return f"<html><body>{before}{''.join(middle)}{after}</body></html>"
 
     def _article(self) -> str:
-        """An article has a main heading or is marked as one. With neither, nothing would tell it."""
+        """An article has a main heading or is marked as one. Else nothing would tell it."""
         title = self._chance.choice(["h1", "h1", "h1", "h1", "h2", None])
         parts = [self._main(title, 1, 14)] if title else []
         title_parts = len(parts)

@@ -20,9 +20,9 @@ def extract_main_text(pages: DataFrame, classifier: DecisionTree | None = None)
     """Replace ``html`` by ``text``: the blocks of the article, in order, joined by line feeds.
 
     Without a ``classifier``, one is trained on the built-in examples. The whole page is read,
-    however long or malformed it is. A null or empty page, or one with nothing but boilerplate, gives
-    an empty text. Each row is handled alone and nothing is shuffled, so repeated rows and nulls in
-    other columns pass through. A column that is already named ``text`` is replaced.
+    however long or malformed it is. A null or empty page, or one with nothing but boilerplate,
+    gives an empty text. Each row is handled alone and nothing is shuffled, so repeated rows and
+    nulls in other columns pass through. A column that is already named ``text`` is replaced.
     """
     tree = classifier or fit_block_classifier(labelled_pages())
 
@@ -35,8 +35,8 @@ def extract_main_text(pages: DataFrame, classifier: DecisionTree | None = None)
 def train_block_classifier(labelled: DataFrame, *, max_pages: int = 2000) -> DecisionTree:
     """Learn from rows of ``html, main_text``; of more than ``max_pages``, from a fixed sample.
 
-    A block is content if it is one of the lines of ``main_text``. Rows with a null are left out, and
-    it is an error if no block remains.
+    A block is content if it is one of the lines of ``main_text``. Rows with a null are left out,
+    and it is an error if no block remains.
     """
     pages = labelled.select("html", "main_text").dropna()
     return fit_block_classifier(pages.orderBy(F.xxhash64("html", "main_text")).take(max_pages))

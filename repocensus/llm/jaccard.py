@@ -22,9 +22,9 @@ def verified_links(
 ) -> DataFrame:
     """Links that connect each probe with every member of its group that is similar enough.
 
-    ``groups`` has ``group, node, is_probe``, and ``texts`` has ``node, text, bytes``. The probes and
-    the members of a group are each dealt into blocks of bounded size. A task compares one block of
-    each kind by a matrix product, and returns only a spanning forest of the similar pairs.
+    ``groups`` has ``group, node, is_probe``, and ``texts`` has ``node, text, bytes``. The probes
+    and the members of a group are each dealt into blocks of bounded size. A task compares one block
+    of each kind by a matrix product, and returns only a spanning forest of the similar pairs.
     """
     sized = staged(groups.join(texts.select("node", "bytes"), "node"))
     weight = F.greatest("bytes", F.lit(_LEAST_BYTES))

@@ -1,8 +1,8 @@
 """A model of rules that vote on a hidden yes-or-no label, learned without any labels.
 
 Each rule is right with its own accuracy whenever it votes, independently of the others, and an
-abstention says nothing (Ratner et al., "Data Programming", 2016). Rows with equal votes are alike to
-the model, so it needs only one count per pattern of votes.
+abstention says nothing (Ratner et al., "Data Programming", 2016). Rows with equal votes are alike
+to the model, so it needs only one count per pattern of votes.
 """
 
 from collections.abc import Mapping
@@ -26,7 +26,7 @@ _MAX_STEPS = 10_000
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good rows, each rule's accuracy by its name, and whether the fit came to rest."""
+    """The share of good rows, each rule's accuracy, and whether the fit came to rest."""
 
     good_share: float
     accuracies: Mapping[str, float]

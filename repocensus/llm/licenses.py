@@ -16,7 +16,8 @@ from repocensus.scratch import staged
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = (
-    r"(?i)(?:\A|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/.]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?\z"
+    r"(?i)(?:\A|/)(?:(?:un)?licen[sc]e|copying)"
+    r"(?:[-_][^/.]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?\z"
 )
 
 
@@ -80,7 +81,7 @@ def _folder(repo: Column, names: Column) -> Column:
 
 
 def _with_statements(rows: DataFrame, index: LicenseIndex) -> DataFrame:
-    """Replace ``candidate`` by the licence that it has ``stated``, and the ``score`` of the match."""
+    """Replace ``candidate`` by the licence that it has ``stated``, and its ``score``."""
 
     def identify(batches):
         for batch in batches:
@@ -102,7 +103,7 @@ def _with_statements(rows: DataFrame, index: LicenseIndex) -> DataFrame:
 
 
 def _nearest_licenses(stated: DataFrame) -> DataFrame:
-    """``folder, above``: what the deepest folder with licence files says, on the way to the root."""
+    """``folder, above``: what the nearest folder with licence files says."""
     licensed = (
         stated.where("is_license_file")
         .groupBy(F.col("folder").alias("ancestor"))

@@ -13,12 +13,12 @@ _HASH = ["hash_high", "hash_low"]
 def drop_common_lines(
     documents: DataFrame, *, min_documents: int = 5, min_chars: int = 40, counts: bool = True
 ) -> DataFrame:
-    """Take the common lines out of ``text``. ``counts`` adds ``n_lines`` (before) and ``n_dropped``.
+    """Take the common lines out of ``text``. ``counts`` adds ``n_dropped`` of ``n_lines``.
 
     Lines end at line feeds. A line's key is the line without ASCII white space at its ends and with
     A to Z in lower case. A key of ``min_chars`` code points or more that ``min_documents`` or more
-    documents hold is common. Its lines stay only in the largest ``doc_id`` among them, so the corpus
-    loses no content altogether. Keys are compared by a 128-bit hash.
+    documents hold is common. Its lines stay only in the largest ``doc_id`` among them, so the
+    corpus loses no content altogether. Keys are compared by a 128-bit hash.
 
     Every row is returned with all its columns; those named like the added ones are replaced. A null
     or empty text is one empty line and comes back empty. Rows that share a ``doc_id`` count as one
@@ -60,7 +60,7 @@ def drop_common_lines(
 
 
 def _hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """``document, position`` and the key's hash, for every line that is long enough to be dropped."""
+    """``document, position`` and the key's hash, for every line long enough to be dropped."""
     keyed = documents.select(document_key().alias("document"), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     return (

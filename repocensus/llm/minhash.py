@@ -54,12 +54,13 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """``doc_id, class_id`` for every row: the smallest id that a chain of near copies leads to.
 
-    Texts are candidates if they agree in a band of ``band_rows`` minima, and near copies if the exact
-    Jaccard similarity of their shingle sets is ``min_similarity`` or more. With the defaults, three
-    in a million pairs right at the threshold are not candidates. No candidate is lost after that.
+    Texts are candidates if they agree in a band of ``band_rows`` minima, and near copies if the
+    exact Jaccard similarity of their shingle sets is ``min_similarity`` or more. With the defaults,
+    three in a million pairs right at the threshold are not candidates. No candidate is lost after
+    that.
 
-    Equal texts, told by a 64-bit hash, are folded first. Each text in a bucket is then compared with
-    the bucket's first. That settles a group of near copies of any size in linear work. Where a
+    Equal texts, told by a 64-bit hash, are folded first. Each text in a bucket is then compared
+    with the bucket's first. That settles a group of near copies of any size in linear work. Where a
     bucket still holds several classes, those outside its largest are compared with all the others.
 
     Null texts and those without words form one class. Repeated rows are returned as often as they
@@ -121,7 +122,7 @@ def _unsettled_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _minima(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    """With odd ``a``, ``a * x + b`` permutes 64-bit numbers, and its high half is a universal hash."""
+    """With odd ``a``, ``a * x + b`` permutes 64-bit numbers. Its high half is a universal hash."""
     factors, addends = scrambled(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64)).reshape(2, -1)
     numbered = texts.dictionary_encode(null_encoding="encode")
     distinct = numbered.dictionary

@@ -1,8 +1,8 @@
 """Mixing sources to target weights, where a document may belong to several sources.
 
 Documents with the same set of sources form a pattern. A minimum-cost flow decides how many tokens
-each pattern gives to each of its sources. The documents of a pattern are then thought of as lying on
-a loop, in the order of a seeded draw, and each source takes the next stretch of that loop.
+each pattern gives to each of its sources. The documents of a pattern are then thought of as lying
+on a loop, in the order of a seeded draw, and each source takes the next stretch of that loop.
 
 Only the draws at the ends of the stretches have to be found. The documents themselves are neither
 sorted nor shuffled, so a source of any size costs the same per row.
@@ -41,14 +41,15 @@ class Mix:
     """The outcome of :func:`mix_sources`.
 
     ``sources`` has a row per source, with ``source, weight, source_size, target`` and the tokens
-    ``routed`` to it. Those fall short of the target only where sources compete for shared documents.
+    ``routed`` to it. Those fall short of the target only where sources compete for shared
+    documents.
     """
 
     sources: DataFrame
     _chosen: DataFrame
 
     def choices(self) -> DataFrame:
-        """Per row: ``doc_id, sources, size``, its ``copies``, and ``shares``, the same by source."""
+        """Per row: ``doc_id, sources, size``, its ``copies``, and their ``shares`` by source."""
         sources = F.col("pattern").alias("sources")
         return self._chosen.select("row.doc_id", sources, "size", "copies", "shares")
 
@@ -76,10 +77,10 @@ def mix_sources(
     """Choose how often to take each row, so that the sources share ``budget`` tokens by weight.
 
     ``sources`` is the array of a row's sources and ``size`` its number of tokens. ``weights`` is a
-    mapping, or a function that makes one from the sources found, in code point order with null last.
-    The budget defaults to the size of the corpus. No row is taken more than ``max_epochs`` times, so
-    a target stops at that multiple of its source's size and the excess goes to the other sources.
-    Each end of a stretch is off by at most half a document.
+    mapping, or a function that makes one from the sources found, in code point order with null
+    last. The budget defaults to the size of the corpus. No row is taken more than ``max_epochs``
+    times, so a target stops at that multiple of its source's size and the excess goes to the other
+    sources. Each end of a stretch is off by at most half a document.
 
     Null is a source like any other. Rows are never taken if their size is null or not positive, or
     if none of their sources has a weight. The choice depends only on the rows and ``seed``; rows
@@ -165,8 +166,8 @@ def _stretches(
 def _draws_at(draws: DataFrame, cuts: set[tuple[Pattern, int]]) -> dict[tuple[Pattern, int], int]:
     """For each pattern and position, the draw below which the sizes sum most nearly to it.
 
-    Draws are uniform, so their leading bits split a pattern into even lanes. Totals per lane tell in
-    which one a position falls, and only that lane is sorted.
+    Draws are uniform, so their leading bits split a pattern into even lanes. Totals per lane tell
+    in which one a position falls, and only that lane is sorted.
     """
     positions = _small_table(
         draws.sparkSession,

@@ -1,9 +1,9 @@
 """Best-fit packing of pieces into training sequences, by levels.
 
-The pieces are dealt into groups, and each group is packed by best fit in decreasing order. Bins that
-come out nearly full are done. The others move up as the items of the next level, where the leftovers
-of several groups meet and are packed again. Only ids and lengths take part, and no group outgrows
-its limit at any level.
+The pieces are dealt into groups, and each group is packed by best fit in decreasing order. Bins
+that come out nearly full are done. The others move up as the items of the next level, where the
+leftovers of several groups meet and are packed again. Only ids and lengths take part, and no group
+outgrows its limit at any level.
 """
 
 import math
@@ -56,8 +56,8 @@ def pack_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id, length``, its ``ids``, and ``doc_ids`` and ``offsets``.
 
-    ``placed`` is the result of :func:`pack_pieces` for token pieces. The offsets are where attention
-    has to be reset.
+    ``placed`` is the result of :func:`pack_pieces` for token pieces. The offsets are where
+    attention has to be reset.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(

@@ -22,10 +22,10 @@ def token_pieces(
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for the whole ``text`` of every row.
 
-    A document is its token ids followed by ``end_id``. One that is longer than ``max_tokens`` is cut
-    into pieces of that length, of which the last may be shorter. ``piece`` counts from 0, ``start``
-    is the number of the document's ids before the piece, and ``ids`` holds little-endian unsigned
-    32-bit integers.
+    A document is its token ids followed by ``end_id``. One that is longer than ``max_tokens`` is
+    cut into pieces of that length, of which the last may be shorter. ``piece`` counts from 0,
+    ``start`` is the number of the document's ids before the piece, and ``ids`` holds little-endian
+    unsigned 32-bit integers.
 
     A null or empty text is ``end_id`` alone. Every row gives its own pieces, whether its id is null
     or repeated, and other columns are ignored. ``tokenizer_file`` is read here and sent along with

@@ -69,7 +69,7 @@ class Assessment:
     _judged: DataFrame
 
     def scores(self) -> DataFrame:
-        """Per row: ``doc_id``, the signals, ``base_failed``, ``kept``, ``quality`` and ``votes``."""
+        """Per row: ``doc_id``, the signals, and ``base_failed, kept, quality, votes``."""
         verdicts = ["base_failed", "kept", "quality", "votes"]
         return self._judged.select("row.doc_id", "signals.*", *verdicts)
 

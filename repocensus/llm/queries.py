@@ -87,7 +87,7 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
+    """Each document's SimHash in hexadecimal, and the first of its group of near copies."""
     components = simhash_components(read_corpus_table(spark, data_dir, "documents"))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

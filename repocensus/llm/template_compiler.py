@@ -1,12 +1,12 @@
 """From a chat template to Python closures that render conversations.
 
-The syntax tree is first folded: whatever depends only on constants is computed, dead branches go, and
-neighbouring texts merge. Each node that is left becomes one closure.
+The syntax tree is first folded: whatever depends only on constants is computed, dead branches go,
+and neighbouring texts merge. Each node that is left becomes one closure.
 
 A template cannot leave its sandbox, because it is never turned into Python source, and the only
-things it can do to a value are those in ``_OPERATIONS``. None of them reads an attribute. Its single
-loop runs over the messages, and a turn cannot pass values on to the next. So the work is linear in
-the conversation, and any stretch of turns can be rendered without the others.
+things it can do to a value are those in ``_OPERATIONS``. None of them reads an attribute. Its
+single loop runs over the messages, and a turn cannot pass values on to the next. So the work is
+linear in the conversation, and any stretch of turns can be rendered without the others.
 """
 
 import operator
@@ -139,7 +139,7 @@ class Template:
     def render(
         self, messages: Sequence[dict[str, str]], first: int = 0, total: int | None = None
     ) -> Rendering:
-        """Render ``messages`` as the turns from place ``first`` on, in a conversation of ``total``."""
+        """Render ``messages`` as the turns from place ``first`` on, out of ``total``."""
         total = first + len(messages) if total is None else total
         rendering, scope = Rendering(), {}
         try:

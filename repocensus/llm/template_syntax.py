@@ -1,17 +1,22 @@
 """The syntax of chat templates, a small part of Jinja's.
 
-=============================================== ================================================
-``{{ expression }}``                            writes a value
-``{% if c %} {% elif c %} {% else %} {% endif %}``  chooses
-``{% for message in messages %} {% endfor %}``  repeats for each turn
-``{% set name = expression %}``                 names a value
-``{% generation %} {% endgeneration %}``        marks what the model is to learn
-``{# ... #}``                                   is a comment
-=============================================== ================================================
-
-A ``-`` just inside a delimiter removes the white space on that side. Expressions have strings, whole
-numbers, ``true``, ``false``, ``none``, lists, ``a.b``, ``a[b]``, filters such as ``a | trim``, the
-operators ``% + - ~ == != < <= > >= in not and or``, and ``a if c else b``. There are no calls.
+``{{ expression }}``
+    writes a value
+``{% if c %} ... {% elif c %} ... {% else %} ... {% endif %}``
+    chooses
+``{% for message in messages %} ... {% endfor %}``
+    repeats for each turn
+``{% set name = expression %}``
+    names a value
+``{% generation %} ... {% endgeneration %}``
+    marks what the model is to learn
+``{# ... #}``
+    is a comment
+
+A ``-`` just inside a delimiter removes the white space on that side. Expressions have strings,
+whole numbers, ``true``, ``false``, ``none``, lists, ``a.b``, ``a[b]``, filters such as ``a |
+trim``, the operators ``% + - ~ == != < <= > >= in not and or``, and ``a if c else b``. There are no
+calls.
 """
 
 import re
@@ -83,7 +88,8 @@ _OPENING = re.compile(r"(\{[{%#])(-?)")
 _COMMENT_END = re.compile(r"(-?)#\}")
 _TOKEN = re.compile(
     r"""\s*(?:(?P<trim>-?)(?P<closing>\}\}|%\})
-    |(?P<token>"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[A-Za-z_]\w*|[0-9]+|[=!<>]=|[-+~%<>=|.,()\[\]]))""",
+    |(?P<token>"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'
+        |[A-Za-z_]\w*|[0-9]+|[=!<>]=|[-+~%<>=|.,()\[\]]))""",
     re.VERBOSE | re.DOTALL,
 )
 _CLOSING = {"{{": "}}", "{%": "%}"}

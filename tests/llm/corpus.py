@@ -48,7 +48,9 @@ def prose(seed: int, sentences: int = 10) -> str:
     chance = random.Random(seed)
 
     def word(place: int) -> str:
-        return "".join(chance.choices(_SYLLABLES, k=3)) if place % 3 else chance.choice(_FUNCTION_WORDS)
+        return "".join(
+            chance.choices(_SYLLABLES, k=3)
+        ) if place % 3 else chance.choice(_FUNCTION_WORDS)
 
     return " ".join(" ".join(map(word, range(10))).capitalize() + "." for _ in range(sentences))
 

@@ -25,7 +25,9 @@ def digests(turns) -> list[tuple]:
     for conv_id, own in conversations.items():
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         learned = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        said_digest, learned_digest = (hashlib.sha256(t.encode()).hexdigest() for t in (said, learned))
+        said_digest, learned_digest = (
+            hashlib.sha256(t.encode()).hexdigest() for t in (said, learned)
+        )
         rows.append((conv_id, len(own), said_digest, len(learned), learned_digest))
     return rows
 
@@ -63,7 +65,9 @@ def test_odd_turns_survive_the_round_trip(spark):
 
 
 def test_a_long_conversation_is_rendered_in_bounded_parts(spark):
-    turns = [(1, turn * turn // 7, "user", "x") for turn in range(40)] + [(1, None, "user", "y")] * 9
+    turns = [(1, turn * turn // 7, "user", "x") for turn in range(40)] + [
+        (1, None, "user", "y")
+    ] * 9
     formatted = format_conversations(table(spark, "conversations", turns), FORMAT, turns_per_part=4)
     parts = formatted.orderBy("first_turn").collect()
     assert max(part.n_turns for part in parts) == 4

@@ -23,15 +23,18 @@ LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a><li><a href=/c>Sh
 COMMENT = f"<div><div><a href=/u>Reader</a></div><p>{prose(4, 4)}</p></div>"
 
 LAYOUTS = {
-    "elements": f"""<header><h1><a href=/>Site</a></h1><p>{prose(5, 1)}</p></header><nav>{LINKS}</nav>
-        <main><article>{BODY}<footer>Filed under things</footer></article>
+    "elements": f"""<header><h1><a href=/>Site</a></h1><p>{prose(5, 1)}</p></header>
+        <nav>{LINKS}</nav><main><article>{BODY}<footer>Filed under things</footer></article>
         <section class="comments"><h2>Replies</h2><article>{COMMENT * 9}</article></section></main>
         <aside><p>{prose(6)}</aside><form><p>{prose(7, 2)}</form><footer>{prose(8, 3)}</footer>""",
-    "classes": f"""<body class="has-sidebar"><form id="page"><div class="cookieBanner">{prose(5, 3)}</div>
-        <div id="main-menu">{LINKS}</div><div class="wrap with-sidebar"><div class="post-body">{BODY}
+    "classes": f"""<body class="has-sidebar"><form id="page">
+        <div class="cookieBanner">{prose(5, 3)}</div>
+        <div id="main-menu">{LINKS}</div>
+        <div class="wrap with-sidebar"><div class="post-body">{BODY}
         <div class="ad-slot">{prose(6, 2)}</div></div><div id="sidebar"><p>{prose(7, 3)}</div></div>
         <div id="comments">{COMMENT}</div><div id="footer">{prose(8, 1)}</div></form>""",
-    "bare": f"""<div>{LINKS}</div><div>{prose(5, 2)}</div><div><div>{BODY}</div><div>{LINKS}</div></div>
+    "bare": f"""<div>{LINKS}</div><div>{prose(5, 2)}</div>
+        <div><div>{BODY}</div><div>{LINKS}</div></div>
         <div><h3>3 replies</h3>{COMMENT * 3}</div><div><p>{prose(8, 1)}</p></div>""",
     "table": f"""<table><tr><td colspan=2><a href=/>Site</a> | <a href=/b>Shop</a><tr><td>{LINKS}
         <td>{BODY}<tr><td colspan=2>{prose(8, 1)}</table>""",
@@ -65,7 +68,9 @@ def test_a_block_knows_the_words_and_links_of_its_neighbours():
     assert features[1, :6].tolist() == [4, 0.25, 1, 1, 2, 0]
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<a href='", "<!--", "</p>", "<", "<p a=\"", "<h1>x</h1>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<a href='", "<!--", "</p>", "<", "<p a=\"", "<h1>x</h1>"]
+)
 def test_hostile_pages_take_linear_time(unit, classifier):
     start = time.process_time()
     main_text(unit * 50_000, classifier)
@@ -73,7 +78,9 @@ def test_hostile_pages_take_linear_time(unit, classifier):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=&'\" x", *re.findall("<[^>]+>", "".join(LAYOUTS.values()))])))
+@given(
+    st.lists(st.sampled_from([*"<>/=&'\" x", *re.findall("<[^>]+>", "".join(LAYOUTS.values()))]))
+)
 def test_no_soup_of_tags_fails(classifier, parts):
     assert "\n\n" not in main_text("".join(parts), classifier)
 
@@ -120,5 +127,7 @@ def test_nulls_repeats_long_pages_and_clashing_columns(spark):
 
 def test_own_labels_teach_another_notion_of_content(spark):
     labelled = [(page, "Home\nAbout us\nShop") for page in LAYOUTS.values()] * 9 + [(None, None)]
-    tree = html_extraction.train_block_classifier(table(spark, "html string, main_text string", labelled))
+    tree = html_extraction.train_block_classifier(
+        table(spark, "html string, main_text string", labelled)
+    )
     assert main_text(LAYOUTS["classes"], tree) == "Home\nAbout us\nShop"

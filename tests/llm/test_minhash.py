@@ -38,7 +38,9 @@ def test_the_matrix_product_gives_exact_jaccard_similarities(texts):
 def test_likeness_estimates_the_similarity_of_whole_texts(spark):
     text, long = prose(1, 50), prose(2, 20_000)
     pairs = [(text, edited(text, changes, changes)) for changes in range(0, 200, 5)]
-    pairs += [(long, long[: len(long) // 2] + prose(3, 10_000)), (None, " "), ("a b", "A\nb"), ("a", "")]
+    pairs += [
+        (long, long[: len(long) // 2] + prose(3, 10_000)), (None, " "), ("a b", "A\nb"), ("a", "")
+    ]
     compared = table(spark, "left string, right string", pairs).select(
         compare_minhash(F.col("left"), F.col("right")), minhash(F.col("right"))
     )
@@ -55,7 +57,7 @@ def test_the_sample_agrees_with_a_comparison_of_all_pairs(spark, corpus_dir):
     assert_rows(queries.minhash_classes(spark, corpus_dir), expected)
 
 
-def test_no_link_is_lost_in_a_crowded_bucket_of_texts_that_are_mostly_too_different(spark, monkeypatch):
+def test_no_link_is_lost_in_a_crowded_bucket_of_mostly_unlike_texts(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_BYTES", 50_000)
     cousins = [edited(prose(1, 20), 3, seed) for seed in range(60)]
     siblings = [edited(text, 3, 100 + seed) for seed, text in enumerate(cousins)]

@@ -16,7 +16,9 @@ PATTERNS = [("a",), ("b",), ("a", "b"), ("b", "c"), ("a", "c")]
 
 def mix(spark, rows, weights, **settings) -> mixing.Mix:
     documents = with_clashing_columns(table(spark, MEMBERS, rows))
-    return mixing.mix_sources(documents, weights, sources=F.col("tags"), size=F.col("tokens"), **settings)
+    return mixing.mix_sources(
+        documents, weights, sources=F.col("tags"), size=F.col("tokens"), **settings
+    )
 
 
 def test_the_excess_over_a_cap_is_shared_again_until_none_is_left():
@@ -50,7 +52,9 @@ def test_no_flow_is_larger_or_as_large_and_cheaper(sizes, quotas):
 
 def test_shared_documents_go_to_the_source_that_has_no_others(spark):
     """Taking them for both sources would repeat them, although the web has fresh ones."""
-    rows = [(n, ["web"], 10) for n in range(100)] + [(n, ["web", "math"], 10) for n in range(100, 200)]
+    rows = [(n, ["web"], 10) for n in range(100)] + [
+        (n, ["web", "math"], 10) for n in range(100, 200)
+    ]
     choices = mix(spark, rows, {"web": 1, "math": 1}).choices()
     expected = [(n, [("web" if n < 100 else "math", 1)]) for n in range(200)]
     assert_rows(choices.select("doc_id", "shares"), expected)
@@ -76,14 +80,17 @@ def test_only_the_rows_and_the_seed_decide(spark):
     rows = [(n, ["a"], 1 + n % 5) for n in range(200)]
 
     def chosen(rows, seed) -> set[int]:
-        return {row.doc_id for row in mix(spark, rows, {"a": 1}, budget=300, seed=seed).documents().collect()}
+        mixed = mix(spark, rows, {"a": 1}, budget=300, seed=seed).documents()
+        return {row.doc_id for row in mixed.collect()}
 
     assert chosen(rows, 1) == chosen(rows[::-1], 1) != chosen(rows, 2)
 
 
 def test_nulls_repeats_and_rows_that_cannot_be_taken(spark):
     taken = [(None, [None], 4), (1, [None, None], 4), *[(2, ["a"], 2)] * 2]
-    left = [(3, ["a"], None), (4, ["a"], 0), (5, ["a"], -3), (6, None, 5), (7, [], 5), (8, ["x"], 5)]
+    left = [
+        (3, ["a"], None), (4, ["a"], 0), (5, ["a"], -3), (6, None, 5), (7, [], 5), (8, ["x"], 5)
+    ]
     mixed = mix(spark, taken + left, {None: 1, "a": 1}, budget=16).documents()
     assert_rows(mixed.select("doc_id"), [(None,), (1,), *[(2,)] * 4])
 
@@ -116,7 +123,9 @@ def test_each_source_of_the_sample_comes_within_half_a_document_of_its_target(sp
     result = queries.source_mix(spark, corpus_dir)
     assert "Exchange hashpartitioning" not in physical_plan(result)
     rows = result.collect()
-    expected = [(*own, totals[key], float(targets[key])) for key in sizes for own in sizes[key].items()]
+    expected = [
+        (*own, totals[key], float(targets[key])) for key in sizes for own in sizes[key].items()
+    ]
     assert_rows([row[:4] for row in rows], expected)
     assert all(0 <= row.taken <= 3 * row["size"] for row in rows)
     for source, own in sizes.items():

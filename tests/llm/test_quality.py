@@ -21,7 +21,9 @@ def base_counts(text: str | None) -> tuple:
     items = words(text)
     windows = [tuple(items[start : start + 5]) for start in range(len(items) - 4)]
     found = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if found[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if found[window] > 1 for step in range(5)
+    }
     lines = [line for line in (text or "").split("\n") if words(line)]
     return (
         len(items),
@@ -39,7 +41,9 @@ def sample_scores(spark, corpus_dir):
 
 
 def test_the_counts_of_the_sample_agree_with_plain_python(sample_scores, corpus_dir):
-    expected = [(doc_id, *base_counts(text)) for doc_id, text, *_ in stored_rows(corpus_dir, "documents")]
+    expected = [
+        (doc_id, *base_counts(text)) for doc_id, text, *_ in stored_rows(corpus_dir, "documents")
+    ]
     assert_rows([row[:7] for row in sample_scores.values()], expected)
     assert not any(row.kept and row.base_failed for row in sample_scores.values())
 
@@ -60,7 +64,7 @@ def test_counts_of_odd_texts(spark):
     texts = [None, "", " \n \n", "x " * 9, "x" * 300_000, "ab c d e f a bc d e f", "w " * 100_000]
     texts += ["".join(chance.choices(pieces, k=60)) for _ in range(100)]
     texts += [" ".join(chance.choices("ab", k=length)) for length in range(30)]
-    texts += [f"{prose(1, sentences)} one two three four five one two three four five" for sentences in (3, 4)]
+    texts += [f"{prose(1, sentences)} v w x y z v w x y z" for sentences in (3, 4)]
     rows = [*enumerate(texts), (None, "x"), (None, "x")]
     scores = assess_quality(table(spark, TEXTS, rows)).scores()
     assert_rows(scores.select("doc_id", *BASE), [(key, *base_counts(text)) for key, text in rows])
@@ -77,7 +81,9 @@ def test_one_objection_is_outvoted_but_several_are_not(spark):
     assessment = assess_quality(documents)
     assert assessment.model.converged
     assert assessment.kept().columns == documents.columns
-    assert_rows(assessment.kept().select("doc_id", "text", "kept"), [(*row, "my kept") for row in good])
+    assert_rows(
+        assessment.kept().select("doc_id", "text", "kept"), [(*row, "my kept") for row in good]
+    )
     objected = assessment.scores().where("doc_id IN (30, 31)").collect()
     assert all(-1 in row.votes.asDict().values() for row in objected)
 

@@ -57,7 +57,9 @@ def test_the_walk_within_a_task_finds_each_close_pair_once(bit_sets, distance):
 
 
 @pytest.mark.parametrize(("distance", "per_task"), [(0, 9999), (1, 9999), (2, 250), (3, 9999)])
-def test_no_link_is_lost_wherever_the_bits_differ_and_however_nodes_are_split(spark, distance, per_task):
+def test_no_link_is_lost_wherever_the_bits_differ_and_however_nodes_are_split(
+    spark, distance, per_task
+):
     chance, values = random.Random(distance), set()
     for number in range(400):
         # Half of the values crowd under one node, eight levels down.

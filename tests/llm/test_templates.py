@@ -15,7 +15,10 @@ def in_loop(body: str) -> str:
 @pytest.mark.parametrize(
     ("body", "expected"),
     [
-        ("{{ m.role | capitalize }}: {{ m['content'] | trim + '\\n' }}", "User: Hi 😀\nAssistant: Hello\n"),
+        (
+            "{{ m.role | capitalize }}: {{ m['content'] | trim + '\\n' }}",
+            "User: Hi 😀\nAssistant: Hello\n",
+        ),
         ("{{ loop.index }}/{{ loop.length }}{{ ',' if not loop.last }}", "1/2,2/2"),
         ("{% if m.role == 'x' %}a{% elif loop.index0 % 2 == 0 %}b{% else %}c{% endif %}", "bc"),
         ("{{ m.role in ['user', 'system'] }} {{ 'u' not in m.role }} ", "True False False True "),
@@ -32,7 +35,9 @@ def test_rendering(body, expected):
 
 def test_constants_are_folded_dead_branches_go_and_texts_merge():
     body = "{{ start }}{% if loud or 1 > 2 %}!{% else %}{{ 'a' | upper }}{% endif %} {{ m.role }}"
-    template = Template("{% set start = bos ~ ':' %}" + in_loop(body), {"bos": "<s>", "loud": False})
+    template = Template(
+        "{% set start = bos ~ ':' %}" + in_loop(body), {"bos": "<s>", "loud": False}
+    )
     role = Apply("item", (Name("m"), Constant("role")))
     assert template.turn == (Output(Constant("<s>:A ")), Output(role))
 

@@ -137,7 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--location", help="where the table's files lie if the catalog lacks it")
     load.add_argument("--table-format", help="format of a new table; default: parquet")
     bad_files = load.add_mutually_exclusive_group()
-    bad_files.add_argument("--unreadable", help="list damaged files here, not in <table>_unreadable")
+    bad_files.add_argument(
+        "--unreadable", help="list damaged files here, not in <table>_unreadable"
+    )
     bad_files.add_argument("--quarantine", help="skip bad files whole and list them at this path")
 
     migrate = command("migrate-table", migration.migrate_table)

@@ -15,10 +15,10 @@ HEAVY_ITEMS_PER_BATCH = 16
 def balanced_batches(items: DataFrame, key: str, weight: str, batches: int) -> DataFrame:
     """Add ``batch_no``, from 1, to items with a unique ``key`` and a whole ``weight`` of 0 or more.
 
-    A fixed number of the heaviest items go, one after the other, to whichever batch is lightest. The
-    rest are small next to a batch. They are lined up by falling weight and poured into the batches
-    up to a common level. Either way a batch was at most at the mean before it got its last, and so
-    lightest, item.
+    A fixed number of the heaviest items go, one after the other, to whichever batch is lightest.
+    The rest are small next to a batch. They are lined up by falling weight and poured into the
+    batches up to a common level. Either way a batch was at most at the mean before it got its last,
+    and so lightest, item.
     """
     if batches < 1:
         raise ValueError("At least one batch is needed")

@@ -32,7 +32,7 @@ def store_scan(scanned: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_listings(spark: SparkSession, glob: str, data_dir: str) -> DataFrame:
-    """Append new listing files to the table ``listing_lines``, timed by when they were last written.
+    """Append new listing files to ``listing_lines``, timed by when they were last written.
 
     See :func:`ingest_files`.
     """
@@ -40,7 +40,7 @@ def ingest_listings(spark: SparkSession, glob: str, data_dir: str) -> DataFrame:
 
 
 def ingest_logs(spark: SparkSession, glob: str, data_dir: str) -> DataFrame:
-    """Append new log files to the table ``log_lines``, timed by when they were last written.
+    """Append new log files to ``log_lines``, timed by when they were last written.
 
     All lines of a log get that one time, so their runs show a duration of 0. See
     :func:`ingest_files`.

@@ -26,7 +26,8 @@ def analysis_batch_plan(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 16
 ) -> DataFrame:
     """Split the repositories that need an analysis into one work list of equal size per worker."""
-    plan = checkpointed(campaign.backlog_batches(*read_tables(spark, data_dir, *_LINE_TABLES), batches))
+    tables = read_tables(spark, data_dir, *_LINE_TABLES)
+    plan = checkpointed(campaign.backlog_batches(*tables, batches))
     write_text_partitioned(plan.select("batch_no", "repo_id"), output or scratch_path(spark))
     return plan
 

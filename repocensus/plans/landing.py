@@ -80,7 +80,7 @@ def index_listing_files(spark: SparkSession, data_dir: str, output: str | None =
 def ingest_landed_listings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the landed listings into a copy of the line table, twice, to show that a retry is safe."""
+    """Load the landed listings into a copy of the line table, each once despite a retry."""
     output = output or scratch_path(spark)
     if not storage.exists(spark, table := table_path(output, "listing_lines")):
         copy = f"{storage.TemporaryFolder(spark, output).path}/copy"
@@ -91,7 +91,9 @@ def ingest_landed_listings(
     root = unpack_files(landed, scratch_path(spark, "landing")) + "/"
     found = match_files(spark, f"{globs.escape(root)}**", allow_none=True).drop("modified_at")
     # Only the table knows when each file was first written, and which files should be there.
-    expected = landed.select(F.concat(F.lit(root), "source_path").alias("source_path"), "modified_at")
+    expected = landed.select(
+        F.concat(F.lit(root), "source_path").alias("source_path"), "modified_at"
+    )
     files = expected.join(found, "source_path", "left").fillna({"size_bytes": 0})
     for _ in range(2):
         ingest_files(files, output, "listing_lines", root=root)

@@ -43,7 +43,7 @@ def rule_runs_resume(spark: SparkSession, data_dir: str, output: str | None = No
 def warehouse_migration(
     spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "orc"
 ) -> DataFrame:
-    """Move the earlier loads to another format and load the logs there, with totals at each stage."""
+    """Move the earlier loads to another format and load the logs there, with totals per stage."""
     output = output or scratch_path(spark)
     storage.require_new(spark, f"{output}/old", f"{output}/new")
     history = warehouse.run_table_rows(read_table(spark, data_dir, "rule_history"))

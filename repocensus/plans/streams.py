@@ -64,5 +64,6 @@ def stream_analysis_stalls(
 ) -> DataFrame:
     """Watch for analyses that fall silent, and tell those that went on from those that hang."""
     output = output or scratch_path(spark)
-    replay_table(spark, data_dir, "log_lines", partial(stalls.start_stall_watch, limit=limit), output)
+    start = partial(stalls.start_stall_watch, limit=limit)
+    replay_table(spark, data_dir, "log_lines", start, output)
     return stalls.read_stalls(spark, output)

@@ -49,8 +49,8 @@ def staged(rows: DataFrame, *, bulky: bool = False) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table.
 
     That costs a little more. In return later steps read only the columns they need, and Spark knows
-    the true size when it decides whether to broadcast the rows. ``bulky`` rows, such as whole texts,
-    are compressed harder.
+    the true size when it decides whether to broadcast the rows. ``bulky`` rows, such as whole
+    texts, are compressed harder.
     """
     spark = rows.sparkSession
     with default_settings(spark, _SMALL_ARROW_BATCHES):

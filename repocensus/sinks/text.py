@@ -67,7 +67,8 @@ def read_text_partitioned(spark: SparkSession, path: str, tag: str, text: str) -
     """What :func:`write_text_partitioned` wrote, given the names of its two columns."""
     if not any(name.startswith(f"{tag}=") for name in storage.list_names(spark, path)):
         return spark.createDataFrame([], f"{tag} string, {text} string")
-    return spark.read.schema(f"{text} string, {tag} string").text(path, lineSep="\n").select(tag, text)
+    reader = spark.read.schema(f"{text} string, {tag} string")
+    return reader.text(path, lineSep="\n").select(tag, text)
 
 
 def write_file_list(files: DataFrame, path: str) -> None:

@@ -64,12 +64,13 @@ def open_table(
     location: str | None = None,
     table_format: str = DEFAULT_FORMAT,
 ) -> None:
-    """Make sure that the catalog has ``table`` with ``schema``, adopting any files at ``location``."""
+    """See that the catalog has ``table`` with ``schema``, adopting any files at ``location``."""
     if spark.catalog.tableExists(table):
         _require_schema(table, spark.table(table).schema, schema)
         return
     location = location and storage.qualify(spark, location)
-    has_files = location and any(name[0] not in "._" for name in storage.list_names(spark, location))
+    names = storage.list_names(spark, location) if location else []
+    has_files = any(name[0] not in "._" for name in names)
     # Text formats do not store their schema, so there is none to compare.
     if has_files and table_format.lower() not in ("csv", "json"):
         _require_schema(location, spark.read.load(location, table_format).schema, schema)

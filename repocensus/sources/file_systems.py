@@ -1,8 +1,8 @@
 """Opening files inside tasks, with the storage settings of the Spark session.
 
-Python tasks cannot reach Hadoop's file systems, so they use Arrow's. To make a path mean the same to
-both, the session's mount tables, HDFS settings and S3 endpoints and keys travel with the task, just
-as Spark sends them to its own readers.
+Python tasks cannot reach Hadoop's file systems, so they use Arrow's. To make a path mean the same
+to both, the session's mount tables, HDFS settings and S3 endpoints and keys travel with the task,
+just as Spark sends them to its own readers.
 """
 
 import re

@@ -38,7 +38,7 @@ _LISTING_TYPES = {"source_path": "string", "size_bytes": "int64", "modified_at":
 
 
 def match_files(spark: SparkSession, glob: str, *, allow_none: bool = False) -> DataFrame:
-    """``source_path, size_bytes, modified_at`` of the files that match; by default none is an error.
+    """``source_path, size_bytes, modified_at`` of the matching files. By default none is an error.
 
     Each task walks a limited number of folders and hands back those it did not get to, which are
     shared out again. So a small tree takes one pass and a large one is listed in parallel. Every

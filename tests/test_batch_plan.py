@@ -24,7 +24,9 @@ def checked_loads(rows, batches: int) -> list[int]:
 
 def deal(spark, weights: list[int], batches: int) -> list[int]:
     items = [(f"r{number}", weight) for number, weight in enumerate(weights)]
-    rows = balanced_batches(frame(spark, "name string, size bigint", items), "name", "size", batches)
+    rows = balanced_batches(
+        frame(spark, "name string, size bigint", items), "name", "size", batches
+    )
     assert_rows([row[:2] for row in rows.collect()], items)
     return checked_loads(rows.collect(), batches)
 

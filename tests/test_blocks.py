@@ -174,7 +174,10 @@ def test_a_flood_of_copies_is_counted_exactly_and_hides_no_other_repeats(flooded
         ),
         (runs.extract_runs, [("flood", "A", 3, 0), ("small", "A", 3, 0)]),
         (blocks.unfinished_blocks, [("flood", "flood", "A", 6, 0, None)]),
-        (lambda lines: blocks.block_lines(lines).groupBy("closed").count(), [(True, 6), (False, 1)]),
+        (
+            lambda lines: blocks.block_lines(lines).groupBy("closed").count(),
+            [(True, 6), (False, 1)],
+        ),
     ],
 )
 def test_a_flood_of_copies_counts_as_one_line_everywhere_else(flooded, operator, expected):
@@ -184,7 +187,9 @@ def test_a_flood_of_copies_counts_as_one_line_everywhere_else(flooded, operator,
 @pytest.mark.parametrize("spacing", [1, 5000])
 def test_chunks_stay_even_however_the_positions_are_spaced(spark, spacing):
     position = F.when(F.col("id") == 0, 2**62).otherwise(F.col("id") * spacing)
-    sparse = spark.range(50_000).select(F.lit("p").alias("source_path"), position.alias("line_order"))
+    sparse = spark.range(50_000).select(
+        F.lit("p").alias("source_path"), position.alias("line_order")
+    )
     dense = spark.range(50_000).select(F.lit("q"), "id")
     sizes = chunks.chunk_logs(sparse.union(dense)).lines.groupBy(*chunks.CHUNK_KEYS).count()
     count, largest = sizes.agg(F.count("*"), F.max("count")).first()

@@ -125,7 +125,9 @@ def test_junk_after_the_last_member_is_damage_but_spares_it(suffix, junk):
 
 
 def test_zeros_may_pad_a_gzip_file_but_not_start_one():
-    assert read("r.gz", gzip.compress(b"a\n") + bytes(2000) + gzip.compress(b"b")) == (["a", "b"], False)
+    assert read(
+        "r.gz", gzip.compress(b"a\n") + bytes(2000) + gzip.compress(b"b")
+    ) == (["a", "b"], False)
     assert read("r.gz", bytes(20)) == ([], True)
 
 

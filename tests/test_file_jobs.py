@@ -327,7 +327,9 @@ def test_an_ingest_that_stopped_midway_loses_and_doubles_nothing(spark, tmp_path
 
 def test_marker_index_report_in_pages(run, tmp_path):
     run("marker-index", {f"a/r{number}": ["pom.xml"] for number in range(5)}, "--page-size", "2")
-    assert report_lines(tmp_path / "out") == [f"pom.xml: [{page}]" for page in ("r0, r1", "r2, r3", "r4")]
+    assert report_lines(tmp_path / "out") == [
+        f"pom.xml: [{page}]" for page in ("r0, r1", "r2, r3", "r4")
+    ]
 
 
 def test_five_reports_survive_a_failure_of_the_marker_index(run, tmp_path):
@@ -393,5 +395,7 @@ def test_the_session_gives_its_object_store_settings_to_the_reader(spark):
     session.conf.set("fs.s3a.bucket.logs.connection.ssl.enabled", "false")
     file_systems = FileSystems.of(session)
     shared = {"endpoint_override": "store.invalid", "secret_key": "secret", "region": "eu-west-1"}
-    assert file_systems.s3_options("crawl") == {**shared, "access_key": "general", "scheme": "https"}
+    assert file_systems.s3_options("crawl") == {
+        **shared, "access_key": "general", "scheme": "https"
+    }
     assert file_systems.s3_options("logs") == {**shared, "access_key": "of-logs", "scheme": "http"}

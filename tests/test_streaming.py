@@ -192,7 +192,9 @@ def test_late_lines_correct_published_stalls(spark, tmp_path):
     def published():
         return stalls.read_stalls(spark, feed.output).drop("source_path")
 
-    first = [log_line(1, BEGIN.format(""), at(0)), log_line(2, None, at(0)), log_line(5, "x", at(25))]
+    first = [
+        log_line(1, BEGIN.format(""), at(0)), log_line(2, None, at(0)), log_line(5, "x", at(25))
+    ]
     feed.deliver([*first, log_line(1, "x", at(34), path="other.log")])
     assert_rows(published(), [(at(0), at(25), 2)])
     feed.deliver([log_line(2, "x", at(35), path="other.log")])

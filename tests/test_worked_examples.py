@@ -38,5 +38,7 @@ def test_query_gives_the_rows_worked_out_by_hand(results, name):
 def test_a_table_of_suffixes_too_long_to_inline_gives_the_same_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(languages, "MAX_INLINE_SUFFIXES", 2)
     example = EXAMPLES["repo_language_profile"]
-    profile = named_queries()["repo_language_profile"](spark, write_tables(tmp_path, example.tables))
+    profile = named_queries()["repo_language_profile"](
+        spark, write_tables(tmp_path, example.tables)
+    )
     assert_rows(profile, example.expected)

@@ -38,8 +38,12 @@ def log_error_groups():
 
 def unfinished_rule_blocks():
     logs = {
-        "a/p": ["[ERROR] before", *run("A", 1, 0), *unfinished("B"), "[ERROR] 1", " [ERROR] 2", None],
+        "a/p": [
+            "[ERROR] before", *run("A", 1, 0), *unfinished("B"), "[ERROR] 1", " [ERROR] 2", None
+        ],
         "a/q": ["[ERROR] [INFO] rule: C, entrypoints: "],
         "a/r": run("A", 1, 0),
     }
-    return Example([("a/p", "p", "B", 5, 4, " [ERROR] 2"), ("a/q", "q", "C", 1, 0, None)], logs=logs)
+    return Example(
+        [("a/p", "p", "B", 5, 4, " [ERROR] 2"), ("a/q", "q", "C", 1, 0, None)], logs=logs
+    )

@@ -10,7 +10,9 @@ def analysis_coverage():
 
 def analysis_backlog():
     """The two logs of ``tie`` have one time, so that with the greater path is the newer."""
-    listings = dict.fromkeys(["new", "tie", "stale", "fresh", "untimed"], ["A.cs"]) | {"x": ["a.js"]}
+    listings = dict.fromkeys(
+        ["new", "tie", "stale", "fresh", "untimed"], ["A.cs"]
+    ) | {"x": ["a.js"]}
     logs = dict.fromkeys(["1/tie.log", "stale.log", "1/fresh.log", "untimed.log"], run("A", 1, 0))
     logs |= dict.fromkeys(["2/tie.log", "2/fresh.log"], unfinished("A"))
     times = dict.fromkeys(["1/tie.log", "2/tie.log", "stale.log", "1/fresh.log", "fresh"], JAN)
@@ -37,7 +39,9 @@ def issue_density():
 
 
 def rule_coverage_gaps():
-    catalog = [(rule, "java", "sql", None, rule != "Optional") for rule in ("A", "B", "C", "Optional")]
+    catalog = [
+        (rule, "java", "sql", None, rule != "Optional") for rule in ("A", "B", "C", "Optional")
+    ]
     return Example(
         [("r", "B", "java", 2), ("r", "C", "java", 2)],
         {"r": [*files(2, ".java"), "a.min.js"], "never_analyzed": ["A.java"]},
@@ -47,7 +51,9 @@ def rule_coverage_gaps():
 
 
 def unfinished_rate_by_size():
-    listings = {"three": files(3) * 2, "four": files(4), "seven": files(7), "none": [""], "x": ["a"]}
+    listings = {
+        "three": files(3) * 2, "four": files(4), "seven": files(7), "none": [""], "x": ["a"]
+    }
     logs = dict.fromkeys(["four.log", "unlisted.log"], unfinished("A"))
     logs |= dict.fromkeys(["three.log", "1/seven.log", "2/seven.log", "none.log"], run("A", 1, 0))
     return Example([(0, 2, 1, 0.5), (2, 1, 0, 0.0), (4, 3, 1, 1 / 3)], listings, logs)
@@ -56,8 +62,8 @@ def unfinished_rate_by_size():
 def unstable_rules():
     """Log 0 has no time, so no listing. Logs 1 to 3 see the same files, and log 4 sees others."""
     listings = {"1/r": ["1 a", "b"], "2/r": ["c"], "3/r": ["b", "2 a", "b", ""], "4/r": ["a"]}
-    issues = [9, 1, 2, 2, 9]
-    logs = {f"{at}/r.log": run("A", at, count) + run(f"Only{at}", 1, 1) for at, count in enumerate(issues)}
+    issues = enumerate([9, 1, 2, 2, 9])
+    logs = {f"{at}/r.log": run("A", at, count) + run(f"Only{at}", 1, 1) for at, count in issues}
     times = {"1/r": JAN, "2/r": FEB, "3/r": FEB, "4/r": APR}
     times |= {"1/r.log": JAN, "2/r.log": FEB, "3/r.log": MAR, "4/r.log": APR}
     return Example([("A", 2, 1, 0.5)], listings, logs, times)

@@ -7,7 +7,9 @@ _MOST = 2**31 - 1
 
 
 def rule_summary():
-    logs = {"1/p": run("A", _MOST, 1) * 2, "2/p": run("a", 0, 3), "q": run("A", 2, 0) + run("", 4, 1)}
+    logs = {
+        "1/p": run("A", _MOST, 1) * 2, "2/p": run("a", 0, 3), "q": run("A", 2, 0) + run("", 4, 1)
+    }
     expected = [
         ("A", 3, 2, 1, 2**32, 2, 2**-31),
         ("a", 1, 1, 1, 0, 3, None),
@@ -89,7 +91,9 @@ def rule_result_changes():
 
 
 def rule_baseline_comparison():
-    logs = {"up": run("A", 1, 3), "down": run("A", 1, 1) * 3, "same": run("A", 1, 2) + run("A", 1, 0)}
+    logs = {
+        "up": run("A", 1, 3), "down": run("A", 1, 1) * 3, "same": run("A", 1, 2) + run("A", 1, 0)
+    }
     history = [(project, "A", 1, 2) for project in ("up", "up", "down", "same", "old")]
     expected = [("A", 1, 1, 1, 0, 1), ("B", 0, 0, 0, 1, 0)]
     return Example(expected, logs=logs | {"old": run("B", 1, 0)}, rule_history=history)
@@ -119,7 +123,7 @@ def regression_project_cover():
 
 
 def rule_cofiring_groups():
-    """A and B share 3 of 10 projects, B and C 2 of 5, D and E 2 of 7, and F and G their only one."""
+    """A and B share 3 of 10 projects, B and C 2 of 5, D and E 2 of 7, F and G their only one."""
     rules = ["AB"] * 3 + ["A"] * 5 + ["BC"] * 2 + ["DE"] * 2 + ["D"] * 5 + ["FG"]
     alone = [(rule, rule, 1, 0) for rule in "DEFG"]
     expected = [("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1), *alone]

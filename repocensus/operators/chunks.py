@@ -85,9 +85,7 @@ def _chunk_width(logs: list[Row], rows_per_chunk: int) -> Column:
 
 def _fold_copies(lines: DataFrame) -> DataFrame:
     """Copies of a line share a chunk, so a flood of them is combined before it reaches one task."""
-    keys = ["source_path", "line_order"]
-    values = (F.any_value(name).alias(name) for name in lines.columns if name not in keys)
-    return lines.groupBy(*keys).agg(F.count("*").alias("copies"), *values)
+    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
 
 
 def lines_in_chunk() -> WindowSpec:

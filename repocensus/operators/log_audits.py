@@ -9,6 +9,8 @@ from repocensus.operators.chunks import CHUNK_KEYS, CHUNK_LINES, chunk_logs, ear
 
 OUTSIDE_BLOCKS = "(none)"
 
+_POSITION = ["source_path", "line_order"]
+
 
 def malformed_counts(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Each count that is ``empty`` or an ``overflow``, and whether it is ``fatal`` to a load."""
@@ -60,7 +62,7 @@ def delivery_problems(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -
 
     A line is late if one further down the log was received before it.
     """
-    with_nulls = log_lines.withColumn("is_null", F.isnull("line"))
+    with_nulls = log_lines.select(*_POSITION, "received_at", F.isnull("line").alias("is_null"))
     lines = _with_least_below(with_nulls, "received_at", chunk_lines)
     is_first = F.col("is_first")
     line_count = F.count_if(is_first)
@@ -77,7 +79,7 @@ def missing_ranges(log_lines: DataFrame, *, chunk_lines: int = CHUNK_LINES) -> D
     """``source_path, first_missing, last_missing`` for each gap between the lines of a log."""
     first, last = F.col("line_order") + 1, F.col("least_below") - 1
     return (
-        _with_least_below(log_lines, "line_order", chunk_lines)
+        _with_least_below(log_lines.select(_POSITION), "line_order", chunk_lines)
         .where(first <= last)
         .select("source_path", first.alias("first_missing"), last.alias("last_missing"))
     )

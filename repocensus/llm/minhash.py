@@ -133,6 +133,7 @@ def _minima(texts: pa.Array, shingle_words: int) -> np.ndarray:
         for row, factor, addend in zip(minima, factors | 1, addends):
             np.add(np.multiply(hashes, factor, out=permuted), addend, out=permuted)
             row[part] = np.minimum.reduceat(permuted, starts)
+    pa.default_memory_pool().release_unused()
     return (minima.T >> 32).astype(_MINIMUM)[numbered.indices.to_numpy()]
 
 
@@ -141,8 +142,11 @@ def _as_bytes(minima: np.ndarray) -> pa.Array:
 
 
 def _compare(columns: Sequence[pa.Array], shingle_words: int) -> pa.Array:
-    minima = _minima(pa.concat_arrays(columns), shingle_words)
-    by_row = minima.reshape(len(columns), -1, PERMUTATIONS).swapaxes(0, 1)
+    """The columns are hashed together, so that a text which stands in several is hashed once."""
+    by_row = np.empty((len(columns[0]), len(columns), PERMUTATIONS), _MINIMUM)
+    for part in text_slices(columns[0], 4 * _BYTES_AT_ONCE):
+        minima = _minima(pa.concat_arrays([column[part] for column in columns]), shingle_words)
+        by_row[part] = minima.reshape(len(columns), -1, PERMUTATIONS).swapaxes(0, 1)
     fields = {
         "signature": _as_bytes(by_row.reshape(-1, PERMUTATIONS)),
         "likeness": pa.array((by_row == by_row[:, :1]).mean(axis=2).ravel()),

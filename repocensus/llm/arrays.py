@@ -50,6 +50,8 @@ class Forest:
                 self.roots = jumped
 
     def links(self, names: np.ndarray) -> pa.Table:
-        """``node, root`` under their ``names``, for every element that is not its own root."""
-        joined = np.flatnonzero(self.roots != np.arange(len(self.roots)))
-        return pa.table({"node": names[joined], "root": names[self.roots[joined]]})
+        """``node, root``: links from the elements' ``names`` to the smallest in their set."""
+        smallest = names.copy()
+        np.minimum.at(smallest, self.roots, names)
+        roots = smallest[self.roots]
+        return pa.table({"node": names[names != roots], "root": roots[names != roots]})

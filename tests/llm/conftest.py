@@ -1,7 +1,15 @@
 import pytest
 
+from repocensus.distributed.skew import spread_join
+
 
 @pytest.fixture(scope="session")
 def corpus_dir(test_data) -> str:
     """The sample corpus: the copy with nulls and repeated rows, where there is one."""
     return str(test_data / ("odd" if (test_data / "odd").is_dir() else "sf0.01"))
+
+
+@pytest.fixture
+def salted(monkeypatch) -> None:
+    """Treat every join key with two rows or more as hot, as only a huge corpus otherwise would."""
+    monkeypatch.setitem(spread_join.__kwdefaults__, "rows_per_task", 1)

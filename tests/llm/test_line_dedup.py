@@ -48,7 +48,7 @@ def test_a_line_is_spared_below_either_threshold(spark):
     assert_rows(cleaned(spark, rows).select("doc_id", "text"), rows)
 
 
-def test_nulls_repeated_rows_and_shared_ids(spark):
+def test_nulls_repeated_rows_and_shared_ids(spark, salted):
     rows = [(None, NOTICE), (1, f"{NOTICE}\na"), (1, f"b\n{NOTICE}"), *[(2, NOTICE)] * 2]
     expected = [(None, "", 1, 1), (1, "a", 2, 1), (1, "b", 2, 1), *[(2, NOTICE, 1, 0)] * 2]
     result = cleaned(spark, [*rows, (3, None), (None, "")], min_documents=3)

@@ -67,7 +67,7 @@ def test_no_link_is_lost_in_a_crowded_bucket_of_mostly_unlike_texts(spark, monke
     assert_rows(near_duplicate_classes(table(spark, TEXTS, rows)), expected)
 
 
-def test_the_threshold_nulls_repeats_and_clashing_columns(spark):
+def test_the_threshold_nulls_repeats_and_clashing_columns(spark, salted):
     nine = "a b c d e f g h i"
     rows = [(1, nine), (2, nine[:-2]), (3, f"x {nine} y"), *[(4, None)] * 2, (5, " "), (None, nine)]
     documents = corpus.with_clashing_columns(table(spark, TEXTS, [*rows, (None, "alone")]))

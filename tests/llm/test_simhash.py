@@ -37,7 +37,7 @@ def test_the_sample_agrees_with_a_comparison_of_all_pairs(spark, corpus_dir):
     assert_rows(queries.simhash_groups(spark, corpus_dir), expected)
 
 
-def test_short_odd_long_and_nearly_equal_texts(spark):
+def test_short_odd_long_and_nearly_equal_texts(spark, salted):
     texts = [None, "", " \n", "One", "one\tTWO", "a b c", "a b c d", "É x y", "é x y", "z " * 9]
     texts += [prose(1, 10_000), *(edited(prose(2, 100), 1, seed) for seed in range(60))]
     rows = [*enumerate(texts), (3, "One")]

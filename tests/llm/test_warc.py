@@ -70,7 +70,7 @@ def test_other_layouts_are_read_and_damage_is_reported(spark, tmp_path):
     assert found == dict(zip(archives, outcomes))
 
 
-def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, tmp_path):
+def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, tmp_path, salted):
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(1, 1000) * 100
     pages = [(9, "u", tricky), (None, "u", tricky), *[(3, "a b\r\nX: y", tricky)] * 2]
     pages += [(5, None, None), (4, "u", ""), (-1, "u", long), (None, "u", "only")]

@@ -16,7 +16,10 @@ _PREFERRED_WIDTH = 4096
 # should take, there may be others like it, and all logs are cut.
 MAX_NAMED_LOGS = 1000
 MAX_CHUNKS_PER_TASK = 128
-_DRAWN_POSITIONS = 4
+# Where a log skips positions, its chunks widen by one of these factors until they are, on average,
+# at least this full.
+_STRETCHES = [4.0**power for power in range(32)]
+_MIN_FILL = 0.25
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,10 @@ def chunk_logs(
 ) -> ChunkedLogs:
     """Cut the logs above ``chunk_lines`` rows, and keep the lines that pass ``where``.
 
-    The logs are measured in one pass that reads none of their text. Chunks widen to the square root
-    of the longest log, so neither the lines of a chunk nor the chunks of a log become many: a
-    trillion lines give a million of each. The measures share out work and never change a result.
+    The logs are measured in one pass that reads none of their text; only long ones that skip most
+    positions need a second. Chunks widen to the square root of the longest log, so neither the
+    lines of a chunk nor the chunks of a log become many: a trillion lines give a million of each.
+    The measures share out work and never change a result.
     """
     longest = _longest_logs(log_lines, chunk_lines)
     lines = log_lines if where is None else log_lines.where(where)
@@ -52,35 +56,37 @@ def chunk_logs(
     else:
         is_long = F.col("source_path").isin([log.source_path for log in longest])
     rows_per_chunk = max(min(chunk_lines, _PREFERRED_WIDTH), math.isqrt(longest[0].size))
-    chunk = F.floor(F.col("line_order") / _chunk_width(longest, rows_per_chunk))
+    chunk = F.floor(F.col("line_order") / _chunk_width(log_lines, longest, rows_per_chunk))
     long_lines = _fold_copies(lines.where(is_long)).withColumn("chunk", chunk)
     return ChunkedLogs(uncut.where(~is_long).unionByName(long_lines), long_lines)
 
 
 def _longest_logs(log_lines: DataFrame, min_size: int) -> list[Row]:
-    """The ``size`` in rows and the ``spread`` of positions of the longest logs.
-
-    The spread is that of a few positions drawn at random, so one far-off line does not stretch it.
-    """
-    drawn = [
-        F.min_by("line_order", F.xxhash64("line_order", F.lit(seed))).cast("double")
-        for seed in range(_DRAWN_POSITIONS)
-    ]
-    logs = log_lines.groupBy("source_path").agg(
-        F.count("*").alias("size"), (F.greatest(*drawn) - F.least(*drawn)).alias("spread")
-    )
+    """The ``size`` in rows and the ``span`` of positions of the longest logs."""
+    span = F.max("line_order").cast("double") - F.min("line_order")
+    logs = log_lines.groupBy("source_path").agg(F.count("*").alias("size"), span.alias("span"))
     return logs.where(F.col("size") > min_size).orderBy(F.desc("size")).take(MAX_NAMED_LOGS)
 
 
-def _chunk_width(logs: list[Row], rows_per_chunk: int) -> Column:
-    """The positions in a chunk. They are more than its rows where a log skips many of them."""
-    by_spacing = defaultdict(list)
-    for log in logs:
-        by_spacing[2.0 ** int(log.spread / log.size).bit_length()].append(log.source_path)
-    commonest = max(by_spacing, key=lambda spacing: len(by_spacing[spacing]))
-    del by_spacing[commonest]
-    others = (F.when(F.col("source_path").isin(paths), s) for s, paths in by_spacing.items())
-    return F.coalesce(*others, F.lit(commonest)) * rows_per_chunk
+def _chunk_width(log_lines: DataFrame, logs: list[Row], rows_per_chunk: int) -> Column:
+    """The positions in a chunk. They are more than its rows where a log skips many of them.
+
+    A wide span does not tell whether lines lie far apart or in a few dense clusters. So for such
+    logs the occupied chunks are estimated at every width, and the narrowest good one is taken.
+    """
+    path, order = F.col("source_path"), F.col("line_order")
+    sparse = {log.source_path: log.size for log in logs if log.size < _MIN_FILL * log.span}
+    by_width = defaultdict(list)
+    if sparse:
+        widths = [rows_per_chunk * stretch for stretch in _STRETCHES]
+        occupied = (F.approx_count_distinct(F.floor(order / width), 0.15) for width in widths)
+        measured = log_lines.where(path.isin(list(sparse))).groupBy(path).agg(*occupied)
+        for name, *counts in measured.collect():
+            most = sparse[name] / rows_per_chunk / _MIN_FILL
+            fitting = (width for width, count in zip(widths, counts) if count <= most)
+            by_width[next(fitting, widths[-1])].append(name)
+    widened = (F.when(path.isin(names), width) for width, names in by_width.items())
+    return F.coalesce(*widened, F.lit(rows_per_chunk))
 
 
 def _fold_copies(lines: DataFrame) -> DataFrame:

@@ -184,9 +184,9 @@ def test_a_flood_of_copies_counts_as_one_line_everywhere_else(flooded, operator,
     assert_rows(operator(flooded), expected)
 
 
-@pytest.mark.parametrize("spacing", [1, 5000])
+@pytest.mark.parametrize("spacing", ["id", "id * 5000", "id + shiftleft(id div 25000, 40)"])
 def test_chunks_stay_even_however_the_positions_are_spaced(spark, spacing):
-    position = F.when(F.col("id") == 0, 2**62).otherwise(F.col("id") * spacing)
+    position = F.when(F.col("id") == 0, 2**62).otherwise(F.expr(spacing))
     sparse = spark.range(50_000).select(
         F.lit("p").alias("source_path"), position.alias("line_order")
     )

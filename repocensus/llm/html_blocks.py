@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from repocensus.llm.html_roles import UNSEEN_TAGS, Role, role_of
+
 FEATURES = (
     "words",
     "link_density",
@@ -31,9 +33,12 @@ FEATURES = (
     "depth_below_densest",
     "depth_below_title",
     "depth_below_article",
+    "title_leads_densest",
 )
 # The depth of a block that does not lie below the element at all.
 _OUTSIDE = 99
+# So many words beside a main heading may still be a site's name and slogan.
+_LONGEST_SLOGAN = 20
 
 # Groups of HTML elements, by what they mean for the text.
 _INLINE = frozenset(
@@ -42,24 +47,13 @@ _INLINE = frozenset(
     "strong sub sup time track tt u var wbr".split()
 )
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
-_UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+_INLINE_BOXES = frozenset("ins small span".split())
 _PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _GROUPING = frozenset("article aside body center div footer form main nav section td".split())
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # The open elements that a start tag closes, besides a paragraph.
 _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Words in classes, ids and roles that name the furniture of a page, or its content.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot "
-    "footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply respond search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
-
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*>?
     | <(?P<closes>/?)(?P<tag>[a-zA-Z][^\s/>]*)
@@ -67,9 +61,6 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW}
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -88,6 +79,10 @@ class _Element:
     own_words: int = 0
     all_words: int = 0
     all_blocks: int = 0
+    prose_words: int = 0
+    holds_title: bool = False
+    # For an inline box, how many plain tags of its own name are open inside it.
+    namesakes: int = 0
 
 
 @dataclass(slots=True)
@@ -135,7 +130,7 @@ class _Scanner:
         self._after_break = False
 
     def text(self, raw: str) -> None:
-        if raw and not self.current.unseen:
+        if raw and not self.current.unseen and (self._parts or not raw.isspace()):
             text = html.unescape(_HUGE_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._parts.append(text)
             self._after_break &= text.isspace()
@@ -156,22 +151,43 @@ class _Scanner:
         elif tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        elif tag not in _INLINE and not (tag == "svg" and attributes.endswith("/")):
-            if tag not in _UNSEEN and not self.current.unseen:
+        elif tag in _INLINE_BOXES:
+            self._open_box(tag, role_of(tag, attributes))
+        elif tag in UNSEEN_TAGS:
+            if not (tag == "svg" and attributes.endswith("/")):
+                self._enter(tag, role_of(tag, attributes))
+        elif tag not in _INLINE:
+            if not self.current.unseen:
                 self.end_block()
-            while tag not in _UNSEEN and self.current.tag in ("p", *_ENDS.get(tag, "").split()):
+            if self.current.tag in _INLINE_BOXES and self.current.parent.tag == "p":
                 self._leave()
-            self.current = _element(tag, attributes, self.current)
-            self.elements.append(self.current)
-            self._open_tags[tag] += 1
+            while self.current.tag in ("p", *_ENDS.get(tag, "").split()):
+                self._leave()
+            self._enter(tag, role_of(tag, attributes))
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self._link_opened_in = None
+        elif tag == self.current.tag and self.current.namesakes:
+            self.current.namesakes -= 1
         elif self._open_tags[tag]:
             while self._leave() != tag:
                 pass
 
+    def _open_box(self, tag: str, role: Role) -> None:
+        """An inline box matters if it is hidden, or is furniture that stands between blocks."""
+        stands_alone = self.current.tag in _GROUPING and not self._parts
+        if role.unseen or (role.is_furniture and stands_alone):
+            self._enter(tag, role)
+        elif tag == self.current.tag:
+            self.current.namesakes += 1
+
+    def _enter(self, tag: str, role: Role) -> None:
+        self.current = _Element(tag, self.current, *role)
+        self.current.unseen |= self.current.parent.unseen
+        self.elements.append(self.current)
+        self._open_tags[tag] += 1
+
     def _leave(self) -> str:
         left = self.current
         if not left.unseen:
@@ -183,21 +199,6 @@ class _Scanner:
         return left.tag
 
 
-def _element(tag: str, attributes: str, parent: _Element) -> _Element:
-    given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-    names = set() if tag in ("html", "body") else set(map(str.lower, _NAME_PART.findall(labels)))
-    hidden = "hidden" in given or _NOT_DISPLAYED.search(given.get("style", ""))
-    return _Element(
-        tag,
-        parent,
-        is_furniture=tag in _FURNITURE or not names.isdisjoint(_FURNITURE_NAMES),
-        is_header=tag == "header" or "header" in names,
-        is_content=tag in ("article", "main") or not names.isdisjoint(_CONTENT_NAMES),
-        unseen=parent.unseen or tag in _UNSEEN or bool(hidden),
-    )
-
-
 def _features(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
     _settle_roles(blocks, elements)
     prose = [b for b in blocks if not b.element.is_furniture and b.link_density < 0.5]
@@ -213,7 +214,7 @@ def _features(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
     )
     below_densest = _depths_below(densest, elements)
     article = densest.article or (densest.parent if densest.tag == "section" else densest)
-    below_article = _depths_below(article, elements)
+    below_article = {} if article.tag in ("", "html", "body") else _depths_below(article, elements)
     marks_content = any(block.element.is_content for block in prose)
     containers = _describe_containers(blocks)
 
@@ -232,6 +233,7 @@ def _features(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
             below_densest.get(element, _OUTSIDE),
             below_title.get(element, _OUTSIDE),
             below_article.get(element, _OUTSIDE),
+            densest in below_title,
         )
         for element, previous, own, following in zip(
             (block.element for block in blocks), sizes, sizes[1:], sizes[2:]
@@ -243,30 +245,48 @@ def _features(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
 def _settle_roles(blocks: list[_Block], elements: list[_Element]) -> None:
     """Hand the roles of elements down to their descendants.
 
-    What holds a main heading and most of the page's words only wraps the page, even if it is a form
-    or is called ``with-sidebar``. A header is furniture unless it lies in the content.
+    What holds a main heading and most of the page's words, or most of its prose, only wraps the
+    page, even if it is a form or is called ``with-sidebar``. A header is furniture unless it lies
+    in the content or heads the paragraphs beside it.
     """
-    for block in blocks:
-        block.element.all_words += block.words
-        block.element.all_blocks += 1
-    around_title = {element for element in elements if element.tag == "h1"}
-    for element in reversed(elements[1:]):
-        element.parent.all_words += element.all_words
-        element.parent.all_blocks += element.all_blocks
-        if element in around_title:
-            around_title.add(element.parent)
-    elements[0].container = elements[0]
+    _measure(blocks, elements)
+    page = elements[0]
+    page.container = page
+    with_paragraphs = {block.element.parent for block in blocks if block.element.tag == "p"}
     for element in elements[1:]:
         parent = element.parent
         groups_blocks = element.tag in _GROUPING and element.all_blocks > 1
         element.container = element if groups_blocks or element.is_content else parent.container
-        wraps_page = element in around_title and 2 * element.all_words > elements[0].all_words
         element.article = element if element.is_content else parent.article
-        named_so = element.is_furniture or (element.is_header and not parent.is_content)
+        wraps_page = element.holds_title and (
+            2 * element.all_words > page.all_words
+            or element.prose_words > max(page.prose_words / 2, _LONGEST_SLOGAN)
+        )
+        heads_text = element.holds_title and parent in with_paragraphs and parent.tag in _GROUPING
+        heads_site = element.is_header and not (parent.is_content or heads_text)
+        named_so = element.is_furniture or heads_site
         element.is_furniture = parent.is_furniture or (named_so and not wraps_page)
         element.is_content = not element.is_furniture and (element.is_content or parent.is_content)
 
 
+def _measure(blocks: list[_Block], elements: list[_Element]) -> None:
+    """Sum up what each element holds. Furniture keeps its prose to itself unless it has a title."""
+    for block in blocks:
+        element = block.element
+        element.all_words += block.words
+        element.all_blocks += 1
+        if block.link_density < 0.5 and element.tag not in _HEADINGS:
+            element.prose_words += block.words
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        element.holds_title |= element.tag == "h1"
+        parent.holds_title |= element.holds_title
+        parent.all_words += element.all_words
+        parent.all_blocks += element.all_blocks
+        if element.holds_title or not element.is_furniture:
+            parent.prose_words += element.prose_words
+
+
 def _describe_containers(blocks: list[_Block]) -> dict[_Element, tuple[float, bool]]:
     """Each one's link density, and whether it begins with a short label, as a comment does."""
     contents = defaultdict(list)

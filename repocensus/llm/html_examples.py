@@ -41,19 +41,44 @@ class _Page:
     def html(self) -> str:
         if self._one_in(20):
             return self._article()
+        if self._one_in(20):
+            return self._fragment()
+        if self._one_in(8):
+            return self._flat()
         before = self._some(self._masthead, self._menu, self._menu, self._notice, self._advert)
         column = self._article() + self._some(self._links, self._comments, self._form)
         if self._one_in(3):
             column = self._part("column", column)
+        elif self._one_in(4):
+            column = f"<main>{column}</main>"
         middle = [column, self._some(self._sidebar, self._advert)]
         self._chance.shuffle(middle)
         after = self._some(self._footer, self._notice)
         return f"<html><body>{before}{''.join(middle)}{after}</body></html>"
 
+    def _fragment(self) -> str:
+        lengths = self._chance.choices([4, 12, 80], k=self._chance.randint(1, 3))
+        return "".join(self._main("p", 1, most) for most in lengths)
+
+    def _flat(self) -> str:
+        """A page without nesting, where only its neighbours tell a label from a short paragraph."""
+
+        def links() -> str:
+            label = self._some(lambda: f"<p>{self._words(1, 5)}</p>")
+            return label + "".join(f"<p>{self._link(1, 6)}</p>" for _ in range(3))
+
+        text = [self._some(lambda: self._main("h1", 1, 14)), self._main("p", 20, 120)]
+        for _ in range(self._chance.randint(0, 4)):
+            text += [self._main("p", 1, self._chance.choice([8, 60])), self._main("p", 20, 120)]
+        return f"<body>{links()}{''.join(text)}{links()}<p>{self._words(3, 12)}</p></body>"
+
     def _article(self) -> str:
         """An article has a main heading or is marked as one. Else nothing would tell it."""
         title = self._chance.choice(["h1", "h1", "h1", "h1", "h2", None])
         parts = [self._main(title, 1, 14)] if title else []
+        is_permalink = title == "h1" and self._one_in(10)
+        if is_permalink:
+            parts = [f'<h1><a href="/">{self.main_blocks[-1]}</a></h1>']
         title_parts = len(parts)
         paragraph = "div" if title == "h1" and self._one_in(10) else "p"
         for _ in range(self._chance.choice([1, 2, 3, 5, 8, 14])):
@@ -68,14 +93,14 @@ class _Page:
                 cells = "".join(self._main("td", 1, 6) for _ in range(4))
                 parts.append(f"<div><table><tr>{cells}</tr></table></div>")
             if self._one_in(15):
-                parts.append(self._chance.choice([self._advert, self._links])())
+                parts.append(self._chance.choice([self._advert, self._links, self._sharing])())
         if self._one_in(3):
             start, size = self._chance.randint(title_parts, len(parts)), self._chance.randint(1, 4)
             groups = ("".join(parts[at : at + size]) for at in range(start, len(parts), size))
             parts[start:] = [f"<section>{group}</section>" for group in groups]
         while self._one_in(4):
             parts[title_parts:] = ["<div>", *parts[title_parts:], "</div>"]
-        if title != "h1":
+        if title != "h1" or is_permalink:
             return f"<article>{''.join(parts)}</article>"
         if self._style != "plain" and self._one_in(10):
             return "".join(parts)
@@ -99,6 +124,10 @@ class _Page:
     def _links(self) -> str:
         return self._part("links", f"<h3>{self._words(1, 3)}</h3>{self._list_of_links(12)}")
 
+    def _sharing(self) -> str:
+        links = (self._link(1, 2) for _ in range(self._chance.randint(2, 4)))
+        return f"<div>{self._words(1, 1)} {' '.join(links)}</div>"
+
     def _notice(self) -> str:
         return self._part("notice", self._loose(f"{self._aside(8, 45)} {self._link(1, 3)}"))
 

@@ -40,6 +40,27 @@ LAYOUTS = {
         <td>{BODY}<tr><td colspan=2>{prose(8, 1)}</table>""",
 }
 
+TITLE, REST = BODY[: BODY.index("<p>")], BODY[BODY.index("<p>") :]
+NOISE, THREAD = prose(9, 2), f"<div id=comments>{COMMENT * 20}</div>"
+MISLEADING = {
+    "title in a header": f"<nav>{LINKS}</nav><div><header>{TITLE}</header>{REST}</div>",
+    "title in an entry header": f"""<nav>{LINKS}</nav><div><div class=entry-header>{TITLE}</div>
+        <div class=entry-content>{REST}</div></div><footer>{NOISE}</footer>""",
+    "title as a link": f"<nav>{LINKS}</nav><article><h1><a href=/>A title</a></h1>{REST}</article>",
+    "subjects as classes": f"<article class='category-social tag-search'>{BODY}</article>{THREAD}",
+    "wrapper named after its sidebar": f"""<div class=has-sidebar><article>{BODY}</article>
+        <aside>{NOISE}</aside></div>{THREAD}""",
+    "inline adverts": f"""<article>{TITLE} <ins class=adsbyexample>{NOISE}</ins>{REST}
+        <span class=ad><span>Buy</span> {NOISE}</span></article>""",
+    "labels for screen readers": f"""<div role=main>{BODY}<div aria-label=Advertisement>{NOISE}
+        </div><div aria-hidden="true">{NOISE}</div></div>""",
+    "names run together": f"""<div id=maincontent>{BODY}<div class=adbox>{NOISE}</div>
+        <div id=commentlist><p>{NOISE}</div></div><div id=sitefooter>{NOISE}</div>""",
+    "sharing links": f"""<div>{LINKS}</div><div>{BODY}
+        <div>Share: <a href=/1>One</a> <a href=/2>Two</a></div></div>""",
+    "no element around the article": f"<body><nav>{LINKS}</nav>{BODY}<footer>{LINKS}</footer>",
+}
+
 
 @pytest.fixture(scope="module")
 def classifier():
@@ -55,6 +76,8 @@ def classifier():
         ("<title>t</title><a title='a > b' href=\">\">link</a><script>never closed", ["link"]),
         ("<p>a<button>no</button><svg/>b<svg><text>no</text></svg>c</p>", ["abc"]),
         ("<div hidden>no</div><div style='display: none'><p>no</div>yes</span></div>", ["yes"]),
+        ("<p>a<span hidden>n<span>o</span>t</span>b<span hidden>no<p>c", ["ab", "c"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
     ids=lambda value: str(value)[:20],
@@ -105,6 +128,28 @@ def test_the_article_is_found_in_pages_written_by_hand(layout, classifier):
     assert main_text(LAYOUTS[layout], classifier).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_the_article_is_found_despite_misleading_markup(layout, classifier):
+    assert main_text(MISLEADING[layout], classifier).split("\n") == ARTICLE
+
+
+def test_without_nesting_the_neighbours_tell_a_label_from_a_short_paragraph(classifier):
+    links = "<p>See also" + "<p><a href=/>a page</a>" * 3
+    article = ["A title", prose(1, 4), "Quite so.", prose(2, 4)]
+    page = "{0}<h1>{1}</h1><p>{2}<p>{3}<p>{4}{0}".format(links, *article)
+    assert main_text(page, classifier).split("\n") == article
+
+
+@pytest.mark.parametrize("page", ["Hello there", "<p>Hello there</p>", "<h1>Hello there</h1>"])
+def test_the_only_text_of_a_page_is_its_main_text(page, classifier):
+    assert main_text(page, classifier) == "Hello there"
+
+
+def test_a_page_of_furniture_has_no_main_text(classifier):
+    page = f"<header><h1>Site</h1></header><nav>{LINKS}</nav><footer>{NOISE}</footer>"
+    assert main_text(page, classifier) == ""
+
+
 def test_the_sample_gives_exactly_its_articles(spark, corpus_dir):
     expected = []
     for page_id, url, page in stored_rows(corpus_dir, "pages"):

@@ -8,18 +8,22 @@ from itertools import groupby, pairwise
 
 from repocensus.llm.license_templates import RESERVED
 
-# A passage is compared with the templates if its lower-cased text holds one of these.
-CUES = (
+# Signs that a lower-cased passage speaks of licensing, without which the German "mit" would name a
+# licence. Of a phrase only one word is taken, since a notice can be wrapped anywhere.
+_CUES = (
     "licen",
-    "rights reserved",
-    "public domain",
-    "released under",
-    "hereby granted",
-    "redistribution and use",
-    "creative commons",
+    "reserved",
+    "domain",
+    "released",
+    "hereby",
+    "redistribution",
+    "commons",
     "cc by",
     "cc-by",
     "cc0",
+    "gpl",
+    "mpl 2",
+    "mpl-2",
 )
 
 # Words that lead up to a licence's name, and do not help to tell one from another.
@@ -39,9 +43,12 @@ class LicenseIndex:
 
     Terms are words and pairs of neighbouring words, weighted by how few licences use them. A term
     that no template has counts as the rarest, so unrelated words around a name lower the cosine.
+
+    A notice holds one of the ``cues``. A template with none of the usual ones adds its longest word.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_score: float):
+        self.cues = _cues_for([wording.lower() for _, wording in templates])
         self._min_score = min_score
         self._licenses = [spdx_id for spdx_id, _ in templates]
         counts = [_term_counts(wording.lower()) for _, wording in templates]
@@ -62,7 +69,7 @@ class LicenseIndex:
         scores the first identifier in code point order wins.
         """
         text = _COPYRIGHT.sub("", text.lower())
-        passages = {passage for passage in _passages(text) if any(cue in passage for cue in CUES)}
+        passages = {part for part in _passages(text) if any(cue in part for cue in self.cues)}
         if is_license_file:
             passages.add(text)
         found = [
@@ -93,6 +100,12 @@ class LicenseIndex:
         return {term: weight / length for term, weight in weights.items()}
 
 
+def _cues_for(wordings: Sequence[str]) -> list[str]:
+    uncued = (wording for wording in wordings if not any(cue in wording for cue in _CUES))
+    longest = {max(words, key=len) for words in map(_TERM.findall, uncued) if words}
+    return [*_CUES, *sorted(longest)]
+
+
 def _passages(text: str) -> Iterator[str]:
     """The shapes that a notice takes: a sentence, a line, a paragraph or a block of comments."""
     lines = text.split("\n")

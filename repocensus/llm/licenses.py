@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from repocensus.distributed.skew import spread_join
 from repocensus.functions.entries import any_of
 from repocensus.llm.columns import bind, boxed
-from repocensus.llm.license_matching import CUES, LicenseIndex
+from repocensus.llm.license_matching import LicenseIndex
 from repocensus.llm.license_templates import TEMPLATES
 from repocensus.scratch import staged
 
@@ -45,8 +45,9 @@ def scan_licenses(
 
     The texts are read once and never shuffled. Ancestors are listed per folder, not per file.
     """
+    index = LicenseIndex(templates, min_score)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    has_cue = bind(F.lower("text"), lambda text: any_of(text.contains(cue) for cue in CUES))
+    has_cue = bind(F.lower("text"), lambda text: any_of(text.contains(cue) for cue in index.cues))
     rows = boxed(
         files,
         without=["text", "license", "origin", "score", "license_folder"],
@@ -54,7 +55,7 @@ def scan_licenses(
         is_license_file=is_license_file,
         candidate=F.when(is_license_file | has_cue, F.col("text")),
     )
-    stated = staged(_with_statements(rows, LicenseIndex(templates, min_score)))
+    stated = staged(_with_statements(rows, index))
     inherited = staged(_nearest_licenses(stated))
 
     states_own = F.col("stated").isNotNull()

@@ -12,10 +12,11 @@ the storage's retention rules.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
+from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -84,6 +85,18 @@ class CommitFolder:
         """An output that each commit adds to; empty before the first commit."""
         return self._read(self.commits(), output, schema)
 
+    def hold_to(self, settings: Mapping[str, object]) -> None:
+        """Record the few short ``settings`` that all commits must share, or fail if they differ.
+
+        The record is a folder's name, so that it appears whole or not at all.
+        """
+        folder, given = f"{self.root}/_settings", urlencode(sorted(settings.items()))
+        recorded = storage.list_names(self.spark, folder)
+        if not recorded:
+            storage.make_folder(self.spark, f"{folder}/{given}")
+        elif recorded != [given]:
+            raise ValueError(f"{self.root} began with {recorded[0]} and cannot go on with {given}")
+
     @contextmanager
     def commit(self, *, compacted: bool = False) -> Iterator[Commit]:
         """Open the next commit. It is published if the block ends without an error."""

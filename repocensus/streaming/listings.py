@@ -33,7 +33,8 @@ def start_format_counts(
         text.write_text(text.key_value_lines(counts), commit.path("report"))
 
     counts = indexers.common_formats(lines, min_count)
-    return start_publishing(counts, output, publish, mode="update", interval=interval)
+    fixed = {"min_count": min_count}
+    return start_publishing(counts, output, publish, mode="update", interval=interval, fixed=fixed)
 
 
 def read_format_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -87,7 +88,7 @@ def start_language_counts(
         text.write_text(text.key_value_lines(counts), commit.path("report"))
         text.write_file_list(unreadable, commit.path("quarantine"))
 
-    return start_publishing(files, output, publish, interval=interval)
+    return start_publishing(files, output, publish, interval=interval, fixed={"suffix": suffix})
 
 
 def read_language_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Publishing each batch of a stream as one commit, exactly once."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,13 +34,19 @@ def start_publishing(
     mode: str = "append",
     interval: str | None = None,
     compact_every: int | None = None,
+    fixed: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each batch to ``publish`` with an open commit and the earlier ones.
 
     It runs every ``interval``, or without one until the input at hand is used up. Commits carry the
     number of their batch, so a batch that Spark repeats after a stop is not published again. The
     checkpoint lies inside ``output``, because neither is of any use without the other.
+
+    ``fixed`` are the settings on which the meaning of earlier commits depends. A start with other
+    values than the first is refused.
     """
+    if fixed:
+        CommitFolder(stream.sparkSession, output).hold_to(fixed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = CommitFolder(batch.sparkSession, output)

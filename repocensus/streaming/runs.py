@@ -64,6 +64,7 @@ def start_run_table(
         partial(_publish, page_lines=page_lines, buckets=buckets),
         interval=interval,
         compact_every=compact_every,
+        fixed={"page_lines": page_lines, "buckets": buckets},
     )
 
 

@@ -59,8 +59,14 @@ def start_stall_watch(
         (patterns.begin_match(line) != "").alias("opens"),
         patterns.is_done(line).alias("closes"),
     )
-    publish = partial(_publish, limit=limit, buckets=buckets)
-    return start_publishing(parsed, output, publish, interval=interval, compact_every=compact_every)
+    return start_publishing(
+        parsed,
+        output,
+        partial(_publish, limit=limit, buckets=buckets),
+        interval=interval,
+        compact_every=compact_every,
+        fixed={"limit_seconds": limit.total_seconds(), "buckets": buckets},
+    )
 
 
 def read_stalls(spark: SparkSession, output: str) -> DataFrame:

@@ -281,3 +281,25 @@ def test_a_replay_of_one_file_goes_on_after_a_stop(spark, tmp_path, commits_befo
         counts = streams.stream_file_format_counts(spark, data_dir, f"{tmp_path}/output")
         assert_rows(counts, [("cs", 1200)])
     assert len(CommitFolder(spark, f"{tmp_path}/output").commits()) == 3
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "change"),
+    [
+        (runs.start_run_table, "log_lines", {"buckets": 7}),
+        (runs.start_run_table, "log_lines", {"page_lines": 2}),
+        (stalls.start_stall_watch, "log_lines", {"buckets": 7}),
+        (stalls.start_stall_watch, "log_lines", {"limit": timedelta(minutes=1)}),
+        (listings.start_format_counts, "listing_lines", {"min_count": 1}),
+        (listings.start_language_counts, "listing_files", {"suffix": "/a b.c"}),
+    ],
+)
+def test_a_stream_refuses_settings_that_would_misread_its_commits(
+    spark, tmp_path, start, table, change
+):
+    feed = Feed(spark, tmp_path, table, partial(start, **change))
+    feed.catch_up()
+    feed.catch_up()
+    feed.start = start
+    with pytest.raises(ValueError, match="cannot go on with"):
+        feed.catch_up()

@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -45,16 +46,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, *, bulky: bool = False) -> DataFrame:
+def staged(rows: DataFrame, *, bulky: bool = False, path: str | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table.
 
     That costs a little more. In return later steps read only the columns they need, and Spark knows
     the true size when it decides whether to broadcast the rows. ``bulky`` rows, such as whole
-    texts, are compressed harder.
+    texts, are compressed harder. At a ``path`` of your own, the table outlasts the application.
     """
     spark = rows.sparkSession
+    path = path or scratch_path(spark, "staged")
     with default_settings(spark, _SMALL_ARROW_BATCHES):
-        return write_table(rows, scratch_path(spark, "staged"), codec="zstd" if bulky else None)
+        return write_table(rows, path, codec="zstd" if bulky else None)
+
+
+@contextmanager
+def scratch_folders() -> Iterator[list[storage.TemporaryFolder]]:
+    """Gather the scratch folders that the block makes, so that they can be removed early."""
+    token = _FOLDERS_OF_CALL.set(folders := [])
+    try:
+        yield folders
+    finally:
+        _FOLDERS_OF_CALL.reset(token)
 
 
 def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -65,11 +77,8 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
 
     @wraps(operator)
     def run(*arguments, **options) -> DataFrame:
-        token = _FOLDERS_OF_CALL.set(folders := [])
-        try:
+        with scratch_folders() as folders:
             result = operator(*arguments, **options)
-        finally:
-            _FOLDERS_OF_CALL.reset(token)
         result = staged(result)
         for folder in folders:
             folder.remove()

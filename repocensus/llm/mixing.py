@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, cycle
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,9 +28,12 @@ Weights = Mapping[Source, float]
 
 # The flow is solved in one process and its result is broadcast, so its size is checked first.
 MAX_PATTERNS = 200_000
+# The most rows that one task sorts to find the end of a stretch. It never changes a result.
+SORTED_ROWS = 100_000
 
 _DRAW_BITS = 62
 _LANE_BITS = 10
+_SEARCHES = "pattern array<string>, position bigint, start bigint, wider_lane bigint"
 _STRETCHES = (
     "pattern array<string>, "
     "stretches array<struct<source string, laps bigint, from_draw bigint, to_draw bigint>>"
@@ -167,36 +171,39 @@ def _draws_at(draws: DataFrame, cuts: set[tuple[Pattern, int]]) -> dict[tuple[Pa
     """For each pattern and position, the draw below which the sizes sum most nearly to it.
 
     Draws are uniform, so their leading bits split a pattern into even lanes. Totals per lane tell
-    in which one a position falls, and only that lane is sorted.
+    in which one a position falls. That lane is split again until it has at most ``SORTED_ROWS``
+    rows, and only those are sorted. Each pass serves a thousand times as many documents.
     """
-    positions = _small_table(
-        draws.sparkSession,
-        [(list(pattern), position) for pattern, position in cuts],
-        "pattern array<string>, position bigint",
-    )
-    laned = draws.withColumn("lane", F.shiftright("draw", _DRAW_BITS - _LANE_BITS))
+    searches = [(list(pattern), position, 0, 0) for pattern, position in cuts]
+    lanes, bits, largest = [], _DRAW_BITS, inf
+    while searches and bits:
+        finer_bits = max(bits - _LANE_BITS, 0) if largest > SORTED_ROWS else 0
+        lanes = _lanes_of_positions(draws, searches, bits, finer_bits).collect()
+        searches = [(lane.pattern, lane.position, lane.start, lane.lane) for lane in lanes]
+        bits, largest = finer_bits, max(lane.rows for lane in lanes)
+    return {
+        (tuple(pattern), position): draw + (2 * (position - start) >= size)
+        for pattern, position, start, draw, size, _ in lanes
+    }
+
+
+def _lanes_of_positions(
+    draws: DataFrame, searches: list[tuple], bits: int, finer_bits: int
+) -> DataFrame:
+    """One row per search: the lane, ``finer_bits`` wide, that holds its position."""
+    wanted = _small_table(draws.sparkSession, searches, _SEARCHES)
     size, into = F.col("size"), F.col("position") - F.col("start")
-    holds_position = (into >= 0) & (into < size)
-
-    by_lane = Window.partitionBy("pattern").orderBy("lane")
-    lane_of_cut = (
-        laned.groupBy("pattern", "lane")
-        .agg(F.sum(size).alias("size"))
-        .withColumn("start", F.sum(size).over(by_lane) - size)
-        .join(F.broadcast(positions), "pattern")
-        .where(holds_position)
-        .drop("size")
-    )
-    by_draw = Window.partitionBy("pattern", "position").orderBy("draw")
-    crossings = (
-        laned.join(F.broadcast(lane_of_cut), ["pattern", "lane"])
-        .groupBy("pattern", "position", "start", "draw")
-        .agg(F.sum(size).alias("size"))
-        .withColumn("start", F.col("start") + F.sum(size).over(by_draw) - size)
-        .where(holds_position)
-        .select("pattern", "position", F.col("draw") + (2 * into >= size).cast("bigint"))
+    by_lane = Window.partitionBy("pattern", "position").orderBy("lane")
+    return (
+        draws.withColumn("wider_lane", F.shiftright("draw", bits))
+        .join(F.broadcast(wanted), ["pattern", "wider_lane"], "semi")
+        .groupBy("pattern", "wider_lane", F.shiftright("draw", finer_bits).alias("lane"))
+        .agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+        .join(F.broadcast(wanted), ["pattern", "wider_lane"])
+        .withColumn("start", F.col("start") + F.sum(size).over(by_lane) - size)
+        .where((into >= 0) & (into < size))
+        .select("pattern", "position", "start", "lane", "size", "rows")
     )
-    return {(tuple(pattern), position): draw for pattern, position, draw in crossings.collect()}
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:

@@ -100,6 +100,23 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert result.documents().count() == result.sources.count() == 0
 
 
+def test_splitting_lanes_further_sorts_fewer_rows_and_changes_no_choice(spark, monkeypatch):
+    rows = [(number, PATTERNS[number % 3], 1 + number % 17) for number in range(30_000)]
+    weights = {"a": 7, "b": 3}
+    expected = mix(spark, rows, weights, budget=200_001).choices().select("doc_id", "copies")
+    search, widths = mixing._lanes_of_positions, []
+
+    def noted_search(draws, searches, bits, finer_bits):
+        widths.append(finer_bits)
+        return search(draws, searches, bits, finer_bits)
+
+    monkeypatch.setattr(mixing, "SORTED_ROWS", 2)
+    monkeypatch.setattr(mixing, "_lanes_of_positions", noted_search)
+    chosen = mix(spark, rows, weights, budget=200_001).choices()
+    assert_rows(chosen.select("doc_id", "copies"), expected)
+    assert widths == [52, 42, 0]
+
+
 def test_too_many_patterns_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_PATTERNS", 1)
     with pytest.raises(ValueError, match="combinations of sources"):

@@ -6,18 +6,21 @@ and repeated ids, further columns of any name, and an empty table.
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repocensus import storage
 from repocensus.llm.line_dedup import drop_common_lines
 from repocensus.llm.packing import assemble_sequences, pack_pieces
 from repocensus.llm.quality import assess_quality
 from repocensus.llm.queries import SEQUENCE_TOKENS, mix_by_words, training_pieces
 from repocensus.llm.simhash import drop_near_duplicates
 from repocensus.llm.tables import read_corpus_table
-from repocensus.scratch import staged
+from repocensus.scratch import scratch_folders, staged
 from repocensus.session import build_session
+from repocensus.sinks.commits import CommitFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +61,40 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the table ``documents`` in the folder ``sf_dir``.
 
-    Returns a row per piece, with its token ``ids`` and its ``sequence_id`` and ``offset``.
+    Returns a row per piece, with its token ``ids`` and its ``sequence_id`` and ``offset``. Once a
+    stage's result is stored, the tables made on the way to it are deleted, so the shared folder
+    never holds more than one stage needs.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), bulky=True)
+        with scratch_folders() as working:
+            result = stage(spark, docs, sf_dir)
+        with scratch_folders() as current:
+            docs = staged(result, bulky=True)
+        for folder in previous + working:
+            folder.remove()
+        previous = current
+    return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result is committed to ``work_dir`` and stays there.
+
+    Called again after a stop, it goes on behind the last stage that finished. A ``work_dir`` that
+    was begun for another input folder is refused.
+    """
+    results = CommitFolder(spark, work_dir)
+    results.hold_to({"input": hashlib.sha1(storage.qualify(spark, sf_dir).encode()).hexdigest()})
+    finished = results.commits()
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    if finished:
+        last_name, _ = STAGES[len(finished) - 1]
+        docs = spark.read.parquet(finished[-1].path(last_name))
+    for name, stage in STAGES[len(finished) :]:
+        with scratch_folders() as working, results.commit() as commit:
+            docs = staged(stage(spark, docs, sf_dir), bulky=True, path=commit.path(name))
+        for folder in working:
+            folder.remove()
     return docs
 
 
@@ -71,8 +103,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output", help="where the sequences go; must be new")
+    parser.add_argument("--work-dir", help="keeps each stage's result, to go on from after a stop")
     options = parser.parse_args()
-    placed = run(build_session("corpus-pipeline"), options.data_dir)
+    spark = build_session("corpus-pipeline")
+    storage.require_new(spark, options.output)
+    if options.work_dir:
+        placed = run_resumable(spark, options.data_dir, options.work_dir)
+    else:
+        placed = run(spark, options.data_dir)
     assemble_sequences(placed).write.parquet(options.output)
 
 

@@ -2,7 +2,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from repocensus.scratch import staged
+from repocensus import storage
+from repocensus.scratch import shared_folder, staged
 from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.support import assert_rows
 
@@ -53,8 +54,33 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(outputs):
 def test_a_run_gives_the_result_of_its_stages(spark, documents, outputs, tmp_path):
     pq.write_table(documents.toArrow(), tmp_path / "documents.parquet")
     pieces = ["doc_id", "piece", "length", "ids"]
+    before = set(storage.list_names(spark, shared_folder(spark)))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert_rows(result.select(pieces), outputs["best_fit_packing"].select(pieces))
+    assert len(before ^ set(storage.list_names(spark, shared_folder(spark)))) == 1
+
+
+def test_a_stopped_run_goes_on_behind_its_last_finished_stage(
+    spark, documents, outputs, tmp_path, monkeypatch
+):
+    pq.write_table(documents.toArrow(), tmp_path / "documents.parquet")
+    data_dir, work_dir, stages = str(tmp_path), str(tmp_path / "work"), corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise OSError("stopped by the test")
+
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(OSError, match="stopped by the test"):
+        corpus_pipeline.run_resumable(spark, data_dir, work_dir)
+    with pytest.raises(ValueError, match="cannot go on with"):
+        corpus_pipeline.run_resumable(spark, str(tmp_path / "other"), work_dir)
+
+    pieces = ["doc_id", "piece", "length", "ids"]
+    for remaining in (stopping[:2] + stages[2:], stopping):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", remaining)
+        result = corpus_pipeline.run_resumable(spark, data_dir, work_dir)
+        assert_rows(result.select(pieces), outputs["best_fit_packing"].select(pieces))
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):

@@ -44,7 +44,7 @@ class LicenseIndex:
     Terms are words and pairs of neighbouring words, weighted by how few licences use them. A term
     that no template has counts as the rarest, so unrelated words around a name lower the cosine.
 
-    A notice holds one of the ``cues``. A template with none of the usual ones adds its longest word.
+    A notice holds one of the ``cues``. A template without a usual one adds its longest word.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_score: float):

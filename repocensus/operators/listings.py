@@ -10,6 +10,8 @@ from repocensus.functions.entries import WHITE_SPACE, entry, extension, has_entr
 from repocensus.operators.versions import both_sides, consecutive_pairs, listing_times
 from repocensus.scratch import checkpointed, staged
 
+LINES_PER_TASK = 500_000
+
 
 def parse_entries(lines: DataFrame) -> DataFrame:
     """``source_path, repo_id, entry, extension`` for every line that is not null."""
@@ -66,19 +68,34 @@ def changed_entries(lines: DataFrame) -> DataFrame:
     return entry_differences(lines, consecutive_pairs(listing_times(lines), "repo_id", "listed_at"))
 
 
-def entry_differences(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The entries in just one listing of each ``repo_id, old_path, new_path``, as a ``change``."""
+def entry_differences(
+    lines: DataFrame, pairs: DataFrame, *, lines_per_task: int = LINES_PER_TASK
+) -> DataFrame:
+    """The entries in just one listing of each ``repo_id, old_path, new_path``, as a ``change``.
+
+    Entries are spread by hash over one task for every ``lines_per_task`` lines. They travel with a
+    number for their pair, and only those that changed get its paths back.
+    """
     line = F.col("line")
-    listing = ["repo_id", "source_path"]
+    listing, paths = ["repo_id", "source_path"], ["repo_id", "old_path", "new_path"]
+    pairs = pairs.select(*paths).distinct()
+    pairs = staged(pairs.withColumn("pair", F.monotonically_increasing_id()))
+    sides = staged(both_sides(pairs).select(*listing, "pair", "is_new"))
     entries = lines.where(has_entry(line)).select(*listing, entry(line).alias("entry"))
-    return (
-        spread_join(entries, staged(both_sides(pairs)), listing)
-        .groupBy("repo_id", "old_path", "new_path", "entry")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(lines.count() / lines_per_task))
+    changes = (
+        spread_join(entries, sides, listing)
+        .select("pair", "entry", "is_new")
+        # Entries rarely repeat, so grouping before the shuffle would hold a task's whole input.
+        .repartition(tasks, "pair", "entry")
+        .groupBy("pair", "entry")
         .agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
         .where(F.col("in_new") != F.col("in_old"))
         .withColumn("change", F.when(F.col("in_new"), "added").otherwise("removed"))
         .drop("in_new", "in_old")
     )
+    return spread_join(staged(changes), pairs, ["pair"]).select(*paths, "entry", "change")
 
 
 def listing_fingerprints(lines: DataFrame) -> DataFrame:

@@ -22,18 +22,16 @@ def verified_links(
 ) -> DataFrame:
     """Links that connect each probe with every member of its group that is similar enough.
 
-    ``groups`` has ``group, node, is_probe``, and ``texts`` has ``node, text, bytes``. The probes
-    and the members of a group are each dealt into blocks of bounded size. A task compares one block
-    of each kind by a matrix product, and returns only a spanning forest of the similar pairs.
-    """
-    sized = staged(groups.join(texts.select("node", "bytes"), "node"))
-    weight = F.greatest("bytes", F.lit(_LEAST_BYTES))
-
-    def blocks(weights: Column) -> Column:
-        return F.least(F.ceil(F.sum(weights) / BLOCK_BYTES), F.count(weights))
+    ``groups`` has ``group, node, is_probe, buckets``, and ``texts`` has ``node, text, bytes``. Two
+    members are linked only if they share one of their ``buckets``.
 
+    The probes and the members of a group are each dealt into blocks of bounded size. A task
+    compares one block of each kind by a matrix product, and returns only a spanning forest of the
+    similar pairs.
+    """
+    sized, weight = staged(_with_weight(groups, texts)), F.col("weight")
     layouts = sized.groupBy("group").agg(
-        blocks(F.when(F.col("is_probe"), weight)).alias("rows"), blocks(weight).alias("columns")
+        _blocks(F.when(F.col("is_probe"), weight)).alias("rows"), _blocks(weight).alias("columns")
     )
     laid_out = spread_join(sized, staged(layouts), ["group"])
 
@@ -43,14 +41,14 @@ def verified_links(
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    probes = laid_out.where("is_probe").select("group", one_of("rows"), each_of("columns"), "node")
-    members = laid_out.select("group", each_of("rows"), one_of("columns"), "node")
-    tile = ["group", "row", "column"]
+    tile, member = ["group", "row", "column"], ["node", "buckets"]
+    probes = laid_out.where("is_probe").select("group", one_of("rows"), each_of("columns"), *member)
+    members = laid_out.select("group", each_of("rows"), one_of("columns"), *member)
     return (
         probes.withColumn("is_probe", F.lit(True))
         .union(members.withColumn("is_probe", F.lit(False)))
-        .toDF(*tile, "node", "is_probe")
-        .groupBy(*tile, "node")
+        .toDF(*tile, *member, "is_probe")
+        .groupBy(*tile, *member)
         .agg(F.max("is_probe").alias("is_probe"))
         .join(texts.select("node", "text"), "node")
         .groupBy(*tile)
@@ -58,15 +56,39 @@ def verified_links(
     )
 
 
+def crowded_groups(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """``group, blocks`` for the ``groups`` whose ``texts`` do not fit into one block."""
+    sizes = _with_weight(groups, texts).groupBy("group")
+    return sizes.agg(_blocks(F.col("weight")).alias("blocks")).where(F.col("blocks") > 1)
+
+
+def _with_weight(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    weight = F.greatest("bytes", F.lit(_LEAST_BYTES))
+    return groups.join(texts.select("node", weight.alias("weight")), "node")
+
+
+def _blocks(weights: Column) -> Column:
+    return F.least(F.ceil(F.sum(weights) / BLOCK_BYTES), F.count(weights))
+
+
 def _link_tile(tile: pa.Table, shingle_words: int, min_similarity: float) -> pa.Table:
     probes = np.flatnonzero(tile["is_probe"].to_numpy())
     similarity = jaccard_matrix(tile["text"].combine_chunks(), probes, shingle_words)
-    probe, member = np.nonzero(similarity >= min_similarity)
+    is_candidate = _share_a_bucket(tile["buckets"].combine_chunks(), probes)
+    probe, member = np.nonzero(is_candidate & (similarity >= min_similarity))
     forest = Forest(len(tile))
     forest.link(probes[probe], member)
     return forest.links(tile["node"].to_numpy())
 
 
+def _share_a_bucket(buckets: pa.ListArray, probes: np.ndarray) -> np.ndarray:
+    """Whether the lists at the places ``probes`` overlap with each of the lists in ``buckets``."""
+    numbered = buckets.flatten().dictionary_encode()
+    holds = np.zeros((len(buckets), len(numbered.dictionary)), np.float32)
+    holds[buckets.value_parent_indices().to_numpy(), numbered.indices.to_numpy()] = 1
+    return holds[probes] @ holds.T > 0
+
+
 def jaccard_matrix(texts: pa.Array, probes: np.ndarray, shingle_words: int) -> np.ndarray:
     """The similarity of the texts at the places ``probes`` to all ``texts``."""
     count = len(texts)

@@ -12,7 +12,7 @@ from repocensus.distributed.skew import broadcast_if_few, spread_join
 from repocensus.llm.arrays import starts_of, text_slices
 from repocensus.llm.classes import class_leaders, first_documents
 from repocensus.llm.columns import document_key
-from repocensus.llm.jaccard import verified_links
+from repocensus.llm.jaccard import crowded_groups, verified_links
 from repocensus.llm.shingles import scrambled, shingle_hashes
 from repocensus.scratch import keeps_only_its_result, staged
 
@@ -59,9 +59,11 @@ def near_duplicate_classes(
     three in a million pairs right at the threshold are not candidates. No candidate is lost after
     that.
 
-    Equal texts, told by a 64-bit hash, are folded first. Each text in a bucket is then compared
-    with the bucket's first. That settles a group of near copies of any size in linear work. Where a
-    bucket still holds several classes, those outside its largest are compared with all the others.
+    Equal texts, told by a 64-bit hash, are folded first. The buckets with the same first text form
+    a *star*. If its texts fit into one block, a task compares all its candidates at once. In a
+    crowded star, each text is compared with the first. That settles a group of near copies of any
+    size in linear work. Where one of its buckets still holds several classes, those outside the
+    largest are compared with all the others.
 
     Null texts and those without words form one class. Repeated rows are returned as often as they
     came. A null id names a class only if it has no other. Further columns are ignored.
@@ -73,16 +75,24 @@ def near_duplicate_classes(
     members = _shared_buckets(sketches.select("node", F.explode("buckets").alias("bucket")))
 
     candidates = broadcast_if_few(staged(members.select("node").distinct()))
-    texts = rows.join(candidates, "node", "semi").select("node", "text").dropDuplicates(["node"])
-    texts = staged(texts.withColumn("bytes", F.octet_length("text")))
+    texts = rows.join(candidates, "node", "semi").select("node", "text")
+    # Folded only when they are read, equal texts need no shuffle besides that of the join by node.
+    texts = staged(texts.withColumn("bytes", F.octet_length("text"))).dropDuplicates(["node"])
 
-    def verify(groups: DataFrame) -> DataFrame:
-        return staged(verified_links(groups.distinct(), texts, shingle_words, min_similarity))
+    def verify(groups: DataFrame, texts: DataFrame) -> DataFrame:
+        return staged(verified_links(groups, texts, shingle_words, min_similarity))
 
-    is_first = F.col("node") == F.col("first")
-    stars = members.select(F.col("first").alias("group"), "node", is_first.alias("is_probe"))
-    roots = component_roots(verify(stars))
-    links = roots.union(verify(_unsettled_buckets(members.where(~is_first), roots)))
+    stars = members.groupBy(F.col("first").alias("group"), "node")
+    stars = staged(stars.agg(F.collect_list("bucket").alias("buckets")))
+    stars = spread_join(stars, staged(crowded_groups(stars, texts)), ["group"], "left")
+    is_first, is_crowded = F.col("node") == F.col("group"), F.col("blocks").isNotNull()
+    links = component_roots(verify(stars.withColumn("is_probe", is_first | ~is_crowded), texts))
+
+    crowded = stars.where(is_crowded & ~is_first).withColumn("bucket", F.explode("buckets"))
+    unsettled = staged(_unsettled_buckets(crowded, links))
+    if not unsettled.isEmpty():
+        remaining = broadcast_if_few(staged(unsettled.select("node").distinct()))
+        links = links.union(verify(unsettled, texts.join(remaining, "node", "semi")))
 
     leaders = staged(class_leaders(first_documents(sketches, "node"), links))
     classes = spread_join(sketches, leaders, ["node"])
@@ -118,7 +128,8 @@ def _unsettled_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
         .where(F.col("classes") > 1)
     )
     is_probe = (F.col("root") != F.col("largest")).alias("is_probe")
-    return spread_join(rooted, staged(unsettled), ["bucket"]).select("group", "node", is_probe)
+    groups = spread_join(rooted, staged(unsettled), ["bucket"]).select("group", "node", is_probe)
+    return groups.distinct().withColumn("buckets", F.array("group"))
 
 
 def _minima(texts: pa.Array, shingle_words: int) -> np.ndarray:

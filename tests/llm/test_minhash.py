@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -67,6 +69,33 @@ def test_no_link_is_lost_in_a_crowded_bucket_of_mostly_unlike_texts(spark, monke
     assert_rows(near_duplicate_classes(table(spark, TEXTS, rows)), expected)
 
 
+@pytest.fixture
+def cousin_rows() -> list[tuple]:
+    """Made-up pairs of near copies, all alike enough to meet in many buckets."""
+    cousins = [edited(prose(1, 20), 3, seed) for seed in range(15)]
+    siblings = [edited(text, 3, 100 + seed) for seed, text in enumerate(cousins)]
+    return list(enumerate(cousins + siblings))
+
+
+def test_stars_that_fit_a_block_send_their_texts_to_one_comparison(spark, monkeypatch, cousin_rows):
+    verified_links = Mock(wraps=jaccard.verified_links)
+    monkeypatch.setattr("repocensus.llm.minhash.verified_links", verified_links)
+    rows = [*cousin_rows, cousin_rows[3], (90, cousin_rows[4][1]), (91, None), (92, ""), (93, " ")]
+    assert_rows(near_duplicate_classes(table(spark, TEXTS, rows)), classes(rows))
+    assert verified_links.call_count == 1
+
+
+def test_similar_members_of_a_group_are_linked_only_through_a_shared_bucket(spark):
+    members = [(1, [10, 20]), (2, [10]), (3, [20]), (4, [20])]
+    groups = spark.createDataFrame(
+        [(1, node, True, buckets) for node, buckets in members],
+        "group bigint, node bigint, is_probe boolean, buckets array<bigint>",
+    )
+    rows = [(1, None, None), (2, "a b", 3), (3, "A b", 3), (4, "a B", 3)]
+    texts = table(spark, "node bigint, text string, bytes bigint", rows)
+    assert_rows(jaccard.verified_links(groups, texts, 5, 0.8), [(4, 3)])
+
+
 def test_the_threshold_nulls_repeats_and_clashing_columns(spark, salted):
     nine = "a b c d e f g h i"
     rows = [(1, nine), (2, nine[:-2]), (3, f"x {nine} y"), *[(4, None)] * 2, (5, " "), (None, nine)]

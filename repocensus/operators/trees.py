@@ -1,13 +1,16 @@
 """The folder trees of repositories.
 
-Files are first counted per folder, and only folders are expanded to their ancestors. All work is
-keyed by repository *and* folder, so a huge repository spreads over the cluster.
+Files are first counted per folder, and only folders are expanded to their ancestors. A small
+repository is kept together, so that its rows are summed up before they travel again. The work on a
+large one is keyed by repository *and* path, so that it spreads over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repocensus.distributed.skew import spread_join
+from repocensus.distributed.skew import MAX_HOT_KEYS, ROWS_PER_TASK, spread_join
 from repocensus.functions import paths
 from repocensus.functions.entries import has_suffix
 from repocensus.functions.markers import CORE_MARKERS, is_marker
@@ -19,7 +22,7 @@ from repocensus.scratch import checkpointed
 def folder_totals(lines: DataFrame) -> DataFrame:
     """For every folder of each repository: the files under it, directly in it, and in C#."""
     is_csharp = has_suffix(F.col("entry"), CSHARP_SUFFIX)
-    homes = _files_per_home(lines, F.count_if(is_csharp).alias("cs_files"))
+    homes = _files_per_home(repo_files(lines), F.count_if(is_csharp).alias("cs_files"))
     is_direct = F.col("folder") == F.col("home")
     return (
         _with_enclosing_folder(homes)
@@ -39,7 +42,8 @@ def module_tree(lines: DataFrame) -> DataFrame:
     A file counts for the nearest module that encloses it, and for none if there is none.
     """
     is_build_file = is_marker(paths.base_name(F.col("entry")), *CORE_MARKERS.values())
-    homes = checkpointed(_files_per_home(lines, F.bool_or(is_build_file).alias("is_module")))
+    small, large = _homes_by_repo_size(lines, F.bool_or(is_build_file).alias("is_module"))
+    homes = checkpointed(_cut_at_deepest_module(small)).unionByName(large)
     modules = homes.where("is_module").select("repo_id", F.col("home").alias("folder"))
     enclosed = spread_join(_with_enclosing_folder(homes), modules, ["repo_id", "folder"])
 
@@ -62,12 +66,58 @@ def module_tree(lines: DataFrame) -> DataFrame:
     )
 
 
-def _files_per_home(lines: DataFrame, measure: Column) -> DataFrame:
+def _homes_by_repo_size(lines: DataFrame, measure: Column) -> tuple[DataFrame, DataFrame]:
+    """:func:`_files_per_home` of small repositories, partitioned by ``repo_id``, and of large ones.
+
+    Small repositories can therefore be grouped further without a shuffle.
+    """
+    is_large, tasks = _measure_repos(lines)
+    # What precedes the last space or tab is no part of the entry, and need not travel.
+    tail = F.substring_index(F.substring_index("line", "\t", -1), " ", -1).alias("line")
+    small = lines.where(~is_large).select("repo_id", tail).repartition(tasks, "repo_id")
+    files = repo_files(small).union(repo_files(lines.where(is_large)))
+    homes = checkpointed(_files_per_home(files, measure))
+    return homes.where(~is_large).repartition(tasks, "repo_id"), homes.where(is_large)
+
+
+def _measure_repos(lines: DataFrame) -> tuple[Column, int]:
+    """Whether a row's repository is large, and how many tasks all the lines need.
+
+    A large repository would overfill a task, or hold up the others by its share of the lines. One
+    beyond the ``MAX_HOT_KEYS`` largest is a small share of the whole, and counts as small. The
+    sizes only decide how work is shared, never the result.
+    """
+    repo, size = F.col("repo_id"), F.col("count")
+    sizes = checkpointed(lines.groupBy(repo).count())
+    total = sizes.agg(F.sum(size)).first()[0] or 0
+    small_size = min(ROWS_PER_TASK, total // MAX_HOT_KEYS)
+    largest = sizes.where(size > small_size).orderBy(size.desc()).take(MAX_HOT_KEYS)
+    is_large = repo.isNull() | repo.isin([name for name, _ in largest if name is not None])
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return is_large, max(cores, math.ceil(total / ROWS_PER_TASK))
+
+
+def _files_per_home(files: DataFrame, measure: Column) -> DataFrame:
     """The number of ``files`` that lie directly in each ``home`` folder, and one more measure."""
-    homes = repo_files(lines).groupBy("repo_id", paths.folder(F.col("entry")).alias("home"))
+    homes = files.groupBy("repo_id", paths.folder(F.col("entry")).alias("home"))
     return homes.agg(F.count("*").alias("files"), measure)
 
 
+def _cut_at_deepest_module(homes: DataFrame) -> DataFrame:
+    """Merge the homes below a repository's deepest module into their folder at that depth.
+
+    The same modules enclose both. Repositories without a module are left out.
+    """
+    home, depth = F.col("home"), paths.depth(F.col("home"))
+    deepest = F.max(F.when(F.col("is_module"), depth)).over(Window.partitionBy("repo_id"))
+    return (
+        homes.withColumn("deepest", deepest)
+        .where(F.col("deepest").isNotNull())
+        .groupBy("repo_id", paths.folder_at_depth(home, F.least(depth, "deepest")).alias("home"))
+        .agg(F.sum("files").alias("files"), F.bool_or("is_module").alias("is_module"))
+    )
+
+
 def _with_enclosing_folder(homes: DataFrame) -> DataFrame:
     """One row for each ``folder`` from the root down to the home itself, with its ``depth``."""
     home = F.col("home")

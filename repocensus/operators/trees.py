Roll up small repositories in one task in directory_rollup

Symptom: directory_rollup shuffled 246 MB, written and read, for 0.06 GB of listing lines.
Evidence: Files were dealt out by whole path (105 MB) and folders by name, so neither the counts per folder (72 MB) nor those per ancestor (68 MB) combined much before their shuffle.
Fix: Small repositories are partitioned by repo_id, where files are summed per folder and folders are added to their ancestors without shuffling the expanded rows. Large repositories are still spread by path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 576 s, shuffle 3.45 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.21 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2273 -> 2218 s, shuffle 22.72 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 7.28 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 546 -> 605 s, shuffle 3.74 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.26 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -22,7 +22,12 @@ from repocensus.scratch import checkpointed
 def folder_totals(lines: DataFrame) -> DataFrame:
     """For every folder of each repository: the files under it, directly in it, and in C#."""
     is_csharp = has_suffix(F.col("entry"), CSHARP_SUFFIX)
-    homes = _files_per_home(repo_files(lines), F.count_if(is_csharp).alias("cs_files"))
+    small, large = _homes_by_repo_size(lines, F.count_if(is_csharp).alias("cs_files"))
+    return _rolled_up(small).union(_rolled_up(large))
+
+
+def _rolled_up(homes: DataFrame) -> DataFrame:
+    """Add the counts of each home to every folder that encloses it."""
     is_direct = F.col("folder") == F.col("home")
     return (
         _with_enclosing_folder(homes)

@@ -38,6 +38,28 @@ def test_modules_do_not_depend_on_which_repositories_are_large(odd_lines):
     assert_rows(trees.module_tree(odd_lines), expected)
 
 
+def test_folder_totals_do_not_depend_on_which_repositories_are_large(odd_lines):
+    expected = [
+        ("r", "", 0, 7, 1, 2),
+        ("r", "/", 1, 1, 1, 0),
+        ("r", "a/", 1, 4, 1, 1),
+        ("r", "a//", 2, 1, 1, 0),
+        ("r", "a/b/", 2, 2, 1, 1),
+        ("r", "a/b/c/", 3, 1, 1, 1),
+        ("r", "é/", 1, 1, 0, 1),
+        ("r", "é/ü/", 2, 1, 1, 1),
+        ("s", "", 0, 4, 1, 0),
+        ("s", "m/", 1, 2, 1, 0),
+        ("s", "m/o/", 2, 1, 1, 0),
+        ("s", "n/", 1, 1, 0, 0),
+        ("s", "n/o/", 2, 1, 1, 0),
+        ("bare", "", 0, 1, 0, 1),
+        ("bare", "d/", 1, 1, 1, 1),
+        (None, "", 0, 1, 1, 0),
+    ]
+    assert_rows(trees.folder_totals(odd_lines), expected)
+
+
 def test_folders_below_the_deepest_module_do_not_reach_the_join(spark, monkeypatch, all_small):
     joined = []
 
